@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -67,32 +68,74 @@ SENSOR_FIELDS = {
 }
 FLOW_COLUMNS = {name.lower(): stored_type for name, stored_type in SENSOR_FIELDS.items()}
 
-SCHEMAS = {
-    "network_traffic": ", ".join(f"{name} {stored_type}" for name, stored_type in FLOW_COLUMNS.items()),
-    "flow_lines": "line_id bigint, file_name string, raw_line binary",
-    "product_catalog": (
-        "id bigint, name string, description string, category string, price decimal(10,2), stock_quantity int"
-    ),
-    "product_reviews": "id bigint, product_id bigint, customer_id bigint, review string, rank smallint",
-    "customer_accounts": (
-        "id bigint, name string, email string, passwd_hash string, created_at timestamp_ntz, deleted boolean"
-    ),
-    "shop_orders": "id string, customer_id bigint, order_date timestamp, total_amount decimal(10,2)",
-    "order_items": "order_id string, product_id bigint, quantity int, price decimal(10,2)",
-    "new_products": (
-        "request_id bigint, name string, description string, category string, price decimal(14,2),"
-        " stock_quantity bigint"
-    ),
-    "new_accounts": "request_id bigint, name string, email string, passwd_hash string",
-    "new_orders": (
-        "request_id bigint, sent_at timestamp, order_id string, customer_id bigint, total_amount decimal(14,2)"
-    ),
-    "new_order_items": "line_id bigint, request_id bigint, product_id bigint, quantity bigint, price decimal(14,2)",
-    "change_requests": (
-        "request_id bigint, sent_at timestamp, kind string, product_id bigint, customer_id bigint, delta int,"
-        " review string, rank int"
-    ),
+TABLE_COLUMNS = {
+    "network_traffic": FLOW_COLUMNS,
+    "flow_lines": {"line_id": "bigint", "file_name": "string", "raw_line": "binary"},
+    "product_catalog": {
+        "id": "bigint",
+        "name": "string",
+        "description": "string",
+        "category": "string",
+        "price": "decimal(10,2)",
+        "stock_quantity": "int",
+    },
+    "product_reviews": {
+        "id": "bigint",
+        "product_id": "bigint",
+        "customer_id": "bigint",
+        "review": "string",
+        "rank": "smallint",
+    },
+    "customer_accounts": {
+        "id": "bigint",
+        "name": "string",
+        "email": "string",
+        "passwd_hash": "string",
+        "created_at": "timestamp_ntz",
+        "deleted": "boolean",
+    },
+    "shop_orders": {
+        "id": "string",
+        "customer_id": "bigint",
+        "order_date": "timestamp",
+        "total_amount": "decimal(10,2)",
+    },
+    "order_items": {"order_id": "string", "product_id": "bigint", "quantity": "int", "price": "decimal(10,2)"},
+    "new_products": {
+        "request_id": "bigint",
+        "name": "string",
+        "description": "string",
+        "category": "string",
+        "price": "decimal(14,2)",
+        "stock_quantity": "bigint",
+    },
+    "new_accounts": {"request_id": "bigint", "name": "string", "email": "string", "passwd_hash": "string"},
+    "new_orders": {
+        "request_id": "bigint",
+        "sent_at": "timestamp",
+        "order_id": "string",
+        "customer_id": "bigint",
+        "total_amount": "decimal(14,2)",
+    },
+    "new_order_items": {
+        "line_id": "bigint",
+        "request_id": "bigint",
+        "product_id": "bigint",
+        "quantity": "bigint",
+        "price": "decimal(14,2)",
+    },
+    "change_requests": {
+        "request_id": "bigint",
+        "sent_at": "timestamp",
+        "kind": "string",
+        "product_id": "bigint",
+        "customer_id": "bigint",
+        "delta": "int",
+        "review": "string",
+        "rank": "int",
+    },
 }
+SCHEMAS = {table: ", ".join(map(" ".join, columns.items())) for table, columns in TABLE_COLUMNS.items()}
 
 # A backlog is worked off in micro-batches of about this many bytes of input files.
 BYTES_PER_BATCH = 64 * 2**30
@@ -103,9 +146,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several input tables, by name."""
-    return {name: read_table(spark, data_dir, name) for name in names}
+class TableFolder(Mapping[str, DataFrame]):
+    """The named tables of a data folder. Each is opened on first use, so unused ones need not exist."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+        self._names = tuple(names)
+        self._read = cache(partial(read_table, spark, data_dir))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(name)
+        return self._read(name)
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._names
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
