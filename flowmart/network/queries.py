@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 from flowmart.network import breakdowns, cleaning, detections, hosts, reports, sketches
 from flowmart.operators.columns import profile_columns
 from flowmart.sources.store import open_store
-from flowmart.sources.tables import read_table
+from flowmart.sources.tables import read_flows, read_table
 from flowmart.sources.workspace import fresh_folder
 
 
-def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "network_traffic")
-
-
 def fill_null_category(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the next state of the flow table, in which a missing category reads 'Normal'."""
     store = open_store(spark, target or fresh_folder(spark, "flows"))
-    return store.publish({"network_traffic": cleaning.fill_category(_flows(spark, data_dir))}).read("network_traffic")
+    return store.publish({"network_traffic": cleaning.fill_category(read_flows(spark, data_dir))}).read("network_traffic")
 
 
 def flow_retype_errors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -32,156 +28,156 @@ def flow_retype_errors(spark: SparkSession, data_dir: str, target: str | None =
 
 def flow_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, variety and range of each of the 49 flow columns."""
-    return profile_columns(_flows(spark, data_dir))
+    return profile_columns(read_flows(spark, data_dir))
 
 
 def flow_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten cleaned flows."""
-    return reports.flow_preview(_flows(spark, data_dir))
+    return reports.flow_preview(read_flows(spark, data_dir))
 
 
 def attack_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share, duration and bytes of every traffic category."""
-    return reports.attack_distribution(_flows(spark, data_dir))
+    return reports.attack_distribution(read_flows(spark, data_dir))
 
 
 def top_attack_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent attack categories."""
-    return reports.top_attack_types(_flows(spark, data_dir))
+    return reports.top_attack_types(read_flows(spark, data_dir))
 
 
 def attacks_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and attacks per hour of the day."""
-    return reports.attacks_by_hour(_flows(spark, data_dir))
+    return reports.attacks_by_hour(read_flows(spark, data_dir))
 
 
 def suspicious_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty sources with the most attacks."""
-    return reports.suspicious_sources(_flows(spark, data_dir))
+    return reports.suspicious_sources(read_flows(spark, data_dir))
 
 
 def top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty sources that sent the most bytes."""
-    return reports.top_senders(_flows(spark, data_dir))
+    return reports.top_senders(read_flows(spark, data_dir))
 
 
 def small_payload_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's attacks that sent fewer than 100 bytes."""
-    return reports.small_payload_attacks(_flows(spark, data_dir))
+    return reports.small_payload_attacks(read_flows(spark, data_dir))
 
 
 def targeted_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty attacked destinations with the most distinct sources."""
-    return reports.targeted_hosts(_flows(spark, data_dir))
+    return reports.targeted_hosts(read_flows(spark, data_dir))
 
 
 def targeted_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty busiest pairs of destination port and protocol."""
-    return reports.targeted_ports(_flows(spark, data_dir))
+    return reports.targeted_ports(read_flows(spark, data_dir))
 
 
 def exploited_protocols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty busiest protocols."""
-    return reports.exploited_protocols(_flows(spark, data_dir))
+    return reports.exploited_protocols(read_flows(spark, data_dir))
 
 
 def risky_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty well-used services with the highest share of attacks."""
-    return reports.risky_services(_flows(spark, data_dir))
+    return reports.risky_services(read_flows(spark, data_dir))
 
 
 def protocol_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty well-used protocols with the longest connections."""
-    return reports.protocol_durations(_flows(spark, data_dir))
+    return reports.protocol_durations(read_flows(spark, data_dir))
 
 
 def true_attack_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attack rate of every hour, host, port, protocol and service."""
-    return breakdowns.true_attack_rates(_flows(spark, data_dir))
+    return breakdowns.true_attack_rates(read_flows(spark, data_dir))
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic by day, protocol, service and category, with subtotals."""
-    return breakdowns.traffic_rollup(_flows(spark, data_dir))
+    return breakdowns.traffic_rollup(read_flows(spark, data_dir))
 
 
 def subnet_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic between each pair of /24 networks."""
-    return breakdowns.subnet_traffic_matrix(_flows(spark, data_dir))
+    return breakdowns.subnet_traffic_matrix(read_flows(spark, data_dir))
 
 
 def top_ports_per_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five ports that each attack category hits most."""
-    return breakdowns.top_ports_per_attack_type(_flows(spark, data_dir))
+    return breakdowns.top_ports_per_attack_type(read_flows(spark, data_dir))
 
 
 def label_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows whose label is unusable or at odds with their category."""
-    return breakdowns.label_category_conflicts(_flows(spark, data_dir))
+    return breakdowns.label_category_conflicts(read_flows(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each numeric measure differs between attacks and normal traffic."""
-    return breakdowns.feature_correlations(_flows(spark, data_dir))
+    return breakdowns.feature_correlations(read_flows(spark, data_dir))
 
 
 def scan_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources that try ten or more ports or hosts within ten minutes."""
-    return detections.scan_detection(_flows(spark, data_dir))
+    return detections.scan_detection(read_flows(spark, data_dir))
 
 
 def beacon_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources that contact one destination and port at regular intervals."""
-    return detections.beacon_detection(_flows(spark, data_dir))
+    return detections.beacon_detection(read_flows(spark, data_dir))
 
 
 def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's attacks, split at every half hour of quiet."""
-    return detections.attack_episodes(_flows(spark, data_dir))
+    return detections.attack_episodes(read_flows(spark, data_dir))
 
 
 def attack_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts that were attacked and attacked a third host within the hour."""
-    return detections.attack_pivots(_flows(spark, data_dir))
+    return detections.attack_pivots(read_flows(spark, data_dir))
 
 
 def peak_concurrent_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most connections that each destination had open at once."""
-    return detections.peak_concurrent_flows(_flows(spark, data_dir))
+    return detections.peak_concurrent_flows(read_flows(spark, data_dir))
 
 
 def source_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a source sent five times its mean of the week before."""
-    return detections.source_volume_spikes(_flows(spark, data_dir))
+    return detections.source_volume_spikes(read_flows(spark, data_dir))
 
 
 def attack_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts grouped into incidents by the attacks that link them."""
-    return hosts.attack_components(_flows(spark, data_dir))
+    return hosts.attack_components(read_flows(spark, data_dir))
 
 
 def attack_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts within reach of the twenty worst sources by attacks in time order."""
-    return hosts.attack_spread(_flows(spark, data_dir))
+    return hosts.attack_spread(read_flows(spark, data_dir))
 
 
 def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's centrality in the traffic graph."""
-    return hosts.host_rank(_flows(spark, data_dir))
+    return hosts.host_rank(read_flows(spark, data_dir))
 
 
 def approx_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail of duration and bytes per protocol."""
-    return sketches.approx_flow_quantiles(_flows(spark, data_dir))
+    return sketches.approx_flow_quantiles(read_flows(spark, data_dir))
 
 
 def heavy_host_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host pairs that carry about a thousandth of all flows or more."""
-    return sketches.heavy_host_pairs(_flows(spark, data_dir))
+    return sketches.heavy_host_pairs(read_flows(spark, data_dir))
 
 
 def approx_unique_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish daily sketches of each destination's sources, and estimate the distinct ones from them."""
     store = open_store(spark, target or fresh_folder(spark, "sketches"))
-    published = store.publish({"daily_sources": sketches.daily_source_sketches(_flows(spark, data_dir))})
+    published = store.publish({"daily_sources": sketches.daily_source_sketches(read_flows(spark, data_dir))})
     return sketches.approx_unique_sources(published.read("daily_sources"))

@@ -4,105 +4,100 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowmart.operators.constraints import TableSpec
 from flowmart.shop import checks, insights, reports
 from flowmart.shop.incoming import read_incoming
-from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, read_shop
+from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, read_shop, read_stored
 from flowmart.sources.tables import read_table
 
 
-def _read(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    return [read_table(spark, data_dir, spec.name) for spec in specs]
-
-
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three customers with the most orders."""
-    return reports.top_customers(*_read(spark, data_dir, ACCOUNTS, ORDERS))
+    return reports.top_customers(*read_stored(spark, data_dir, ACCOUNTS, ORDERS))
 
 
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered item with its order, customer and product, newest first."""
-    return reports.order_details(*_read(spark, data_dir, ORDERS, ACCOUNTS, ITEMS, CATALOG))
+    return reports.order_details(*read_stored(spark, data_dir, ORDERS, ACCOUNTS, ITEMS, CATALOG))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue of each product category."""
-    return reports.category_revenue(*_read(spark, data_dir, ORDERS, ITEMS, CATALOG))
+    return reports.category_revenue(*read_stored(spark, data_dir, ORDERS, ITEMS, CATALOG))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count, lifetime value and last order of every customer who is not soft-deleted."""
-    return reports.customer_summary(*_read(spark, data_dir, ACCOUNTS, ORDERS))
+    return reports.customer_summary(*read_stored(spark, data_dir, ACCOUNTS, ORDERS))
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the customers who never ordered."""
-    return reports.customers_without_orders(*_read(spark, data_dir, ACCOUNTS, ORDERS))
+    return reports.customers_without_orders(*read_stored(spark, data_dir, ACCOUNTS, ORDERS))
 
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with the units sold, best sellers first."""
-    return reports.product_popularity(*_read(spark, data_dir, CATALOG, ITEMS))
+    return reports.product_popularity(*read_stored(spark, data_dir, CATALOG, ITEMS))
 
 
 def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored products that have the same name as a requested new one."""
-    return reports.product_lookup(read_table(spark, data_dir, "new_products"), *_read(spark, data_dir, CATALOG))
+    return reports.product_lookup(read_table(spark, data_dir, "new_products"), *read_stored(spark, data_dir, CATALOG))
 
 
 def category_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock on hand, and its value, in each category."""
-    return reports.category_stock(*_read(spark, data_dir, CATALOG))
+    return reports.category_stock(*read_stored(spark, data_dir, CATALOG))
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue by month, with running total and change."""
-    return insights.monthly_category_revenue(*_read(spark, data_dir, ORDERS, ITEMS, CATALOG))
+    return insights.monthly_category_revenue(*read_stored(spark, data_dir, ORDERS, ITEMS, CATALOG))
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ratings, by real buyers and by everyone, beside its sales."""
-    return insights.product_scorecard(*_read(spark, data_dir, CATALOG, REVIEWS, ORDERS, ITEMS))
+    return insights.product_scorecard(*read_stored(spark, data_dir, CATALOG, REVIEWS, ORDERS, ITEMS))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least three orders."""
-    return insights.products_bought_together(*_read(spark, data_dir, ITEMS))
+    return insights.products_bought_together(*read_stored(spark, data_dir, ITEMS))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-order month come back in each later month."""
-    return insights.cohort_retention(*_read(spark, data_dir, ORDERS))
+    return insights.cohort_retention(*read_stored(spark, data_dir, ORDERS))
 
 
 def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All active customers ranked by lifetime value."""
-    return insights.customer_value_ranking(*_read(spark, data_dir, ACCOUNTS, ORDERS))
+    return insights.customer_value_ranking(*read_stored(spark, data_dir, ACCOUNTS, ORDERS))
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each product's stock will last at its rate of sale over 90 days."""
-    return insights.stock_cover(*_read(spark, data_dir, CATALOG, ORDERS, ITEMS))
+    return insights.stock_cover(*read_stored(spark, data_dir, CATALOG, ORDERS, ITEMS))
 
 
 def sale_price_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that each product was sold at, against its catalog price."""
-    return insights.sale_price_deviations(*_read(spark, data_dir, CATALOG, ITEMS))
+    return insights.sale_price_deviations(*read_stored(spark, data_dir, CATALOG, ITEMS))
 
 
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's estimated distinct buyers over the trailing thirty days."""
-    return insights.approx_rolling_buyers(*_read(spark, data_dir, ORDERS, ITEMS, CATALOG))
+    return insights.approx_rolling_buyers(*read_stored(spark, data_dir, ORDERS, ITEMS, CATALOG))
 
 
 def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose stored total does not follow from their items."""
-    return checks.order_total_mismatches(*_read(spark, data_dir, ORDERS, ITEMS))
+    return checks.order_total_mismatches(*read_stored(spark, data_dir, ORDERS, ITEMS))
 
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose emails differ only in case or padding."""
-    return checks.duplicate_accounts(*_read(spark, data_dir, ACCOUNTS))
+    return checks.duplicate_accounts(*read_stored(spark, data_dir, ACCOUNTS))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.functions.times import instant, wall_clock
 from flowmart.operators.constraints import ForeignKey, TableSpec
-from flowmart.sources.tables import TABLE_COLUMNS, TableFolder, Tables
+from flowmart.sources.tables import TABLE_COLUMNS, TableFolder, Tables, read_table
 
 # The kinds of product that the shop sells.
 CATEGORIES = ("coffee", "mug", "t-shirt")
@@ -76,3 +76,8 @@ SPECS = (CATALOG, ACCOUNTS, REVIEWS, ORDERS, ITEMS)
 def read_shop(spark: SparkSession, data_dir: str) -> Tables:
     """The five stored tables of a data folder, by name."""
     return TableFolder(spark, data_dir, (spec.name for spec in SPECS))
+
+
+def read_stored(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+    """Some of the stored tables of a data folder, in the order asked for."""
+    return [read_table(spark, data_dir, spec.name) for spec in specs]

@@ -146,6 +146,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def read_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow table of a data folder, with `attack_cat` not yet filled."""
+    return read_table(spark, data_dir, "network_traffic")
+
+
 class TableFolder(Mapping[str, DataFrame]):
     """The named tables of a data folder. Each is opened on first use, so unused ones need not exist."""
 
