@@ -1,7 +1,8 @@
 """Scoring flows by how unlike normal traffic they are, to catch attacks that no label has described.
 
-The model is a table of counts: how often each trait occurs in normal flows of each protocol and
-service. A flow's score is the mean surprise of its traits, in nats, given its protocol and service.
+The model is a table of counts: how often normal flows fall into each slot, in all traffic and in
+each context, which is a protocol and service. A flow's score is the mean surprise of its slots in
+its own context, in nats.
 """
 
 from __future__ import annotations
@@ -11,46 +12,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowmart.functions.logic import present
 from flowmart.functions.numbers import or_zero, total
-from flowmart.models.features import traits
+from flowmart.models.features import MEASURES, slots
 from flowmart.operators.relational import lookup_join, overall
+from flowmart.sources.workspace import materialize
 
-# Every flow has this trait, so its count in a context is the number of flows there.
-_ANY_FLOW = "*"
 # A context is blended with this many average flows, so that a rare one falls back on all traffic.
 _PRIOR_FLOWS = 10
 
 
 def learn_normal_profile(flows: DataFrame) -> DataFrame:
-    """Count the `flows` with label 0 for each `context` and `trait`."""
-    observed = flows.where(F.col("label") == 0).select(_context(), _each_trait())
-    return observed.groupBy("context", "trait").agg(F.count("*").alias("flows"))
+    """Count the `flows` with label 0 for each `context` and `slot`; a null context stands for all."""
+    observed = flows.where(F.col("label") == 0).select(_context(), slots()).select("context", _each_slot())
+    in_context = observed.groupBy("context", "slot").count()
+    both = in_context.groupingSets([["context", "slot"], ["slot"]], "context", "slot")
+    return both.agg(F.sum("count").alias("flows"))
 
 
 def score_anomalies(profile: DataFrame, flows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns of every flow and its `anomaly_score`, which is higher the less usual it is."""
-    contexts = profile.where(F.col("trait") == _ANY_FLOW).select("context", F.col("flows").alias("in_context"))
-    everywhere = profile.groupBy("trait").agg(F.sum("flows").alias("with_trait"))
-    prior = (or_zero("with_trait") + 0.5) / (overall(contexts, total("in_context")) + 0.5)
-    chance = (or_zero("with_both") + _PRIOR_FLOWS * prior) / (or_zero("in_context") + _PRIOR_FLOWS)
+    everywhere = profile.where(F.col("context").isNull()).select("slot", F.col("flows").alias("in_slot"))
+    contexts = profile.groupBy("context").agg((F.sum("flows") / len(MEASURES)).alias("in_context"))
+    prior = (or_zero("in_slot") + 0.5) / (overall(everywhere, total("in_slot")) / len(MEASURES) + 0.5)
+    chance = (or_zero("in_both") + _PRIOR_FLOWS * prior) / (or_zero("in_context") + _PRIOR_FLOWS)
     # Whole millionths add up the same in any order, so that equal flows get exactly equal scores.
     surprise = F.floor(-1e6 * F.log(chance))
-    copies = F.count_if(F.col("trait") == _ANY_FLOW)
-    return (
-        flows.select(F.struct(*keep).alias("flow"), F.monotonically_increasing_id().alias("row"), _context(), traits())
-        .select("flow", "row", "context", F.explode(F.array_append("traits", _ANY_FLOW)).alias("trait"))
-        .join(contexts, "context", "left")
-        .transform(lookup_join, everywhere, ["trait"], "left")
-        .join(profile.withColumnRenamed("flows", "with_both"), ["context", "trait"], "left")
-        .groupBy("row", "flow")
+
+    numbered = materialize(flows.select(F.monotonically_increasing_id().alias("_row"), *keep, _context(), slots()))
+    scores = (
+        lookup_join(numbered.drop(*keep), contexts, ["context"], "left")
+        .select("_row", "context", "in_context", _each_slot())
+        # There are only a few thousand slots, whatever the amount of traffic.
+        .join(F.broadcast(everywhere), "slot", "left")
+        .join(profile.where(present("context")).withColumnRenamed("flows", "in_both"), ["context", "slot"], "left")
+        .groupBy("_row")
         .agg((F.avg(surprise) / 1e6).alias("anomaly_score"))
-        .select("flow.*", "anomaly_score")
     )
+    return numbered.join(scores, "_row").select(*keep, "anomaly_score")
 
 
 def _context() -> Column:
-    return F.lower(F.concat_ws("/", F.trim("proto"), F.trim("service"))).alias("context")
+    return F.hash(F.lower(F.concat_ws("/", F.trim("proto"), F.trim("service")))).alias("context")
 
 
-def _each_trait() -> Column:
-    return F.explode(F.array_append(traits(), _ANY_FLOW)).alias("trait")
+def _each_slot() -> Column:
+    return F.explode("slots").alias("slot")

@@ -1,28 +1,29 @@
-"""Logistic regressions on flow traits: whether a flow is an attack, and of which type.
+"""Logistic regressions on the slots of a flow: whether it is an attack, and of which type.
 
-Both are Spark ML pipeline models, so `model.save(path)` and `PipelineModel.load(path)` keep them.
+Spark ML fits them. The result is a scorecard: a table with one row per class, which holds the
+class's `name`, its `baseline` log-odds and the `points` that each slot adds to them. It is saved
+like any table, and applied with plain column expressions, so streams can be scored too.
+
+Within each measure, points average 0 over the training flows. For an additive model that makes
+them the exact Shapley values of the log-odds, so they explain a score as they stand.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowmart.functions.flows import NORMAL, is_attack
 from flowmart.functions.logic import present
-from flowmart.models.features import FLOW_IDENTITY, MEASURES, measure_of, traits
-from flowmart.sources.workspace import materialize
+from flowmart.models.features import FLOW_IDENTITY, MEASURES, SLOT_COUNT, SLOTS_PER_MEASURE, slots, training_set
+from flowmart.operators.relational import top_k
+from flowmart.sources.tables import literal_table
 
-# The size of a model does not grow past this many traits; rarer ones then count as unseen.
-_MAX_TRAITS = 2**14
+THRESHOLD = 0.5
 
 
 def attack_type() -> Column:
@@ -31,92 +32,80 @@ def attack_type() -> Column:
     return F.when(~name.isin("", NORMAL.lower()), name).alias("attack_type")
 
 
-def train_attack_classifier(flows: DataFrame, iterations: int = 25) -> PipelineModel:
-    """Learn to tell attacks from normal traffic, from the flows with label 0 or 1.
+def train_attack_classifier(flows: DataFrame, iterations: int = 25) -> DataFrame:
+    """Learn a scorecard that tells attacks from normal traffic, from the flows with label 0 or 1."""
+    examples = training_set(flows.where(F.col("label").isin(0, 1)), F.col("label"))
+    return _fit(examples, ["attack"], "binomial", iterations)
 
-    The last stage holds each trait's contribution: its weight less the mean weight of its measure
-    in training. For an additive model, those are the exact Shapley values of the log-odds.
-    """
-    vocabulary, examples = _examples(flows.where(F.col("label").isin(0, 1)).select("label", traits()))
-    regression = _regression("binomial", "label", iterations).fit(examples)
 
-    frequencies = examples.select(Summarizer.mean(F.col("features"))).first()[0]
-    measures = [measure_of(trait) for trait in vocabulary.vocabulary]
-    weights = regression.coefficients.toArray()
-    mean_weight: Counter = Counter()
-    for measure, weight, frequency in zip(measures, weights, frequencies.toArray()):
-        mean_weight[measure] += weight * frequency
-    contributions = Vectors.dense([weight - mean_weight[measure] for measure, weight in zip(measures, weights)])
-    explainer = ElementwiseProduct(scalingVec=contributions, inputCol="features", outputCol="contributions")
-    return PipelineModel([vocabulary, regression, explainer])
+def train_type_classifier(flows: DataFrame, iterations: int = 25, max_types: int = 100) -> DataFrame:
+    """Learn a scorecard that tells the `max_types` most frequent types of attack apart."""
+    attacks = flows.where(is_attack()).select("*", attack_type()).where(present("attack_type"))
+    frequent = top_k(attacks.groupBy("attack_type").count(), "count", ["attack_type"], max_types)
+    names = [row.attack_type for row in frequent.collect()]
+    position = F.array_position(F.lit(names).cast("array<string>"), F.col("attack_type"))
+    return _fit(training_set(attacks.where(position > 0), position - 1), names, "multinomial", iterations)
 
 
-def score_flows(model: PipelineModel, flows: DataFrame) -> DataFrame:
-    """Add the probability of an attack, `score`, and the `predicted_label`. Works on streams too."""
-    scored = model.transform(flows.select("*", traits()))
-    return scored.select(*flows.columns, _score(), _flagged().cast("int").alias("predicted_label"))
+def score_flows(scorecard: DataFrame, flows: DataFrame) -> DataFrame:
+    """Add the probability of an attack, `score`, and the `predicted_label`."""
+    scored = flows.withColumn("score", _probability(scorecard.first(), slots()))
+    return scored.withColumn("predicted_label", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def explain_flagged_flows(model: PipelineModel, flows: DataFrame, k: int = 3) -> DataFrame:
+def explain_flagged_flows(scorecard: DataFrame, flows: DataFrame, k: int = 3) -> DataFrame:
     """For each flow predicted to be an attack, one row for each of the `k` measures that raise its score most.
 
     `value` is the flow's own, and `contribution` what it adds to the log-odds of an average flow.
     """
-    measures = F.lit([measure_of(trait) for trait in model.stages[0].vocabulary])
-    contributions = F.unwrap_udt("contributions")
-    by_measure = F.zip_with(
-        contributions["values"],
-        contributions["indices"],
-        lambda contribution, index: F.struct(contribution.alias("contribution"), measures[index].alias("measure")),
-    )
-    strongest = F.slice(F.sort_array(by_measure, asc=False), 1, k)
-    value = F.expr("CASE cause.measure " + " ".join(f"WHEN '{name}' THEN string({name})" for name in MEASURES) + " END")
+    card = scorecard.first()
+    points = F.transform("slots", lambda slot: _points(card)[slot])
+    values = F.expr(f"array({', '.join(f'string({name})' for name in MEASURES)})")
+    causes = F.arrays_zip(points.alias("contribution"), F.lit(list(MEASURES)).alias("measure"), values.alias("value"))
+    strongest = F.when(F.col("score") >= THRESHOLD, F.slice(F.sort_array(causes, asc=False), 1, k))
     return (
-        model.transform(flows.select("*", traits()))
-        .withColumn("score", _score())
-        .select("*", F.posexplode(F.when(F.col("score") >= 0.5, strongest)).alias("index", "cause"))
-        .select(
-            *FLOW_IDENTITY,
-            "score",
-            (F.col("index") + 1).alias("position"),
-            "cause.measure",
-            value.alias("value"),
-            "cause.contribution",
-        )
+        flows.select("*", slots())
+        .withColumn("score", _probability(card, F.col("slots")))
+        .select(*FLOW_IDENTITY, "score", F.posexplode(strongest).alias("position", "cause"))
+        .select(*FLOW_IDENTITY, "score", "position", "cause.measure", "cause.value", "cause.contribution")
+        .withColumn("position", F.col("position") + 1)
     )
 
 
-def train_type_classifier(flows: DataFrame, iterations: int = 30) -> PipelineModel:
-    """Learn to name the type of an attack, from the attacks that have one."""
-    typed = flows.where(is_attack()).select(attack_type(), traits()).where(present("attack_type"))
-    vocabulary, examples = _examples(typed)
-    classes = StringIndexer(inputCol="attack_type", outputCol="class").fit(examples)
-    regression = _regression("multinomial", "class", iterations).fit(classes.transform(examples))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=classes.labels)
-    return PipelineModel([vocabulary, regression, names])
-
-
-def predict_types(model: PipelineModel, flows: DataFrame) -> DataFrame:
+def predict_types(scorecard: DataFrame, flows: DataFrame) -> DataFrame:
     """Add the `predicted_type`, one of those seen in training."""
-    return model.transform(flows.select("*", traits())).select(*flows.columns, "predicted_type")
+    odds = (
+        F.struct(_log_odds(card, F.col("slots")).alias("log_odds"), F.lit(card.name).alias("name"))
+        for card in scorecard.collect()
+    )
+    return flows.select("*", slots()).withColumn("predicted_type", F.array_max(F.array(*odds))["name"]).drop("slots")
 
 
-def _examples(rows: DataFrame) -> tuple[CountVectorizerModel, DataFrame]:
-    """Number the traits of the training rows, and add them to each row as a sparse vector."""
-    rows = materialize(rows)
-    if rows.isEmpty():
+def _fit(examples: DataFrame, names: Sequence[str], family: str, iterations: int) -> DataFrame:
+    uses = np.zeros(SLOT_COUNT)
+    for slot, count in examples.select(F.explode(F.unwrap_udt("features")["indices"])).groupBy("col").count().collect():
+        uses[slot] = count
+    if not uses.any():
         raise ValueError("there are no labelled flows to learn from")
-    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS).fit(rows)
-    return vocabulary, vocabulary.transform(rows)
+    model = LogisticRegression(family=family, maxIter=iterations, regParam=0.01).fit(examples)
+
+    weights = model.coefficientMatrix.toArray()
+    first_slots = np.cumsum([0, *SLOTS_PER_MEASURE[:-1]])
+    means = np.add.reduceat(weights * uses, first_slots, axis=1) / np.add.reduceat(uses, first_slots)
+    points = weights - np.repeat(means, SLOTS_PER_MEASURE, axis=1)
+    baselines = model.interceptVector.toArray() + means.sum(axis=1)
+    cards = zip(names, baselines.tolist(), points.tolist())
+    return literal_table(examples.sparkSession, cards, "name string, baseline double, points array<double>")
 
 
-def _regression(family: str, label: str, iterations: int) -> LogisticRegression:
-    return LogisticRegression(family=family, labelCol=label, maxIter=iterations, regParam=0.01)
+def _points(card: Row) -> Column:
+    # One text literal, which the planner folds into an array, saves thousands of calls into the JVM.
+    return F.split(F.lit(",".join(map(repr, card.points))), ",").cast("array<double>")
 
 
-def _score() -> Column:
-    return vector_to_array(F.col("probability"))[1].alias("score")
+def _log_odds(card: Row, flow_slots: Column) -> Column:
+    return F.aggregate(flow_slots, F.lit(card.baseline), lambda so_far, slot: so_far + _points(card)[slot])
 
 
-def _flagged() -> Column:
-    return _score() >= 0.5
+def _probability(card: Row, flow_slots: Column) -> Column:
+    return 1 / (1 + F.exp(-_log_odds(card, flow_slots)))

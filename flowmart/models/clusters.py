@@ -33,6 +33,7 @@ def source_behaviour_clusters(flows: DataFrame, k: int = 6, seed: int = 1) -> Da
     points = sources.withColumn("logarithms", array_to_vector(logarithms))
     stages = [
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
-        KMeans(k=k, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster"),
+        # The block solver fails when there are fewer distinct points than clusters.
+        KMeans(k=k, seed=seed, maxIter=50, tol=0.005, solver="row", predictionCol="cluster"),
     ]
     return Pipeline(stages=stages).fit(points).transform(points).select(*sources.columns, "cluster")

@@ -1,42 +1,68 @@
-"""How the flow models see a flow: as a set of traits such as 'proto=tcp' or 'sbytes=10'.
+"""How the flow models see a flow: each of its measures falls into one numbered slot.
 
-Numbers span many orders of magnitude, so a trait holds only their power of two. That needs no pass
-over the data, and lets a linear model fit any shape in each measure. A missing value gives no trait.
+Numbers span many orders of magnitude, so their slot is their power of two. Text is hashed. This
+needs no pass over the data, has a place for null and unseen values, and lets a linear model fit any
+shape in each measure.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowmart.sources.tables import FLOW_COLUMNS
-
-# Labels would give the answer away, and addresses and times do not carry over to later traffic.
-MEASURES = tuple(name for name in FLOW_COLUMNS if name not in ("label", "attack_cat", "srcip", "dstip", "stime", "ltime"))
+from flowmart.sources.workspace import materialize
 
 # The columns by which an analyst finds a scored flow again.
 FLOW_IDENTITY = ("srcip", "sport", "dstip", "dsport", "stime")
 
+# Labels would give the answer away, and addresses and times do not carry over to later traffic.
+_UNUSED = ("label", "attack_cat", "srcip", "dstip", "stime", "ltime")
+_NUMBERS = [name for name, kind in FLOW_COLUMNS.items() if kind != "string" and name not in _UNUSED]
+_TEXTS = [name for name, kind in FLOW_COLUMNS.items() if kind == "string" and name not in _UNUSED]
+
+_LOWEST_POWER, _HIGHEST_POWER = -12, 31
+_SLOTS_PER_NUMBER = 2 + (_HIGHEST_POWER - _LOWEST_POWER + 1)
+_SLOTS_PER_TEXT = 256
+
+MEASURES = (*_NUMBERS, *_TEXTS)
+SLOTS_PER_MEASURE = (*[_SLOTS_PER_NUMBER] * len(_NUMBERS), *[_SLOTS_PER_TEXT] * len(_TEXTS))
+SLOT_COUNT = sum(SLOTS_PER_MEASURE)
+
+
+def slots() -> Column:
+    """The flow's slot for each of `MEASURES`, as a rising array of numbers below `SLOT_COUNT`."""
+    numbers = F.expr(f"array({', '.join(f'double({name})' for name in _NUMBERS)})")
+    texts = F.array(*(_port(name) if name in ("sport", "dsport") else F.lower(F.trim(name)) for name in _TEXTS))
+    return F.concat(F.transform(numbers, _number_slot), F.transform(texts, _text_slot)).alias("slots")
+
+
+def training_set(flows: DataFrame, label: Column) -> DataFrame:
+    """Each flow's `label`, and its slots as a sparse vector of `features`, written once for a fit to reread."""
+    # Spark has no expression that makes a sparse vector, but this struct is how Parquet stores one.
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(SLOT_COUNT).alias("size"),
+        slots().alias("indices"),
+        F.array_repeat(F.lit(1.0), len(MEASURES)).alias("values"),
+    )
+    rows = flows.select(label.cast("double").alias("label"), vector.alias("features"))
+    return materialize(rows, read_as=StructType().add("label", "double").add("features", VectorUDT()))
+
 
-def traits() -> Column:
-    """The flow's traits, as an array of text."""
-    named_levels = ", ".join(f"'{name}=' || {_level(name)}" for name in MEASURES)
-    return F.array_compact(F.expr(f"array({named_levels})")).alias("traits")
+def _number_slot(value: Column, index: Column) -> Column:
+    power = F.least(F.greatest(F.log2(value), F.lit(_LOWEST_POWER)), F.lit(_HIGHEST_POWER))
+    level = F.when(value > 0, (power + (2 - _LOWEST_POWER)).cast("int")).when(value.isNull(), 0).otherwise(1)
+    return index * _SLOTS_PER_NUMBER + level
 
 
-def measure_of(trait: str) -> str:
-    """The name of the measure that a trait describes."""
-    return trait.partition("=")[0]
+def _text_slot(value: Column, index: Column) -> Column:
+    return len(_NUMBERS) * _SLOTS_PER_NUMBER + index * _SLOTS_PER_TEXT + F.pmod(F.hash(value), F.lit(_SLOTS_PER_TEXT))
 
 
-def _level(name: str) -> str:
-    if name in ("sport", "dsport"):
-        # A well-known port stands for itself, any other for its range.
-        port = f"try_cast({name} AS INT)"
-        return (
-            f"CASE WHEN {port} < 1024 THEN string({port}) WHEN {port} < 49152 THEN 'registered'"
-            f" WHEN {port} IS NOT NULL THEN 'dynamic' END"
-        )
-    if FLOW_COLUMNS[name] == "string":
-        return f"lower(trim({name}))"
-    return f"IF({name} <= 0, 'zero', string(floor(log2({name}))))"
+def _port(name: str) -> Column:
+    """A well-known port stands for itself, any other for its range."""
+    number = F.col(name).try_cast("int")
+    return F.when(number < 1024, number.cast("string")).when(number < 49152, "registered").when(number > 0, "dynamic")

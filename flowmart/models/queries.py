@@ -1,7 +1,7 @@
 """The models as queries over a data folder: learn from earlier rows, and apply to the later ones.
 
-Each keeps its model, its output and its `quality` on the later rows under `target`, or under a
-new place in the shared folder.
+A query with a `target` publishes there, or at a new place in the shared folder, the tables `model`,
+`output` and `quality`. The last is measured on the later rows, and is also logged.
 """
 
 from __future__ import annotations
@@ -14,31 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.functions.flows import is_attack
-from flowmart.functions.times import instant
+from flowmart.functions.times import in_utc, instant
 from flowmart.models import anomalies, classifiers, clusters, recommendations
 from flowmart.models.features import FLOW_IDENTITY
 from flowmart.models.quality import accuracy, ranking_quality
-from flowmart.sources.store import open_store
-from flowmart.sources.tables import literal_table, read_table
+from flowmart.sources.store import Snapshot, open_store
+from flowmart.sources.tables import read_flows, read_table
 from flowmart.sources.workspace import fresh_folder, materialize
 
 # Rows before these times are learned from, and the others are held out.
 FLOW_CUT = datetime(2024, 3, 15, tzinfo=timezone.utc)
 ORDER_CUT = datetime(2024, 10, 1, tzinfo=timezone.utc)
 
+MODEL = "model"
+
 _log = logging.getLogger(__name__)
 
 
 def attack_classifier(
     spark: SparkSession, data_dir: str, target: str | None = None, cut: datetime = FLOW_CUT
 ) -> DataFrame:
-    """Each later flow's probability of being an attack. The model is saved as `<target>/model`."""
-    target = target or fresh_folder(spark, "attack_classifier")
+    """Each later flow's probability of being an attack."""
     earlier, later = _split_flows(spark, data_dir, cut)
-    model = classifiers.train_attack_classifier(earlier)
-    model.save(f"{target}/model")
-    scored = classifiers.score_flows(model, later).select(*FLOW_IDENTITY, "label", "score", "predicted_label")
-    return _publish(scored, target, lambda output: ranking_quality(output, "score"))
+    store = _open(spark, target).publish({MODEL: classifiers.train_attack_classifier(earlier)})
+    scored = classifiers.score_flows(store.read(MODEL), later)
+    output = scored.select(*FLOW_IDENTITY, "label", "score", "predicted_label")
+    return _publish(store, output, lambda written: ranking_quality(written, "score"))
 
 
 def attack_score_explanations(spark: SparkSession, data_dir: str, cut: datetime = FLOW_CUT) -> DataFrame:
@@ -50,30 +51,27 @@ def attack_score_explanations(spark: SparkSession, data_dir: str, cut: datetime
 def attack_type_classifier(
     spark: SparkSession, data_dir: str, target: str | None = None, cut: datetime = FLOW_CUT
 ) -> DataFrame:
-    """Each later attack's predicted type beside its recorded one. The model is saved as `<target>/model`."""
-    target = target or fresh_folder(spark, "attack_type_classifier")
+    """Each later attack's predicted type beside its recorded one."""
     earlier, later = _split_flows(spark, data_dir, cut)
-    model = classifiers.train_type_classifier(earlier)
-    model.save(f"{target}/model")
-    predicted = classifiers.predict_types(model, later.where(is_attack()))
-    predicted = predicted.select(*FLOW_IDENTITY, classifiers.attack_type(), "predicted_type")
-    return _publish(predicted, target, lambda output: accuracy(output, "attack_type", "predicted_type"))
+    store = _open(spark, target).publish({MODEL: classifiers.train_type_classifier(earlier)})
+    predicted = classifiers.predict_types(store.read(MODEL), later.where(is_attack()))
+    output = predicted.select(*FLOW_IDENTITY, classifiers.attack_type(), "predicted_type")
+    return _publish(store, output, lambda written: accuracy(written, "attack_type", "predicted_type"))
 
 
 def flow_anomaly_scores(
     spark: SparkSession, data_dir: str, target: str | None = None, cut: datetime = FLOW_CUT
 ) -> DataFrame:
-    """How unlike earlier normal traffic each later flow is. The model is published as the table `profile`."""
-    target = target or fresh_folder(spark, "flow_anomalies")
+    """How unlike earlier normal traffic each later flow is."""
     earlier, later = _split_flows(spark, data_dir, cut)
-    profile = open_store(spark, target).publish({"profile": anomalies.learn_normal_profile(earlier)}).read("profile")
-    scored = anomalies.score_anomalies(profile, later, [*FLOW_IDENTITY, "label"])
-    return _publish(scored, target, lambda output: ranking_quality(output, "anomaly_score"))
+    store = _open(spark, target).publish({MODEL: anomalies.learn_normal_profile(earlier)})
+    output = anomalies.score_anomalies(store.read(MODEL), later, [*FLOW_IDENTITY, "label"])
+    return _publish(store, output, lambda written: ranking_quality(written, "anomaly_score"))
 
 
 def source_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source host's figures and its place in one of six behaviour profiles."""
-    return clusters.source_behaviour_clusters(read_table(spark, data_dir, "network_traffic"))
+    return clusters.source_behaviour_clusters(read_flows(spark, data_dir))
 
 
 def product_recommendations(
@@ -84,25 +82,23 @@ def product_recommendations(
     bought = materialize(recommendations.first_purchases(orders, items))
     is_history = F.col("bought_at") < instant(cut)
     history, later = bought.where(is_history), bought.where(~is_history)
-    return _publish(
-        recommendations.recommend(history),
-        target or fresh_folder(spark, "recommendations"),
-        lambda output: recommendations.hit_rate(output, history, later),
-    )
+    output = recommendations.recommend(history)
+    return _publish(_open(spark, target), output, lambda written: recommendations.hit_rate(written, history, later))
 
 
 def _split_flows(spark: SparkSession, data_dir: str, cut: datetime) -> tuple[DataFrame, DataFrame]:
-    flows = read_table(spark, data_dir, "network_traffic")
-    cut_seconds = F.unix_seconds(instant(cut))
+    flows, cut_seconds = read_flows(spark, data_dir), in_utc(cut).timestamp()
     return flows.where(F.col("stime") < cut_seconds), flows.where(F.col("stime") >= cut_seconds)
 
 
-def _publish(output: DataFrame, target: str, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _open(spark: SparkSession, target: str | None) -> Snapshot:
+    return open_store(spark, target or fresh_folder(spark, "model"))
+
+
+def _publish(store: Snapshot, output: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Publish a model's `output`, and then the `quality` measured on what was written."""
-    store = open_store(output.sparkSession, target).publish({"output": output})
-    output = store.read("output")
-    quality = measure(output)
-    (figures,) = quality.collect()
-    store.publish({"quality": literal_table(store.spark, [figures], quality.schema)})
-    _log.info("held-out quality of %s: %s", target, figures.asDict())
-    return output
+    store = store.publish({"output": output})
+    written = store.read("output")
+    quality = store.publish({"quality": measure(written)}).read("quality")
+    _log.info("held-out quality of %s: %s", store.root, quality.first().asDict())
+    return written

@@ -81,10 +81,8 @@ def find_bad_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("surplus"), error("*", F.lit(None))),
         *(F.when(misfits(name, as_type), error(name, F.col(name))) for name, as_type in RETYPED_COLUMNS.items()),
     )
-    judged = split_fields(lines).select(*lines.columns, F.array_compact(errors).alias("errors"))
-    # A filter would be pushed below the CSV parser and run it again for every field that it tests.
-    if_any = F.explode(F.when(F.size("errors") > 0, F.array("errors")))
-    return judged.select(*lines.columns, if_any.alias("errors"))
+    bad = split_fields(lines).where(_problem().isNotNull())
+    return bad.select(*lines.columns, F.array_compact(errors).alias("errors"))
 
 
 def _problem() -> Column:

@@ -73,7 +73,8 @@ def heavy_host_pairs(flows: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy(F.spark_partition_id() % _MERGE_LANES)
         .agg(F.count("*").alias("flows"), F.call_function("approx_top_k_accumulate", pair, counters).alias("sketch"))
     )
-    merged = lanes.agg(
+    # Grouping by a constant gives no row for no flows, where the sketch could not be merged.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.sum("flows").alias("flows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
     )

@@ -7,7 +7,7 @@ WITH protocols AS (
 SELECT proto,
        flows AS usage_count,
        round(mean, 4) AS average_duration,
-       round(CAST(printf('%.5e', longest) AS DOUBLE)) AS maximum_duration,
+       round(CAST(printf('%.5e', longest * (1 + 1e-12)) AS DOUBLE)) AS maximum_duration,
        round(deviation) AS stdev_duration,
        attacks AS attack_count
 FROM protocols

@@ -116,12 +116,13 @@ def key_text(key: Sequence[str]) -> Column:
     return F.concat_ws("/", *(F.col(name).cast("string") for name in key))
 
 
-def screen(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def screen(rows: DataFrame, spec: TableSpec, parents: Tables, filled_later: Sequence[str] = ()) -> DataFrame:
     """Add a `reason` that lists the row rules and foreign keys a row breaks; null for a valid row.
 
-    Only the columns that the rows have are checked.
+    Only the columns that the rows have are checked, and those `filled_later` may still be null.
     """
     rules = _applicable(row_rules(spec), rows)
+    rules = [rule for rule in rules if rule.problem != "null" or rule.column not in filled_later]
     joined = rows
     for key in _applicable(spec.foreign_keys, rows):
         found = f"_found_{key.column}"

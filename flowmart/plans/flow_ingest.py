@@ -51,7 +51,7 @@ def load_new_captures(spark: SparkSession, input_folder: str, target: str, captu
     if LOAD_LOG in store:
         landed = landed.join(store.read(LOAD_LOG), "file_name", "left_anti")
     pending = (row.file_name for row in landed.toLocalIterator())
-    while names := list(islice(pending, captures_per_step)):
+    while (names := list(islice(pending, captures_per_step))) or LOAD_LOG not in store:
         cleaned = clean_captures(read_lines(spark, input_folder, names))
         store = store.publish(append={FLOWS: cleaned.flows, LOAD_LOG: cleaned.log})
     return store

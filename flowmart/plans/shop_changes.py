@@ -29,6 +29,10 @@ BATCH_STAGES = (
     place_orders,
     writes.insert_order_items,
 )
+STAGES = {
+    stage.__name__: stage
+    for stage in (*BATCH_STAGES, writes.insert_orders_returning, writes.adjust_stock, writes.delete_cascade)
+}
 
 APPLIED_STAGES = "applied_stages"
 REFUSED_REQUESTS = "refused_requests"

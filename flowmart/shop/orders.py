@@ -61,8 +61,9 @@ def _screen_requests(shop: Tables, requests: DataFrame, lines: DataFrame) -> Dat
     )
     reason = F.coalesce("reason", "line_reason")
     status = F.when(reason.isNotNull(), "invalid").when(F.col("stored"), "duplicate")
+    requests = requests.withColumn("id", F.lower("id")).join(line_totals, "request_id", "left")
     return (
-        screen(requests.withColumn("id", F.lower("id")).join(line_totals, "request_id", "left"), ORDERS, shop)
+        screen(requests, ORDERS, shop, filled_later=["id"])
         .join(shop[ORDERS.name].select("id", F.lit(True).alias("stored")), "id", "left")
         .withColumns({"reason": reason, "status": status})
         .drop("line_reason", "stored")

@@ -9,6 +9,7 @@ for the quarantine, and tells a line with surplus fields from one that is merely
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -19,9 +20,8 @@ from flowmart.operators.columns import apply_inferred_types, infer_types, normal
 from flowmart.sources.files import Folder, literal_path
 from flowmart.sources.tables import BYTES_PER_BATCH, FLOW_COLUMNS, SENSOR_FIELDS, literal_table
 
-# Field values that stand for a missing value, whether quoted or not.
+# Words that, like an empty field, stand for a missing value, whether quoted or not.
 MISSING_WORDS = (
-    "",
     "#N/A",
     "#N/A N/A",
     "#NA",
@@ -43,7 +43,10 @@ MISSING_WORDS = (
 )
 
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in SENSOR_FIELDS)
-_COMMA_AFTER_LAST_FIELD = rf'\A(?:(?:"[^"]*+")*+[^,]*+,){{{len(SENSOR_FIELDS)}}}'
+_QUOTED = '(?:"[^"]*+")++'
+_MISSING = rf"""(?<quote>"?)(?:{"|".join(map(re.escape, MISSING_WORDS))})\k<quote>(?=,|\z)"""
+_MISSING_OR_QUOTED_FIELD = rf"(?<comma>\A|,)(?:{_MISSING}|(?<quoted>{_QUOTED}))"
+_COMMA_AFTER_LAST_FIELD = rf"\A(?:(?:{_QUOTED})?+[^,]*+,){{{len(SENSOR_FIELDS)}}}"
 
 
 class TextScan(NamedTuple):
@@ -92,10 +95,11 @@ def split_fields(lines: DataFrame) -> DataFrame:
             "surplus": (commas >= len(SENSOR_FIELDS)) & text.rlike(_COMMA_AFTER_LAST_FIELD),
         }
     )
-    record = F.from_csv(F.when(~F.col("blank") & ~F.col("surplus"), text), _TEXT_SCHEMA, {"escape": '"'})
-    missing = ", ".join(f"'{word}'" for word in MISSING_WORDS)
-    fields = [f"IF(record.{name} IN ({missing}), NULL, record.{name}) AS {name}" for name in SENSOR_FIELDS]
-    return normalize_names(flagged.withColumn("record", record).selectExpr(*flagged.columns, *fields))
+    # Emptying the missing words in the line is several times faster than testing each of 49 fields.
+    emptied = F.regexp_replace(text, _MISSING_OR_QUOTED_FIELD, "${comma}${quoted}")
+    record = F.from_csv(F.when(~F.col("blank") & ~F.col("surplus"), emptied), _TEXT_SCHEMA, {"escape": '"'})
+    # No filter is pushed below a generator, where it would parse the line again for each field it tests.
+    return normalize_names(flagged.select("*", F.inline(F.array(record))))
 
 
 def scan_text(spark: SparkSession, folder: str) -> TextScan:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flowmart.sources.files import Folder, literal_path
 
@@ -37,12 +38,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/flowmart/{fresh_name(label)}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table in the shared folder, and read them back.
 
     This cuts the lineage and fixes generated values in a way that outlives any executor. Unlike
     a checkpoint, the result can be read column by column and tells the planner its true size.
-    Scratch tables last until the application ends.
+    Scratch tables last until the application ends. `read_as` may give them another schema with
+    the same layout in Parquet.
     """
     spark = df.sparkSession
     shared = shared_folder(spark)
@@ -50,4 +52,4 @@ def materialize(df: DataFrame) -> DataFrame:
         _scratch_folders[shared] = Folder(spark, shared).create_temporary("flowmart-scratch")
     path = f"{_scratch_folders[shared]}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(literal_path(path))
+    return spark.read.schema(read_as or df.schema).parquet(literal_path(path))

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
+
+
+def has_sql(query: Callable) -> bool:
+    """Whether SQL restates this query. Estimates, models and random keys have none."""
+    return _sql_file(query).is_file()
 
 
 def sql_for(query: Callable) -> str:
     """The text of `sql/<function name>.sql` in the package that defines `query`."""
-    package = query.__module__.rpartition(".")[0]
-    return (resources.files(package) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+    return _sql_file(query).read_text(encoding="utf-8")
+
+
+def _sql_file(query: Callable) -> Traversable:
+    return resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowmart.sources.files import Folder
 from flowmart.sources.store import Snapshot, open_store
 
 _STATE_STORE = {
@@ -26,6 +27,7 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SCHEMA = "_schema.ddl"
 _TOTALS = "totals"
 _BATCH = "batch_id"
 
@@ -50,13 +52,16 @@ def append_to_table(
     stream: DataFrame, target: str, every: str | None = None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append a stream to a Parquet table, whose log hides the files of unfinished micro-batches."""
+    folder = Folder(stream.sparkSession, target)
+    if not folder.has(_SCHEMA):
+        folder.create_text(_SCHEMA, stream.schema.toDDL())
     writer = stream.writeStream.format("parquet").option("path", f"{target}/rows").partitionBy(list(partition_by))
     return _start(stream.sparkSession, writer, target, every)
 
 
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
     """The rows that `append_to_table` has committed."""
-    return spark.read.parquet(f"{target}/rows")
+    return spark.read.schema(Folder(spark, target).read_text(_SCHEMA)).parquet(f"{target}/rows")
 
 
 def latest(name: str) -> Column:
@@ -78,7 +83,7 @@ class LiveTable:
     max_parts: int = 32
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:
-        """The table as of the last finished micro-batch."""
+        """The table as of the last finished micro-batch; raises `KeyError` before the first."""
         store = open_store(spark, target)
         rows = store.read(_TOTALS)
         return (self._merge(rows) if len(store.folders(_TOTALS)) > 1 else rows).drop(_BATCH)

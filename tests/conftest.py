@@ -5,7 +5,9 @@ import os
 import pytest
 
 from flowmart.session import build_session
-from tests.support import session_settings
+from flowmart.sources.tables import SCHEMAS
+from tests.awkward import awkward_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,16 @@ def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
+
+
 @pytest.fixture
 def many_blocks(spark):
     """Keep Spark from merging small shuffle partitions, so that even a few rows are cut into blocks."""

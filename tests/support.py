@@ -2,13 +2,20 @@
 
 import math
 import os
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flowmart.functions.times import in_utc
+from flowmart.sources.files import Folder
 from flowmart.sources.tables import FLOW_COLUMNS, SCHEMAS, literal_table
 
 
@@ -24,14 +31,56 @@ def session_settings(spark, settings):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(after=0):
+    """Let `after` versions be published, then stop once the files of the next have been written."""
+    attempts, create_text = count(), Folder.create_text
+
+    def create_or_stop(*arguments):
+        if next(attempts) >= after:
+            raise Stop
+        create_text(*arguments)
+
+    with patch.object(Folder, "create_text", create_or_stop):
+        yield
+
+
 def table(spark, name, records):
     """An input table from tuples in column order."""
     return literal_table(spark, records, SCHEMAS[name])
 
 
+def flow(**values):
+    """A row of the flow table, with null in the columns that are not named."""
+    return tuple(values.get(name) for name in FLOW_COLUMNS)
+
+
 def flow_table(spark, records):
-    """A flow table from dicts; the columns that a dict does not name are null."""
-    return table(spark, "network_traffic", ([record.get(name) for name in FLOW_COLUMNS] for record in records))
+    return table(spark, "network_traffic", records)
+
+
+def capture_line(**fields):
+    """A line of a capture file, with the fields that are not named left empty."""
+    return ",".join(str(fields.get(name, "")) for name in FLOW_COLUMNS).encode("latin-1")
+
+
+def write_capture(path, lines, line_end=b"\n"):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(b"".join(line + line_end for line in lines))
+
+
+def write_tables(folder, records_by_table):
+    """Add one Parquet file of tuples to each table of a data folder."""
+    for name, records in records_by_table.items():
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        arrow_table = pa.Table.from_pylist([dict(zip(schema.names, record)) for record in records], schema)
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
 
 
 def rows(df, *columns):
