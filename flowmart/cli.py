@@ -7,7 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     function = all_queries()[args.name]
-    if args.target and "target" not in inspect.signature(function).parameters:
-        raise SystemExit(f"{args.name} keeps no tables of its own; use --output for its result")
-    result = function(spark, args.data, **({"target": args.target} if args.target else {}))
+    result = function(spark, args.data, **_given(function, target=args.target))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -120,7 +118,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         return (read_table if name == "product_catalog" else stream_table)(spark, args.input, name)
 
     start, inputs = _STREAMS[args.job]
-    start(*map(source, inputs), args.target, args.every).awaitTermination()
+    lateness = None if args.max_lateness_hours is None else timedelta(hours=args.max_lateness_hours)
+    start(*map(source, inputs), args.target, args.every, **_given(start, max_lateness=lateness)).awaitTermination()
 
 
 def _score_flows(spark: SparkSession, args: Namespace) -> None:
@@ -140,6 +139,14 @@ def _show_table(spark: SparkSession, args: Namespace) -> None:
         print(name, *store.folders(name), sep="\n    ")
 
 
+def _given(function: Callable, **options: object) -> dict[str, object]:
+    """The options that were given a value; the command ends if `function` does not take one of them."""
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{function.__name__} takes no {', '.join(unknown)}")
+    return given
+
+
 def _show(df: DataFrame) -> None:
     df.show(50, truncate=60)
 
@@ -188,6 +195,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, input=f"{captures} for flow-ingest, otherwise {data}", target=target)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="such as '30 seconds'; without it, work off what has landed and stop")
+    stream.add_argument("--max-lateness-hours", type=float, help="bound the state, at the cost of later flows")
 
     score = command("score-flows", _score_flows, target="target of the query", data=data, output="new Parquet folder")
     score.add_argument("kind", choices=_SCORERS)

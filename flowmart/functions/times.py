@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 24 * HOUR
 
+_END_OF_YEAR_9999 = 253_402_300_800
+
 
 def period(epoch_seconds: Column, width: int) -> Column:
-    """The number of whole periods of `width` seconds since the epoch."""
-    return F.floor(epoch_seconds / width)
+    """The number of whole periods of `width` seconds since the epoch; null for a time beyond the calendar."""
+    return F.when(F.abs(epoch_seconds) < _END_OF_YEAR_9999, F.floor(epoch_seconds / width))
 
 
 def period_start(epoch_seconds: Column, width: int) -> Column:
@@ -28,7 +30,7 @@ def hour_of_day(epoch_seconds: Column) -> Column:
 
 def utc_day(epoch_seconds: Column) -> Column:
     """The UTC date."""
-    return F.date_from_unix_date(period(epoch_seconds, DAY).try_cast("int"))
+    return F.date_from_unix_date(period(epoch_seconds, DAY).cast("int"))
 
 
 def utc_month(epoch_seconds: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.logic import any_of, present
 from flowmart.functions.text import is_uuid
-from flowmart.operators.relational import union_all
+from flowmart.operators.relational import lookup_join, union_all
 from flowmart.sources.tables import Tables
 
 
@@ -126,8 +126,8 @@ def screen(rows: DataFrame, spec: TableSpec, parents: Tables, filled_later: Sequ
     joined = rows
     for key in _applicable(spec.foreign_keys, rows):
         found = f"_found_{key.column}"
-        ids = parents[key.parent].select(F.col("id").alias(found))
-        joined = joined.join(ids, F.col(key.column) == F.col(found), "left")
+        ids = parents[key.parent].select(F.col("id").alias(key.column), F.lit(True).alias(found))
+        joined = lookup_join(joined, ids, [key.column], "left")
         rules.append(Rule(key.column, "no_parent", present(key.column) & F.col(found).isNull()))
     reasons = F.concat_ws(", ", *(F.when(rule.broken, f"{rule.column}: {rule.problem}") for rule in rules))
     return joined.select(*rows.columns, F.when(any_of(rule.broken for rule in rules), reasons).alias("reason"))

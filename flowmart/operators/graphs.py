@@ -1,6 +1,6 @@
 """Iterative graph algorithms over a DataFrame of links from `source` to `target`.
 
-Each iteration is written to the shared folder, so a lost executor costs part of one iteration.
+Progress is written to the shared folder as they go, so a lost executor costs two iterations at most.
 """
 
 from __future__ import annotations
@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmart.functions.numbers import total
-from flowmart.operators.relational import lookup_join, overall
+from flowmart.operators.relational import lookup_join
+from flowmart.sources.tables import literal_table
 from flowmart.sources.workspace import materialize
 
+_HUB = -1
+_ITERATIONS_PER_WRITE = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` with its `component`, named by its smallest node, and the `component_size`.
@@ -61,46 +64,66 @@ def earliest_arrivals(links: DataFrame, origins: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85, links_per_lane: int = 20_000) -> DataFrame:
     """Each `node` with its weighted PageRank `score`; `links` has one row per pair, with a `weight`.
 
-    A node without outgoing links shares its score among all nodes. The links are partitioned once
-    and stay in place, and only scores move. A node with many links has them spread over lanes.
+    A node without outgoing links shares its score among all nodes. An iteration is one join and one
+    aggregate: the links are partitioned once and stay in place, and only scores move. A node with
+    many links has them spread over lanes.
     """
     links = materialize(links)
-    ends = links.select(F.col("source").alias("node"), "weight").unionByName(
-        links.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
     nodes = materialize(
-        ends.groupBy("node").agg(F.sum("weight").alias("sent"), F.ceil(F.count("weight") / links_per_lane).alias("lanes"))
+        links.select(F.col("source").alias("node"), "weight")
+        .unionByName(links.select(F.col("target").alias("node")), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("sent"), (F.floor(F.count("weight") / links_per_lane) + 1).alias("lanes"))
+        .withColumn("jumps", F.when(F.col("sent").isNull(), 1.0).otherwise(1 - damping))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    even_share = 1 / max(nodes.count(), 1)
-    shares = (
-        links.join(nodes.where(F.col("lanes") > 0), F.col("source") == F.col("node"))
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
-            "target",
-            (F.col("weight") / F.col("sent")).alias("share"),
-        )
-        .repartition("node", "lane")
-        .sortWithinPartitions("node", "lane")
-        .persist()
-    )
-    nodes = nodes.drop("sent")
-    lanes = F.explode(F.when(F.col("lanes") > 0, F.sequence(F.lit(0), F.col("lanes") - 1))).alias("lane")
-    scores = nodes.withColumn("score", F.lit(even_share))
+    count, jumps = nodes.agg(F.count("*"), F.sum("jumps")).first()
+    if count == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    hub_lanes = count // links_per_lane + 1
+    hub = literal_table(links.sparkSession, [(_HUB, hub_lanes, jumps / count**2)], "id long, lanes long, score double")
+    scores = nodes.select("id", "lanes", F.lit(1 / count).alias("score")).unionByName(hub)
+    moves = _moves(links, nodes, damping, count, hub_lanes).repartition("id", "lane").sortWithinPartitions("id", "lane")
+    moves.persist()
     try:
-        for _ in range(iterations):
-            stranded = overall(scores.where(F.col("lanes") == 0), total("score"))
-            score = (1 - damping) * even_share + damping * (total("received") + stranded * even_share)
-            scores = materialize(
-                shares.join(scores.select("node", lanes, "score"), ["node", "lane"])
-                .select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received"))
-                .unionByName(nodes, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("lanes").alias("lanes"), score.alias("score"))
+        for done in range(1, iterations + 1):
+            sent = scores.select("id", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "score")
+            scores = (
+                moves.join(sent, ["id", "lane"])
+                .groupBy(F.col("to_id").alias("id"), F.col("to_lanes").alias("lanes"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
             )
+            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+                scores = materialize(scores)
     finally:
-        shares.unpersist()
-    return scores.drop("lanes")
+        moves.unpersist()
+    return nodes.join(scores, "id").select("node", "score")
+
+
+def _moves(links: DataFrame, nodes: DataFrame, damping: float, count: int, hub_lanes: int) -> DataFrame:
+    """The `share` of its score that node `id` passes to node `to_id` in one iteration.
+
+    Random jumps go through one extra node, the hub, which holds what each node is about to receive
+    from them. So that it is never an iteration behind, a sender pays the hub at once for the part
+    of its score that will jump on from where it lands.
+    """
+    senders = nodes.select(F.col("node").alias("source"), "id", "lanes", "sent")
+    receivers = nodes.select("node", "id", "lanes", "jumps").toDF("target", "to_id", "to_lanes", "jumps")
+    along_links = (
+        links.join(senders, "source")
+        .join(receivers, "target")
+        .withColumn("share", damping * F.col("weight") / F.col("sent"))
+    )
+    from_hub = receivers.withColumns({"id": F.lit(_HUB), "lanes": F.lit(hub_lanes), "share": F.lit(1.0)}).drop("target")
+    to_nodes = materialize(along_links.select(from_hub.columns).unionByName(from_hub))
+    to_hub = to_nodes.groupBy("id", "lanes").agg(
+        F.lit(_HUB).alias("to_id"),
+        F.lit(hub_lanes).alias("to_lanes"),
+        (F.sum(F.col("share") * F.col("jumps")) / count).alias("share"),
+    )
+    moves = to_nodes.drop("jumps").unionByName(to_hub)
+    return moves.withColumn("lane", F.pmod(F.xxhash64("to_id"), "lanes")).drop("lanes")
 
 
 def _undirected(links: DataFrame) -> DataFrame:

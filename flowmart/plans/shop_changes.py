@@ -18,6 +18,7 @@ from flowmart.shop.orders import place_orders
 from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, SPECS
 from flowmart.sources.store import Snapshot, open_store
 from flowmart.sources.tables import Tables, literal_table
+from flowmart.sources.workspace import materialize
 
 # Parents enter before their children, and deliveries before the orders that need them.
 BATCH_STAGES = (
@@ -66,17 +67,19 @@ def apply_batch(
     """
     store = open_store(spark, target)
     done = _applied_stages(store, batch_time)
+    pending = [stage for stage in dict.fromkeys(stages) if stage.__name__ not in done]
+    if not pending:
+        return store
+
     before = current_state(store, stored)
     changed: dict[str, DataFrame] = {}
     state = ChainMap(changed, before)
     changes: dict[str, writes.Change] = {}
-    for stage in stages:
-        if stage.__name__ not in done and stage.__name__ not in changes:
-            change = changes[stage.__name__] = stage(state, incoming, batch_time)
-            changed |= change.replaced
-            changed |= {name: state[name].unionByName(rows) for name, rows in change.added.items()}
-    if not changes:
-        return store
+    for stage in pending:
+        change = changes[stage.__name__] = stage(state, incoming, batch_time)
+        read_again = audit or stage is not pending[-1]
+        changed |= {name: materialize(rows) if read_again else rows for name, rows in change.replaced.items()}
+        changed |= {name: state[name].unionByName(rows) for name, rows in change.added.items()}
     if audit:
         require_no_new_violations(before, state, SPECS)
 

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmart.functions.logic import any_of
 from flowmart.operators.columns import apply_inferred_types, infer_types, normalize_names
 from flowmart.sources.files import Folder, literal_path
 from flowmart.sources.tables import BYTES_PER_BATCH, FLOW_COLUMNS, SENSOR_FIELDS, literal_table
@@ -86,18 +87,10 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
     Short lines are padded with nulls. Blank lines and those with surplus fields get only nulls.
     """
-    raw_text = F.col("raw_line").cast("string")
     text = F.decode("raw_line", "ISO-8859-1")
-    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    flagged = lines.withColumns(
-        {
-            "blank": F.trim(raw_text) == "",
-            "surplus": (commas >= len(SENSOR_FIELDS)) & text.rlike(_COMMA_AFTER_LAST_FIELD),
-        }
-    )
-    # Emptying the missing words in the line is several times faster than testing each of 49 fields.
-    emptied = F.regexp_replace(text, _MISSING_OR_QUOTED_FIELD, "${comma}${quoted}")
-    record = F.from_csv(F.when(~F.col("blank") & ~F.col("surplus"), emptied), _TEXT_SCHEMA, {"escape": '"'})
+    flagged = lines.withColumns({"blank": F.trim(F.col("raw_line").cast("string")) == "", "surplus": _has_surplus(text)})
+    flow = F.when(~F.col("blank") & ~F.col("surplus"), _empty_missing_words(text))
+    record = F.from_csv(flow, _TEXT_SCHEMA, {"escape": '"'})
     # No filter is pushed below a generator, where it would parse the line again for each field it tests.
     return normalize_names(flagged.select("*", F.inline(F.array(record))))
 
@@ -120,6 +113,18 @@ def scan_inferred(spark: SparkSession, folder: str) -> InferredScan:
     return InferredScan(typed, literal_table(spark, columns, report.schema))
 
 
+def _has_surplus(text: Column) -> Column:
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    return (commas >= len(SENSOR_FIELDS)) & text.rlike(_COMMA_AFTER_LAST_FIELD)
+
+
+def _empty_missing_words(text: Column) -> Column:
+    """Few lines hold such a word, so a plain search for one is much cheaper than testing 49 fields."""
+    shortest = [word for word in MISSING_WORDS if not any(other in word for other in MISSING_WORDS if other != word)]
+    emptied = F.regexp_replace(text, _MISSING_OR_QUOTED_FIELD, "${comma}${quoted}")
+    return F.when(any_of(text.contains(word) for word in shortest), emptied).otherwise(text)
+
+
 def _as_lines(text_lines: DataFrame, folder: str) -> DataFrame:
     # The text source hands over a line's bytes undecoded, so the cast loses nothing.
     return text_lines.select(

@@ -1,7 +1,13 @@
-"""Streaming jobs over flows. Their results do not depend on arrival order, batch sizes or restarts."""
+"""Streaming jobs over flows. Their results do not depend on arrival order, batch sizes or restarts.
+
+That takes state which is never dropped. A job that keeps state can be given a `max_lateness` instead.
+It then forgets what lies further than that behind the newest `stime`, and may ignore flows so late.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +16,7 @@ from flowmart.functions.flows import attack_count, category, is_attack
 from flowmart.functions.logic import present
 from flowmart.functions.numbers import total
 from flowmart.functions.text import sorted_list
-from flowmart.functions.times import HOUR, period, period_start
+from flowmart.functions.times import HOUR, period_start
 from flowmart.network.cleaning import clean_lines
 from flowmart.sources.tables import FLOW_COLUMNS
 from flowmart.streaming.runtime import LiveTable, append_to_table, drop_copies, latest, read_appended
@@ -54,19 +60,28 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return read_appended(spark, target).where(F.col("outcome") == "quarantined").select("file_name", "reason", "raw_line")
 
 
-def start_flow_dedup(flows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def start_flow_dedup(
+    flows: DataFrame, target: str, every: str | None = None, max_lateness: timedelta | None = None
+) -> StreamingQuery:
     """Append each flow once, however late a copy comes. State holds a 32-byte digest per flow, not the flow."""
     # Adding zero turns -0.0 into 0.0, which is equal but prints differently.
-    values = [f"`{name}` + 0 AS `{name}`" if kind in ("float", "double") else f"`{name}`" for name, kind in flows.dtypes]
-    digest = F.unhex(F.sha2(F.to_json(F.expr(f"struct({', '.join(values)})")), 256))
-    return append_to_table(drop_copies(flows.withColumn("digest", digest), ["digest"]).drop("digest"), target, every)
+    values = (f"{name} + 0 AS {name}" if kind in ("float", "double") else name for name, kind in flows.dtypes)
+    keys = {
+        "digest": F.unhex(F.sha2(F.to_json(F.expr(f"struct({', '.join(values)})")), 256)),
+        "hour_start": period_start(F.col("stime"), HOUR),
+    }
+    keyed = _expiring(flows.withColumns(keys), "hour_start", HOUR, max_lateness)
+    return append_to_table(drop_copies(keyed, list(keys)).drop(*keys), target, every)
 
 
-def start_attack_timeline(flows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def start_attack_timeline(
+    flows: DataFrame, target: str, every: str | None = None, max_lateness: timedelta | None = None
+) -> StreamingQuery:
     """Keep `ATTACK_TIMELINE`: traffic per clock hour and category, corrected when late flows come."""
+    hourly = flows.where(present("stime")).withColumn("hour_start", period_start(F.col("stime"), HOUR))
     timeline = (
-        flows.where(present("stime"))
-        .groupBy(period_start(F.col("stime"), HOUR).alias("hour_start"), category())
+        _expiring(hourly, "hour_start", HOUR, max_lateness)
+        .groupBy("hour_start", category())
         .agg(F.count("*").alias("flows"), attack_count().alias("attacks"), total("sbytes").alias("bytes_sent"))
     )
     return ATTACK_TIMELINE.feed(timeline, target, every)
@@ -98,18 +113,21 @@ def start_flood_alerts(
     flows: DataFrame,
     target: str,
     every: str | None = None,
+    max_lateness: timedelta | None = None,
     min_flows: int = 15,
-    window: str = "60 seconds",
-    slide: str = "30 seconds",
+    window_seconds: int = 60,
+    slide_seconds: int = 30,
 ) -> StreamingQuery:
     """Keep `FLOOD_ALERTS`: one row per destination and sliding window with at least `min_flows` flows.
 
     A flood may come from any number of sources, so they are not collected into a set. Each is
     counted through an extra row, made when it is first seen in a window.
     """
-    in_window = F.window(F.timestamp_seconds(F.floor("stime")), window, slide)
-    contacts = flows.where(present("dstip", "stime")).select(
-        "dstip", in_window["start"].alias("window_start"), "srcip", "sbytes"
+    window = F.window(period_start(F.col("stime"), 1), f"{window_seconds} seconds", f"{slide_seconds} seconds")
+    contacts = (
+        flows.where(present("dstip", "stime"))
+        .select("dstip", window["start"].alias("window_start"), "srcip", "sbytes")
+        .transform(_expiring, "window_start", window_seconds, max_lateness)
     )
     sighting = ["dstip", "window_start", "srcip"]
     first_sightings = drop_copies(contacts.where(present("srcip")).select(*sighting), sighting)
@@ -127,25 +145,33 @@ def start_flood_alerts(
 
 
 def start_attack_replies(
-    flows: DataFrame, target: str, every: str | None = None, within_seconds: int = 300
+    flows: DataFrame,
+    target: str,
+    every: str | None = None,
+    max_lateness: timedelta | None = None,
+    within_seconds: int = 300,
 ) -> StreamingQuery:
     """Append an alert whenever a victim connects back to its attacker soon after, whichever flow comes first.
 
-    The time slice is part of the join key, so a flow is compared only with those close to it in time.
+    A time slice is part of the join key, so a flow is compared only with those close to it in time.
+    An attack waits in its own slice and in the next.
     """
-    between_hosts = flows.where(present("stime") & (F.col("srcip") != F.col("dstip"))).select(
-        "srcip", "dstip", "stime", "label"
-    )
-
-    def moments(rows: DataFrame, *names: str) -> DataFrame:
-        return drop_copies(rows.drop("label").toDF(*names), names)
+    between_hosts = flows.where(present("stime") & (F.col("srcip") != F.col("dstip")))
 
-    attack_slice = period(F.col("attack_stime"), within_seconds)
-    attacks = moments(between_hosts.where(is_attack()), "attacker", "victim", "attack_stime")
-    attacks = attacks.withColumn("slice", F.explode(F.array(attack_slice, attack_slice + 1)))
-    replies = moments(between_hosts, "victim", "attacker", "reply_stime")
-    replies = replies.withColumn("slice", period(F.col("reply_stime"), within_seconds))
+    def moments(rows: DataFrame, names: list[str], *offsets: int) -> DataFrame:
+        slices = F.array(*(period_start(F.col("stime") + offset, within_seconds) for offset in offsets))
+        sliced = rows.select("srcip", "dstip", "stime", F.explode(slices)).toDF(*names, "slice")
+        return drop_copies(_expiring(sliced, "slice", within_seconds, max_lateness), sliced.columns)
 
+    attacks = moments(between_hosts.where(is_attack()), ["attacker", "victim", "attack_stime"], 0, within_seconds)
+    replies = moments(between_hosts, ["victim", "attacker", "reply_stime"], 0)
     delay = F.col("reply_stime") - F.col("attack_stime")
     matches = attacks.join(replies, ["attacker", "victim", "slice"]).where((delay > 0) & (delay <= within_seconds))
     return append_to_table(matches.drop("slice"), target, every)
+
+
+def _expiring(rows: DataFrame, start: str, seconds: int, max_lateness: timedelta | None) -> DataFrame:
+    """Let the state of a period of `seconds` from `start` go once its end is `max_lateness` behind."""
+    if max_lateness is None:
+        return rows
+    return rows.withWatermark(start, f"{max_lateness.total_seconds() + seconds} seconds")

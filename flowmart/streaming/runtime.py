@@ -3,8 +3,8 @@
 A job keeps its table and its checkpoint under one `target` folder, and resumes from there. It
 runs `every` so often, for example "30 seconds", or with None works off what has landed and stops.
 
-No job sets a watermark, because a row must count however late it comes. State therefore grows with
-the stream, and is kept on disk in RocksDB unless the session names another state store.
+By default no job sets a watermark, because a row must count however late it comes. State then grows
+with the stream, so it is kept on disk in RocksDB unless the session names another state store.
 """
 
 from __future__ import annotations

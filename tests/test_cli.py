@@ -23,7 +23,7 @@ def test_queries_are_listed_shown_and_written(spark, run, awkward_dir, tmp_path)
     assert "total_spent" in run("query", "top_customers", "--data", awkward_dir)
     run("query", "top_customers", "--data", awkward_dir, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
-    with pytest.raises(SystemExit, match="keeps no tables"):
+    with pytest.raises(SystemExit, match="takes no target"):
         run("query", "top_customers", "--data", awkward_dir, "--target", tmp_path)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowmart.functions.flows import subnet
 from flowmart.functions.numbers import FLOAT_DIGITS, percent, round_float, whole_mean
 from flowmart.functions.text import distinct_list, is_uuid, parse_number
-from flowmart.functions.times import hour_of_day, instant, utc_day, wall_clock
+from flowmart.functions.times import hour_of_day, instant, period_start, utc_day, wall_clock
 from flowmart.sources.tables import literal_table
 from tests.support import rows, session_settings, sorted_rows
 
@@ -66,6 +66,11 @@ def test_hours_and_days_are_utc(spark):
     assert evaluate(spark, utc_day, "double", seconds[2:]) == [date(1970, 1, 2), date(1969, 12, 31), None]
 
 
+def test_an_absurd_time_has_no_period_instead_of_failing_the_job(spark):
+    starts = evaluate(spark, lambda time: period_start(time, 600), "double", [601.5, 1e300, float("nan"), float("-inf")])
+    assert starts == [datetime(1970, 1, 1, 0, 10), None, None, None]
+
+
 def test_time_literals_are_utc(spark):
     moment = datetime(2025, 1, 8, 2, tzinfo=timezone(timedelta(hours=2)))
     literals = spark.range(1).select(instant(moment).alias("instant"), wall_clock(moment).alias("wall_clock"))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from flowmart.sources.captures import stream_lines
 from flowmart.sources.store import open_store
-from flowmart.sources.tables import literal_table, stream_table
+from flowmart.sources.tables import FLOW_COLUMNS, literal_table, stream_table
 from flowmart.sql import sql_for
 from flowmart.streaming import flows, queries
-from flowmart.streaming.runtime import LiveTable, latest
+from flowmart.streaming.runtime import LiveTable, latest, read_appended
 from tests.awkward import awkward_tables
 from tests.support import Stop, assert_matches_sql, capture_line, flow, rows, sorted_rows, write_capture, write_tables
 
@@ -63,6 +64,29 @@ def test_merging_jobs_survive_a_stop_between_table_and_checkpoint(spark, tmp_pat
     assert_matches_sql(result, data_dir, sql_for(query))
 
 
+@pytest.mark.parametrize(
+    "start, read, query",
+    [
+        (flows.start_flow_dedup, read_appended, queries.stream_flow_dedup),
+        (flows.start_attack_replies, read_appended, queries.stream_attack_replies),
+        (flows.start_attack_timeline, flows.ATTACK_TIMELINE.read, queries.stream_attack_timeline),
+        (flows.start_flood_alerts, flows.FLOOD_ALERTS.read, queries.stream_flood_alerts),
+    ],
+)
+def test_a_lateness_limit_frees_state_and_loses_no_flow_within_it(spark, tmp_path, start, read, query):
+    rng, stime, lateness = random.Random(0), list(FLOW_COLUMNS).index("stime"), timedelta(days=2)
+    records = awkward_tables(seed=2)["network_traffic"]
+    records.sort(key=lambda record: (record[stime] or 0) + rng.choice([0, lateness.total_seconds()]))
+    target, half = str(tmp_path / "out"), len(records) // 2
+    for wave in (records[:half], records[half:]):
+        data_dir = write_tables(tmp_path / "in", {"network_traffic": wave})
+        running = start(stream_table(spark, data_dir, "network_traffic"), target, max_lateness=lateness)
+        running.awaitTermination()
+
+    assert all(operator.numRowsRemoved > 0 for operator in running.lastProgress.stateOperators)
+    assert_matches_sql(read(spark, target), data_dir, sql_for(query))
+
+
 def test_a_backlog_is_worked_off_in_small_batches(spark, tmp_path):
     *_, data_dir = land_waves(tmp_path / "in", 4)
     target = str(tmp_path / "out")
