@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowmart.models import anomalies, classifiers
 from flowmart.models.features import FLOW_IDENTITY
 from flowmart.models.queries import MODEL
+from flowmart.network.cleaning import ALL_NUMERIC_COLUMNS, RETYPED_COLUMNS
 from flowmart.plans import flow_ingest, intrusion_analysis, shop_changes, shop_load, shop_reports
 from flowmart.queries import all_queries
 from flowmart.session import build_session
@@ -69,12 +70,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest_flows(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of captures as a cleaned catalog table, and list the rejected captures."""
-    _show(flow_ingest.ingest_flows(spark, args.input, args.table, args.location).rejected)
+    _show(flow_ingest.ingest_flows(spark, args.input, args.table, args.location, args.types).rejected)
 
 
 def _load_new_captures(spark: SparkSession, args: Namespace) -> None:
     """Append the captures that earlier runs have not loaded."""
-    store = flow_ingest.load_new_captures(spark, args.input, args.target)
+    store = flow_ingest.load_new_captures(spark, args.input, args.target, args.types)
     if flow_ingest.LOAD_LOG in store:
         _show(store.read(flow_ingest.LOAD_LOG).groupBy("status").count())
 
@@ -89,7 +90,8 @@ def _analyse_intrusions(spark: SparkSession, args: Namespace) -> None:
 
 def _load_shop(spark: SparkSession, args: Namespace) -> None:
     """Create the shop's catalog tables and load them under their constraints."""
-    _show(shop_load.load_counts(shop_load.load_shop(spark, read_shop(spark, args.data), args.location, args.prefix)))
+    load = shop_load.load_shop(spark, read_shop(spark, args.data), args.location, args.prefix, args.buckets)
+    _show(shop_load.load_counts(load))
 
 
 def _change_shop(spark: SparkSession, args: Namespace) -> None:
@@ -172,8 +174,14 @@ def _parser() -> ArgumentParser:
     query.add_argument("--output", help="new Parquet folder for the result, which is otherwise shown")
     query.add_argument("--target", help=target)
 
-    command("ingest-flows", _ingest_flows, input=captures, table="name as namespace.table", location=target)
-    command("load-new-captures", _load_new_captures, input=captures, target=target)
+    for ingest in (
+        command("ingest-flows", _ingest_flows, input=captures, table="name as namespace.table", location=target),
+        command("load-new-captures", _load_new_captures, input=captures, target=target),
+    ):
+        ingest.set_defaults(types=RETYPED_COLUMNS)
+        ingest.add_argument(
+            "--all-types", action="store_const", dest="types", const=ALL_NUMERIC_COLUMNS, help="type every number"
+        )
 
     analyse = command("analyse-intrusions", _analyse_intrusions, input=captures, output=target)
     for setting in fields(intrusion_analysis.Settings):
@@ -184,6 +192,7 @@ def _parser() -> ArgumentParser:
 
     load = command("load-shop", _load_shop, data=data, location=target)
     load.add_argument("--prefix", default="", help="put before each namespace, such as staging_")
+    load.add_argument("--buckets", type=int, help="bucket new tables by their key, so that joins need no shuffle")
 
     change = command("change-shop", _change_shop, stored=data, incoming=data, target=target)
     change.add_argument("--batch-time", required=True, type=datetime.fromisoformat, help="ISO time; names the batch")

@@ -57,4 +57,5 @@ def _context() -> Column:
 
 
 def _each_slot() -> Column:
-    return F.explode("slots").alias("slot")
+    # A plain explode would add a filter for empty arrays, which computes the slots a second time.
+    return F.explode_outer("slots").alias("slot")

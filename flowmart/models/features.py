@@ -34,7 +34,7 @@ SLOT_COUNT = sum(SLOTS_PER_MEASURE)
 
 def slots() -> Column:
     """The flow's slot for each of `MEASURES`, as a rising array of numbers below `SLOT_COUNT`."""
-    numbers = F.expr(f"array({', '.join(f'double({name})' for name in _NUMBERS)})")
+    numbers = F.expr(f"array({', '.join(f'try_cast({name} AS DOUBLE)' for name in _NUMBERS)})")
     texts = F.array(*(_port(name) if name in ("sport", "dsport") else F.lower(F.trim(name)) for name in _TEXTS))
     return F.concat(F.transform(numbers, _number_slot), F.transform(texts, _text_slot)).alias("slots")
 

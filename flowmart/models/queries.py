@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.flows import is_attack
 from flowmart.functions.times import in_utc, instant
-from flowmart.models import anomalies, classifiers, clusters, recommendations
+from flowmart.models import anomalies, classifiers, clusters, drift, recommendations
 from flowmart.models.features import FLOW_IDENTITY
 from flowmart.models.quality import accuracy, ranking_quality
 from flowmart.sources.store import Snapshot, open_store
@@ -69,6 +69,11 @@ def flow_anomaly_scores(
     return _publish(store, output, lambda written: ranking_quality(written, "anomaly_score"))
 
 
+def measure_drift(spark: SparkSession, data_dir: str, cut: datetime = FLOW_CUT) -> DataFrame:
+    """How far each measure that the flow models use has moved between the earlier and the later flows."""
+    return drift.measure_drift(*_split_flows(spark, data_dir, cut))
+
+
 def source_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source host's figures and its place in one of six behaviour profiles."""
     return clusters.source_behaviour_clusters(read_flows(spark, data_dir))

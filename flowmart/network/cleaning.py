@@ -1,7 +1,8 @@
-"""From capture lines to clean flows: six columns get a type, and missing categories are filled."""
+"""From capture lines to clean flows: the columns in `types` become numbers, and categories are filled."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,10 @@ RETYPED_COLUMNS = {
     "ltime": "double",
     "label": "int",
 }
+# Every numeric field, for a table that is to be profiled or modelled as well.
+ALL_NUMERIC_COLUMNS = {name: as_type for name, as_type in FLOW_COLUMNS.items() if as_type != "string"}
+
+Types = Mapping[str, str]
 
 
 class CleanedCaptures(NamedTuple):
@@ -36,7 +41,7 @@ def fill_category(flows: DataFrame) -> DataFrame:
     return flows.fillna({"attack_cat": NORMAL})
 
 
-def clean_captures(lines: DataFrame) -> CleanedCaptures:
+def clean_captures(lines: DataFrame, types: Types = RETYPED_COLUMNS) -> CleanedCaptures:
     """Clean whole captures: a single bad line rejects its capture, while the others still load.
 
     The log holds `file_name`, `status`, `line_count`, `bad_lines` and the `reason` of one bad line.
@@ -44,7 +49,7 @@ def clean_captures(lines: DataFrame) -> CleanedCaptures:
     """
     log = materialize(
         split_fields(lines)
-        .select("file_name", "blank", _problem().alias("reason"))
+        .select("file_name", "blank", _problem(types).alias("reason"))
         .groupBy("file_name", "reason")
         .agg(F.count_if(~F.col("blank")).alias("lines"))
         .groupBy("file_name")
@@ -57,18 +62,18 @@ def clean_captures(lines: DataFrame) -> CleanedCaptures:
     )
     accepted = lines.join(log.where(F.col("status") == "rejected"), "file_name", "left_anti")
     fields = split_fields(accepted).where(~F.col("blank")).select("file_name", *FLOW_COLUMNS)
-    return CleanedCaptures(fill_category(retype(fields, RETYPED_COLUMNS)), log)
+    return CleanedCaptures(fill_category(retype(fields, types)), log)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, types: Types = RETYPED_COLUMNS) -> DataFrame:
     """Clean each non-blank line on its own. Only a bad line has a `reason` and keeps its `raw_line`."""
-    judged = split_fields(lines).where(~F.col("blank")).withColumn("reason", _problem())
+    judged = split_fields(lines).where(~F.col("blank")).withColumn("reason", _problem(types))
     kept_bytes = F.when(F.col("reason").isNotNull(), F.col("raw_line")).alias("raw_line")
-    cleaned = fill_category(retype(judged, RETYPED_COLUMNS, strict=False))
+    cleaned = fill_category(retype(judged, types, strict=False))
     return cleaned.select("file_name", *FLOW_COLUMNS, "reason", kept_bytes)
 
 
-def find_bad_lines(lines: DataFrame) -> DataFrame:
+def find_bad_lines(lines: DataFrame, types: Types = RETYPED_COLUMNS) -> DataFrame:
     """The lines that cannot be cleaned, unchanged, with an array of their `errors`.
 
     An error holds a `column_name` and its `raw_value`. Surplus fields are one error, in column '*'.
@@ -79,15 +84,15 @@ def find_bad_lines(lines: DataFrame) -> DataFrame:
 
     errors = F.array(
         F.when(F.col("surplus"), error("*", F.lit(None))),
-        *(F.when(misfits(name, as_type), error(name, F.col(name))) for name, as_type in RETYPED_COLUMNS.items()),
+        *(F.when(misfits(name, as_type), error(name, F.col(name))) for name, as_type in types.items()),
     )
-    bad = split_fields(lines).where(_problem().isNotNull())
+    bad = split_fields(lines).where(_problem(types).isNotNull())
     return bad.select(*lines.columns, F.array_compact(errors).alias("errors"))
 
 
-def _problem() -> Column:
+def _problem(types: Types) -> Column:
     """Why a split line cannot be cleaned; null if it can."""
     problem = F.when(F.col("surplus"), f"more than {len(FLOW_COLUMNS)} fields")
-    for name, as_type in RETYPED_COLUMNS.items():
+    for name, as_type in types.items():
         problem = problem.when(misfits(name, as_type), f"{name} is no {as_type}")
     return problem

@@ -85,17 +85,20 @@ def attack_episodes(flows: DataFrame, quiet_seconds: int = 1800) -> DataFrame:
         attacks.groupBy("srcip", "slice")
         .agg(F.min("stime").alias("first"), F.max("stime").alias("last"))
         .withColumn("quiet", F.col("first") - F.lag("last").over(in_time))
-        .select("srcip", "slice", (F.count_if(F.col("quiet") > quiet_seconds).over(in_time) + 1).alias("episode"))
+        .withColumn("episode", (F.count_if(F.col("quiet") > quiet_seconds).over(in_time) + 1).cast("int"))
+    )
+    activity = attacks.groupBy("srcip", "slice", "dstip", "attack_cat").agg(
+        F.count("*").alias("flows"), total("sbytes").alias("bytes_sent")
     )
     return (
-        lookup_join(attacks, episodes, ["srcip", "slice"])
-        .groupBy("srcip", F.col("episode").cast("int").alias("episode"))
+        lookup_join(activity, episodes, ["srcip", "slice"])
+        .groupBy("srcip", "episode")
         .agg(
-            F.min("stime").alias("first_stime"),
-            F.max("stime").alias("last_stime"),
-            F.count("*").alias("flows"),
+            F.min("first").alias("first_stime"),
+            F.max("last").alias("last_stime"),
+            F.sum("flows").alias("flows"),
             F.count_distinct("dstip").alias("targets"),
-            total("sbytes").alias("bytes_sent"),
+            F.sum("bytes_sent").alias("bytes_sent"),
             distinct_list("attack_cat").alias("attack_types"),
         )
     )
@@ -190,6 +193,23 @@ def source_volume_spikes(flows: DataFrame, factor: float = 5, days_back: int = 7
     )
 
 
+def new_contacts(flows: DataFrame) -> DataFrame:
+    """For each source and UTC day after its first, the destinations that it had never contacted before.
+
+    A host that suddenly reaches many new ones is exploring. `known_before` is its tally up to that day.
+    """
+    earlier_days = Window.partitionBy("srcip").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        flows.where(present("srcip", "dstip", "stime"))
+        .groupBy("srcip", "dstip")
+        .agg(utc_day(F.min("stime")).alias("day"))
+        .groupBy("srcip", "day")
+        .agg(F.count("*").alias("new_destinations"))
+        .withColumn("known_before", F.sum("new_destinations").over(earlier_days))
+        .where(present("known_before"))
+    )
+
+
 def _exposure_edges(attacks: DataFrame, within_seconds: int) -> DataFrame:
     """The times at which a pivot's exposure to an origin starts or ends: at most two per slice.
 

@@ -73,7 +73,8 @@ def flows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bytes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes sent and received in each UTC hour of the day."""
-    hours = read_flows(spark, data_dir).where(present("stime")).groupBy(hour_of_day(F.col("stime")).alias("hour_of_day"))
+    timed = read_flows(spark, data_dir).where(present("stime"))
+    hours = timed.groupBy(hour_of_day(F.col("stime")).alias("hour_of_day"))
     return hours.agg(F.sum("sbytes").alias("bytes_sent"), F.sum("dbytes").alias("bytes_received"))
 
 

@@ -15,7 +15,8 @@ from flowmart.sources.workspace import fresh_folder
 def fill_null_category(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the next state of the flow table, in which a missing category reads 'Normal'."""
     store = open_store(spark, target or fresh_folder(spark, "flows"))
-    return store.publish({"network_traffic": cleaning.fill_category(read_flows(spark, data_dir))}).read("network_traffic")
+    filled = cleaning.fill_category(read_flows(spark, data_dir))
+    return store.publish({"network_traffic": filled}).read("network_traffic")
 
 
 def flow_retype_errors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -151,6 +152,11 @@ def source_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.source_volume_spikes(read_flows(spark, data_dir))
 
 
+def new_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many destinations each source contacted for the first time on each later day."""
+    return detections.new_contacts(read_flows(spark, data_dir))
+
+
 def attack_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts grouped into incidents by the attacks that link them."""
     return hosts.attack_components(read_flows(spark, data_dir))

@@ -1,5 +1,6 @@
 WITH measures AS (
-    SELECT CAST(COLUMNS(* EXCLUDE (srcip, sport, dstip, dsport, proto, state, service, attack_cat, stime, ltime)) AS DOUBLE)
+    SELECT CAST(COLUMNS(* EXCLUDE (srcip, sport, dstip, dsport, proto, state, service, attack_cat, stime, ltime))
+                AS DOUBLE)
     FROM network_traffic
     WHERE label IN (0, 1)
 )

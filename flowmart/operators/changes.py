@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.logic import any_of, present
 from flowmart.functions.numbers import or_zero
-from flowmart.operators.constraints import TableSpec, screen
+from flowmart.operators.constraints import TableSpec, key_text, screen
 from flowmart.operators.ordered import number_rows
 from flowmart.operators.relational import overall, union_all
 from flowmart.sources.tables import Tables
@@ -140,6 +140,25 @@ def delete(tables: Tables, specs: Sequence[TableSpec], targets: Tables) -> Delet
     return Deletion(remaining, outcomes)
 
 
+def differences(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """The `row_key` and `change` of each row 'inserted', 'updated' or 'deleted' between two states of a table.
+
+    For an update, `columns` lists those that changed.
+    """
+    key = list(spec.primary_key)
+    values = [name for name in spec.columns if name not in key]
+    old, new = F.col("old"), F.col("new")
+    paired = before.select(*key, F.struct(*values).alias("old")).join(
+        after.select(*key, F.struct(*values).alias("new")), key, "full"
+    )
+    changed = F.concat_ws(", ", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in values))
+    return paired.where(~old.eqNullSafe(new)).select(
+        key_text(key).alias("row_key"),
+        F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated").alias("change"),
+        F.when(present("old", "new"), changed).alias("columns"),
+    )
+
+
 def _decide_deletes(tables: Tables, specs: Sequence[TableSpec], name: str, ids: DataFrame) -> DataFrame:
     stored = tables[name].select("id", F.lit("deleted").alias("outcome"))
     decided = ids.select("id").where(present("id")).distinct().join(stored, "id", "left")

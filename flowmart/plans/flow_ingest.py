@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.functions.flows import attack_count
-from flowmart.network.cleaning import clean_captures
+from flowmart.network.cleaning import RETYPED_COLUMNS, Types, clean_captures
 from flowmart.sources.captures import list_captures, read_lines
 from flowmart.sources.catalog import expose
 from flowmart.sources.store import Snapshot, open_store
@@ -25,22 +25,26 @@ class Ingest(NamedTuple):
     rejected: DataFrame
 
 
-def load_all_captures(spark: SparkSession, input_folder: str, target: str) -> Snapshot:
+def load_all_captures(spark: SparkSession, input_folder: str, target: str, types: Types = RETYPED_COLUMNS) -> Snapshot:
     """Publish the `flows` of all valid captures in a folder, and their `load_log`, in place of earlier ones."""
-    cleaned = clean_captures(read_lines(spark, input_folder))
+    cleaned = clean_captures(read_lines(spark, input_folder), types)
     return open_store(spark, target).publish({FLOWS: cleaned.flows, LOAD_LOG: cleaned.log})
 
 
-def ingest_flows(spark: SparkSession, input_folder: str, table: str, location: str) -> Ingest:
+def ingest_flows(
+    spark: SparkSession, input_folder: str, table: str, location: str, types: Types = RETYPED_COLUMNS
+) -> Ingest:
     """Load a folder of captures as the catalog table `namespace.table`, stored under `location`.
 
     The name switches to the new rows only once all are written, and a second run gives the same table.
     """
-    store = load_all_captures(spark, input_folder, location)
+    store = load_all_captures(spark, input_folder, location, types)
     return Ingest(expose(store, FLOWS, table), store.read(LOAD_LOG).where(F.col("status") == "rejected"))
 
 
-def load_new_captures(spark: SparkSession, input_folder: str, target: str, captures_per_step: int = 20_000) -> Snapshot:
+def load_new_captures(
+    spark: SparkSession, input_folder: str, target: str, types: Types = RETYPED_COLUMNS, captures_per_step: int = 20_000
+) -> Snapshot:
     """Append the captures that are not yet in the `load_log` to `flows`, each exactly once.
 
     Flows and log rows are published together, a step of captures at a time. A run that stops
@@ -52,7 +56,7 @@ def load_new_captures(spark: SparkSession, input_folder: str, target: str, captu
         landed = landed.join(store.read(LOAD_LOG), "file_name", "left_anti")
     pending = (row.file_name for row in landed.toLocalIterator())
     while (names := list(islice(pending, captures_per_step))) or LOAD_LOG not in store:
-        cleaned = clean_captures(read_lines(spark, input_folder, names))
+        cleaned = clean_captures(read_lines(spark, input_folder, names), types)
         store = store.publish(append={FLOWS: cleaned.flows, LOAD_LOG: cleaned.log})
     return store
 

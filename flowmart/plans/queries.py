@@ -1,7 +1,7 @@
 """The shop's writing jobs as queries over a data folder.
 
 Each publishes to `target`, or to a new place in the shared folder, and answers from what it wrote.
-The data folder is never changed.
+Catalog names that are not given are likewise new. The data folder is never changed.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.operators.constraints import TableSpec
-from flowmart.plans.shop_changes import apply_batch, control_totals, current_state
+from flowmart.plans.shop_changes import apply_batch, changed_rows, control_totals, current_state
 from flowmart.plans.shop_load import load_counts, load_shop
 from flowmart.plans.shop_reports import report_totals, write_shop_reports
 from flowmart.shop import orders, writes
@@ -27,9 +27,12 @@ from flowmart.sources.workspace import fresh_folder, fresh_name
 BATCH_TIME = datetime(2025, 1, 8, tzinfo=timezone.utc)
 
 
-def shop_tables_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the shop into new catalog tables, load it again, and count what the tables hold and refused."""
-    shop, location, prefix = read_shop(spark, data_dir), target or fresh_folder(spark, "shop"), fresh_name("shop") + "_"
+def shop_tables_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, prefix: str | None = None
+) -> DataFrame:
+    """Load the shop into catalog tables, load it again, and count what the tables hold and refused."""
+    shop, location = read_shop(spark, data_dir), target or fresh_folder(spark, "shop")
+    prefix = f"{fresh_name('shop')}_" if prefix is None else prefix
     load_shop(spark, shop, location, prefix)
     return load_counts(load_shop(spark, shop, location, prefix))
 
@@ -78,10 +81,10 @@ def insert_orders_returning(spark: SparkSession, data_dir: str, target: str | No
     return added.select("request_id", F.col("id").alias("order_id"), "customer_id", "order_date", "total_amount")
 
 
-def soft_delete(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def soft_delete(spark: SparkSession, data_dir: str, target: str | None = None, table: str | None = None) -> DataFrame:
     """Flag the requested accounts as deleted, and read the next accounts table by its catalog name."""
     store = _apply(spark, data_dir, target, writes.soft_delete)
-    return expose(store, ACCOUNTS.name, f"{fresh_name('shop')}_{ACCOUNTS.qualified_name}")
+    return expose(store, ACCOUNTS.name, table or f"{fresh_name('shop')}_{ACCOUNTS.qualified_name}")
 
 
 def adjust_stock(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -99,9 +102,17 @@ def delete_cascade(spark: SparkSession, data_dir: str, target: str | None = None
     return _outcomes(spark, data_dir, target, writes.delete_cascade)
 
 
-def _apply(spark: SparkSession, data_dir: str, target: str | None, stage: writes.Stage) -> Snapshot:
+def change_request_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply every kind of change request, and list the rows that were inserted, updated or deleted."""
+    stages = writes.insert_reviews, writes.soft_delete, writes.adjust_stock, writes.delete_cascade
+    before = read_shop(spark, data_dir)
+    after = current_state(_apply(spark, data_dir, target, *stages), before)
+    return changed_rows(before, after, [CATALOG, ACCOUNTS, REVIEWS])
+
+
+def _apply(spark: SparkSession, data_dir: str, target: str | None, *stages: writes.Stage) -> Snapshot:
     shop, incoming = read_shop(spark, data_dir), read_incoming(spark, data_dir)
-    return apply_batch(spark, shop, incoming, BATCH_TIME, target or fresh_folder(spark, "shop"), [stage], audit=False)
+    return apply_batch(spark, shop, incoming, BATCH_TIME, target or fresh_folder(spark, "shop"), stages, audit=False)
 
 
 def _outcomes(spark: SparkSession, data_dir: str, target: str | None, stage: writes.Stage) -> DataFrame:

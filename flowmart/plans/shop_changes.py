@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.numbers import total
 from flowmart.functions.times import instant
-from flowmart.operators.constraints import require_no_new_violations
+from flowmart.operators.changes import differences
+from flowmart.operators.constraints import TableSpec, require_no_new_violations
 from flowmart.operators.relational import overall, union_all
 from flowmart.shop import writes
 from flowmart.shop.orders import place_orders
@@ -108,6 +109,14 @@ def control_totals(before: Tables, after: Tables) -> DataFrame:
     )
 
 
+def changed_rows(before: Tables, after: Tables, specs: Sequence[TableSpec] = SPECS) -> DataFrame:
+    """Every row that differs between two states, by `table_name`: a change feed for other systems."""
+    return union_all(
+        differences(before[spec.name], after[spec.name], spec).select(F.lit(spec.name).alias("table_name"), "*")
+        for spec in specs
+    )
+
+
 def _applied_stages(store: Snapshot, batch_time: datetime) -> set[str]:
     if APPLIED_STAGES not in store:
         return set()

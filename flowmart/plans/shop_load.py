@@ -26,13 +26,17 @@ class ShopLoad(NamedTuple):
     rejects: Snapshot
 
 
-def load_shop(spark: SparkSession, source: Tables, location: str, prefix: str = "") -> ShopLoad:
+def load_shop(
+    spark: SparkSession, source: Tables, location: str, prefix: str = "", buckets: int | None = None
+) -> ShopLoad:
     """Load the five tables into the namespaces products, customers and sales, each with `prefix`.
 
     A row that breaks a rule, or whose parent is not loaded, is set aside with its `reason`. A row
     whose primary key is present is skipped, so a repeated or resumed load adds nothing twice.
     Accounts that share an email keep their place, since orders may refer to either, but the email
     is listed in the `repeated_keys` table beside the rejects.
+
+    With `buckets`, orders and their items land in matching buckets, and join without a shuffle.
     """
     loaded, set_aside = {}, {}
     for spec in SPECS:
@@ -40,10 +44,12 @@ def load_shop(spark: SparkSession, source: Tables, location: str, prefix: str =
         namespace, name = spec.qualified_name.split(".")
         screened = screen(source[spec.name], spec, loaded)
         valid = conform(screened.where(F.col("reason").isNull()), spec)
-        create_table(spark, table, valid.schema, f"{location}/{namespace}/{name}", f"{location}/{namespace}")
+        create_table(spark, table, valid.schema, f"{location}/{namespace}/{name}", f"{location}/{namespace}", buckets)
 
         key = list(spec.primary_key)
-        append_rows(table, valid.join(spark.table(table), key, "left_anti").dropDuplicates(key))
+        missing = valid.join(spark.table(table), key, "left_anti").dropDuplicates(key)
+        # Rows are gathered by bucket, or every task would write a file for every bucket.
+        append_rows(table, missing.hint("rebalance", buckets, key[0]) if buckets else missing)
         loaded[spec.name] = spark.table(table)
         set_aside[spec.name] = screened.where(present("reason"))
 

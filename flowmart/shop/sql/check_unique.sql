@@ -8,7 +8,9 @@ holders AS (
     UNION ALL SELECT 'order_item', order_id || '/' || product_id, false
               FROM (SELECT DISTINCT * FROM new_order_items) JOIN requests USING (request_id)
 )
-SELECT constraint_name, key_value, count(*) FILTER (is_stored) AS stored_rows, count(*) FILTER (NOT is_stored) AS incoming_rows
+SELECT constraint_name, key_value,
+       count(*) FILTER (is_stored) AS stored_rows,
+       count(*) FILTER (NOT is_stored) AS incoming_rows
 FROM holders
 WHERE key_value IS NOT NULL
 GROUP BY ALL

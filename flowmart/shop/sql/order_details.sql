@@ -5,6 +5,7 @@ WITH headers AS (
     SELECT order_items.*, name AS product_name
     FROM order_items JOIN product_catalog ON id = product_id
 )
-SELECT headers.*, product_name, quantity, price, CAST(CAST(price AS DECIMAL(21, 2)) * quantity AS DECIMAL(21, 2)) AS line_total
+SELECT headers.*, product_name, quantity, price,
+       CAST(CAST(price AS DECIMAL(21, 2)) * quantity AS DECIMAL(21, 2)) AS line_total
 FROM headers JOIN lines USING (order_id)
 ORDER BY order_date DESC NULLS FIRST, order_id, product_id

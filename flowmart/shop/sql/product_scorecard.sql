@@ -8,6 +8,7 @@ SELECT id, name,
        avg(rank) AS avg_rank,
        count(verified) AS verified_count,
        avg(rank) FILTER (verified) AS verified_avg_rank,
-       (SELECT CAST(coalesce(sum(quantity), 0) AS BIGINT) FROM order_items WHERE order_items.product_id = id) AS units_sold
+       (SELECT CAST(coalesce(sum(quantity), 0) AS BIGINT)
+        FROM order_items WHERE order_items.product_id = id) AS units_sold
 FROM product_catalog LEFT JOIN reviews ON product_id = id
 GROUP BY id, name

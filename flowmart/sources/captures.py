@@ -88,7 +88,8 @@ def split_fields(lines: DataFrame) -> DataFrame:
     Short lines are padded with nulls. Blank lines and those with surplus fields get only nulls.
     """
     text = F.decode("raw_line", "ISO-8859-1")
-    flagged = lines.withColumns({"blank": F.trim(F.col("raw_line").cast("string")) == "", "surplus": _has_surplus(text)})
+    blank = F.trim(F.col("raw_line").cast("string")) == ""
+    flagged = lines.withColumns({"blank": blank, "surplus": _has_surplus(text)})
     flow = F.when(~F.col("blank") & ~F.col("surplus"), _empty_missing_words(text))
     record = F.from_csv(flow, _TEXT_SCHEMA, {"escape": '"'})
     # No filter is pushed below a generator, where it would parse the line again for each field it tests.

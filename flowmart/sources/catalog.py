@@ -9,19 +9,29 @@ from flowmart.sources.files import Folder
 from flowmart.sources.store import Snapshot
 
 
-def create_table(spark: SparkSession, table: str, schema: StructType, location: str, namespace_location: str) -> None:
+def create_table(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    location: str,
+    namespace_location: str,
+    buckets: int | None = None,
+) -> None:
     """Create a typed Parquet table and its namespace, unless they exist.
 
-    The table is external, so rows already at `location` are kept and belong to it.
+    The table is external, so rows already at `location` are kept and belong to it. With `buckets`,
+    its rows are hashed by the first column into that many.
     """
     namespace, dot, _ = table.rpartition(".")
     if not dot:
         raise ValueError(f"{table} is not of the form namespace.table")
-    if not spark.catalog.databaseExists(namespace):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)} LOCATION {_uri(spark, namespace_location)}")
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, Folder(spark, location).uri, "parquet", schema)
-    elif spark.table(table).schema.simpleString() != schema.simpleString():
+    layout = f"CLUSTERED BY ({_identifier(schema.names[0])}) INTO {buckets:d} BUCKETS" if buckets else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)} LOCATION {_uri(spark, namespace_location)}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({schema.toNullable().toDDL()})"
+        f" USING parquet {layout} LOCATION {_uri(spark, location)}"
+    )
+    if spark.table(table).schema.simpleString() != schema.simpleString():
         raise ValueError(f"{table} exists, but not with the schema {schema.simpleString()}")
 
 

@@ -52,7 +52,9 @@ class Snapshot:
         paths = [literal_path(folder) for folder in self.folders(name)]
         return self.spark.read.schema(self._schema(name)).parquet(*paths)
 
-    def publish(self, replace: Tables | None = None, append: Tables | None = None, label: str | None = None) -> Snapshot:
+    def publish(
+        self, replace: Tables | None = None, append: Tables | None = None, label: str | None = None
+    ) -> Snapshot:
         """Write the next version, in which tables not named stay as they are.
 
         Raises `FileExistsError` if another writer has published on top of this version meanwhile.

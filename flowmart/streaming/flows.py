@@ -57,7 +57,8 @@ def read_ingested_flows(spark: SparkSession, target: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The lines that `start_flow_ingest` could not clean, bytes unchanged."""
-    return read_appended(spark, target).where(F.col("outcome") == "quarantined").select("file_name", "reason", "raw_line")
+    quarantined = read_appended(spark, target).where(F.col("outcome") == "quarantined")
+    return quarantined.select("file_name", "reason", "raw_line")
 
 
 def start_flow_dedup(

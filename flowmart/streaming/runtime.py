@@ -20,12 +20,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowmart.sources.files import Folder
 from flowmart.sources.store import Snapshot, open_store
+from flowmart.sources.workspace import is_local
 
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SCHEMA = "_schema.ddl"
 _TOTALS = "totals"
@@ -125,11 +127,20 @@ class LiveTable:
 def _start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts, so they need not outlast this call.
-    unset = [name for name in _STATE_STORE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_STORE[name])
+    defaults = _missing_settings(spark)
+    for name, value in defaults.items():
+        spark.conf.set(name, value)
     try:
         return writer.option("checkpointLocation", f"{target}/_checkpoint").start()
     finally:
-        for name in unset:
+        for name in defaults:
             spark.conf.unset(name)
+
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for the state settings that the session leaves open."""
+    defaults = dict(_ROCKSDB) if spark.conf.get(_STATE_STORE, None) is None else {}
+    if is_local(spark):
+        # State partitions are never merged, and each has a fixed cost in every micro-batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

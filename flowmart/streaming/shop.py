@@ -18,7 +18,9 @@ STOCK_LEVELS = LiveTable(
 ORDER_DEMAND = LiveTable(("hour_start", "category"), {"line_count": F.sum, "units": F.sum, "amount": F.sum})
 
 
-def start_stock_levels(requests: DataFrame, catalog: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def start_stock_levels(
+    requests: DataFrame, catalog: DataFrame, target: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the sum of the requested stock changes of each product in the fixed `catalog`."""
 
     def summarise(batch: DataFrame) -> DataFrame:
@@ -53,7 +55,9 @@ def start_order_demand(
     def summarise(batch: DataFrame) -> DataFrame:
         return (
             batch.groupBy("hour_start", F.col("product_id").alias("id"))
-            .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"), total(line_total()).alias("amount"))
+            .agg(
+                F.count("*").alias("line_count"), F.sum("quantity").alias("units"), total(line_total()).alias("amount")
+            )
             .join(catalog.select("id", "category"), "id")
             .groupBy("hour_start", "category")
             .agg(*(F.sum(name).alias(name) for name in ORDER_DEMAND.merges))

@@ -14,6 +14,9 @@ from tests.support import capture_line, flow
 INT_MAX = 2**31 - 1
 FIRST_DAY = 1_710_028_800
 
+# The third category is left without products.
+_CATEGORIES = ["coffee", "mug"]
+
 
 def awkward_tables(seed):
     """Rows for every input table, as tuples."""
@@ -44,7 +47,8 @@ def _flows(rng):
     def random_flow(**fixed):
         # Times lie on a coarse grid, so that many of them tie or differ by exactly a window's length.
         start = FIRST_DAY + 86400 * _skewed(rng, range(9)) + 300 * _skewed(rng, range(40)) + rng.choice([0, 0, 0.5, 30])
-        values = {name: _sometimes(rng, rng.randrange(50), None) for name, kind in FLOW_COLUMNS.items() if kind != "string"}
+        numbers = (name for name, kind in FLOW_COLUMNS.items() if kind != "string")
+        values = {name: _sometimes(rng, rng.randrange(50), None) for name in numbers}
         values |= {
             "srcip": _skewed(rng, hosts),
             "dstip": _skewed(rng, hosts[1:] + hosts[:1]),
@@ -91,7 +95,8 @@ def _lines(rng):
 
     names = ["clean one.csv", "a+b%20[1].csv", "spoilt.csv", "été.csv"]
     files = [name for name in names for _ in range(120)]
-    return [(number, name, random_line(name in names[2:])) for number, name in enumerate(files)] + [(999, "blank.csv", b"")]
+    lines = [(number, name, random_line(name in names[2:])) for number, name in enumerate(files)]
+    return [*lines, (999, "blank.csv", b"")]
 
 
 def _money(rng):
@@ -107,12 +112,13 @@ def _stored_shop(rng):
         return datetime(2024, rng.choice([1, 2, 4, 7, 9, 10, 12]), 1) - timedelta(microseconds=rng.randrange(2))
 
     catalog = [
-        (number, f"product {number % 20}", "", _sometimes(rng, rng.choice(["coffee", "mug"]), "Mug"), _money(rng), stock)
+        (number, f"product {number % 20}", "", _sometimes(rng, rng.choice(_CATEGORIES), "Mug"), _money(rng), stock)
         for number, stock in zip(range(1, 31), [90, INT_MAX, *(rng.randrange(12) for _ in range(28))])
     ]
-    emails = [style.format(number) for number in range(10) for style in ("é{}@shop.test", "É{}@shop.test ", "x{}@shop.test")]
+    styles = "é{}@shop.test", "É{}@shop.test ", "x{}@shop.test"
+    emails = [style.format(number) for number in range(10) for style in styles]
     accounts = [
-        (number, f"name {number % 7}", email, "hash", _sometimes(rng, moment(), None), _sometimes(rng, False, True, None))
+        (number, f"name {number % 7}", email, "#", _sometimes(rng, moment(), None), _sometimes(rng, False, True, None))
         for number, email in enumerate(emails, 1)
     ]
     orders = [
@@ -154,7 +160,13 @@ def _incoming(rng, stored_order_ids):
 
     def order_id():
         chosen = rng.choice([None, _order_id(rng), rng.choice(contested_ids), rng.choice(contested_ids).upper()])
-        return _sometimes(rng, chosen, "", contested_ids[0] + "\n", *(stored.upper() for stored in stored_order_ids[:6]))
+        return _sometimes(rng, chosen, "", contested_ids[0] + "\n", *map(str.upper, stored_order_ids[:6]))
+
+    def email():
+        return _sometimes(rng, f"x{_skewed(rng, range(30, 0, -1))}@shop.test", None)
+
+    def quantity():
+        return _sometimes(rng, rng.randint(1, 4), None, None, 0, INT_MAX, 2**62)
 
     products = [
         (
@@ -167,16 +179,11 @@ def _incoming(rng, stored_order_ids):
         )
         for number in range(150)
     ]
-    accounts = [
-        (number, _sometimes(rng, "name", None), _sometimes(rng, f"x{_skewed(rng, range(30, 0, -1))}@shop.test", None), "hash")
-        for number in range(100)
-    ]
+    accounts = [(number, _sometimes(rng, "name", None), email(), "#") for number in range(100)]
     orders = [(number, sent_at(), order_id(), parent(), amount()) for number in range(300)]
-    lines = [
-        (number, rng.randrange(310), parent(), _sometimes(rng, rng.randint(1, 4), None, None, 0, INT_MAX, 2**62), amount())
-        for number in range(420)
-    ]
-    kinds = ["adjust_stock"] * 20 + ["add_review"] * 8 + ["soft_delete", "delete_product", "delete_account", "ADD_REVIEW", None]
+    lines = [(number, rng.randrange(310), parent(), quantity(), amount()) for number in range(420)]
+    kinds = ["adjust_stock"] * 20 + ["add_review"] * 8
+    kinds += ["soft_delete", "delete_product", "delete_account", "ADD_REVIEW", None]
     changes = [
         (
             number,

@@ -32,7 +32,8 @@ def test_an_omitted_column_takes_its_default_and_an_explicit_null_stays(spark, s
     schema = "step int, name string, email string, passwd_hash string, deleted boolean"
     sign_up = literal_table(spark, [(1, "name", "new@shop.test", "hash", None)], schema)
     for given, deleted in ((sign_up, None), (sign_up.drop("deleted"), False)):
-        assert rows(insert(shop, ACCOUNTS, given, "step", NOW).added, "id", "created_at", "deleted") == [(3, NOW, deleted)]
+        added = insert(shop, ACCOUNTS, given, "step", NOW).added
+        assert rows(added, "id", "created_at", "deleted") == [(3, NOW, deleted)]
     added, refused = insert(shop, ACCOUNTS, sign_up.drop("name"), "step", NOW)
     assert (rows(added), rows(refused)) == ([], [(1, "name: null")])
 

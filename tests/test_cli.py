@@ -53,7 +53,8 @@ def test_shop_commands(spark, run, awkward_dir, tmp_path):
     batch = "--stored", awkward_dir, "--incoming", awkward_dir, "--batch-time", "2025-01-08T00:00Z"
     assert "rows_after" in run("change-shop", *batch, "--target", tmp_path / "b", "--stages", "soft_delete")
     before = run("report-shop", "--stored", awkward_dir, "--output", tmp_path / "c")
-    assert run("report-shop", "--stored", awkward_dir, "--output", tmp_path / "c", "--changes", tmp_path / "b") != before
+    after = run("report-shop", "--stored", awkward_dir, "--output", tmp_path / "c", "--changes", tmp_path / "b")
+    assert after != before
 
     run("stream", "stock-levels", "--input", awkward_dir, "--target", tmp_path / "d")
     assert not read_stock_levels(spark, str(tmp_path / "d")).isEmpty()

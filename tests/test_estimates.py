@@ -84,7 +84,8 @@ def test_heavy_pairs_on_the_threshold_among_many_rare_ones(spark):
         .when((F.col("id") % 20 == 1) & (F.col("id") > 2000), F.col("id") % 2000)
         .otherwise(-F.col("id"))
     )
-    flows = spark.range(400_000, numPartitions=13).select(source.cast("string").alias("srcip"), F.lit("1 d").alias("dstip"))
+    pair = source.cast("string").alias("srcip"), F.lit("1 d").alias("dstip")
+    flows = spark.range(400_000, numPartitions=13).select(*pair)
     estimated = rows(sketches.heavy_host_pairs(flows))
     assert len(estimated) == 100
     assert_heavy_pairs(estimated, rows(flows.groupBy("srcip", "dstip").count()))

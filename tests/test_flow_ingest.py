@@ -3,14 +3,16 @@
 import pytest
 
 from flowmart.network import queries
+from flowmart.network.cleaning import ALL_NUMERIC_COLUMNS
 from flowmart.plans import flow_ingest
 from flowmart.plans.flow_ingest import FLOWS, ingest_flows, load_new_captures, reconcile_log
 from flowmart.plans.intrusion_analysis import LAYOUTS, Settings, report_index, run_intrusion_analysis
 from flowmart.sources.store import open_store
+from flowmart.sources.tables import FLOW_COLUMNS
 from flowmart.sources.workspace import fresh_name
 from tests.support import Stop, capture_line, rows, sorted_rows, stop_before_publishing, write_capture, write_tables
 
-ATTACK = capture_line(srcip="a", dstip="d", proto="tcp", dur=" 1.5", sbytes="+40", stime=3600, attack_cat="Probe", label=1)
+ATTACK = capture_line(srcip="a", proto="tcp", dur=" 1.5", sbytes="+40", stime=3600, attack_cat="Probe", label=1)
 NORMAL = capture_line(srcip="b", dstip="d", proto="tcp", sbytes=500, sttl="not checked", stime=7200, label=0)
 BAD_VALUE = capture_line(srcip="é", dur="2f", sbytes='" 12.0"')
 SURPLUS = BAD_VALUE + b","
@@ -37,6 +39,14 @@ def test_a_bad_line_rejects_its_file_and_a_second_run_changes_nothing(spark, tmp
         ]
 
 
+def test_all_numeric_columns_can_be_typed_on_request(spark, tmp_path):
+    write_capture(tmp_path / "in" / "typed.csv", [capture_line(sttl=" 64")])
+    write_capture(tmp_path / "in" / "loose.csv", [NORMAL])
+    store = load_new_captures(spark, str(tmp_path / "in"), str(tmp_path / "out"), ALL_NUMERIC_COLUMNS)
+    assert store.read(FLOWS).drop("file_name").dtypes == list(FLOW_COLUMNS.items())
+    assert rows(store.read(FLOWS), "file_name", "sttl") == [("typed.csv", 64)]
+
+
 def test_captures_load_once_across_arrivals_and_stops(spark, tmp_path, monkeypatch):
     folder, target = tmp_path / "in", str(tmp_path / "out")
     write_capture(folder / "first.csv", [ATTACK, NORMAL])

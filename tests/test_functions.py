@@ -43,8 +43,16 @@ def test_distinct_list_is_sorted_and_null_without_values(spark):
 @pytest.mark.parametrize(
     "as_type, good, bad",
     [
-        ("int", {" +7 ": 7, "-2147483648": -(2**31), "007": 7}, ["12.0", "1e3", "0x01f4", " ", "2147483648", "1\n", "\t1"]),
-        ("float", {"1.": 1, ".5": 0.5, " -2E+1": -20, "1e-60": 0}, ["2f", "1e50", "NaN", "inf", ".", "1e", "0x1p3", "٣"]),
+        (
+            "int",
+            {" +7 ": 7, "-2147483648": -(2**31), "007": 7},
+            ["12.0", "1e3", "0x01f4", " ", "2147483648", "1\n", "\t1"],
+        ),
+        (
+            "float",
+            {"1.": 1, ".5": 0.5, " -2E+1": -20, "1e-60": 0},
+            ["2f", "1e50", "NaN", "inf", ".", "1e", "0x1p3", "٣"],
+        ),
         ("double", {"1e50": 1e50}, ["1e999", "2d", "Infinity"]),
     ],
 )
@@ -67,7 +75,8 @@ def test_hours_and_days_are_utc(spark):
 
 
 def test_an_absurd_time_has_no_period_instead_of_failing_the_job(spark):
-    starts = evaluate(spark, lambda time: period_start(time, 600), "double", [601.5, 1e300, float("nan"), float("-inf")])
+    times = [601.5, 1e300, float("nan"), float("-inf")]
+    starts = evaluate(spark, lambda time: period_start(time, 600), "double", times)
     assert starts == [datetime(1970, 1, 1, 0, 10), None, None, None]
 
 

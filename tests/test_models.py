@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from flowmart.models import anomalies, classifiers, clusters, queries, recommendations
+from flowmart.models import anomalies, classifiers, clusters, drift, queries, recommendations
 from flowmart.models.features import FLOW_IDENTITY, MEASURES
 from flowmart.sources.store import open_store
 from flowmart.sources.tables import literal_table, read_flows
@@ -46,7 +46,7 @@ def test_attack_classifier_ranks_later_flows_and_can_be_reloaded(spark, data_dir
 
 def test_type_classifier_names_most_later_attacks(spark, data_dir, tmp_path):
     predicted = rows(queries.attack_type_classifier(spark, data_dir, str(tmp_path)), "attack_type", "predicted_type")
-    assert [(len(predicted),)] == sql_rows(data_dir, f"SELECT count(*) FROM network_traffic WHERE label = 1 AND {LATER}")
+    assert len(predicted) == len(sql_rows(data_dir, f"SELECT 1 FROM network_traffic WHERE label = 1 AND {LATER}"))
     assert not {None, "", "normal"} & {guess for _, guess in predicted}
     right = np.mean([truth == guess for truth, guess in predicted if truth])
     assert right > 0.7 and reported(spark, tmp_path, "accuracy") == pytest.approx(right)
@@ -90,7 +90,8 @@ def test_flows_with_null_or_unseen_values_are_scored(told_apart_by_ttl, unfamili
 
 
 def test_explanations_name_the_measure_that_matters(told_apart_by_ttl):
-    explained = classifiers.explain_flagged_flows(classifiers.train_attack_classifier(told_apart_by_ttl), told_apart_by_ttl)
+    model = classifiers.train_attack_classifier(told_apart_by_ttl)
+    explained = classifiers.explain_flagged_flows(model, told_apart_by_ttl)
     assert rows(explained.where("position = 1"), "measure", "value") == [("sttl", "254")] * 6
     assert explained.where("position > 1 AND abs(contribution) > 0.01").isEmpty()
 
@@ -109,12 +110,26 @@ def test_every_flagged_flow_gets_three_explanations(spark, data_dir):
     assert sorted_rows(explained, *FLOW_IDENTITY) == in_order(3 * rows(flagged, *FLOW_IDENTITY))
 
 
+def test_drift_is_found_in_just_the_measures_that_moved(spark):
+    earlier = flow_table(spark, [flow(sbytes=size, proto="tcp", sttl=64) for size in [1] * 3 + [1000]])
+    later = flow_table(spark, [flow(sbytes=size, proto="udp", sttl=65) for size in [1, 1000, 1000, None]])
+    moved = rows(drift.measure_drift(earlier, later))
+    assert moved[:2] == [("proto", 1.0), ("sbytes", 0.5)]
+    assert sorted(moved[2:]) == [(name, 0.0) for name in sorted(set(MEASURES) - {"proto", "sbytes"})]
+
+
+def test_the_sample_traffic_drifts_little(spark, data_dir):
+    moved = dict(rows(queries.measure_drift(spark, data_dir)))
+    assert moved.keys() == set(MEASURES) and 0 < max(moved.values()) < 0.2
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "large_data_dir"])
 def test_source_clusters_are_tight(spark, request, tables):
     folder = request.getfixturevalue(tables)
     sources = sorted_rows(queries.source_behaviour_clusters(spark, folder))
     sql = """
-        SELECT srcip, count(*), count(DISTINCT dstip), count(DISTINCT dsport), coalesce(sum(sbytes), 0), coalesce(sum(dbytes), 0)
+        SELECT srcip, count(*), count(DISTINCT dstip), count(DISTINCT dsport),
+               coalesce(sum(sbytes), 0), coalesce(sum(dbytes), 0)
         FROM network_traffic WHERE srcip IS NOT NULL GROUP BY srcip ORDER BY srcip
     """
     assert [source[:-1] for source in sources] == sql_rows(folder, sql)
@@ -145,7 +160,8 @@ def test_recommendations_beat_the_best_sellers(spark, large_data_dir, tmp_path):
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 
     offered = defaultdict(list)
-    for customer, position, product in sorted_rows(queries.product_recommendations(spark, large_data_dir, str(tmp_path))):
+    recommended = queries.product_recommendations(spark, large_data_dir, str(tmp_path))
+    for customer, position, product in sorted_rows(recommended):
         offered[customer].append(product)
         assert position == len(offered[customer]) and product in buyers and product not in history[customer]
     assert offered.keys() == history.keys() and all(len(set(products)) == 10 for products in offered.values())

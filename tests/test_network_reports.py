@@ -28,7 +28,8 @@ def test_standard_rates_are_cut_down_and_exact_ones_are_not(spark):
 
 def test_thresholds_must_be_exceeded(spark):
     flows = two_thirds_attacks(spark)
-    for report in (reports.targeted_ports, reports.exploited_protocols, reports.risky_services, reports.protocol_durations):
+    by_flows = reports.targeted_ports, reports.exploited_protocols, reports.risky_services, reports.protocol_durations
+    for report in by_flows:
         assert [report(flows, flows_over=limit, k=None).count() for limit in (101, 102)] == [1, 0]
     assert [reports.targeted_hosts(flows, attacks_over=limit).count() for limit in (67, 68)] == [1, 0]
 

@@ -16,7 +16,8 @@ pytestmark = pytest.mark.usefixtures("many_blocks")
 @pytest.fixture
 def records():
     rng = random.Random(3)
-    return [(rng.choice(["hot"] * 4 + [None, None, "a", "b"]), step, rng.choice([None, *range(-5, 9)])) for step in range(400)]
+    keys, values = ["hot"] * 4 + [None, None, "a", "b"], [None, *range(-5, 9)]
+    return [(rng.choice(keys), step, rng.choice(values)) for step in range(400)]
 
 
 @pytest.fixture

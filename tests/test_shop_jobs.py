@@ -13,13 +13,14 @@ from flowmart.plans.shop_load import REPEATED_KEYS, load_shop
 from flowmart.plans.shop_reports import CONTROL_COLUMNS, write_shop_reports
 from flowmart.shop import queries as shop_queries
 from flowmart.shop import writes
+from flowmart.shop.checks import order_total_mismatches
 from flowmart.shop.incoming import read_incoming
 from flowmart.shop.orders import place_orders
 from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, read_shop
 from flowmart.sources.store import open_store
 from flowmart.sources.workspace import fresh_name
 from tests.sequential_shop import GENERATED, NOW, SequentialShop
-from tests.support import Stop, in_order, rows, sorted_rows, sql_rows, stop_before_publishing
+from tests.support import Stop, in_order, rows, session_settings, sorted_rows, sql_rows, stop_before_publishing
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -104,7 +105,7 @@ def test_a_later_batch_appends_and_leaves_the_former_state_readable(run_stages):
     # Products have no natural key, so they are added again; accounts and items are not.
     new_products = first.read("insert_products").count()
     assert second.read(CATALOG.name).select("id").distinct().count() == sizes[CATALOG.name] + new_products
-    assert [second.read(name).count() for name in (ACCOUNTS.name, ITEMS.name)] == [sizes[ACCOUNTS.name], sizes[ITEMS.name]]
+    assert all(second.read(name).count() == sizes[name] for name in (ACCOUNTS.name, ITEMS.name))
     assert {name: first.read(name).count() for name in sizes} == sizes
     assert second.folders(CATALOG.name)[:1] == first.folders(CATALOG.name)
 
@@ -129,7 +130,7 @@ def test_stock_jobs_write_the_stock_that_they_report(spark, awkward_dir, tmp_pat
     for target, expected in ((net, levels), (single, closing)):
         store = open_store(spark, target)
         assert dict(rows(store.read(CATALOG.name), "id", "stock_quantity")) == expected
-        assert sorted_rows(store.read(CATALOG.name).drop("stock_quantity")) == sorted_rows(stored.drop("stock_quantity"))
+        assert sorted_rows(store.read(CATALOG.name), *stored.columns[:-1]) == sorted_rows(stored, *stored.columns[:-1])
         assert set(rows(store.read(REFUSED_REQUESTS), "reason")) == {("no_product",), ("no_delta",), ("out_of_range",)}
 
 
@@ -174,6 +175,32 @@ def test_a_resumed_load_completes_the_tables_and_sets_rejects_aside(spark, awkwa
     assert {("order_id: no_parent",), ("product_id: no_parent",)} <= set(rows(rejected, "reason"))
 
 
+def test_bucketed_orders_and_items_join_without_a_shuffle(spark, data_dir, tmp_path, capsys):
+    prefix = fresh_name("test") + "_"
+    for _ in range(2):
+        loaded = load_shop(spark, read_shop(spark, data_dir), str(tmp_path), prefix, buckets=4).tables
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mismatches = order_total_mismatches(loaded[ORDERS.name], loaded[ITEMS.name])
+        mismatches.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted_rows(mismatches) == sorted_rows(shop_queries.order_total_mismatches(spark, data_dir))
+
+
+def test_the_change_feed_lists_exactly_the_rows_that_differ(spark, folder, tmp_path):
+    feed = sorted_rows(queries.change_request_feed(spark, folder, str(tmp_path)))
+    expected = []
+    for spec in (CATALOG, ACCOUNTS, REVIEWS):
+        old = {row[0]: row for row in rows(read_shop(spark, folder)[spec.name])}
+        new = {row[0]: row for row in rows(open_store(spark, str(tmp_path)).read(spec.name))}
+        expected += [(spec.name, str(key), "inserted", None) for key in new.keys() - old.keys()]
+        expected += [(spec.name, str(key), "deleted", None) for key in old.keys() - new.keys()]
+        for key in old.keys() & new.keys():
+            if changed := [name for name, was, now in zip(spec.columns, old[key], new[key]) if was != now]:
+                expected.append((spec.name, str(key), "updated", ", ".join(changed)))
+    assert feed == sorted(expected)
+    assert {change for _, _, change, _ in feed} == {"inserted", "updated", "deleted"}
+
+
 def test_written_shop_reports_replace_earlier_ones(spark, awkward_dir, empty_dir, tmp_path):
     write_shop_reports(spark, read_shop(spark, empty_dir), str(tmp_path))
     written = write_shop_reports(spark, read_shop(spark, awkward_dir), str(tmp_path))

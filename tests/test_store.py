@@ -31,7 +31,7 @@ def test_versions_replace_append_and_stay_readable(spark, tmp_path):
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     store = open_store(spark, str(tmp_path)).publish({"good": spark.range(1)})
     with pytest.raises(PySparkException):
-        store.publish({"good": spark.range(5), "bad": spark.range(1).select(F.raise_error("stop").cast("int").alias("id"))})
+        store.publish({"good": spark.range(5), "bad": spark.range(1).where(F.raise_error("stop").isNull())})
     store = open_store(spark, str(tmp_path))
     assert (store.version, ids(store.read("good"))) == (1, [0])
     assert ids(store.publish(append={"good": spark.range(1, 2)}).read("good")) == [0, 1]

@@ -112,7 +112,8 @@ def test_a_live_table_is_compacted_without_changing(spark, tmp_path):
 
 
 def test_flows_are_copies_only_if_equal_in_every_column(spark, tmp_path):
-    distinct = [flow(), flow(srcip=""), flow(srcip="null"), flow(sport=""), flow(dur=0.0), flow(sload=0.1 + 0.2), flow(sload=0.3)]
+    distinct = [flow(), flow(srcip=""), flow(srcip="null"), flow(sport="")]
+    distinct += [flow(dur=0.0), flow(sload=0.1 + 0.2), flow(sload=0.3)]
     data_dir = write_tables(tmp_path, {"network_traffic": [*distinct, *distinct, flow(dur=-0.0)]})
     assert Counter(rows(queries.stream_flow_dedup(spark, data_dir))) == Counter(distinct)
 
