@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,19 +26,29 @@ from flowmart.shop.schema import read_shop
 from flowmart.sources.captures import stream_lines
 from flowmart.sources.store import open_store
 from flowmart.sources.tables import read_flows, read_table, stream_table
-from flowmart.streaming import flows as flow_streams
-from flowmart.streaming import shop as shop_streams
-
-# Each streaming job and its inputs. Captures are files, the catalog is fixed, the other tables are streamed.
-_STREAMS: dict[str, tuple[Callable[..., StreamingQuery], tuple[str, ...]]] = {
-    "flow-ingest": (flow_streams.start_flow_ingest, ("captures",)),
-    "flow-dedup": (flow_streams.start_flow_dedup, ("network_traffic",)),
-    "attack-timeline": (flow_streams.start_attack_timeline, ("network_traffic",)),
-    "source-totals": (flow_streams.start_source_totals, ("network_traffic",)),
-    "flood-alerts": (flow_streams.start_flood_alerts, ("network_traffic",)),
-    "attack-replies": (flow_streams.start_attack_replies, ("network_traffic",)),
-    "stock-levels": (shop_streams.start_stock_levels, ("change_requests", "product_catalog")),
-    "order-demand": (shop_streams.start_order_demand, ("new_orders", "new_order_items", "product_catalog")),
+from flowmart.streaming import flows, shop
+from flowmart.streaming.runtime import read_appended
+
+
+class _Stream(NamedTuple):
+    """A streaming job. Of its inputs, captures are files, the catalog is fixed, and other tables are streamed."""
+
+    start: Callable[..., StreamingQuery]
+    read: Callable[[SparkSession, str], DataFrame]
+    inputs: tuple[str, ...] = ("network_traffic",)
+
+
+_STREAMS = {
+    "flow-ingest": _Stream(flows.start_flow_ingest, flows.read_ingested_flows, ("captures",)),
+    "flow-dedup": _Stream(flows.start_flow_dedup, read_appended),
+    "attack-timeline": _Stream(flows.start_attack_timeline, flows.ATTACK_TIMELINE.read),
+    "source-totals": _Stream(flows.start_source_totals, flows.read_source_totals),
+    "flood-alerts": _Stream(flows.start_flood_alerts, flows.FLOOD_ALERTS.read),
+    "attack-replies": _Stream(flows.start_attack_replies, read_appended),
+    "stock-levels": _Stream(shop.start_stock_levels, shop.read_stock_levels, ("change_requests", "product_catalog")),
+    "order-demand": _Stream(
+        shop.start_order_demand, shop.ORDER_DEMAND.read, ("new_orders", "new_order_items", "product_catalog")
+    ),
 }
 _SCORERS = {
     "attack_classifier": classifiers.score_flows,
@@ -112,16 +123,17 @@ def _report_shop(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Start or resume a streaming job."""
+    """Start or resume a streaming job, and show its table when it stops."""
 
     def source(name: str) -> DataFrame:
         if name == "captures":
             return stream_lines(spark, args.input)
         return (read_table if name == "product_catalog" else stream_table)(spark, args.input, name)
 
-    start, inputs = _STREAMS[args.job]
+    start, read, inputs = _STREAMS[args.job]
     lateness = None if args.max_lateness_hours is None else timedelta(hours=args.max_lateness_hours)
     start(*map(source, inputs), args.target, args.every, **_given(start, max_lateness=lateness)).awaitTermination()
+    _show(read(spark, args.target))
 
 
 def _score_flows(spark: SparkSession, args: Namespace) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmart.functions.logic import present
@@ -38,24 +38,28 @@ def approx_unique_sources(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_flow_quantiles(flows: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Estimate the median and tail of duration and bytes for each protocol."""
-    summaries = (
-        F.struct(
-            F.count(measure).alias("value_count"),
-            F.percentile_approx(F.col(measure).cast("double"), list(QUANTILES.values()), ceil(1 / rank_error)).alias(
-                "quantiles"
-            ),
-        ).alias(measure)
-        for measure in QUANTILE_MEASURES
-    )
-    quantiles = (F.col("summary.quantiles")[index].alias(name) for index, name in enumerate(QUANTILES))
+def approx_flow_quantiles(flows: DataFrame, sketch_size: int = 4096) -> DataFrame:
+    """Estimate the median and tail of duration and bytes for each protocol, from KLL sketches.
+
+    Each estimate is one of the protocol's own values. At the default size its rank is off by about 0.05%.
+    """
+
+    def summary(measure: str) -> Column:
+        sketch = F.kll_sketch_agg_double(F.col(measure).cast("double"), sketch_size)
+        return F.struct(F.count(measure).alias("values"), sketch.alias("sketch")).alias(measure)
+
+    quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items())
     return (
-        flows.groupBy("proto")
-        .agg(*summaries)
+        flows.groupBy("proto", _lane())
+        .agg(*map(summary, QUANTILE_MEASURES))
         .unpivot("proto", list(QUANTILE_MEASURES), "measure", "summary")
-        .select("proto", "measure", "summary.value_count", *quantiles)
-        .where(F.col("value_count") > 0)
+        .where(F.col("summary.values") > 0)
+        .groupBy("proto", "measure")
+        .agg(
+            F.sum("summary.values").alias("value_count"),
+            F.kll_merge_agg_double("summary.sketch", sketch_size).alias("sketch"),
+        )
+        .select("proto", "measure", "value_count", *quantiles)
     )
 
 
@@ -70,7 +74,7 @@ def heavy_host_pairs(flows: DataFrame, share: float = 0.001) -> DataFrame:
     pair = F.concat(F.length("srcip").cast("string"), F.lit(" "), "srcip", "dstip")
     lanes = (
         flows.where(present("srcip", "dstip"))
-        .groupBy(F.spark_partition_id() % _MERGE_LANES)
+        .groupBy(_lane())
         .agg(F.count("*").alias("flows"), F.call_function("approx_top_k_accumulate", pair, counters).alias("sketch"))
     )
     # Grouping by a constant gives no row for no flows, where the sketch could not be merged.
@@ -90,3 +94,7 @@ def heavy_host_pairs(flows: DataFrame, share: float = 0.001) -> DataFrame:
             F.col("count").alias("approx_flows"),
         )
     )
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")

@@ -2,18 +2,21 @@
 
 Whether an entry is refused depends on every refusal before it, so no window can compute this.
 Accounts are independent and are posted in parallel. An account with very many entries is cut into
-pieces, which are posted in parallel too, each from a guess at its starting balance. Pieces whose
-guess turns out wrong are posted again from a better one, until each starts where the one before
-ends. Every pass settles at least one more piece, and two or three passes usually settle all.
+pieces, which are tried in parallel too, each from a guess at its starting balance. A trial also
+shows how far the guess may be off without changing a decision. Pieces whose start moves further
+than that are tried again, until each is known to start where the one before ends. Every pass
+settles at least one more piece, and a few passes usually settle all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flowmart.functions.numbers import total
@@ -26,15 +29,25 @@ _COLUMNS = ("account", "sequence", "delta", "opening")
 
 @dataclass
 class _Piece:
-    """One account's entries in one block, and what is known about their effect."""
+    """One account's entries in one block: their net sum, the best guess at their start, and their last trial."""
 
     account: int
     block: int
     opening: int
-    moved: int
-    start: int | None = None
-    closing: int | None = None
-    forgets_start: bool = False
+    net: int
+    start: int = 0
+    trial: Row | None = None
+
+    def closing(self) -> tuple[int, bool]:
+        """The balance after the piece if it begins at `start`, and whether that is certain."""
+        if self.trial is None:
+            return self.start + self.net, False
+        sign, leeway = (1, self.trial.up) if self.start >= self.trial.start else (-1, self.trial.down)
+        shift = abs(self.start - self.trial.start)
+        same_refusals = leeway.margin is None or shift < leeway.margin
+        # Entries that the shift lets through use it up, and the bound ahead cuts off the rest.
+        carried = min(shift if same_refusals else max(shift - leeway.refused, 0), leeway.room)
+        return self.trial.closing + sign * carried, same_refusals and shift <= leeway.room
 
 
 def post_in_order(entries: DataFrame, lowest: int, highest: int) -> DataFrame:
@@ -46,14 +59,10 @@ def post_in_order(entries: DataFrame, lowest: int, highest: int) -> DataFrame:
     entries = entries.select(*(F.col(name).cast("bigint") for name in _COLUMNS))
     blocks = materialize(in_blocks(entries, ["account"], ["sequence"]))
     pieces = _cut_pieces(blocks)
-    while stale := _guess_starts(pieces, lowest, highest):
-        posted = _post(_with_starts(blocks, stale, "inner"), lowest, highest)
-        found = posted.groupBy("account", BLOCK).agg(F.max_by("balance", "sequence")).collect()
-        closings = {(account, block): closing for account, block, closing in found}
-        for piece in stale:
-            closing = closings[piece.account, piece.block]
-            piece.forgets_start = closing == piece.closing
-            piece.closing, piece.moved = closing, closing - piece.start
+    while uncertain := _chain(pieces, lowest, highest):
+        trials = _try(_with_starts(blocks, uncertain, "inner"), lowest, highest)
+        for piece in uncertain:
+            piece.trial = trials[piece.account, piece.block]
     return _post(_with_starts(blocks, pieces, "left"), lowest, highest).select(*_COLUMNS, "applied", "balance")
 
 
@@ -61,7 +70,7 @@ def _cut_pieces(blocks: DataFrame) -> list[_Piece]:
     """The pieces of the accounts that span blocks, in order. A block has at most two, one at each end."""
     cut = (
         blocks.groupBy("account", BLOCK, "opening")
-        .agg(total("delta").alias("moved"))
+        .agg(total("delta").alias("net"))
         .withColumn("pieces", F.count("*").over(Window.partitionBy("account")))
         .where(F.col("pieces") > 1)
         .drop("pieces")
@@ -69,21 +78,43 @@ def _cut_pieces(blocks: DataFrame) -> list[_Piece]:
     return [_Piece(*row) for row in sorted(cut.collect())]
 
 
-def _guess_starts(pieces: Sequence[_Piece], lowest: int, highest: int) -> list[_Piece]:
-    """Chain the pieces of each account, and return those whose closing balance must be found anew."""
-    stale = []
-    handed_over = None
-    for piece, following in zip(pieces, [*pieces[1:], None]):
-        piece.start = piece.opening if handed_over is None else handed_over
-        if following is None or following.account != piece.account:
-            handed_over = None
-        elif piece.closing == piece.start + piece.moved:
-            handed_over = piece.closing
-        else:
-            stale.append(piece)
-            shifted = min(max(piece.start + piece.moved, lowest), highest)
-            handed_over = piece.closing if piece.forgets_start else shifted
-    return stale
+def _chain(pieces: Sequence[_Piece], lowest: int, highest: int) -> list[_Piece]:
+    """Start each piece where the one before is thought to end, and return those whose end is not certain."""
+    uncertain = []
+    for _, (piece, *later) in groupby(pieces, attrgetter("account")):
+        piece.start = piece.opening
+        for following in later:
+            closing, certain = piece.closing()
+            if not certain:
+                uncertain.append(piece)
+            following.start = closing if certain else min(max(closing, lowest), highest)
+            piece = following
+    return uncertain
+
+
+def _try(entries: DataFrame, lowest: int, highest: int) -> dict[tuple[int, int], Row]:
+    """Post some pieces, and return for each its `start`, its `closing`, and its leeway `up` and `down`."""
+    balance, applied = F.col("balance"), F.col("applied")
+    attempted = F.when(~applied, balance + F.col("delta"))
+
+    def leeway(room: Column, overshoot: Column) -> Column:
+        """How far the applied entries can shift, the least shift that undoes a refusal, and the sum so refused."""
+        return F.struct(
+            F.coalesce(F.min(F.when(applied, room)), F.lit(highest - lowest)).alias("room"),
+            F.min(F.when(overshoot > 0, overshoot)).alias("margin"),
+            total(F.when(overshoot > 0, F.abs("delta"))).alias("refused"),
+        )
+
+    trials = (
+        _post(entries, lowest, highest)
+        .groupBy("account", BLOCK, "start")
+        .agg(
+            F.max_by(balance, "sequence").alias("closing"),
+            leeway(highest - balance, lowest - attempted).alias("up"),
+            leeway(balance - lowest, attempted - highest).alias("down"),
+        )
+    )
+    return {(trial.account, trial[BLOCK]): trial for trial in trials.collect()}
 
 
 def _with_starts(blocks: DataFrame, pieces: Sequence[_Piece], how: str) -> DataFrame:

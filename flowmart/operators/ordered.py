@@ -52,6 +52,8 @@ def running(
     They start again for each group of `keys`, which may be empty. Nulls are skipped, and a sum
     without values is 0.
     """
+    if not keys:
+        return running(df.withColumn("_all", F.lit(0)), ["_all"], order, sums, minima).drop("_all")
     minima = minima or {}
     aggregates = {name: (F.sum, value) for name, value in sums.items()}
     aggregates |= {name: (F.min, value) for name, value in minima.items()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.network import reports
@@ -111,6 +111,9 @@ def _with_position(name: str, report: DataFrame) -> DataFrame:
         return report
     order = ranking(layout.ranked_by, layout.keys)
     if name == "attack_distribution":
-        return number_rows(report, order, "position").withColumn("position", F.col("position").cast("int"))
-    # Every other ranked report has a limit or at most 24 rows, so one task can number it.
-    return report.withColumn("position", F.row_number().over(Window.orderBy(order)))
+        numbered = number_rows(report, order, "position")
+    else:
+        # Every other ranked report has a limit or at most 24 rows, so one task can number it.
+        in_order = report.repartition(1).sortWithinPartitions(order)
+        numbered = in_order.withColumn("position", F.monotonically_increasing_id() + 1)
+    return numbered.withColumn("position", F.col("position").cast("int"))

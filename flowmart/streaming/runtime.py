@@ -30,7 +30,7 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SCHEMA = "_schema.ddl"
-_TOTALS = "totals"
+_PARTS = "unmerged"
 _BATCH = "batch_id"
 
 
@@ -87,8 +87,8 @@ class LiveTable:
     def read(self, spark: SparkSession, target: str) -> DataFrame:
         """The table as of the last finished micro-batch; raises `KeyError` before the first."""
         store = open_store(spark, target)
-        rows = store.read(_TOTALS)
-        return (self._merge(rows) if len(store.folders(_TOTALS)) > 1 else rows).drop(_BATCH)
+        rows = store.read(_PARTS)
+        return (self._merge(rows) if len(store.folders(_PARTS)) > 1 else rows).drop(_BATCH)
 
     def feed(
         self,
@@ -115,9 +115,9 @@ class LiveTable:
             rows.write.format("noop").mode("append").save()
             return store
         rows = rows.select(*self.keys, *self.merges, F.lit(batch_id).cast("bigint").alias(_BATCH))
-        if _TOTALS in store and len(store.folders(_TOTALS)) >= self.max_parts:
-            return store.publish({_TOTALS: self._merge(store.read(_TOTALS).unionByName(rows))}, label=str(batch_id))
-        return store.publish(append={_TOTALS: rows}, label=str(batch_id))
+        if _PARTS in store and len(store.folders(_PARTS)) >= self.max_parts:
+            return store.publish({_PARTS: self._merge(store.read(_PARTS).unionByName(rows))}, label=str(batch_id))
+        return store.publish(append={_PARTS: rows}, label=str(batch_id))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         merged = (merge(name).alias(name) for name, merge in self.merges.items())

@@ -11,6 +11,7 @@ HIGHEST = 1000
 DELTAS = {
     "never refused": [1, -1, 0],
     "runs dry": [-9, -5, -3, 4],
+    "wanders between the bounds": list(range(-90, 91)),
     "hits the ceiling": [9, 7, -2],
     "refusals that change nothing": [2, -1, -5000, None],
     "steps that never merge": [-14, 7],
