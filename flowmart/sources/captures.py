@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowmart.functions.logic import any_of
 from flowmart.operators.columns import apply_inferred_types, infer_types, normalize_names
 from flowmart.sources.files import Folder, literal_path
-from flowmart.sources.tables import BYTES_PER_BATCH, FLOW_COLUMNS, SENSOR_FIELDS, literal_table
+from flowmart.sources.tables import BYTES_PER_BATCH, FLOW_COLUMNS, SENSOR_FIELDS, file_stream, literal_table
 
 # Words that, like an empty field, stand for a missing value, whether quoted or not.
 MISSING_WORDS = (
@@ -78,8 +78,7 @@ def read_lines(spark: SparkSession, folder: str, names: Iterable[str] | None = N
 
 def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The lines of `read_lines` as a stream, which takes in captures as they land."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    return _as_lines(reader.text(literal_path(folder), recursiveFileLookup=True), folder)
+    return _as_lines(file_stream(spark, bytes_per_batch).text(literal_path(folder), recursiveFileLookup=True), folder)
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -134,6 +133,8 @@ def _as_lines(text_lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _capture_name(spark: SparkSession, folder: str) -> Column:
-    below_folder = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{Folder(spark, folder).depth}}}/(.+?)(?:/part-[^/]*+)?\z"
-    encoded = F.regexp_extract("_metadata.file_path", below_folder, 1)
+    """What is left of a file's URL without the scheme, the input folder and the name of a part."""
+    scheme, part = "[^/]*+(?://[^/]*+)?+", "(?:/part-[^/]*+)?"
+    input_folder = "/[^/]++" * Folder(spark, folder).depth
+    encoded = F.regexp_extract("_metadata.file_path", rf"\A{scheme}{input_folder}/(.+?){part}\z", 1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

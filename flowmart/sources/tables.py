@@ -8,6 +8,7 @@ from functools import cache, partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from flowmart.sources.files import literal_path
@@ -173,9 +174,14 @@ class TableFolder(Mapping[str, DataFrame]):
         return len(self._names)
 
 
+def file_stream(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
+    """A stream reader that takes in every file. By default Spark would skip those over a week old."""
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """One input table as a stream of its files, those that land later included."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = file_stream(spark, bytes_per_batch).schema(SCHEMAS[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
 

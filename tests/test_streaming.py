@@ -1,5 +1,6 @@
 """The streaming jobs, fed out of order, in waves, and through stops."""
 
+import os
 import random
 from collections import Counter
 from datetime import timedelta
@@ -118,12 +119,14 @@ def test_flows_are_copies_only_if_equal_in_every_column(spark, tmp_path):
     assert Counter(rows(queries.stream_flow_dedup(spark, data_dir))) == Counter(distinct)
 
 
-def test_a_bad_line_is_quarantined_alone(spark, tmp_path):
+def test_bad_lines_are_quarantined_alone_and_an_old_file_still_loads(spark, tmp_path):
     # The corrupt lines are made up for the test.
     good, bad_value = capture_line(srcip="télé", sbytes=" 5"), capture_line(srcip="é", label="yes")
     folder, target = tmp_path / "in", str(tmp_path / "out")
     for name, lines in {"b.csv": [good, bad_value, b"", good], "a.csv": [good + b",", good]}.items():
         write_capture(folder / name, lines)
+        if name == "a.csv":
+            os.utime(folder / name, (10**9, 10**9))
         flows.start_flow_ingest(stream_lines(spark, str(folder)), target).awaitTermination()
 
     loaded = flows.read_ingested_flows(spark, target)
