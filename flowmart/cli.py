@@ -110,7 +110,7 @@ def _change_shop(spark: SparkSession, args: Namespace) -> None:
     stored, incoming = read_shop(spark, args.stored), read_incoming(spark, args.incoming)
     before = shop_changes.current_state(open_store(spark, args.target), stored)
     stages = [shop_changes.STAGES[name] for name in args.stages] if args.stages else shop_changes.BATCH_STAGES
-    store = shop_changes.apply_batch(spark, stored, incoming, args.batch_time, args.target, stages)
+    store = shop_changes.apply_batch(spark, stored, incoming, args.batch_time, args.target, stages, args.audit)
     _show(shop_changes.control_totals(before, shop_changes.current_state(store, stored)))
 
 
@@ -209,6 +209,7 @@ def _parser() -> ArgumentParser:
     change = command("change-shop", _change_shop, stored=data, incoming=data, target=target)
     change.add_argument("--batch-time", required=True, type=datetime.fromisoformat, help="ISO time; names the batch")
     change.add_argument("--stages", nargs="+", choices=shop_changes.STAGES, help="in place of the usual sequence")
+    change.add_argument("--no-audit", dest="audit", action="store_false", help="check only the rows that are added")
 
     report = command("report-shop", _report_shop, stored=data, output=target)
     report.add_argument("--changes", help="target of change-shop, to report on its latest state")

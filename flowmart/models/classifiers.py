@@ -10,11 +10,12 @@ them the exact Shapley values of the log-odds, so they explain a score as they s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowmart.functions.flows import NORMAL, is_attack
@@ -25,6 +26,8 @@ from flowmart.sources.tables import literal_table
 
 THRESHOLD = 0.5
 
+_log = logging.getLogger(__name__)
+
 
 def attack_type() -> Column:
     """`attack_cat` without padding and in lower case; null if it names no kind of attack."""
@@ -73,12 +76,13 @@ def explain_flagged_flows(scorecard: DataFrame, flows: DataFrame, k: int = 3) ->
 
 
 def predict_types(scorecard: DataFrame, flows: DataFrame) -> DataFrame:
-    """Add the `predicted_type`, one of those seen in training."""
-    odds = (
+    """Add the `predicted_type`: one of those seen in training, or null if none was."""
+    odds = [
         F.struct(_log_odds(card, F.col("slots")).alias("log_odds"), F.lit(card.name).alias("name"))
         for card in scorecard.collect()
-    )
-    return flows.select("*", slots()).withColumn("predicted_type", F.array_max(F.array(*odds))["name"]).drop("slots")
+    ]
+    likeliest = F.array_max(F.array(odds))["name"] if odds else F.lit(None).cast("string")
+    return flows.select("*", slots()).withColumn("predicted_type", likeliest).drop("slots")
 
 
 def _fit(examples: DataFrame, names: Sequence[str], family: str, iterations: int) -> DataFrame:
@@ -86,7 +90,8 @@ def _fit(examples: DataFrame, names: Sequence[str], family: str, iterations: int
     for slot, count in examples.select(F.explode(F.unwrap_udt("features")["indices"])).groupBy("col").count().collect():
         uses[slot] = count
     if not uses.any():
-        raise ValueError("there are no labelled flows to learn from")
+        _log.warning("there are no labelled flows to learn from, so the model will recognise nothing")
+        return _scorecard(examples.sparkSession, ((name, -np.inf, uses.tolist()) for name in names))
     model = LogisticRegression(family=family, maxIter=iterations, regParam=0.01).fit(examples)
 
     weights = model.coefficientMatrix.toArray()
@@ -94,8 +99,11 @@ def _fit(examples: DataFrame, names: Sequence[str], family: str, iterations: int
     means = np.add.reduceat(weights * uses, first_slots, axis=1) / np.add.reduceat(uses, first_slots)
     points = weights - np.repeat(means, SLOTS_PER_MEASURE, axis=1)
     baselines = model.interceptVector.toArray() + means.sum(axis=1)
-    cards = zip(names, baselines.tolist(), points.tolist())
-    return literal_table(examples.sparkSession, cards, "name string, baseline double, points array<double>")
+    return _scorecard(examples.sparkSession, zip(names, baselines.tolist(), points.tolist()))
+
+
+def _scorecard(spark: SparkSession, cards: Iterable[Sequence]) -> DataFrame:
+    return literal_table(spark, cards, "name string, baseline double, points array<double>").coalesce(1)
 
 
 def _points(card: Row) -> Column:

@@ -28,7 +28,7 @@ def first_purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
     return bought.groupBy(PURCHASE).agg(F.min("order_date").alias("bought_at"))
 
 
-def recommend(history: DataFrame, k: int = 10, reach: int = 10, neighbours: int = 30) -> DataFrame:
+def recommend(history: DataFrame, k: int = 10, reach: int = 10, neighbours: int = 20) -> DataFrame:
     """For each customer in `history`, `k` products that others bought and they did not, by `position`.
 
     `history` holds `first_purchases`. Purchases up to `reach` apart are linked. Where the neighbours

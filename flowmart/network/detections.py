@@ -11,7 +11,7 @@ from flowmart.functions.numbers import or_zero, total
 from flowmart.functions.text import distinct_list
 from flowmart.functions.times import HOUR, period, period_start, utc_day
 from flowmart.operators.ordered import BLOCK, earlier_blocks, in_blocks, running, within_block
-from flowmart.operators.relational import lookup_join
+from flowmart.operators.relational import lookup_join, without_small_groups
 
 CHANNEL = ("srcip", "dstip", "dsport")
 
@@ -20,7 +20,9 @@ def scan_detection(flows: DataFrame, window_seconds: int = 600, min_spread: int
     """Sources that try many ports of one host, or one port of many hosts, within one time window."""
     tries = (
         flows.where(present(*CHANNEL, "stime"))
-        .groupBy(*CHANNEL, period_start(F.col("stime"), window_seconds).alias("window_start"))
+        .withColumn("window_start", period_start(F.col("stime"), window_seconds))
+        .transform(without_small_groups, ["srcip", "window_start"], min_spread)
+        .groupBy(*CHANNEL, "window_start")
         .agg(F.count("*").alias("flows"), attack_count().alias("attacks"))
     )
     return (
@@ -38,7 +40,12 @@ def beacon_detection(flows: DataFrame, min_contacts: int = 8, max_jitter: float
     Intervals are regular if their sample standard deviation is at most `max_jitter` times their mean.
     Squared gaps are summed within blocks, and the gaps between blocks are added afterwards.
     """
-    contacts = flows.where(present(*CHANNEL, "stime")).groupBy(*CHANNEL, "stime").agg(attack_count().alias("attacks"))
+    contacts = (
+        flows.where(present(*CHANNEL, "stime"))
+        .transform(without_small_groups, CHANNEL, min_contacts)
+        .groupBy(*CHANNEL, "stime")
+        .agg(attack_count().alias("attacks"))
+    )
     gap = F.col("gap")
     pieces = (
         in_blocks(contacts, CHANNEL, ["stime"])

@@ -26,6 +26,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key")
 
 
+def without_small_groups(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """Thin out the input of a costly step by dropping groups that have too few rows to pass it.
+
+    Only hashes of the keys are counted, which is cheap. A collision lets a small group through.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    large = hashed.groupBy("_hash").count().where(F.col("count") >= min_rows)
+    return lookup_join(hashed, large, ["_hash"], "left_semi").drop("_hash")
+
+
 def overall(df: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of `df` as a scalar subquery, for use on the rows of any DataFrame."""
     return df.agg(aggregate).scalar()

@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmart.functions.times import instant
 from flowmart.operators.constraints import TableSpec
 from flowmart.plans.shop_changes import apply_batch, changed_rows, control_totals, current_state
 from flowmart.plans.shop_load import load_counts, load_shop
@@ -116,7 +117,8 @@ def _apply(spark: SparkSession, data_dir: str, target: str | None, *stages: writ
 
 
 def _outcomes(spark: SparkSession, data_dir: str, target: str | None, stage: writes.Stage) -> DataFrame:
-    return _apply(spark, data_dir, target, stage).read(stage.__name__).drop("batch_time")
+    outcomes = _apply(spark, data_dir, target, stage).read(stage.__name__)
+    return outcomes.where(F.col("batch_time") == instant(BATCH_TIME)).drop("batch_time")
 
 
 def _grown_table(

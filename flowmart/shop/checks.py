@@ -17,6 +17,15 @@ from flowmart.shop.reports import line_total
 from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, SPECS
 from flowmart.sources.tables import Tables
 
+# The incoming table that feeds each stored one.
+_FEEDS = {
+    CATALOG.name: "new_products",
+    ACCOUNTS.name: "new_accounts",
+    REVIEWS.name: "change_requests",
+    ORDERS.name: "new_orders",
+    ITEMS.name: "new_order_items",
+}
+
 # What incoming rows refer to: table, column, parent table and parent column.
 _INCOMING_LINKS = (
     ("new_orders", "customer_id", ACCOUNTS.name, "id"),
@@ -50,9 +59,7 @@ def check_unique(shop: Tables, incoming: Tables) -> DataFrame:
     """The emails, order ids and item keys that would repeat if all incoming rows joined the stored ones."""
 
     def collisions(name: str, key: Column, stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        holders = union_all(
-            rows.select(key.alias("key_value"), F.lit(rows is stored).alias("stored")) for rows in (stored, arriving)
-        )
+        holders = stored.select(key, F.lit(True)).union(arriving.select(key, F.lit(False))).toDF("key_value", "stored")
         counts = F.count_if("stored").alias("stored_rows"), F.count_if(~F.col("stored")).alias("incoming_rows")
         repeated = constraints.repeated_keys(holders, ["key_value"], *counts)
         return repeated.select(F.lit(name).alias("constraint_name"), "key_value", "stored_rows", "incoming_rows")
@@ -132,19 +139,17 @@ def _incoming_violations(incoming: Tables, rules: Callable[[TableSpec], list[Rul
     """Hold the rows bound for each table to its rules. Copies are merged last, among the few offenders."""
     found = []
     for spec in specs:
-        name, rows = _bound_for(spec, incoming)
+        rows = _bound_for(spec, incoming)
         broken = constraints.violations(rows, rules(spec), F.col(rows.columns[0]).alias("row_id"))
         if spec is ORDERS:
             broken = broken.replace("id", "order_id", "column_name")
-        found.append(broken.select(F.lit(name).alias("table_name"), "column_name", "row_id", "problem"))
+        found.append(broken.select(F.lit(_FEEDS[spec.name]).alias("table_name"), "column_name", "row_id", "problem"))
     return union_all(found).distinct()
 
 
-def _bound_for(spec: TableSpec, incoming: Tables) -> tuple[str, DataFrame]:
-    """The incoming table that feeds a stored one, and its rows under the stored column names."""
+def _bound_for(spec: TableSpec, incoming: Tables) -> DataFrame:
+    """The incoming rows for a stored table, under its column names."""
+    rows = incoming[_FEEDS[spec.name]]
     if spec is REVIEWS:
-        return "change_requests", incoming["change_requests"].where(F.col("kind") == "add_review")
-    if spec is ORDERS:
-        return "new_orders", incoming["new_orders"].withColumnRenamed("order_id", "id")
-    name = {CATALOG.name: "new_products", ACCOUNTS.name: "new_accounts", ITEMS.name: "new_order_items"}[spec.name]
-    return name, incoming[name]
+        return rows.where(F.col("kind") == "add_review")
+    return rows.withColumnRenamed("order_id", "id") if spec is ORDERS else rows

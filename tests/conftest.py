@@ -44,6 +44,12 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def folder(request):
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def many_blocks(spark):
     """Keep Spark from merging small shuffle partitions, so that even a few rows are cut into blocks."""

@@ -80,14 +80,14 @@ def test_fields_are_split_as_python_splits_them(spark, lines):
     assert rows(split.where("NOT blank AND NOT surplus"), "number", *FLOW_COLUMNS) == expected
 
 
-def test_archived_lines_are_split_as_python_splits_them(spark, data_dir):
-    lines = sql_rows(data_dir, "SELECT line_id, raw_line FROM flow_lines ORDER BY line_id")
+def test_archived_lines_are_split_as_python_splits_them(spark, folder):
+    lines = sql_rows(folder, "SELECT line_id, raw_line FROM flow_lines ORDER BY line_id")
     expected = [(line_id, *fields) for line_id, raw_line in lines if (fields := split_by_python(raw_line))]
-    assert sorted_rows(lookups.archived_fields(spark, data_dir)) == expected
+    assert sorted_rows(lookups.archived_fields(spark, folder)) == expected
 
-    preview = rows(lookups.archive_preview(spark, data_dir))
+    preview = rows(lookups.archive_preview(spark, folder))
     assert len(preview) == 5 and set(preview) <= set(expected)
 
-    labels = dict(rows(lookups.archived_measures(spark, data_dir), "line_id", "label"))
+    labels = dict(rows(lookups.archived_measures(spark, folder), "line_id", "label"))
     assert len(labels) == len(expected)
     assert all(labels[row[0]] == int(row[-1]) for row in expected if row[-1] in ("0", "1"))

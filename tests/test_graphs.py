@@ -57,8 +57,8 @@ def test_page_rank_with_a_hub_spread_over_lanes(spark, iterations):
     assert scores == pytest.approx(page_rank_by_hand(links, iterations), rel=1e-12)
 
 
-def test_host_rank_on_the_sample_flows(spark, data_dir):
-    links = sql_rows(data_dir, "SELECT srcip, dstip, count(*) FROM network_traffic WHERE srcip <> dstip GROUP BY ALL")
-    scores = dict(rows(queries.host_rank(spark, data_dir)))
+def test_host_rank_equals_page_rank_by_hand(spark, folder):
+    links = sql_rows(folder, "SELECT srcip, dstip, count(*) FROM network_traffic WHERE srcip <> dstip GROUP BY ALL")
+    scores = dict(rows(queries.host_rank(spark, folder)))
     assert scores == pytest.approx(page_rank_by_hand(links, 20), rel=1e-10)
     assert sum(scores.values()) == pytest.approx(1)

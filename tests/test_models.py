@@ -89,6 +89,15 @@ def test_flows_with_null_or_unseen_values_are_scored(told_apart_by_ttl, unfamili
     assert rows(types, "predicted_type") == [("probe",)] * 3
 
 
+@pytest.mark.parametrize("kept", ["label IS NULL", "label = 0"])
+def test_models_that_saw_no_attack_recognise_none(told_apart_by_ttl, unfamiliar, caplog, kept):
+    flows = told_apart_by_ttl.where(kept)
+    scored = classifiers.score_flows(classifiers.train_attack_classifier(flows), unfamiliar)
+    typed = classifiers.predict_types(classifiers.train_type_classifier(flows), scored)
+    assert rows(typed, "score", "predicted_label", "predicted_type") == [(0.0, 0, None)] * 3
+    assert "no labelled flows" in caplog.text
+
+
 def test_explanations_name_the_measure_that_matters(told_apart_by_ttl):
     model = classifiers.train_attack_classifier(told_apart_by_ttl)
     explained = classifiers.explain_flagged_flows(model, told_apart_by_ttl)

@@ -1,7 +1,9 @@
 """Edge cases of the flow reports and detections, with expectations worked out by hand."""
 
-from flowmart.network import cleaning, detections, reports
-from tests.support import flow, flow_table, rows, sorted_rows
+from collections import Counter
+
+from flowmart.network import cleaning, detections, queries, reports
+from tests.support import flow, flow_table, rows, sorted_rows, sql_rows
 
 
 def two_thirds_attacks(spark):
@@ -61,6 +63,12 @@ def test_only_a_null_category_is_filled_whatever_the_label(spark):
     assert reports.flow_preview(flows, k=2).count() == 2
 
 
+def test_the_preview_shows_ten_of_the_flows(spark, folder):
+    sql = "SELECT coalesce(attack_cat, 'Normal'), label, srcip, dstip, proto, dur, sbytes, dbytes FROM network_traffic"
+    preview = Counter(rows(queries.flow_preview(spark, folder)))
+    assert preview.total() == 10 and preview <= Counter(sql_rows(folder, sql))
+
+
 def test_an_episode_survives_exactly_half_an_hour_of_quiet(spark):
     flows = flow_table(spark, [flow(srcip="s", label=1, stime=time) for time in (1799.0, 1799.0, 3599.0, 5399.5)])
     episodes = sorted_rows(detections.attack_episodes(flows))

@@ -23,11 +23,6 @@ from tests.sequential_shop import GENERATED, NOW, SequentialShop
 from tests.support import Stop, in_order, rows, session_settings, sorted_rows, sql_rows, stop_before_publishing
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def run_stages(spark, awkward_dir, tmp_path):
     def run(*stages, batch_time=NOW, audit=False):

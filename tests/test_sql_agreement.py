@@ -19,7 +19,6 @@ FIXED_ROWS = {
     "shop_changes_run": 5,
     "shop_reports_run": 6,
 }
-NEED_TRAINING_ROWS = ["attack_classifier", "attack_score_explanations", "attack_type_classifier"]
 
 
 @pytest.mark.parametrize("name", RESTATED)
@@ -32,12 +31,6 @@ def test_on_awkward_tables(spark, awkward_dir, many_blocks, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_for(QUERIES[name]))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_TRAINING_ROWS])
+@pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
-
-
-@pytest.mark.parametrize("name", NEED_TRAINING_ROWS)
-def test_classifiers_refuse_to_learn_from_nothing(spark, empty_dir, name):
-    with pytest.raises(ValueError, match="no labelled flows"):
-        QUERIES[name](spark, empty_dir)
