@@ -18,12 +18,12 @@ CHANNEL = ("srcip", "dstip", "dsport")
 
 def scan_detection(flows: DataFrame, window_seconds: int = 600, min_spread: int = 10) -> DataFrame:
     """Sources that try many ports of one host, or one port of many hosts, within one time window."""
+    window_start = period_start(F.col("stime"), window_seconds)
+    timed = flows.where(present(*CHANNEL, "stime")).withColumn("window_start", window_start)
     tries = (
-        flows.where(present(*CHANNEL, "stime"))
-        .withColumn("window_start", period_start(F.col("stime"), window_seconds))
-        .transform(without_small_groups, ["srcip", "window_start"], min_spread)
-        .groupBy(*CHANNEL, "window_start")
+        timed.groupBy(*CHANNEL, "window_start")
         .agg(F.count("*").alias("flows"), attack_count().alias("attacks"))
+        .transform(without_small_groups, timed, ["srcip", "window_start"], min_spread)
     )
     return (
         tries.withColumnsRenamed({"dstip": "ports", "dsport": "hosts"})
@@ -40,11 +40,11 @@ def beacon_detection(flows: DataFrame, min_contacts: int = 8, max_jitter: float
     Intervals are regular if their sample standard deviation is at most `max_jitter` times their mean.
     Squared gaps are summed within blocks, and the gaps between blocks are added afterwards.
     """
+    timed = flows.where(present(*CHANNEL, "stime"))
     contacts = (
-        flows.where(present(*CHANNEL, "stime"))
-        .transform(without_small_groups, CHANNEL, min_contacts)
-        .groupBy(*CHANNEL, "stime")
+        timed.groupBy(*CHANNEL, "stime")
         .agg(attack_count().alias("attacks"))
+        .transform(without_small_groups, timed, CHANNEL, min_contacts)
     )
     gap = F.col("gap")
     pieces = (

@@ -5,6 +5,10 @@ Progress is written to the shared folder as they go, so a lost executor costs tw
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, repeat
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,20 +44,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup_join(members, components, ["leader"]).drop("leader")
 
 
-def earliest_arrivals(links: DataFrame, origins: DataFrame) -> DataFrame:
+def earliest_arrivals(links: DataFrame, origins: DataFrame, single_hops: int = 12) -> DataFrame:
     """Each `node` that chains of links with strictly rising `time` reach from the origin nodes.
 
-    `arrival` is the earliest time of a last link, or minus infinity for an origin. An iteration
-    follows only the links of nodes whose arrival has just improved.
+    `arrival` is the earliest time of a last link, or minus infinity for an origin. The first
+    iterations each follow one link from the nodes whose arrival has just improved, which is cheap.
+    Chains longer than `single_hops` are then followed by sweeps, each of which takes them through a
+    whole block of time, however many links that needs.
     """
     links = materialize(links.select("source", "target", "time").distinct())
     start = F.lit(float("-inf")).alias("arrival")
     reached = materialize(origins.select("node", start, F.lit(True).alias("improved")))
-    while not (frontier := reached.where("improved")).isEmpty():
-        onward = links.join(frontier, (F.col("source") == F.col("node")) & (F.col("time") > F.col("arrival")))
-        best = F.least(F.min("arrival"), F.min("time"))
+    steps = chain(repeat(_hop, single_hops), repeat(_sweep))
+    best = F.least(F.min("arrival"), F.min("time"))
+    while not reached.where("improved").isEmpty():
         reached = materialize(
-            onward.select(F.col("target").alias("node"), "time")
+            next(steps)(links, reached)
             .unionByName(reached.drop("improved"), allowMissingColumns=True)
             .groupBy("node")
             .agg(best.alias("arrival"), (~best.eqNullSafe(F.min("arrival"))).alias("improved"))
@@ -101,6 +107,32 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85, links_pe
     return nodes.join(scores, "id").select("node", "score")
 
 
+def _hop(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """The `node` and `time` of each arrival that is one link beyond a node that has just improved."""
+    usable = (F.col("source") == F.col("node")) & (F.col("time") > F.col("arrival"))
+    return links.join(reached.where("improved"), usable).select(F.col("target").alias("node"), "time")
+
+
+def _sweep(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """The `node` and `time` of the first arrivals within each block of links, taken in time order."""
+
+    def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = {}
+        for batch in batches:
+            for source, target, time, arrival in batch.itertuples(index=False, name=None):
+                if target not in found and (arrival < time or found.get(source, time) < time):
+                    found[target] = time
+        if found:
+            yield pd.DataFrame(found.items(), columns=["node", "time"])
+
+    return (
+        links.join(reached.select(F.col("node").alias("source"), "arrival"), "source", "left")
+        .repartitionByRange("time", "source", "target")
+        .sortWithinPartitions("time")
+        .mapInPandas(sweep, f"node {links.schema['target'].dataType.simpleString()}, time double")
+    )
+
+
 def _moves(links: DataFrame, nodes: DataFrame, damping: float, count: int, hub_lanes: int) -> DataFrame:
     """The `share` of its score that node `id` passes to node `to_id` in one iteration.
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowmart.sources.workspace import materialize
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
@@ -26,14 +28,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key")
 
 
-def without_small_groups(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """Thin out the input of a costly step by dropping groups that have too few rows to pass it.
+def without_small_groups(summary: DataFrame, rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """Thin out an aggregate of `rows` ahead of a costly step, by dropping groups with too few rows to pass it.
 
-    Only hashes of the keys are counted, which is cheap. A collision lets a small group through.
+    Only hashes of the keys are counted, so a collision lets a small group through. If the large
+    groups are few enough to broadcast, Spark drops the others before it even aggregates them.
     """
-    hashed = df.withColumn("_hash", F.xxhash64(*keys))
-    large = hashed.groupBy("_hash").count().where(F.col("count") >= min_rows)
-    return lookup_join(hashed, large, ["_hash"], "left_semi").drop("_hash")
+    hashed = F.xxhash64(*keys).alias("_hash")
+    large = materialize(rows.groupBy(hashed).count().where(F.col("count") >= min_rows).drop("count"))
+    return lookup_join(summary.select("*", hashed), large, ["_hash"], "left_semi").drop("_hash")
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import islice
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from flowmart.sources.store import Snapshot, open_store
 FLOWS = "flows"
 LOAD_LOG = "load_log"
 
+_log = logging.getLogger(__name__)
+
 
 class Ingest(NamedTuple):
     """The cleaned flow table, and the log row, with its `reason`, of each capture that was rejected."""
@@ -58,6 +61,7 @@ def load_new_captures(
     while (names := list(islice(pending, captures_per_step))) or LOAD_LOG not in store:
         cleaned = clean_captures(read_lines(spark, input_folder, names), types)
         store = store.publish(append={FLOWS: cleaned.flows, LOAD_LOG: cleaned.log})
+        _log.info("version %d of %s takes in %d captures", store.version, target, len(names))
     return store
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import ChainMap, defaultdict
 from collections.abc import Sequence
 from datetime import datetime
@@ -39,6 +40,8 @@ STAGES = {
 APPLIED_STAGES = "applied_stages"
 REFUSED_REQUESTS = "refused_requests"
 
+_log = logging.getLogger(__name__)
+
 
 def current_state(store: Snapshot, stored: Tables) -> Tables:
     """The shop tables of a snapshot; those that no batch has changed yet come from `stored`."""
@@ -69,6 +72,8 @@ def apply_batch(
     store = open_store(spark, target)
     done = _applied_stages(store, batch_time)
     pending = [stage for stage in dict.fromkeys(stages) if stage.__name__ not in done]
+    if done:
+        _log.info("already applied to %s for %s: %s", target, batch_time, ", ".join(sorted(done)))
     if not pending:
         return store
 

@@ -15,6 +15,7 @@ from flowmart.shop.schema import SPECS
 from flowmart.sources.catalog import append_rows, create_table
 from flowmart.sources.store import Snapshot, open_store
 from flowmart.sources.tables import Tables
+from flowmart.sources.workspace import materialize
 
 REPEATED_KEYS = "repeated_keys"
 
@@ -42,12 +43,12 @@ def load_shop(
     for spec in SPECS:
         table = prefix + spec.qualified_name
         namespace, name = spec.qualified_name.split(".")
-        screened = screen(source[spec.name], spec, loaded)
-        valid = conform(screened.where(F.col("reason").isNull()), spec)
-        create_table(spark, table, valid.schema, f"{location}/{namespace}/{name}", f"{location}/{namespace}", buckets)
+        rows, key = source[spec.name], list(spec.primary_key)
+        schema = conform(rows, spec).schema
+        create_table(spark, table, schema, f"{location}/{namespace}/{name}", f"{location}/{namespace}", buckets)
 
-        key = list(spec.primary_key)
-        missing = valid.join(spark.table(table), key, "left_anti").dropDuplicates(key)
+        screened = materialize(screen(rows.join(spark.table(table), key, "left_anti"), spec, loaded))
+        missing = conform(screened.where(F.col("reason").isNull()), spec).dropDuplicates(key)
         # Rows are gathered by bucket, or every task would write a file for every bucket.
         append_rows(table, missing.hint("rebalance", buckets, key[0]) if buckets else missing)
         loaded[spec.name] = spark.table(table)

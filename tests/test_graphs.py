@@ -31,7 +31,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted_rows(connected_components(links)) == [*expected, (5000, 5000, 1)]
 
 
-def test_a_longer_chain_may_arrive_earlier_and_open_further_links(spark):
+@pytest.mark.parametrize("single_hops", [0, 12])
+def test_a_longer_chain_may_arrive_earlier_and_open_further_links(spark, single_hops):
     links = [
         ("origin", "late", 9.0),
         ("origin", "a", 1.0),
@@ -43,10 +44,23 @@ def test_a_longer_chain_may_arrive_earlier_and_open_further_links(spark):
         ("stranger", "a", 0.0),
     ]
     df = literal_table(spark, links, "source string, target string, time double")
-    reached = earliest_arrivals(df, literal_table(spark, [("origin",)], "node string"))
+    reached = earliest_arrivals(df, literal_table(spark, [("origin",)], "node string"), single_hops)
     assert dict(rows(reached)) == {"origin": float("-inf"), "a": 1, "b": 2, "late": 3, "beyond": 4}
 
 
+def test_a_chain_of_thousands_of_links_among_random_ones(spark, many_blocks):
+    rng = random.Random(4)
+    links = [(node, node + 1, float(node)) for node in range(3000)]
+    links += [(rng.randrange(3300), rng.randrange(3000, 3300), float(rng.randrange(30) * 100)) for _ in range(2000)]
+    expected = {0: float("-inf")}
+    for source, target, time in sorted(links, key=lambda link: link[2]):
+        if expected.get(source, time) < time:
+            expected.setdefault(target, time)
+
+    df = literal_table(spark, links, "source int, target int, time double")
+    assert dict(rows(earliest_arrivals(df, literal_table(spark, [(0,)], "node int"), single_hops=2))) == expected
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_with_a_hub_spread_over_lanes(spark, iterations):
     rng = random.Random(2)

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -13,7 +14,7 @@ from flowmart.sources.captures import stream_lines
 from flowmart.sources.store import open_store
 from flowmart.sources.tables import FLOW_COLUMNS, literal_table, stream_table
 from flowmart.sql import sql_for
-from flowmart.streaming import flows, queries
+from flowmart.streaming import flows, queries, shop
 from flowmart.streaming.runtime import LiveTable, latest, read_appended
 from tests.awkward import awkward_tables
 from tests.support import Stop, assert_matches_sql, capture_line, flow, rows, sorted_rows, write_capture, write_tables
@@ -48,7 +49,12 @@ def test_appending_jobs_remember_rows_across_restarts(spark, tmp_path, query):
 
 @pytest.mark.parametrize("query", MERGING)
 def test_merging_jobs_survive_a_stop_between_table_and_checkpoint(spark, tmp_path, monkeypatch, query):
-    target, waves = str(tmp_path / "out"), land_waves(tmp_path / "in", 3)
+    # With room for two parts, the third wave also has the table compacted.
+    for module in (flows, shop):
+        for name, table in vars(module).items():
+            if isinstance(table, LiveTable):
+                monkeypatch.setattr(module, name, replace(table, max_parts=2))
+    target, waves = str(tmp_path / "out"), land_waves(tmp_path / "in", 4)
     query(spark, next(waves), target)
 
     def merge_then_stop(*arguments, merge=LiveTable.merge_batch):
@@ -59,9 +65,9 @@ def test_merging_jobs_survive_a_stop_between_table_and_checkpoint(spark, tmp_pat
         patch.setattr(LiveTable, "merge_batch", merge_then_stop)
         query(spark, next(waves), target)
 
-    data_dir = next(waves)
-    result = query(spark, data_dir, target)
-    assert open_store(spark, target).version == 3 and not result.isEmpty()
+    for data_dir in waves:
+        result = query(spark, data_dir, target)
+    assert open_store(spark, target).version == 4 and not result.isEmpty()
     assert_matches_sql(result, data_dir, sql_for(query))
 
 
