@@ -52,6 +52,7 @@ _STREAMS = {
 }
 _SCORERS = {
     "attack_classifier": classifiers.score_flows,
+    "attack_score_explanations": classifiers.explain_flagged_flows,
     "attack_type_classifier": classifiers.predict_types,
     "flow_anomaly_scores": partial(anomalies.score_anomalies, keep=FLOW_IDENTITY),
 }

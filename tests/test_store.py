@@ -1,3 +1,4 @@
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -75,6 +76,13 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(Path(shared_folder(spark)).name in name for name in files)
 
 
+def test_a_local_session_makes_its_own_shared_folder_once(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    settings, context = {}, SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=settings.get, set=settings.__setitem__), sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == str(next(tmp_path.iterdir()))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
