@@ -35,13 +35,13 @@ def attack_type() -> Column:
     return F.when(~name.isin("", NORMAL.lower()), name).alias("attack_type")
 
 
-def train_attack_classifier(flows: DataFrame, iterations: int = 25) -> DataFrame:
+def train_attack_classifier(flows: DataFrame, iterations: int = 15) -> DataFrame:
     """Learn a scorecard that tells attacks from normal traffic, from the flows with label 0 or 1."""
     examples = training_set(flows.where(F.col("label").isin(0, 1)), F.col("label"))
     return _fit(examples, ["attack"], "binomial", iterations)
 
 
-def train_type_classifier(flows: DataFrame, iterations: int = 25, max_types: int = 100) -> DataFrame:
+def train_type_classifier(flows: DataFrame, iterations: int = 15, max_types: int = 100) -> DataFrame:
     """Learn a scorecard that tells the `max_types` most frequent types of attack apart."""
     attacks = flows.where(is_attack()).select("*", attack_type()).where(present("attack_type"))
     frequent = top_k(attacks.groupBy("attack_type").count(), "count", ["attack_type"], max_types)

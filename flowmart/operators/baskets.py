@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowmart.functions.lanes import every_lane, own_lane
 from flowmart.functions.logic import present
 from flowmart.functions.numbers import or_zero
 from flowmart.operators.relational import top_k_per_group, union_all
@@ -50,9 +51,7 @@ def frequent_pairs(contents: DataFrame, min_together: int, tile_size: int = 64)
 
 def _meetings(contents: DataFrame, tile_size: int) -> DataFrame:
     tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    tiled = contents.select(
-        "basket", "item", F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    )
+    tiled = contents.select("basket", "item", own_lane("item", tiles), every_lane(tiles))
     side_a = tiled.toDF("basket", "item_a", "tile_a", "tile_b")
     side_b = tiled.toDF("basket", "item_b", "tile_b", "tile_a")
     matched = side_a.join(side_b, ["basket", "tile_a", "tile_b"]).where(F.col("item_a") < F.col("item_b"))

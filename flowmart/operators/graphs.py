@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowmart.functions.lanes import every_lane, own_lane
 from flowmart.operators.relational import lookup_join
 from flowmart.sources.tables import literal_table
 from flowmart.sources.workspace import materialize
@@ -94,7 +95,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85, links_pe
     moves.persist()
     try:
         for done in range(1, iterations + 1):
-            sent = scores.select("id", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "score")
+            sent = scores.select("id", every_lane(F.col("lanes")).alias("lane"), "score")
             scores = (
                 moves.join(sent, ["id", "lane"])
                 .groupBy(F.col("to_id").alias("id"), F.col("to_lanes").alias("lanes"))
@@ -155,7 +156,7 @@ def _moves(links: DataFrame, nodes: DataFrame, damping: float, count: int, hub_l
         (F.sum(F.col("share") * F.col("jumps")) / count).alias("share"),
     )
     moves = to_nodes.drop("jumps").unionByName(to_hub)
-    return moves.withColumn("lane", F.pmod(F.xxhash64("to_id"), "lanes")).drop("lanes")
+    return moves.withColumn("lane", own_lane("to_id", F.col("lanes"))).drop("lanes")
 
 
 def _undirected(links: DataFrame) -> DataFrame:

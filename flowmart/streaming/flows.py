@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowmart.functions.flows import attack_count, category, is_attack
+from flowmart.functions.lanes import every_lane, own_lane
 from flowmart.functions.logic import present
 from flowmart.functions.numbers import total
 from flowmart.functions.text import sorted_list
@@ -151,11 +152,13 @@ def start_attack_replies(
     every: str | None = None,
     max_lateness: timedelta | None = None,
     within_seconds: int = 300,
+    lanes: int = 1,
 ) -> StreamingQuery:
     """Append an alert whenever a victim connects back to its attacker soon after, whichever flow comes first.
 
     A time slice is part of the join key, so a flow is compared only with those close to it in time.
-    An attack waits in its own slice and in the next.
+    An attack waits in its own slice and in the next. If a single pair of hosts can overload a slice,
+    raise `lanes`: a task then holds that fraction of the slice, at the price of that many times the state.
     """
     between_hosts = flows.where(present("stime") & (F.col("srcip") != F.col("dstip")))
 
@@ -167,8 +170,16 @@ def start_attack_replies(
     attacks = moments(between_hosts.where(is_attack()), ["attacker", "victim", "attack_stime"], 0, within_seconds)
     replies = moments(between_hosts, ["victim", "attacker", "reply_stime"], 0)
     delay = F.col("reply_stime") - F.col("attack_stime")
-    matches = attacks.join(replies, ["attacker", "victim", "slice"]).where((delay > 0) & (delay <= within_seconds))
-    return append_to_table(matches.drop("slice"), target, every)
+    cell = ["slice", "attack_lane", "reply_lane"]
+    matches = (
+        attacks.withColumns({"attack_lane": own_lane("attack_stime", lanes), "reply_lane": every_lane(lanes)})
+        .join(
+            replies.withColumns({"attack_lane": every_lane(lanes), "reply_lane": own_lane("reply_stime", lanes)}),
+            ["attacker", "victim", *cell],
+        )
+        .where((delay > 0) & (delay <= within_seconds))
+    )
+    return append_to_table(matches.drop(*cell), target, every)
 
 
 def _expiring(rows: DataFrame, start: str, seconds: int, max_lateness: timedelta | None) -> DataFrame:

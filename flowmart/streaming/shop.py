@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowmart.functions.lanes import every_lane, own_lane
 from flowmart.functions.logic import present
 from flowmart.functions.numbers import INT_MAX, total
 from flowmart.functions.times import HOUR, period_start
@@ -66,7 +67,7 @@ def start_order_demand(
     hours = orders.where(present("sent_at")).select(
         "request_id", period_start(F.unix_seconds("sent_at"), HOUR).alias("hour_start")
     )
-    hours = drop_copies(hours, ["request_id"]).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    hours = drop_copies(hours, ["request_id"]).withColumn("lane", every_lane(lanes))
     counted = drop_copies(lines.where(present("product_id") & F.col("quantity").between(1, INT_MAX)), ["line_id"])
-    counted = counted.withColumn("lane", F.pmod(F.hash("line_id"), F.lit(lanes))).drop("line_id")
+    counted = counted.withColumn("lane", own_lane("line_id", lanes)).drop("line_id")
     return ORDER_DEMAND.feed(counted.join(hours, ["request_id", "lane"]), target, every, summarise)

@@ -11,7 +11,7 @@ from flowmart.queries import all_queries
 from flowmart.shop import queries as shop
 from tests.support import session_settings
 
-READ_ONLY = {
+ANALYSES = {
     name: query
     for name, query in all_queries().items()
     if query.__module__.startswith(("flowmart.network", "flowmart.shop"))
@@ -34,9 +34,9 @@ def plan(capsys):
     return formatted
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
+@pytest.mark.parametrize("name", ANALYSES)
 def test_no_cross_join_and_no_python(spark, awkward_dir, plan, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan(READ_ONLY[name](spark, awkward_dir)))
+    assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan(ANALYSES[name](spark, awkward_dir)))
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, data_dir, plan):
@@ -51,7 +51,7 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, data_dir, plan):
 
 
 def test_a_capture_line_is_parsed_once_whatever_filters_follow(spark, data_dir, plan):
-    fields = READ_ONLY["archived_measures"](spark, data_dir)
+    fields = ANALYSES["archived_measures"](spark, data_dir)
     assert plan(fields.where("sbytes > 1 AND label = 1")).count("from_csv(") == 1
 
 
