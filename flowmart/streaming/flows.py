@@ -20,7 +20,7 @@ from flowmart.functions.text import sorted_list
 from flowmart.functions.times import HOUR, period_start
 from flowmart.network.cleaning import clean_lines
 from flowmart.sources.tables import FLOW_COLUMNS
-from flowmart.streaming.runtime import LiveTable, append_to_table, drop_copies, latest, read_appended
+from flowmart.streaming.runtime import LiveTable, append_to_table, drop_copies, latest, pin_settings, read_appended
 
 
 def _set_union(name: str) -> Column:
@@ -125,6 +125,7 @@ def start_flood_alerts(
     A flood may come from any number of sources, so they are not collected into a set. Each is
     counted through an extra row, made when it is first seen in a window.
     """
+    pin_settings(flows.sparkSession, target, min_flows=min_flows, window=window_seconds, slide=slide_seconds)
     window = F.window(period_start(F.col("stime"), 1), f"{window_seconds} seconds", f"{slide_seconds} seconds")
     contacts = (
         flows.where(present("dstip", "stime"))
@@ -158,8 +159,9 @@ def start_attack_replies(
 
     A time slice is part of the join key, so a flow is compared only with those close to it in time.
     An attack waits in its own slice and in the next. If a single pair of hosts can overload a slice,
-    raise `lanes`: a task then holds that fraction of the slice, at the price of that many times the state.
+    start a target with more `lanes`: a task then holds that fraction of it, for that many times the state.
     """
+    pin_settings(flows.sparkSession, target, within_seconds=within_seconds, lanes=lanes)
     between_hosts = flows.where(present("stime") & (F.col("srcip") != F.col("dstip")))
 
     def moments(rows: DataFrame, names: list[str], *offsets: int) -> DataFrame:

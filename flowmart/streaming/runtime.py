@@ -9,6 +9,7 @@ with the stream, so it is kept on disk in RocksDB unless the session names anoth
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,11 +30,24 @@ _ROCKSDB = {
     # Counting the rows in the state costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS = "_settings.json"
 _SCHEMA = "_schema.ddl"
 _PARTS = "unmerged"
 _BATCH = "batch_id"
 
 
+def pin_settings(spark: SparkSession, target: str, **settings: int) -> None:
+    """Record the settings that shape a job's state, and refuse to resume it under others.
+
+    Spark cannot tell that old state was keyed differently, so rows would silently fail to match it.
+    """
+    folder = Folder(spark, target)
+    if not folder.has(_SETTINGS):
+        folder.create_text(_SETTINGS, json.dumps(settings))
+    elif (pinned := json.loads(folder.read_text(_SETTINGS))) != settings:
+        raise ValueError(f"{target} was started with {pinned}; use a new target for {settings}")
+
+
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on the first row of each key, also across restarts.
 

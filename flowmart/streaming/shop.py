@@ -11,7 +11,7 @@ from flowmart.functions.logic import present
 from flowmart.functions.numbers import INT_MAX, total
 from flowmart.functions.times import HOUR, period_start
 from flowmart.shop.reports import line_total
-from flowmart.streaming.runtime import LiveTable, drop_copies
+from flowmart.streaming.runtime import LiveTable, drop_copies, pin_settings
 
 STOCK_LEVELS = LiveTable(
     ("product_id",), {"stock_quantity": F.max, "changes": F.sum, "net_delta": F.sum, "last_sent_at": F.max}
@@ -50,8 +50,8 @@ def start_order_demand(
 
     An order and its lines may arrive in either order. A stream join cannot split a hot key by
     itself, so the lines of an order are spread over `lanes`, each of which gets a copy of the order.
-    `lanes` must stay the same for the life of a target.
     """
+    pin_settings(orders.sparkSession, target, lanes=lanes)
 
     def summarise(batch: DataFrame) -> DataFrame:
         return (

@@ -94,10 +94,12 @@ def test_a_lateness_limit_frees_state_and_loses_no_flow_within_it(spark, tmp_pat
     assert_matches_sql(read(spark, target), data_dir, sql_for(query))
 
 
-def test_replies_are_the_same_when_a_slice_is_spread_over_lanes(spark, awkward_dir, tmp_path):
+def test_lanes_change_no_reply_but_are_fixed_for_a_target(spark, awkward_dir, tmp_path):
     stream = stream_table(spark, awkward_dir, "network_traffic")
     flows.start_attack_replies(stream, str(tmp_path), lanes=3).awaitTermination()
     assert_matches_sql(read_appended(spark, str(tmp_path)), awkward_dir, sql_for(queries.stream_attack_replies))
+    with pytest.raises(ValueError, match="use a new target"):
+        flows.start_attack_replies(stream, str(tmp_path), lanes=4)
 
 
 def test_a_backlog_is_worked_off_in_small_batches(spark, tmp_path):
