@@ -57,11 +57,11 @@ def load_new_captures(
     landed = list_captures(spark, input_folder)
     if LOAD_LOG in store:
         landed = landed.join(store.read(LOAD_LOG), "file_name", "left_anti")
-    pending = (row.file_name for row in landed.toLocalIterator())
-    while (names := list(islice(pending, captures_per_step))) or LOAD_LOG not in store:
-        cleaned = clean_captures(read_lines(spark, input_folder, names), types)
+    pending = (row.path for row in landed.toLocalIterator())
+    while (paths := list(islice(pending, captures_per_step))) or LOAD_LOG not in store:
+        cleaned = clean_captures(read_lines(spark, input_folder, paths), types)
         store = store.publish(append={FLOWS: cleaned.flows, LOAD_LOG: cleaned.log})
-        _log.info("version %d of %s takes in %d captures", store.version, target, len(names))
+        _log.info("version %d of %s takes in %d captures", store.version, target, len(paths))
     return store
 
 

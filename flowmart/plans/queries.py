@@ -2,6 +2,7 @@
 
 Each publishes to `target`, or to a new place in the shared folder, and answers from what it wrote.
 Catalog names that are not given are likewise new. The data folder is never changed.
+All of them share one batch time, so a target takes each kind of write once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from flowmart.shop.incoming import read_incoming
 from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, REVIEWS, read_shop
 from flowmart.sources.catalog import expose
 from flowmart.sources.store import Snapshot
-from flowmart.sources.tables import read_table
 from flowmart.sources.workspace import fresh_folder, fresh_name
 
 # The time that these queries give their batch; `apply_batch` takes any.
@@ -116,13 +116,18 @@ def _apply(spark: SparkSession, data_dir: str, target: str | None, *stages: writ
     return apply_batch(spark, shop, incoming, BATCH_TIME, target or fresh_folder(spark, "shop"), stages, audit=False)
 
 
+def _logged(store: Snapshot, stage: writes.Stage) -> DataFrame:
+    return store.read(stage.__name__).where(F.col("batch_time") == instant(BATCH_TIME)).drop("batch_time")
+
+
 def _outcomes(spark: SparkSession, data_dir: str, target: str | None, stage: writes.Stage) -> DataFrame:
-    outcomes = _apply(spark, data_dir, target, stage).read(stage.__name__)
-    return outcomes.where(F.col("batch_time") == instant(BATCH_TIME)).drop("batch_time")
+    return _logged(_apply(spark, data_dir, target, stage), stage)
 
 
 def _grown_table(
     spark: SparkSession, data_dir: str, target: str | None, stage: writes.Stage, spec: TableSpec
 ) -> DataFrame:
-    added = _outcomes(spark, data_dir, target, stage)
-    return read_table(spark, data_dir, spec.name).unionByName(added, allowMissingColumns=True)
+    """The published table, with the id of the incoming row behind each row that the stage added."""
+    store, key = _apply(spark, data_dir, target, stage), list(spec.primary_key)
+    origins = _logged(store, stage).drop(*(name for name in spec.columns if name not in key))
+    return store.read(spec.name).join(origins, key, "left")

@@ -36,6 +36,8 @@ STAGES = {
     stage.__name__: stage
     for stage in (*BATCH_STAGES, writes.insert_orders_returning, writes.adjust_stock, writes.delete_cascade)
 }
+# Stages that act on the same requests, so that a batch may go through only one of each set.
+_ALTERNATIVES = ({"adjust_stock", "stock_changes_in_order"}, {"insert_orders_returning", "place_orders"})
 
 APPLIED_STAGES = "applied_stages"
 REFUSED_REQUESTS = "refused_requests"
@@ -72,6 +74,9 @@ def apply_batch(
     store = open_store(spark, target)
     done = _applied_stages(store, batch_time)
     pending = [stage for stage in dict.fromkeys(stages) if stage.__name__ not in done]
+    for alternatives in _ALTERNATIVES:
+        if alternatives <= done | {stage.__name__ for stage in pending}:
+            raise ValueError(f"{' and '.join(sorted(alternatives))} would apply the same requests twice")
     if done:
         _log.info("already applied to %s for %s: %s", target, batch_time, ", ".join(sorted(done)))
     if not pending:

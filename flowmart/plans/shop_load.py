@@ -13,6 +13,7 @@ from flowmart.operators.constraints import key_text, repeated_keys, screen
 from flowmart.operators.relational import overall, union_all
 from flowmart.shop.schema import SPECS
 from flowmart.sources.catalog import append_rows, create_table
+from flowmart.sources.files import pin_settings
 from flowmart.sources.store import Snapshot, open_store
 from flowmart.sources.tables import Tables
 from flowmart.sources.workspace import materialize
@@ -37,8 +38,10 @@ def load_shop(
     Accounts that share an email keep their place, since orders may refer to either, but the email
     is listed in the `repeated_keys` table beside the rejects.
 
-    With `buckets`, orders and their items land in matching buckets, and join without a shuffle.
+    Tables that do not exist yet are stored under `location`. With `buckets`, which is fixed for a
+    location, orders and their items land in matching buckets, and join without a shuffle.
     """
+    pin_settings(spark, location, buckets=buckets)
     loaded, set_aside = {}, {}
     for spec in SPECS:
         table = prefix + spec.qualified_name

@@ -1,7 +1,8 @@
 """Capture files: headerless Latin-1 CSV with one flow of 49 fields on each line.
 
-A capture is named by its path below the input folder. It is one file, or a folder of `part-*`
-files. Names that start with `.` or `_` are skipped, so upload under such a name and then rename.
+A capture is a file, named by its path below the input folder. A large one may instead be split over
+the files of a folder `<name>.parts`. It must appear complete: names that start with `.` or `_` are
+skipped, so upload under such a name and then rename.
 
 Lines are read as bytes and split with Spark's CSV parser in a second step. That keeps the bytes
 for the quarantine, and tells a line with surplus fields from one that is merely short.
@@ -43,6 +44,8 @@ MISSING_WORDS = (
     "null",
 )
 
+# Without a separator of its own, the reader would also end a line at a carriage return inside a field.
+_TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in SENSOR_FIELDS)
 _QUOTED = '(?:"[^"]*+")++'
 _MISSING = rf"""(?<quote>"?)(?:{"|".join(map(re.escape, MISSING_WORDS))})\k<quote>(?=,|\z)"""
@@ -65,20 +68,21 @@ class InferredScan(NamedTuple):
 
 
 def list_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of every non-empty capture in the folder. No file is opened."""
+    """The `file_name` of every non-empty capture, and its `path` below the folder. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
-    return files.select(_capture_name(spark, folder)).distinct()
+    path = F.regexp_replace(_relative_path(spark, folder), r"(?<=\.parts)/[^/]*+\z", "").alias("path")
+    return files.select(_capture_name(spark, folder), path).distinct()
 
 
-def read_lines(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> DataFrame:
-    """`file_name` and `raw_line` of every line of the named captures, or of all of them."""
-    paths = [folder] if names is None else [f"{folder}/{name}" for name in names]
-    return _as_lines(spark.read.text([literal_path(path) for path in paths], recursiveFileLookup=True), folder)
+def read_lines(spark: SparkSession, folder: str, paths: Iterable[str] | None = None) -> DataFrame:
+    """`file_name` and `raw_line` of every line of the captures at `paths` below the folder, or of all of them."""
+    chosen = [folder] if paths is None else [f"{folder}/{path}" for path in paths]
+    return _as_lines(spark.read.text([literal_path(path) for path in chosen], **_TEXT_OPTIONS), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The lines of `read_lines` as a stream, which takes in captures as they land."""
-    return _as_lines(file_stream(spark, bytes_per_batch).text(literal_path(folder), recursiveFileLookup=True), folder)
+    return _as_lines(file_stream(spark, bytes_per_batch).text(literal_path(folder), **_TEXT_OPTIONS), folder)
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -127,14 +131,17 @@ def _empty_missing_words(text: Column) -> Column:
 
 def _as_lines(text_lines: DataFrame, folder: str) -> DataFrame:
     # The text source hands over a line's bytes undecoded, so the cast loses nothing.
-    return text_lines.select(
-        _capture_name(text_lines.sparkSession, folder), F.col("value").cast("binary").alias("raw_line")
-    )
+    raw = F.col("value").cast("binary")
+    without_end = F.when(F.col("value").endswith("\r"), F.substring(raw, 1, F.length(raw) - 1)).otherwise(raw)
+    return text_lines.select(_capture_name(text_lines.sparkSession, folder), without_end.alias("raw_line"))
 
 
 def _capture_name(spark: SparkSession, folder: str) -> Column:
-    """What is left of a file's URL without the scheme, the input folder and the name of a part."""
-    scheme, part = "[^/]*+(?://[^/]*+)?+", "(?:/part-[^/]*+)?"
-    input_folder = "/[^/]++" * Folder(spark, folder).depth
-    encoded = F.regexp_extract("_metadata.file_path", rf"\A{scheme}{input_folder}/(.+?){part}\z", 1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return F.regexp_replace(_relative_path(spark, folder), r"\.parts/[^/]*+\z", "").alias("file_name")
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    """What is left of a file's URL without the scheme and the input folder."""
+    scheme, input_folder = "[^/]*+(?://[^/]*+)?+", "/[^/]++" * Folder(spark, folder).depth
+    encoded = F.regexp_extract("_metadata.file_path", rf"\A{scheme}{input_folder}/(.+)", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_RECORD = "record.json"
+_SETTINGS = "_settings"
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
@@ -38,23 +42,31 @@ class Folder:
         """Whether the folder holds an entry of this name."""
         return self._fs.exists(self._child(name))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._fs.open(self._child(name))
+    def has_file(self, name: str) -> bool:
+        """Whether the folder holds a plain file of this name."""
+        return self._fs.isFile(self._child(name))
+
+    def read_record(self, name: str) -> dict:
+        """The values that `create_record` stored under a name."""
+        stream = self._fs.open(self._child(f"{name}/{_RECORD}"))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all, and never replaces another."""
-        draft = self._child(f".{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def create_record(self, name: str, values: dict) -> None:
+        """Store a few values as JSON, whole or not at all; raises `FileExistsError` if the name is taken.
+
+        The file is moved into place inside a folder of its own. Renaming a bare file would
+        silently replace a rival's on some file systems, whereas a folder ends up inside the rival's.
+        """
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(f"{draft}/{_RECORD}"), False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(values).encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
+        if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)) or self.has(f"{name}/{draft}"):
             raise FileExistsError(f"{self.uri}/{name} was created by another writer")
 
     def create_temporary(self, prefix: str) -> str:
@@ -63,3 +75,15 @@ class Folder:
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
         return made.toString()
+
+
+def pin_settings(spark: SparkSession, target: str, **settings: object) -> None:
+    """Record the settings that shape what a job keeps in `target`, and refuse to go on under others.
+
+    Spark cannot tell that old rows were bucketed, keyed or expired differently, and would silently miss them.
+    """
+    folder, given = Folder(spark, target), {name: str(value) for name, value in settings.items()}
+    if not folder.has(_SETTINGS):
+        folder.create_record(_SETTINGS, given)
+    elif (pinned := folder.read_record(_SETTINGS)) != given:
+        raise ValueError(f"{target} was started with {pinned}; use a new target for {given}")

@@ -5,14 +5,13 @@ stops halfway. So every write goes to a new folder, and becomes visible only whe
 manifest that lists it is created::
 
     <root>/<table>/<unique name>/part-*.parquet
-    <root>/_versions/<number>.json
+    <root>/_versions/<number>/record.json
 
 Nothing is ever removed: earlier versions stay readable, and what a stopped job wrote is ignored.
 """
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_left
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -75,8 +74,7 @@ class Snapshot:
         for name, rows in written.items():
             kept = self.tables[name]["parts"] if name in append and name in self else []
             tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
-        manifest = json.dumps({"label": label, "tables": tables})
-        _manifests(self.spark, self.root).create_text(f"{version}.json", manifest)
+        _manifests(self.spark, self.root).create_record(str(version), {"label": label, "tables": tables})
         return Snapshot(self.spark, self.root, version, label, tables)
 
     def _schema(self, name: str) -> StructType:
@@ -89,7 +87,7 @@ def open_store(spark: SparkSession, root: str, version: int | None = None) -> Sn
     version = _latest_version(manifests) if version is None else version
     if version == 0:
         return Snapshot(spark, root)
-    return Snapshot(spark, root, version, **json.loads(manifests.read_text(f"{version}.json")))
+    return Snapshot(spark, root, version, **manifests.read_record(str(version)))
 
 
 def _manifests(spark: SparkSession, root: str) -> Folder:
@@ -99,9 +97,9 @@ def _manifests(spark: SparkSession, root: str) -> Folder:
 def _latest_version(manifests: Folder) -> int:
     """Versions have no gaps, so the last is found by bisection instead of a long listing."""
     beyond = 1
-    while manifests.has(f"{beyond}.json"):
+    while manifests.has(str(beyond)):
         beyond *= 2
-    return bisect_left(range(1, beyond), True, key=lambda version: not manifests.has(f"{version}.json"))
+    return bisect_left(range(1, beyond), True, key=lambda version: not manifests.has(str(version)))
 
 
 def _write_all(spark: SparkSession, rows_by_path: Tables) -> None:

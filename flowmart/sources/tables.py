@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from flowmart.sources.files import literal_path
+from flowmart.sources.files import Folder, literal_path
 
 Tables = Mapping[str, DataFrame]
 
@@ -181,9 +181,10 @@ def file_stream(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """One input table as a stream of its files, those that land later included."""
-    reader = file_stream(spark, bytes_per_batch).schema(SCHEMAS[name])
+    entry = f"{name}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
+    pattern = f"{{{entry}}}" if Folder(spark, data_dir).has_file(entry) else entry
+    return file_stream(spark, bytes_per_batch).schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{pattern}")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -19,8 +19,9 @@ from flowmart.functions.numbers import total
 from flowmart.functions.text import sorted_list
 from flowmart.functions.times import HOUR, period_start
 from flowmart.network.cleaning import clean_lines
+from flowmart.sources.files import pin_settings
 from flowmart.sources.tables import FLOW_COLUMNS
-from flowmart.streaming.runtime import LiveTable, append_to_table, drop_copies, latest, pin_settings, read_appended
+from flowmart.streaming.runtime import LiveTable, append_to_table, drop_copies, latest, read_appended
 
 
 def _set_union(name: str) -> Column:
@@ -73,6 +74,7 @@ def start_flow_dedup(
         "hour_start": period_start(F.col("stime"), HOUR),
     }
     keyed = _expiring(flows.withColumns(keys), "hour_start", HOUR, max_lateness)
+    pin_settings(flows.sparkSession, target, max_lateness=max_lateness)
     return append_to_table(drop_copies(keyed, list(keys)).drop(*keys), target, every)
 
 
@@ -86,6 +88,7 @@ def start_attack_timeline(
         .groupBy("hour_start", category())
         .agg(F.count("*").alias("flows"), attack_count().alias("attacks"), total("sbytes").alias("bytes_sent"))
     )
+    pin_settings(flows.sparkSession, target, max_lateness=max_lateness)
     return ATTACK_TIMELINE.feed(timeline, target, every)
 
 
@@ -125,7 +128,6 @@ def start_flood_alerts(
     A flood may come from any number of sources, so they are not collected into a set. Each is
     counted through an extra row, made when it is first seen in a window.
     """
-    pin_settings(flows.sparkSession, target, min_flows=min_flows, window=window_seconds, slide=slide_seconds)
     window = F.window(period_start(F.col("stime"), 1), f"{window_seconds} seconds", f"{slide_seconds} seconds")
     contacts = (
         flows.where(present("dstip", "stime"))
@@ -144,6 +146,8 @@ def start_flood_alerts(
             total("sbytes").alias("bytes_sent"),
         )
     )
+    windows = window_seconds, slide_seconds
+    pin_settings(flows.sparkSession, target, max_lateness=max_lateness, min_flows=min_flows, windows=windows)
     return FLOOD_ALERTS.feed(counted.where(F.col("flows") >= min_flows), target, every)
 
 
@@ -161,7 +165,6 @@ def start_attack_replies(
     An attack waits in its own slice and in the next. If a single pair of hosts can overload a slice,
     start a target with more `lanes`: a task then holds that fraction of it, for that many times the state.
     """
-    pin_settings(flows.sparkSession, target, within_seconds=within_seconds, lanes=lanes)
     between_hosts = flows.where(present("stime") & (F.col("srcip") != F.col("dstip")))
 
     def moments(rows: DataFrame, names: list[str], *offsets: int) -> DataFrame:
@@ -181,6 +184,7 @@ def start_attack_replies(
         )
         .where((delay > 0) & (delay <= within_seconds))
     )
+    pin_settings(flows.sparkSession, target, max_lateness=max_lateness, within_seconds=within_seconds, lanes=lanes)
     return append_to_table(matches.drop(*cell), target, every)
 
 

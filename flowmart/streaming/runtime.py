@@ -9,7 +9,6 @@ with the stream, so it is kept on disk in RocksDB unless the session names anoth
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowmart.sources.files import Folder
 from flowmart.sources.store import Snapshot, open_store
+from flowmart.sources.tables import literal_table
 from flowmart.sources.workspace import is_local
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -30,24 +30,11 @@ _ROCKSDB = {
     # Counting the rows in the state costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_SETTINGS = "_settings.json"
-_SCHEMA = "_schema.ddl"
+_SCHEMA = "_schema"
 _PARTS = "unmerged"
 _BATCH = "batch_id"
 
 
-def pin_settings(spark: SparkSession, target: str, **settings: int) -> None:
-    """Record the settings that shape a job's state, and refuse to resume it under others.
-
-    Spark cannot tell that old state was keyed differently, so rows would silently fail to match it.
-    """
-    folder = Folder(spark, target)
-    if not folder.has(_SETTINGS):
-        folder.create_text(_SETTINGS, json.dumps(settings))
-    elif (pinned := json.loads(folder.read_text(_SETTINGS))) != settings:
-        raise ValueError(f"{target} was started with {pinned}; use a new target for {settings}")
-
-
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on the first row of each key, also across restarts.
 
@@ -68,16 +55,14 @@ def append_to_table(
     stream: DataFrame, target: str, every: str | None = None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append a stream to a Parquet table, whose log hides the files of unfinished micro-batches."""
-    folder = Folder(stream.sparkSession, target)
-    if not folder.has(_SCHEMA):
-        folder.create_text(_SCHEMA, stream.schema.toDDL())
+    _record_schema(stream, target)
     writer = stream.writeStream.format("parquet").option("path", f"{target}/rows").partitionBy(list(partition_by))
     return _start(stream.sparkSession, writer, target, every)
 
 
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
     """The rows that `append_to_table` has committed."""
-    return spark.read.schema(Folder(spark, target).read_text(_SCHEMA)).parquet(f"{target}/rows")
+    return spark.read.schema(_recorded_schema(spark, target)).parquet(f"{target}/rows")
 
 
 def latest(name: str) -> Column:
@@ -99,8 +84,10 @@ class LiveTable:
     max_parts: int = 32
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:
-        """The table as of the last finished micro-batch; raises `KeyError` before the first."""
+        """The table as of the last finished micro-batch; empty before the first."""
         store = open_store(spark, target)
+        if _PARTS not in store:
+            return literal_table(spark, [], _recorded_schema(spark, target))
         rows = store.read(_PARTS)
         return (self._merge(rows) if len(store.folders(_PARTS)) > 1 else rows).drop(_BATCH)
 
@@ -116,6 +103,8 @@ class LiveTable:
         def merge(batch: DataFrame, batch_id: int) -> None:
             self.merge_batch(open_store(batch.sparkSession, target), summarise(batch) if summarise else batch, batch_id)
 
+        # Spark checks a plan against the limits of streams only when it runs, and this one never does.
+        _record_schema((summarise(stream) if summarise else stream).select(*self.keys, *self.merges), target)
         writer = stream.writeStream.outputMode("append" if summarise else "update").foreachBatch(merge)
         return _start(stream.sparkSession, writer, target, every)
 
@@ -138,6 +127,17 @@ class LiveTable:
         return rows.groupBy(*self.keys).agg(*merged, F.max(_BATCH).alias(_BATCH))
 
 
+def _record_schema(rows: DataFrame, target: str) -> None:
+    """Note the table's columns, so that it can be read before it has any file."""
+    folder = Folder(rows.sparkSession, target)
+    if not folder.has(_SCHEMA):
+        folder.create_record(_SCHEMA, dict(rows.dtypes))
+
+
+def _recorded_schema(spark: SparkSession, target: str) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in Folder(spark, target).read_record(_SCHEMA).items())
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts, so they need not outlast this call.

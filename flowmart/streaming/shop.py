@@ -11,7 +11,8 @@ from flowmart.functions.logic import present
 from flowmart.functions.numbers import INT_MAX, total
 from flowmart.functions.times import HOUR, period_start
 from flowmart.shop.reports import line_total
-from flowmart.streaming.runtime import LiveTable, drop_copies, pin_settings
+from flowmart.sources.files import pin_settings
+from flowmart.streaming.runtime import LiveTable, drop_copies
 
 STOCK_LEVELS = LiveTable(
     ("product_id",), {"stock_quantity": F.max, "changes": F.sum, "net_delta": F.sum, "last_sent_at": F.max}
@@ -51,7 +52,6 @@ def start_order_demand(
     An order and its lines may arrive in either order. A stream join cannot split a hot key by
     itself, so the lines of an order are spread over `lanes`, each of which gets a copy of the order.
     """
-    pin_settings(orders.sparkSession, target, lanes=lanes)
 
     def summarise(batch: DataFrame) -> DataFrame:
         return (
@@ -70,4 +70,5 @@ def start_order_demand(
     hours = drop_copies(hours, ["request_id"]).withColumn("lane", every_lane(lanes))
     counted = drop_copies(lines.where(present("product_id") & F.col("quantity").between(1, INT_MAX)), ["line_id"])
     counted = counted.withColumn("lane", own_lane("line_id", lanes)).drop("line_id")
+    pin_settings(orders.sparkSession, target, lanes=lanes)
     return ORDER_DEMAND.feed(counted.join(hours, ["request_id", "lane"]), target, every, summarise)

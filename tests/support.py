@@ -38,14 +38,14 @@ class Stop(Exception):
 @contextmanager
 def stop_before_publishing(after=0):
     """Let `after` versions be published, then stop once the files of the next have been written."""
-    attempts, create_text = count(), Folder.create_text
+    attempts, create_record = count(), Folder.create_record
 
     def create_or_stop(*arguments):
         if next(attempts) >= after:
             raise Stop
-        create_text(*arguments)
+        create_record(*arguments)
 
-    with patch.object(Folder, "create_text", create_or_stop):
+    with patch.object(Folder, "create_record", create_or_stop):
         yield
 
 

@@ -28,6 +28,7 @@ def test_text_scan_keeps_values_as_they_are(spark, tmp_path):
         b"   ",
         b'#N/A,"",back\\slash',
         b"\t",
+        b'"a\rb"',
         too_long,
     ]
     write_capture(tmp_path / "one.csv", lines, line_end=b"\r\n")
@@ -37,6 +38,7 @@ def test_text_scan_keeps_values_as_they_are(spark, tmp_path):
         ("télé", 'a,"b"', " NA", None),
         (None, None, "back\\slash", None),
         ("\t", None, None, None),
+        ("a\rb", None, None, None),
     ]
     assert rows(scan.surplus_lines) == [("one.csv", too_long)]
 
@@ -51,15 +53,16 @@ def test_inferred_scan_returns_typed_rows(spark, tmp_path):
 
 def test_captures_are_named_by_their_path_below_the_folder(spark, tmp_path):
     folder = tmp_path / "in [box]"
-    for name in ("a b+%41{é}.csv", "day1/x.csv", "day2/x.csv", "big.csv/part-0", "big.csv/part-1", "part-9", "_upload"):
+    files = ["a b+%41{é}.csv", "day1/part-1.csv", "day1/x.csv", "day2/x.csv"]
+    for name in (*files, "big.csv.parts/0", "big.csv.parts/1", "_upload", "_unfinished.parts/0"):
         write_capture(folder / name, [b"line"])
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b"line\n"))
 
-    names = ["a b+%41{é}.csv", "big.csv", "day1/x.csv", "day2/x.csv", "packed.csv.gz", "part-9"]
-    assert sorted_rows(list_captures(spark, str(folder))) == [(name,) for name in names]
-    expected = [(name, b"line") for name in sorted([*names, "big.csv"])]
+    paths = {name: name for name in (*files, "packed.csv.gz")} | {"big.csv": "big.csv.parts"}
+    assert sorted_rows(list_captures(spark, str(folder))) == sorted(paths.items())
+    expected = [(name, b"line") for name in sorted([*paths, "big.csv"])]
     assert sorted_rows(read_lines(spark, f"file://{folder}/")) == expected
-    assert sorted_rows(read_lines(spark, str(folder), names[:2])) == expected[:3]
+    assert sorted_rows(read_lines(spark, str(folder), [files[0], "big.csv.parts"])) == expected[:3]
 
 
 _TEXT = st.text(alphabet=' ,"\\#\t\'aé\x85', max_size=4) | st.sampled_from([*MISSING_WORDS, ',NA,'])

@@ -91,6 +91,14 @@ def test_a_stopped_batch_publishes_nothing_and_a_repeated_one_changes_nothing(sp
     assert run_stages(place_orders) == store
 
 
+def test_a_batch_cannot_pass_two_stages_that_take_the_same_requests(run_stages):
+    with pytest.raises(ValueError, match="twice"):
+        run_stages(place_orders, writes.insert_orders_returning)
+    run_stages(writes.adjust_stock)
+    with pytest.raises(ValueError, match="twice"):
+        run_stages(writes.stock_changes_in_order)
+
+
 def test_a_later_batch_appends_and_leaves_the_former_state_readable(run_stages):
     stages = writes.insert_products, writes.insert_accounts, writes.insert_order_items
     first = run_stages(*stages)
@@ -179,6 +187,8 @@ def test_bucketed_orders_and_items_join_without_a_shuffle(spark, data_dir, tmp_p
         mismatches.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert sorted_rows(mismatches) == sorted_rows(shop_queries.order_total_mismatches(spark, data_dir))
+    with pytest.raises(ValueError, match="use a new target"):
+        load_shop(spark, read_shop(spark, data_dir), str(tmp_path), fresh_name("test"), buckets=8)
 
 
 def test_the_change_feed_lists_exactly_the_rows_that_differ(spark, folder, tmp_path):

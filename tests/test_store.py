@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowmart.sources.catalog import append_rows, create_table, expose
+from flowmart.sources.files import Folder
 from flowmart.sources.store import open_store
 from flowmart.sources.workspace import fresh_name, materialize, shared_folder
 from tests.support import sorted_rows
@@ -46,6 +47,15 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert ids(open_store(spark, str(tmp_path)).read("rows")) == [0]
 
 
+def test_a_writer_that_looked_before_its_rival_finished_is_refused_too(spark, tmp_path, monkeypatch):
+    folder, has = Folder(spark, str(tmp_path)), Folder.has
+    folder.create_record("contested", {"writer": 1})
+    monkeypatch.setattr(Folder, "has", lambda self, name: name != "contested" and has(self, name))
+    with pytest.raises(FileExistsError):
+        folder.create_record("contested", {"writer": 2})
+    assert folder.read_record("contested") == {"writer": 1}
+
+
 def test_appended_rows_must_have_the_schema_of_the_table(spark, tmp_path):
     store = open_store(spark, str(tmp_path)).publish({"rows": spark.range(1)})
     with pytest.raises(ValueError, match="schema"):

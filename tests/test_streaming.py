@@ -7,12 +7,12 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from flowmart.sources.captures import stream_lines
 from flowmart.sources.store import open_store
-from flowmart.sources.tables import FLOW_COLUMNS, literal_table, stream_table
+from flowmart.sources.tables import FLOW_COLUMNS, literal_table, read_flows, stream_table
 from flowmart.sql import sql_for
 from flowmart.streaming import flows, queries, shop
 from flowmart.streaming.runtime import LiveTable, latest, read_appended
@@ -92,6 +92,8 @@ def test_a_lateness_limit_frees_state_and_loses_no_flow_within_it(spark, tmp_pat
 
     assert all(operator.numRowsRemoved > 0 for operator in running.lastProgress.stateOperators)
     assert_matches_sql(read(spark, target), data_dir, sql_for(query))
+    with pytest.raises(ValueError, match="use a new target"):
+        start(stream_table(spark, data_dir, "network_traffic"), target)
 
 
 def test_lanes_change_no_reply_but_are_fixed_for_a_target(spark, awkward_dir, tmp_path):
@@ -102,6 +104,23 @@ def test_lanes_change_no_reply_but_are_fixed_for_a_target(spark, awkward_dir, tm
         flows.start_attack_replies(stream, str(tmp_path), lanes=4)
 
 
+@pytest.mark.parametrize("query", APPENDING + MERGING)
+def test_a_table_is_empty_until_the_first_file_lands(spark, empty_dir, tmp_path, query):
+    for name in STREAMED:
+        (tmp_path / f"{name}.parquet").mkdir()
+    result = query(spark, write_tables(tmp_path, {"product_catalog": []}))
+    assert result.isEmpty() and result.dtypes == query(spark, empty_dir).dtypes
+
+
+def test_a_partitioned_table_is_streamed_and_a_missing_one_is_an_error(spark, awkward_dir, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.stream_source_totals(spark, str(tmp_path))
+    partitioned = read_flows(spark, awkward_dir).withColumn("site", F.lit("a")).write.partitionBy("site", "label")
+    partitioned.parquet(str(tmp_path / "network_traffic.parquet"))
+    totals = queries.stream_source_totals(spark, str(tmp_path))
+    assert_matches_sql(totals, awkward_dir, sql_for(queries.stream_source_totals))
+
+
 def test_a_backlog_is_worked_off_in_small_batches(spark, tmp_path):
     *_, data_dir = land_waves(tmp_path / "in", 4)
     target = str(tmp_path / "out")
