@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowmart.models import anomalies, classifiers
 from flowmart.models.features import FLOW_IDENTITY
-from flowmart.models.queries import MODEL
 from flowmart.network.cleaning import ALL_NUMERIC_COLUMNS, RETYPED_COLUMNS
 from flowmart.plans import flow_ingest, intrusion_analysis, shop_changes, shop_load, shop_reports
 from flowmart.queries import all_queries
@@ -52,7 +51,6 @@ _STREAMS = {
 }
 _SCORERS = {
     "attack_classifier": classifiers.score_flows,
-    "attack_score_explanations": classifiers.explain_flagged_flows,
     "attack_type_classifier": classifiers.predict_types,
     "flow_anomaly_scores": partial(anomalies.score_anomalies, keep=FLOW_IDENTITY),
 }
@@ -139,8 +137,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _score_flows(spark: SparkSession, args: Namespace) -> None:
     """Apply the model that a query kept in its target to the flows of a data folder."""
-    model = open_store(spark, args.target).read(MODEL)
-    _SCORERS[args.kind](model, read_flows(spark, args.data)).write.parquet(args.output)
+    store = open_store(spark, args.target)
+    scorers = {"attack_classifier": classifiers.explain_flagged_flows} if args.explain else _SCORERS
+    if store.label not in scorers:
+        raise SystemExit(f"{args.target} holds no model of {' or '.join(scorers)}")
+    scorers[store.label](store.read("model"), read_flows(spark, args.data)).write.parquet(args.output)
 
 
 def _show_table(spark: SparkSession, args: Namespace) -> None:
@@ -221,7 +222,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--max-lateness-hours", type=float, help="bound the state, at the cost of later flows")
 
     score = command("score-flows", _score_flows, target="target of the query", data=data, output="new Parquet folder")
-    score.add_argument("kind", choices=_SCORERS)
+    score.add_argument("--explain", action="store_true", help="give the measures behind each flagged flow instead")
 
     show = command("show", _show_table, target=target)
     show.add_argument("table", nargs="?")

@@ -14,13 +14,13 @@ _END_OF_YEAR_9999 = 253_402_300_800
 
 
 def period(epoch_seconds: Column, width: int) -> Column:
-    """The number of whole periods of `width` seconds since the epoch; null for a time beyond the calendar."""
-    return F.when(F.abs(epoch_seconds) < _END_OF_YEAR_9999, F.floor(epoch_seconds / width))
+    """The number of whole periods of `width` seconds since the epoch; null if that cannot be counted."""
+    return F.when(F.abs(epoch_seconds) < 2**62, F.floor(epoch_seconds / width))
 
 
 def period_start(epoch_seconds: Column, width: int) -> Column:
-    """The instant at which the enclosing period of `width` seconds starts."""
-    return F.timestamp_seconds(period(epoch_seconds, width) * width)
+    """The instant at which the enclosing period of `width` seconds starts; null beyond the calendar."""
+    return F.when(_on_calendar(epoch_seconds), F.timestamp_seconds(period(epoch_seconds, width) * width))
 
 
 def hour_of_day(epoch_seconds: Column) -> Column:
@@ -29,8 +29,8 @@ def hour_of_day(epoch_seconds: Column) -> Column:
 
 
 def utc_day(epoch_seconds: Column) -> Column:
-    """The UTC date."""
-    return F.date_from_unix_date(period(epoch_seconds, DAY).cast("int"))
+    """The UTC date; null beyond the calendar."""
+    return F.when(_on_calendar(epoch_seconds), F.date_from_unix_date(period(epoch_seconds, DAY).cast("int")))
 
 
 def utc_month(epoch_seconds: Column) -> Column:
@@ -51,3 +51,7 @@ def instant(moment: datetime) -> Column:
 def wall_clock(moment: datetime) -> Column:
     """A `timestamp_ntz` literal: what a UTC clock shows at that moment."""
     return F.lit(in_utc(moment).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def _on_calendar(epoch_seconds: Column) -> Column:
+    return F.abs(epoch_seconds) < _END_OF_YEAR_9999

@@ -1,13 +1,13 @@
 """The models as queries over a data folder: learn from earlier rows, and apply to the later ones.
 
 A query with a `target` publishes there, or at a new place in the shared folder, the tables `model`,
-`output` and `quality`. The last is measured on the later rows, and is also logged.
+`output` and `quality`, as one version labelled with the query's name. Quality is measured on the
+later rows, and is also logged.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from flowmart.functions.times import in_utc, instant
 from flowmart.models import anomalies, classifiers, clusters, drift, recommendations
 from flowmart.models.features import FLOW_IDENTITY
 from flowmart.models.quality import accuracy, ranking_quality
-from flowmart.sources.store import Snapshot, open_store
+from flowmart.sources.store import open_store
 from flowmart.sources.tables import read_flows, read_table
 from flowmart.sources.workspace import fresh_folder, materialize
 
@@ -26,8 +26,6 @@ from flowmart.sources.workspace import fresh_folder, materialize
 FLOW_CUT = datetime(2024, 3, 15, tzinfo=timezone.utc)
 ORDER_CUT = datetime(2024, 10, 1, tzinfo=timezone.utc)
 
-MODEL = "model"
-
 _log = logging.getLogger(__name__)
 
 
@@ -36,10 +34,10 @@ def attack_classifier(
 ) -> DataFrame:
     """Each later flow's probability of being an attack."""
     earlier, later = _split_flows(spark, data_dir, cut)
-    store = _open(spark, target).publish({MODEL: classifiers.train_attack_classifier(earlier)})
-    scored = classifiers.score_flows(store.read(MODEL), later)
-    output = scored.select(*FLOW_IDENTITY, "label", "score", "predicted_label")
-    return _publish(store, output, lambda written: ranking_quality(written, "score"))
+    model = classifiers.train_attack_classifier(earlier)
+    scored = classifiers.score_flows(model, later)
+    output = materialize(scored.select(*FLOW_IDENTITY, "label", "score", "predicted_label"))
+    return _publish("attack_classifier", target, model=model, output=output, quality=ranking_quality(output, "score"))
 
 
 def attack_score_explanations(spark: SparkSession, data_dir: str, cut: datetime = FLOW_CUT) -> DataFrame:
@@ -53,10 +51,11 @@ def attack_type_classifier(
 ) -> DataFrame:
     """Each later attack's predicted type beside its recorded one."""
     earlier, later = _split_flows(spark, data_dir, cut)
-    store = _open(spark, target).publish({MODEL: classifiers.train_type_classifier(earlier)})
-    predicted = classifiers.predict_types(store.read(MODEL), later.where(is_attack()))
-    output = predicted.select(*FLOW_IDENTITY, classifiers.attack_type(), "predicted_type")
-    return _publish(store, output, lambda written: accuracy(written, "attack_type", "predicted_type"))
+    model = classifiers.train_type_classifier(earlier)
+    predicted = classifiers.predict_types(model, later.where(is_attack()))
+    output = materialize(predicted.select(*FLOW_IDENTITY, classifiers.attack_type(), "predicted_type"))
+    quality = accuracy(output, "attack_type", "predicted_type")
+    return _publish("attack_type_classifier", target, model=model, output=output, quality=quality)
 
 
 def flow_anomaly_scores(
@@ -64,9 +63,10 @@ def flow_anomaly_scores(
 ) -> DataFrame:
     """How unlike earlier normal traffic each later flow is."""
     earlier, later = _split_flows(spark, data_dir, cut)
-    store = _open(spark, target).publish({MODEL: anomalies.learn_normal_profile(earlier)})
-    output = anomalies.score_anomalies(store.read(MODEL), later, [*FLOW_IDENTITY, "label"])
-    return _publish(store, output, lambda written: ranking_quality(written, "anomaly_score"))
+    model = materialize(anomalies.learn_normal_profile(earlier))
+    output = materialize(anomalies.score_anomalies(model, later, [*FLOW_IDENTITY, "label"]))
+    quality = ranking_quality(output, "anomaly_score")
+    return _publish("flow_anomaly_scores", target, model=model, output=output, quality=quality)
 
 
 def measure_drift(spark: SparkSession, data_dir: str, cut: datetime = FLOW_CUT) -> DataFrame:
@@ -87,8 +87,9 @@ def product_recommendations(
     bought = materialize(recommendations.first_purchases(orders, items))
     is_history = F.col("bought_at") < instant(cut)
     history, later = bought.where(is_history), bought.where(~is_history)
-    output = recommendations.recommend(history)
-    return _publish(_open(spark, target), output, lambda written: recommendations.hit_rate(written, history, later))
+    output = materialize(recommendations.recommend(history))
+    quality = recommendations.hit_rate(output, history, later)
+    return _publish("product_recommendations", target, output=output, quality=quality)
 
 
 def _split_flows(spark: SparkSession, data_dir: str, cut: datetime) -> tuple[DataFrame, DataFrame]:
@@ -96,14 +97,8 @@ def _split_flows(spark: SparkSession, data_dir: str, cut: datetime) -> tuple[Dat
     return flows.where(F.col("stime") < cut_seconds), flows.where(F.col("stime") >= cut_seconds)
 
 
-def _open(spark: SparkSession, target: str | None) -> Snapshot:
-    return open_store(spark, target or fresh_folder(spark, "model"))
-
-
-def _publish(store: Snapshot, output: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Publish a model's `output`, and then the `quality` measured on what was written."""
-    store = store.publish({"output": output})
-    written = store.read("output")
-    quality = store.publish({"quality": measure(written)}).read("quality")
-    _log.info("held-out quality of %s: %s", store.root, quality.first().asDict())
-    return written
+def _publish(query: str, target: str | None, output: DataFrame, **others: DataFrame) -> DataFrame:
+    spark = output.sparkSession
+    store = open_store(spark, target or fresh_folder(spark, query)).publish({"output": output, **others}, label=query)
+    _log.info("held-out quality of %s: %s", store.root, store.read("quality").first().asDict())
+    return store.read("output")

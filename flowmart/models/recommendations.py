@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.logic import present
 from flowmart.operators.ordered import number_rows
-from flowmart.operators.relational import top_k_per_group
+from flowmart.operators.relational import lookup_join, top_k_per_group
 from flowmart.shop.insights import purchases
 from flowmart.sources.workspace import materialize
 
@@ -38,7 +38,7 @@ def recommend(history: DataFrame, k: int = 10, reach: int = 10, neighbours: int
     buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products = materialize(number_rows(buyers, [F.desc("buyers"), "product_id"], "rank"))
 
-    similar = history.join(_nearest(history, products, reach, neighbours), "product_id").select(
+    similar = lookup_join(history, _nearest(history, products, reach, neighbours), ["product_id"]).select(
         "customer_id", F.col("neighbour").alias("product_id"), "rank", "score"
     )
     # Of the k + n most popular products, a customer with n purchases has yet to buy at least k.

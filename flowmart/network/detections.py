@@ -12,8 +12,10 @@ from flowmart.functions.text import distinct_list
 from flowmart.functions.times import HOUR, period, period_start, utc_day
 from flowmart.operators.ordered import BLOCK, earlier_blocks, in_blocks, running, within_block
 from flowmart.operators.relational import lookup_join, without_small_groups
+from flowmart.sources.workspace import materialize
 
 CHANNEL = ("srcip", "dstip", "dsport")
+_ROUTE = ("pivot", "target", "slice")
 
 
 def scan_detection(flows: DataFrame, window_seconds: int = 600, min_spread: int = 10) -> DataFrame:
@@ -114,40 +116,27 @@ def attack_episodes(flows: DataFrame, quiet_seconds: int = 1800) -> DataFrame:
 def attack_pivots(flows: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     """Hosts (`pivot`) that attack a third host (`target`) soon after an attack from `origin`.
 
-    Flows are never paired with flows. Origins meet targets once per time slice, and the onward
-    flows that an origin accounts for are then read off a running count of the target's flows.
+    Flows are never paired with flows. In each time slice, an origin meets one summary per target: the
+    span of the pivot's flows to it. Most spans lie wholly inside or outside the exposure to that
+    origin. Only for the others are the following flows looked up.
     """
     attacks = flows.where(is_attack() & present("stime") & (F.col("srcip") != F.col("dstip"))).select(
         "srcip", "dstip", "stime", period(F.col("stime"), within_seconds).alias("slice")
     )
-    route = ["pivot", "target", "slice"]
-    onward = (
-        attacks.withColumnsRenamed({"srcip": "pivot", "dstip": "target"})
-        .groupBy(*route, "stime")
-        .agg(F.count("*").alias("flows"))
-    )
-    spans = onward.groupBy(*route).agg(
+    attacks = materialize(attacks.groupBy(attacks.columns).agg(F.count("*").alias("flows")))
+    onward = attacks.withColumnsRenamed({"srcip": "pivot", "dstip": "target"})
+    spans = onward.groupBy(*_ROUTE).agg(
         F.sum("flows").alias("span_flows"), F.min("stime").alias("span_start"), F.max("stime").alias("span_end")
     )
-    opens, edge = F.col("opens"), F.col("stime")
-    overlaps = F.when(opens, F.col("span_end") > edge).otherwise(F.col("span_start") <= edge)
-    edges = lookup_join(_exposure_edges(attacks, within_seconds), spans, ["pivot", "slice"]).where(
-        overlaps & (F.col("origin") != F.col("target"))
-    )
-    # Latest first, and an edge ahead of flows at its own instant: it sees just the strictly later ones.
-    counted = running(
-        edges.drop("span_end").unionByName(onward, allowMissingColumns=True),
-        route,
-        [F.desc("stime"), F.asc_nulls_last("origin")],
-        sums={"later_flows": F.col("flows")},
-        minima={"next_stime": F.when(present("flows"), F.col("stime"))},
-    )
-    following = F.when(opens, F.col("later_flows")).otherwise(F.col("span_flows") - F.col("later_flows"))
-    first = F.when(opens, F.col("next_stime")).otherwise(F.col("span_start"))
+    opens, edge, start, end = map(F.col, ("opens", "stime", "span_start", "span_end"))
+    meetings = lookup_join(_exposure_edges(attacks, within_seconds), spans, ["pivot", "slice"])
+    meetings = meetings.where(F.col("origin") != F.col("target"))
+    inside = meetings.where(F.when(opens, start > edge).otherwise(end <= edge))
+    cut = _trim_spans(materialize(meetings.where((start <= edge) & (edge < end))), onward)
     return (
-        counted.where(present("origin"))
+        inside.unionByName(cut)
         .groupBy("origin", "pivot", "target")
-        .agg(F.sum(following).alias("onward_flows"), F.min(first).alias("first_onward_stime"))
+        .agg(F.sum("span_flows").alias("onward_flows"), F.min(start).alias("first_onward_stime"))
     )
 
 
@@ -221,20 +210,43 @@ def _exposure_edges(attacks: DataFrame, within_seconds: int) -> DataFrame:
     """The times at which a pivot's exposure to an origin starts or ends: at most two per slice.
 
     An attack exposes its victim for the length of one slice. Within a slice, exposure therefore
-    runs from the first attack to the end (`opens`), and from the start until the last attack of
-    the slice before wears off or that first attack takes over (not `opens`).
+    runs from the start until the last attack of the slice before wears off (not `opens`), and from
+    the first new attack to the end (`opens`). Where the two touch, it opens at minus infinity.
     """
     this_slice = F.col("ahead") == 0
     first_attack = F.min(F.when(this_slice, F.col("stime")))
     wears_off = F.max(F.when(~this_slice, F.col("stime") + within_seconds))
+    unbroken = wears_off >= first_attack
     bounds = (
         attacks.withColumnsRenamed({"srcip": "origin", "dstip": "pivot"})
         .withColumn("ahead", F.explode(F.lit([0, 1])))
         .groupBy("origin", "pivot", (F.col("slice") + F.col("ahead")).alias("slice"))
-        .agg(first_attack.alias("start"), F.when(wears_off.isNotNull(), F.least(wears_off, first_attack)).alias("end"))
+        .agg(
+            F.when(unbroken, float("-inf")).otherwise(first_attack).alias("start"),
+            F.when(unbroken, None).otherwise(wears_off).alias("end"),
+        )
     )
     return (
         bounds.unpivot(["origin", "pivot", "slice"], ["start", "end"], "bound", "stime")
         .where(present("stime"))
         .select("origin", "pivot", "slice", "stime", (F.col("bound") == "start").alias("opens"))
     )
+
+
+def _trim_spans(meetings: DataFrame, onward: DataFrame) -> DataFrame:
+    """Cut `span_flows` and `span_start` down to the exposed side of an edge that lies within the span."""
+    on_cut_routes = lookup_join(onward, meetings.select(*_ROUTE).distinct(), _ROUTE, "left_semi")
+    # Latest first, and an edge ahead of flows at its own instant: it sees just the strictly later ones.
+    counted = running(
+        meetings.unionByName(on_cut_routes, allowMissingColumns=True),
+        _ROUTE,
+        [F.desc("stime"), F.asc_nulls_last("origin")],
+        sums={"later_flows": F.col("flows")},
+        minima={"next_stime": F.when(present("flows"), F.col("stime"))},
+    )
+    opens, later = F.col("opens"), F.col("later_flows")
+    trimmed = {
+        "span_flows": F.when(opens, later).otherwise(F.col("span_flows") - later),
+        "span_start": F.when(opens, F.col("next_stime")).otherwise(F.col("span_start")),
+    }
+    return counted.where(present("origin")).withColumns(trimmed).select(meetings.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,8 @@ def approx_flow_quantiles(flows: DataFrame, sketch_size: int = 4096) -> DataFram
     """
 
     def summary(measure: str) -> Column:
-        sketch = F.kll_sketch_agg_double(F.col(measure).cast("double"), sketch_size)
+        # The sketch would skip NaN, which sorts above every number.
+        sketch = F.kll_sketch_agg_double(F.nanvl(F.col(measure).cast("double"), F.lit(inf)), sketch_size)
         return F.struct(F.count(measure).alias("values"), sketch.alias("sketch")).alias(measure)
 
     quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmart.functions.lanes import every_lane, own_lane
-from flowmart.operators.relational import lookup_join
+from flowmart.operators.relational import lookup_join, overall
 from flowmart.sources.tables import literal_table
 from flowmart.sources.workspace import materialize
 
@@ -115,7 +115,10 @@ def _hop(links: DataFrame, reached: DataFrame) -> DataFrame:
 
 
 def _sweep(links: DataFrame, reached: DataFrame) -> DataFrame:
-    """The `node` and `time` of the first arrivals within each block of links, taken in time order."""
+    """The `node` and `time` of the first arrivals within each block of links, taken in time order.
+
+    Links before the earliest arrival that has just improved can change nothing, and are left out.
+    """
 
     def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = {}
@@ -127,7 +130,8 @@ def _sweep(links: DataFrame, reached: DataFrame) -> DataFrame:
             yield pd.DataFrame(found.items(), columns=["node", "time"])
 
     return (
-        links.join(reached.select(F.col("node").alias("source"), "arrival"), "source", "left")
+        links.where(F.col("time") > overall(reached.where("improved"), F.min("arrival")))
+        .join(reached.select(F.col("node").alias("source"), "arrival"), "source", "left")
         .repartitionByRange("time", "source", "target")
         .sortWithinPartitions("time")
         .mapInPandas(sweep, f"node {links.schema['target'].dataType.simpleString()}, time double")

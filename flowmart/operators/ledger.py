@@ -4,8 +4,10 @@ Whether an entry is refused depends on every refusal before it, so no window can
 Accounts are independent and are posted in parallel. An account with very many entries is cut into
 pieces, which are tried in parallel too, each from a guess at its starting balance. A trial also
 shows how far the guess may be off without changing a decision. Pieces whose start moves further
-than that are tried again, until each is known to start where the one before ends. Every pass
-settles at least one more piece, and a few passes usually settle all.
+than that are tried again, until each is known to start where the one before ends.
+
+A few passes usually settle all pieces. In the worst case each pass settles only one. Later passes
+therefore look less and less far ahead, which keeps the total work in proportion to the entries.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from flowmart.sources.tables import literal_table
 from flowmart.sources.workspace import materialize
 
 _COLUMNS = ("account", "sequence", "delta", "opening")
+_MIN_LOOK_AHEAD = 3
 
 
 @dataclass
@@ -59,10 +62,13 @@ def post_in_order(entries: DataFrame, lowest: int, highest: int) -> DataFrame:
     entries = entries.select(*(F.col(name).cast("bigint") for name in _COLUMNS))
     blocks = materialize(in_blocks(entries, ["account"], ["sequence"]))
     pieces = _cut_pieces(blocks)
-    while uncertain := _chain(pieces, lowest, highest):
-        trials = _try(_with_starts(blocks, uncertain, "inner"), lowest, highest)
+    look_ahead = 2 * len(pieces)
+    while uncertain := _chain(pieces, lowest, highest, look_ahead):
+        needed = blocks.where(F.col(BLOCK).isin([piece.block for piece in uncertain]))
+        trials = _try(_with_starts(needed, uncertain, "inner"), lowest, highest)
         for piece in uncertain:
             piece.trial = trials[piece.account, piece.block]
+        look_ahead = max(look_ahead * 2 // 3, _MIN_LOOK_AHEAD)
     return _post(_with_starts(blocks, pieces, "left"), lowest, highest).select(*_COLUMNS, "applied", "balance")
 
 
@@ -78,18 +84,22 @@ def _cut_pieces(blocks: DataFrame) -> list[_Piece]:
     return [_Piece(*row) for row in sorted(cut.collect())]
 
 
-def _chain(pieces: Sequence[_Piece], lowest: int, highest: int) -> list[_Piece]:
-    """Start each piece where the one before is thought to end, and return those whose end is not certain."""
-    uncertain = []
+def _chain(pieces: Sequence[_Piece], lowest: int, highest: int, look_ahead: int) -> list[_Piece]:
+    """Start each piece where the one before is thought to end.
+
+    Returns, for each account, its first `look_ahead` pieces whose end is not certain.
+    """
+    to_try = []
     for _, (piece, *later) in groupby(pieces, attrgetter("account")):
-        piece.start = piece.opening
+        piece.start, uncertain = piece.opening, []
         for following in later:
             closing, certain = piece.closing()
             if not certain:
                 uncertain.append(piece)
             following.start = closing if certain else min(max(closing, lowest), highest)
             piece = following
-    return uncertain
+        to_try += uncertain[:look_ahead]
+    return to_try
 
 
 def _try(entries: DataFrame, lowest: int, highest: int) -> dict[tuple[int, int], Row]:

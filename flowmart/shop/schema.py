@@ -65,7 +65,6 @@ ITEMS = TableSpec(
     columns=TABLE_COLUMNS["order_items"],
     primary_key=("order_id", "product_id"),
     checks={"quantity": lambda quantity: quantity > 0},
-    uuids=("order_id",),
     foreign_keys=(ForeignKey("order_id", ORDERS.name), ForeignKey("product_id", CATALOG.name)),
 )
 

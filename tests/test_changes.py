@@ -88,17 +88,18 @@ def test_the_audit_finds_each_kind_of_violation_and_only_new_ones_stop_a_change(
     additions = {
         CATALOG.name: [(7, "x" * 101, None, "coffee", Decimal(0), 0)],
         ACCOUNTS.name: [(3, "name", "1@shop.test", "hash", None, None)],
-        ITEMS.name: [("no uuid", 1, 1, None)],
+        ORDERS.name: [("no uuid", None, None, None)],
+        ITEMS.name: [("lost", 1, 1, None), ("no uuid", 1, 1, None)],
     }
     broken = shop | {name: shop[name].union(table(spark, name, content)) for name, content in additions.items()}
     assert sorted_rows(audit(broken, SPECS)) == [
         (ACCOUNTS.name, "1@shop.test", "email", "repeated"),
-        (ITEMS.name, "no uuid/1", "order_id", "no_parent"),
-        (ITEMS.name, "no uuid/1", "order_id", "not_uuid"),
+        (ITEMS.name, "lost/1", "order_id", "no_parent"),
         (CATALOG.name, "7", "description", "null"),
         (CATALOG.name, "7", "id", "repeated"),
         (CATALOG.name, "7", "name", "too_long"),
         (CATALOG.name, "7", "price", "check_failed"),
+        (ORDERS.name, "no uuid", "id", "not_uuid"),
     ]
     require_no_new_violations(broken, broken, SPECS)
     with pytest.raises(ConstraintError):

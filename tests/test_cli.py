@@ -1,3 +1,5 @@
+from contextlib import nullcontext
+
 import pytest
 
 from flowmart.cli import main
@@ -63,5 +65,9 @@ def test_shop_commands(spark, run, awkward_dir, tmp_path):
 @pytest.mark.parametrize("kind", ["attack_classifier", "attack_type_classifier", "flow_anomaly_scores"])
 def test_a_kept_model_scores_other_flows(spark, run, awkward_dir, data_dir, tmp_path, kind):
     run("query", kind, "--data", awkward_dir, "--target", tmp_path / "model")
-    run("score-flows", kind, "--target", tmp_path / "model", "--data", data_dir, "--output", tmp_path / "scores")
+    score = "score-flows", "--target", tmp_path / "model", "--data", data_dir, "--output"
+    run(*score, tmp_path / "scores")
     assert spark.read.parquet(str(tmp_path / "scores")).count() == read_flows(spark, data_dir).count()
+
+    with nullcontext() if kind == "attack_classifier" else pytest.raises(SystemExit, match="holds no model"):
+        run(*score, tmp_path / "reasons", "--explain")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowmart.network import queries, sketches
 from flowmart.shop.queries import approx_rolling_buyers
-from tests.support import rows, sql_rows
+from tests.support import flow, flow_table, rows, sql_rows
 
 
 @pytest.fixture(params=["large_data_dir", "awkward_dir"])
@@ -64,6 +64,11 @@ def test_quantiles_are_own_values_near_their_rank(spark, folder):
             assert first <= last and first - slack <= level * count <= last + slack
 
 
+def test_a_duration_that_is_not_a_number_counts_as_the_largest(spark):
+    flows = flow_table(spark, [flow(dur=float("nan"))])
+    assert rows(sketches.approx_flow_quantiles(flows), "measure", "value_count", "p50") == [("dur", 1, float("inf"))]
+
+
 def assert_heavy_pairs(estimated, counted):
     estimates, truth = {row[:2]: row[2] for row in estimated}, {row[:2]: row[2] for row in counted}
     flows = sum(truth.values())

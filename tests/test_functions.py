@@ -78,6 +78,7 @@ def test_an_absurd_time_has_no_period_instead_of_failing_the_job(spark):
     times = [601.5, 1e300, float("nan"), float("-inf")]
     starts = evaluate(spark, lambda time: period_start(time, 600), "double", times)
     assert starts == [datetime(1970, 1, 1, 0, 10), None, None, None]
+    assert evaluate(spark, hour_of_day, "double", [864e10 + 3600]) == [1]
 
 
 def test_time_literals_are_utc(spark):

@@ -15,6 +15,7 @@ DELTAS = {
     "hits the ceiling": [9, 7, -2],
     "refusals that change nothing": [2, -1, -5000, None],
     "steps that never merge": [-14, 7],
+    "saves up for each withdrawal": [1, 2, 3, -100, -100],
 }
 
 

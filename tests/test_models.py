@@ -39,7 +39,7 @@ def test_attack_classifier_ranks_later_flows_and_can_be_reloaded(spark, data_dir
     area = area_under_roc(rows(scored, "label", "score"))
     assert area > 0.9 and reported(spark, tmp_path, "auc") == pytest.approx(area)
 
-    saved = open_store(spark, str(tmp_path)).read(queries.MODEL)
+    saved = open_store(spark, str(tmp_path)).read("model")
     again = classifiers.score_flows(saved, read_flows(spark, data_dir).where(LATER))
     assert sorted_rows(again, *scored.columns) == sorted_rows(scored)
 
