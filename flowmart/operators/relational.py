@@ -28,6 +28,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key")
 
 
+def broadcast_if_small(narrow: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Materialize a table of a few fixed-width columns, and mark it for broadcast if its rows are few enough.
+
+    This spares wide rows, such as whole texts, the shuffle of a join. A larger table is joined as usual.
+    """
+    table = materialize(narrow)
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def without_small_groups(summary: DataFrame, rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
     """Thin out an aggregate of `rows` ahead of a costly step, by dropping groups with too few rows to pass it.
 

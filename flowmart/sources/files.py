@@ -76,6 +76,10 @@ class Folder:
         self._fs.deleteOnExit(made)
         return made.toString()
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. This is for scratch tables only."""
+        self._fs.delete(self._path, True)
+
 
 def pin_settings(spark: SparkSession, target: str, **settings: object) -> None:
     """Record the settings that shape what a job keeps in `target`, and refuse to go on under others.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from flowmart.sources.files import Folder, literal_path
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scratch_folders: dict[str, str] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,8 +50,8 @@ def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
 
     This cuts the lineage and fixes generated values in a way that outlives any executor. Unlike
     a checkpoint, the result can be read column by column and tells the planner its true size.
-    Scratch tables last until the application ends. `read_as` may give them another schema with
-    the same layout in Parquet.
+    A scratch table lasts until it is given to `release` or the application ends. `read_as` may
+    give it another schema with the same layout in Parquet.
     """
     spark = df.sparkSession
     shared = shared_folder(spark)
@@ -57,4 +59,20 @@ def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
         _scratch_folders[shared] = Folder(spark, shared).create_temporary("flowmart-scratch")
     path = f"{_scratch_folders[shared]}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(read_as or df.schema).parquet(literal_path(path))
+    table = spark.read.schema(read_as or df.schema).parquet(literal_path(path))
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Only what `materialize` returned is touched."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            Folder(table.sparkSession, path).remove()
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and then release the state that it was computed from."""
+    table = materialize(new)
+    release(old)
+    return table
