@@ -11,6 +11,8 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +33,25 @@ def session_settings(spark, settings):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def recorded_plans():
+    """Yields a list that receives the physical plan of everything that is written as Parquet or collected."""
+    plans = []
+
+    def recording(action, frame_of):
+        def record_and_run(target, *arguments, **options):
+            plans.append(frame_of(target)._jdf.queryExecution().executedPlan().toString())
+            return action(target, *arguments, **options)
+
+        return record_and_run
+
+    with (
+        patch.object(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df)),
+        patch.object(DataFrame, "collect", recording(DataFrame.collect, lambda df: df)),
+    ):
+        yield plans
+
+
 class Stop(Exception):
     """Stands for the job being killed."""
 
