@@ -38,8 +38,8 @@ class Hyperspace:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.dimensions < 8 or self.dimensions % 8 or self.n < 2:
-            raise ValueError("dimensions must be a positive multiple of 8, and n at least 2")
+        if self.dimensions < 8 or self.dimensions % 8 or self.n not in (2, 3):
+            raise ValueError("dimensions must be a positive multiple of 8, and n 2 or 3")
 
     def bundle(self, texts: list[str], owners: np.ndarray, count: int) -> np.ndarray:
         """For each of `count` owners, the sum of the n-gram vectors of its texts.
@@ -47,7 +47,7 @@ class Hyperspace:
         Case is ignored, and whatever stands between two letters reads as one blank.
         """
         alphabet, letters, text_of = self._spell(texts)
-        vectors = np.array([self._letter_bits(letter) for letter in alphabet])
+        vectors = np.array([self.letter_bits(letter) for letter in alphabet])
         rotated = [np.roll(vectors, place, axis=1) for place in range(self.n)]
         sums = np.zeros((count, self.dimensions))
         for start in range(0, len(letters) - self.n + 1, _GRAMS_AT_ONCE):
@@ -92,7 +92,8 @@ class Hyperspace:
         examples[which] = inside
         return windows[examples], which, text_of[inside]
 
-    def _letter_bits(self, letter: str) -> np.ndarray:
+    def letter_bits(self, letter: str) -> np.ndarray:
+        """A letter's random vector, packed as bits. It comes from a hash, so any alphabet is provided for."""
         return np.frombuffer(hashlib.shake_128(f"{self.seed}:{letter}".encode()).digest(self.dimensions // 8), np.uint8)
 
 
