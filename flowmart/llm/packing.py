@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flowmart.llm.columns import record, with_fields
 from flowmart.llm.tokens import ID_BYTES, token_ids
 from flowmart.operators.ordered import running
-from flowmart.operators.relational import broadcast_if_small, union_all
+from flowmart.operators.relational import union_all
 from flowmart.sources.workspace import fresh_name, materialize
 
 Sizes = Counter[int]
@@ -85,7 +85,7 @@ def pack(pieces: DataFrame, capacity: int, ties: tuple[str, ...] = ("doc_id", "p
     before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank", "id")
     offset = F.sum("size").over(before) - F.col("size")
     places = union_all(placed).select(F.col("id").alias(row), "sequence_id", offset.alias("offset"))
-    return pieces.join(broadcast_if_small(places), row).drop(row)
+    return pieces.join(places, row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
