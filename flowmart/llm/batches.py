@@ -14,7 +14,7 @@ from flowmart.llm.columns import whole_text
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null texts, end to end and not copied, and the offsets at which each starts and the last ends."""
+    """The bytes of non-null texts, end to end and not copied, and the offsets of their starts and of the end."""
     _, offsets, data = texts.buffers()
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     offsets = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :].astype(np.int64)

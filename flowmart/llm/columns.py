@@ -53,4 +53,6 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
         reach = F.pow(2, step).cast("int")
         return F.transform(totals, lambda own, index: combine(own, F.coalesce(F.get(totals, index - reach), F.lit(0))))
 
-    return let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, widen))
+    return let(
+        values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, widen)
+    )

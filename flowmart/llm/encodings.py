@@ -55,7 +55,9 @@ _BASE64 = re.compile(rb"(?:[A-Za-z0-9+/_-]{60,}+\r?\n(?=[A-Za-z0-9+/_-]))*+[A-Za
 _TO_STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
 
 # The first bytes of each kind of compressed stream.
-_COMPRESSED = re.compile(rb"\x1f\x8b\x08(?P<gzip>)|x[\x01\x5e\x9c\xda](?P<zlib>)|BZh[1-9](?P<bzip2>)|\xfd7zXZ\x00(?P<xz>)")
+_COMPRESSED = re.compile(
+    rb"\x1f\x8b\x08(?P<gzip>)|x[\x01\x5e\x9c\xda](?P<zlib>)|BZh[1-9](?P<bzip2>)|\xfd7zXZ\x00(?P<xz>)"
+)
 _COMPRESSED_BYTES_AT_ONCE = 4096
 
 
@@ -115,7 +117,8 @@ def _from_base64(data: bytes) -> Iterator[Decoded]:
 
 def _from_utf16(content: bytes) -> bytes:
     """Western text in UTF-16 has a zero in every other byte; without them it reads as any other text."""
-    return content.replace(b"\0", b"") if 3 * content.count(0) > len(content) > 0 and b"\0\0\0" not in content else content
+    is_wide = 3 * content.count(0) > len(content) and b"\0\0\0" not in content
+    return content.replace(b"\0", b"") if is_wide else content
 
 
 def _decompress(data: bytes, max_bytes: int) -> Iterator[Decoded]:

@@ -68,7 +68,9 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     """
 
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        return pa.array([_compare(_loaded(one.as_py()), _loaded(other.as_py())) for one, other in zip(olds, news)], _COMPARISON)
+        return pa.array(
+            [_compare(_loaded(one.as_py()), _loaded(other.as_py())) for one, other in zip(olds, news)], _COMPARISON
+        )
 
     return F.arrow_udf(compare, from_arrow_type(_COMPARISON))(old, new)
 

@@ -86,7 +86,9 @@ def similar_pairs(
     )
     names = nodes.select("node", "copy_of")
     named = pairs.join(names.toDF("node", "one"), "node").join(names.toDF("partner", "other"), "partner")
-    return named.select(F.least("one", "other").alias("left_id"), F.greatest("one", "other").alias("right_id"), "jaccard")
+    return named.select(
+        F.least("one", "other").alias("left_id"), F.greatest("one", "other").alias("right_id"), "jaccard"
+    )
 
 
 def drop_near_duplicates(
@@ -141,9 +143,11 @@ def _classes(docs: DataFrame, similarity: Similarity, text: str, key: str) -> Da
 
 
 def _sketch(docs: DataFrame, similarity: Similarity, text: str, key: str) -> tuple[DataFrame, DataFrame]:
-    """All rows with the digest of their `grams`, and one `node` per distinct set with its first `row` and its `copies`."""
+    """All rows with the digest of their `grams`, and one `node` per distinct set with its first `row` and `copies`."""
     sketch = _sets(text, similarity, with_grams=False)
-    rows = materialize(docs.select(F.col(key).alias("key"), _row_digest(text, key).alias("row"), F.inline(F.array(sketch))))
+    rows = materialize(
+        docs.select(F.col(key).alias("key"), _row_digest(text, key).alias("row"), F.inline(F.array(sketch)))
+    )
     first = F.min(F.struct(F.col("key").isNull(), "key", "row", "size", "bands"))
     nodes = (
         rows.where("size > 0")
@@ -168,14 +172,18 @@ def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity, text: str,
 
     wanted = broadcast_if_small(nodes.join(blocks, "node").select("row", "node", "copies", "block"))
     texts = docs.select(_row_digest(text, key).alias("row"), F.col(text).alias("text")).join(wanted, "row")
-    sets = texts.dropDuplicates(["node"]).select("node", "copies", "block", _sets("text", similarity, with_grams=True).alias("set"))
+    sets = texts.dropDuplicates(["node"]).select(
+        "node", "copies", "block", _sets("text", similarity, with_grams=True).alias("set")
+    )
     seats = tiles.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
     members = materialize(sets).join(seats, "block").withColumn("is_right", F.col("block") != F.col("left"))
-    return members.select("left", "right", "is_right", "node", "copies", "set.bands", "set.grams").groupBy("left", "right")
+    return members.select(
+        "left", "right", "is_right", "node", "copies", "set.bands", "set.grams"
+    ).groupBy("left", "right")
 
 
 def _blocks(mates: DataFrame, nodes: DataFrame, block_grams: int) -> DataFrame:
-    """The `block` of each candidate: nodes follow the first leader within two buckets, and large followings are split."""
+    """Each candidate's `block`: nodes follow the first leader within two buckets, and large followings are split."""
     nearest = mates.groupBy("node").agg(F.min("leader").alias("leader"))
     passed_on = mates.drop("leader").join(nearest, "node").groupBy("band").agg(F.min("leader").alias("leader"))
     followers = materialize(

@@ -31,7 +31,7 @@ _VECTORS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class Hyperspace:
-    """The vector space: its `dimensions`, a multiple of 8, the `n` of the n-grams, and the seed of the letter vectors."""
+    """The vector space: its `dimensions`, a multiple of 8, the `n` of the n-grams, and the letters' seed."""
 
     dimensions: int = 2048
     n: int = 3
@@ -120,7 +120,9 @@ def learn_profiles(
         for batch in batches:
             for rows in portions(batch["text"], **_PORTION):
                 labels = batch["lang"][rows].dictionary_encode()
-                vectors = space.bundle(batch["text"][rows].to_pylist(), labels.indices.to_numpy(), len(labels.dictionary))
+                vectors = space.bundle(
+                    batch["text"][rows].to_pylist(), labels.indices.to_numpy(), len(labels.dictionary)
+                )
                 for language, vector in zip(labels.dictionary.to_pylist(), vectors.astype(np.int64)):
                     sums[language] = sums.get(language, 0) + vector
         if sums:

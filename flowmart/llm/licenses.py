@@ -187,9 +187,13 @@ def _verify(words: Column, place: Column, entry: Column, slack: int) -> Column:
     nearby = F.slice(words, first + 1, start + entry["length"] + slack - first)
 
     def notice(passage: Column) -> Column:
-        found = F.zip_with(entry["words"], entry["weights"], lambda word, weight: weight * passage.contains(word).cast("int"))
+        found = F.zip_with(
+            entry["words"], entry["weights"], lambda word, weight: weight * passage.contains(word).cast("int")
+        )
         score = F.round(F.aggregate(found, F.lit(0.0), lambda total, weight: total + weight), 9)
-        fields = record(word=place["word"].cast("bigint"), template=place["template"], label=entry["label"], score=score)
+        fields = record(
+            word=place["word"].cast("bigint"), template=place["template"], label=entry["label"], score=score
+        )
         return F.when(F.forall(entry["key_phrases"], lambda phrase: passage.contains(phrase)), fields)
 
     is_anchored = F.slice(words, place["word"] + 1, F.size(entry["anchor"])) == entry["anchor"]

@@ -79,7 +79,9 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column, identity: Sequence[str]
     meet one cut-off per leaf, in a join that Spark broadcasts if the leaves are few.
     """
     path, row_hash = recipe.path, F.xxhash64(*identity)
-    sizes = docs.select(F.struct(*path).alias("leaf"), row_hash.alias("row"), F.greatest(tokens, F.lit(0)).alias("tokens"))
+    sizes = docs.select(
+        F.struct(*path).alias("leaf"), row_hash.alias("row"), F.greatest(tokens, F.lit(0)).alias("tokens")
+    )
     sizes = materialize(sizes.groupBy("leaf", "row").agg(F.sum("tokens").alias("tokens")))
     budgets = leaf_budgets(sizes.select("leaf.*", "tokens"), recipe, F.col("tokens")).where("budget > 0")
     plans = materialize(
@@ -139,6 +141,8 @@ def _share_out(children: DataFrame, parent: Sequence[str], level: Level) -> Data
     ranked = materialize(running(children.withColumn("weight", level.weight()), parent, last_dry_first, sums))
     totals = ranked.groupBy(*parent).agg(F.sum(capacity).alias("all_capacity"))
     left = F.col("budget") - (F.col("all_capacity") - F.col("rest_capacity"))
-    rates = lookup_join(ranked, totals, parent).groupBy(*parent).agg(F.max(F.try_divide(left, "rest_weight")).alias("rate"))
+    rates = lookup_join(ranked, totals, parent).groupBy(*parent).agg(
+        F.max(F.try_divide(left, "rest_weight")).alias("rate")
+    )
     share = F.coalesce(F.col("rate") * weight, F.lit(0.0))
     return lookup_join(ranked, rates, parent).withColumn("budget", F.least(capacity.cast("double"), share))

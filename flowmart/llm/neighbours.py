@@ -20,7 +20,6 @@ from flowmart.functions.lanes import every_lane, own_lane
 from flowmart.llm.batches import offsets_of
 from flowmart.llm.kmeans_tree import KMeansTree
 from flowmart.operators.relational import broadcast_if_small, top_k_per_group
-from flowmart.sources.tables import literal_table
 from flowmart.sources.workspace import materialize, supersede
 
 _HITS = "query_id bigint, id bigint, leaf int, score double"
@@ -97,7 +96,9 @@ def nearest_neighbours(
 
     lanes = broadcast_if_small(probes.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("lanes")))
     stored = index.vectors.withColumn("shard", shards.of_row("leaf", "id")).join(lanes, "shard")
-    stored = stored.select("id", "vector", "leaf", F.col("shard").alias("home"), every_lane(F.col("lanes")).alias("lane"))
+    stored = stored.select(
+        "id", "vector", "leaf", F.col("shard").alias("home"), every_lane(F.col("lanes")).alias("lane")
+    )
     asking = probes.join(lanes, "shard").withColumn("lane", own_lane("id", F.col("lanes"))).drop("lanes")
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -174,7 +175,11 @@ def _probes(index: Index, queries: DataFrame, shards: _Shards, visits: int, k: i
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            stops = [(row, *stop) for row, query in enumerate(_matrix(some["vector"])) for stop in shards.holding(visited(query))]
+            stops = [
+                (row, *stop)
+                for row, query in enumerate(_matrix(some["vector"]))
+                for stop in shards.holding(visited(query))
+            ]
             if stops:
                 owners, shard, leaves = zip(*stops)
                 routed = some.take(list(owners)).append_column("shard", pa.array(shard, pa.int64()))

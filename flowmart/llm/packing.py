@@ -63,7 +63,9 @@ def pack(pieces: DataFrame, capacity: int, ties: tuple[str, ...] = ("doc_id", "p
     """
     row = fresh_name("row")
     pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
-    waiting = pieces.select(F.col(row).alias("id"), F.col("length").cast("bigint").alias("size"), F.xxhash64(*ties).alias("rank"))
+    waiting = pieces.select(
+        F.col(row).alias("id"), F.col("length").cast("bigint").alias("size"), F.xxhash64(*ties).alias("rank")
+    )
     gaps = waiting.select("id", "size").limit(0)
     placed = [waiting.withColumn("sequence_id", F.col("id")).limit(0)]
     opened = 0

@@ -118,7 +118,9 @@ def discover_identifiers(slots: DataFrame, iterations: int, min_confidence: floa
         support = evidence.groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"))
         share = F.round(F.col("support") / F.col("size"), 9)
         trusted = support.join(sizes, "pattern").where(_lower_bound(share, F.col("size")) >= min_confidence)
-        offers = trusted.select("pattern", record(confidence=share, kind=F.col("kind"), found_by=F.col("pattern")).alias("offer"))
+        offers = trusted.select(
+            "pattern", record(confidence=share, kind=F.col("kind"), found_by=F.col("pattern")).alias("offer")
+        )
         unseen = lookup_join(links, offers, ["pattern"]).join(seeds, "identifier", "left_anti")
         best = unseen.groupBy("identifier").agg(F.max("offer").alias("offer"))
         found = supersede(found, best.select("identifier", "offer.*"))
@@ -145,7 +147,9 @@ def _slots(text: Column) -> Column:
 
     def slot(match: Column) -> Column:
         identifier, patterns = digest(F.lower(match["value"])), _patterns(match["before"], match["after"])
-        return record(start=match["start"], end=match["end"], kind=match["kind"], identifier=identifier, patterns=patterns)
+        return record(
+            start=match["start"], end=match["end"], kind=match["kind"], identifier=identifier, patterns=patterns
+        )
 
     def without_overlaps(ordered: Column) -> Column:
         seed_ends = F.transform(ordered, lambda one: F.when(one["kind"].isNull(), 0).otherwise(one["end"]))
@@ -154,7 +158,9 @@ def _slots(text: Column) -> Column:
             next_start = F.coalesce(F.get(ordered, index + 1)["start"], one["end"])
             return one["kind"].isNotNull() | ((covered_to[index] <= one["start"]) & (one["end"] <= next_start))
 
-        return let(scan(seed_ends, F.greatest), lambda ends: F.filter(ordered, lambda one, at: stands_free(one, at, ends)))
+        return let(
+            scan(seed_ends, F.greatest), lambda ends: F.filter(ordered, lambda one, at: stands_free(one, at, ends))
+        )
 
     return let(F.sort_array(F.transform(F.concat(_seeds(text), unknown), slot)), without_overlaps)
 
@@ -169,7 +175,9 @@ def _patterns(before: Column, after: Column) -> Column:
         slot = F.lit(" _ ")
         second_last, last = (F.try_element_at(sides[0], F.lit(place)) for place in (-2, -1))
         first, second = (F.try_element_at(sides[1], F.lit(place)) for place in (1, 2))
-        shapes = (last, slot), (second_last, F.lit(" "), last, slot), (last, slot, first), (slot, first, F.lit(" "), second)
+        shapes = (last, slot), (
+            second_last, F.lit(" "), last, slot
+        ), (last, slot, first), (slot, first, F.lit(" "), second)
         return F.array_compact(F.array(*(F.trim(F.concat(*shape)) for shape in shapes)))
 
     reach = F.lit(_CONTEXT_CHARS)

@@ -52,7 +52,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and how many documents share 80% of their five-word shingles with it."""
+    """Each document's class of near duplicates, and its links: documents whose five-word shingles are 80% alike."""
     return link_documents(read_documents(spark, data_dir))
 
 

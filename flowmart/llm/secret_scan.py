@@ -30,7 +30,9 @@ _MIN_VALUE_CHARS = 8
 _ACCESS_KEY = re.compile(rb"AKIA[A-Z0-9]{12,}")
 _HEX_KEYS = Runs("0123456789abcdef", 32)
 
-_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "layers": pa.list_(pa.string())}))
+_SPANS = pa.list_(
+    pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "layers": pa.list_(pa.string())})
+)
 _SPARE_BYTES = 16 << 20
 _PORTION_BYTES = 4 << 20
 

@@ -31,7 +31,9 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return let(found, lambda values: let(F.when(F.size(values) > 0, F.split(text, pattern)), lambda gaps: locate(values, gaps)))
+    return let(
+        found, lambda values: let(F.when(F.size(values) > 0, F.split(text, pattern)), lambda gaps: locate(values, gaps))
+    )
 
 
 def redact(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:

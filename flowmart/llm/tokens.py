@@ -135,7 +135,9 @@ class Encoder:
             is_new[lefts] = True
 
             kept = np.flatnonzero(going_on)
-            symbols, places, ranks, is_last, is_new = (array[kept] for array in (symbols, places, ranks, is_last, is_new))
+            symbols, places, ranks, is_last, is_new = (
+                array[kept] for array in (symbols, places, ranks, is_last, is_new)
+            )
             changed = np.flatnonzero((is_new[:-1] | is_new[1:]) & ~is_last[:-1])
             ranks[changed] = self._ranks(symbols[changed], symbols[changed + 1])
         return survivors
@@ -149,7 +151,9 @@ class _Splitter:
     """Finds pre-tokens: special strings, contractions, and runs of letters, numbers, symbols or white space."""
 
     def __init__(self, special: list[bytes]) -> None:
-        self._special = re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
+        self._special = re.compile(
+            b"|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+        ) if special else None
         self._known_kinds: dict[int, int] = {}
 
     def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

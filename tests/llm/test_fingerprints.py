@@ -21,12 +21,18 @@ def parts(text, spans):
 
 
 def outside(text, spans):
-    return sorted(letter for at, letter in enumerate(text) if not any(span["start"] <= at < span["end"] for span in spans))
+    return sorted(
+        letter for at, letter in enumerate(text) if not any(span["start"] <= at < span["end"] for span in spans)
+    )
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     draw = random.Random(1)
-    texts = [*ODD_TEXTS, *("".join(draw.choices("a. \n#", k=draw.randint(0, 6))) for _ in range(2000)), prose(1, 100_000)]
+    texts = [
+        *ODD_TEXTS,
+        *("".join(draw.choices("a. \n#", k=draw.randint(0, 6))) for _ in range(2000)),
+        prose(1, 100_000),
+    ]
     rows = by_id(fingerprint(documents(spark, texts))).values()
     pairs = {(row["text"] or "", row["fingerprint"]) for row in rows}
     assert len(pairs) == len({text for text, _ in pairs}) == len({root for _, root in pairs})

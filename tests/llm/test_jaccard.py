@@ -58,7 +58,9 @@ def test_classes_and_links_of_the_sample_corpus(spark, data_dir):
 
 
 def test_large_classes_chains_and_odd_texts_over_many_tiles(spark):
-    assert sorted_rows(link_documents(documents(spark, TEXTS), SMALL_BLOCKS)) == classes_by_all_pairs(dict(enumerate(TEXTS)))
+    assert sorted_rows(
+        link_documents(documents(spark, TEXTS), SMALL_BLOCKS)
+    ) == classes_by_all_pairs(dict(enumerate(TEXTS)))
 
 
 def test_each_link_between_different_sets_is_listed_once(spark):
@@ -74,7 +76,13 @@ def test_one_row_of_each_class_stays_even_with_repeated_and_null_ids(spark):
     docs = literal_table(spark, [(*document(*pair), "mine") for pair in pairs], f"{DOCUMENTS}, class_id string")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted_rows(kept, "doc_id", "text") == [(5, a), (7, b), (8, ""), (9, ""), *((None, text) for text in sorted([c, d]))]
+    assert sorted_rows(kept, "doc_id", "text") == [
+        (5, a),
+        (7, b),
+        (8, ""),
+        (9, ""),
+        *((None, text) for text in sorted([c, d])),
+    ]
 
 
 def test_bands_collide_as_often_as_theory_says():

@@ -38,8 +38,12 @@ def test_a_bundle_is_the_sum_of_its_bound_ngrams(n):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     predicted, docs = by_id(language_predictions(spark, data_dir)), read_records(data_dir)
-    assert {n: row["held_out"] for n, row in predicted.items()} == {doc["doc_id"]: is_held_out(doc["doc_id"]) for doc in docs}
-    assert np.mean([predicted[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in docs if is_held_out(doc["doc_id"])]) > 0.98
+    assert {n: row["held_out"] for n, row in predicted.items()} == {
+        doc["doc_id"]: is_held_out(doc["doc_id"]) for doc in docs
+    }
+    assert np.mean(
+        [predicted[doc["doc_id"]]["lang_pred"] == doc["lang"] for doc in docs if is_held_out(doc["doc_id"])]
+    ) > 0.98
     assert all(0 <= row["score"] <= 1 for row in predicted.values())
 
 

@@ -14,10 +14,23 @@ FRAGMENTS = "GNU general|Public|LICENSE|apache|MIT|MİT|cc|CC-BY|by|licenses|é|
 
 
 def search_everywhere(text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    places = [(at, label) for name, label in NAMES.items() for at in range(len(words)) if words[at : at + name.count(" ") + 1] == name.split()]
+    words = re.findall(
+        r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    )
+    places = [
+        (at, label)
+        for name, label in NAMES.items()
+        for at in range(len(words))
+        if words[at : at + name.count(" ") + 1] == name.split()
+    ]
     starts = [at for at, _ in places]
-    return [len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places}))]
+    return [
+        len(words),
+        len(places),
+        min(starts, default=None),
+        max(starts, default=None),
+        ",".join(sorted({label for _, label in places})),
+    ]
 
 
 def test_named_licences_equal_a_search_at_every_position(spark, data_dir, tmp_path):
@@ -33,7 +46,9 @@ def test_named_licences_equal_a_search_at_every_position(spark, data_dir, tmp_pa
 
 
 def test_every_template_finds_its_own_wording(spark):
-    found = by_id(scan_licenses(documents(spark, [f"{prose(1)} {template.text.upper()}" for template in NOTICES]), NOTICES))
+    found = by_id(
+        scan_licenses(documents(spark, [f"{prose(1)} {template.text.upper()}" for template in NOTICES]), NOTICES)
+    )
     for n in range(len(NOTICES)):
         assert (n, 1) in [(notice["template"], notice["score"]) for notice in found[n]["notices"]]
 

@@ -19,7 +19,10 @@ LEVELS = Level("lang", {"en": 3, "de": 1}), Level("source", {"big": 2, "banned":
 
 def budgets(spark, supplies, **settings):
     leaves = literal_table(spark, [(0, *leaf, supply) for leaf, supply in supplies.items()], SCHEMA)
-    return {(lang, source): budget for lang, source, _, budget in rows(leaf_budgets(leaves, Recipe(LEVELS, **settings), F.col("tokens")))}
+    return {
+        (lang, source): budget
+        for lang, source, _, budget in rows(leaf_budgets(leaves, Recipe(LEVELS, **settings), F.col("tokens")))
+    }
 
 
 def test_a_shortage_stays_among_siblings_that_can_cover_it(spark):
@@ -49,7 +52,9 @@ def test_each_leaf_takes_the_longest_prefix_of_its_epochs(spark, many_blocks):
     expected = Counter()
     for lang, source, _, budget in rows(leaf_budgets(docs, recipe, F.col("tokens")).where("budget > 0")):
         own = [unit for unit in units if (unit.lang, unit.source) == (lang, source)]
-        for epoch, _, unit in sorted((epoch, unit[-1][epoch], unit) for epoch in range(recipe.max_epochs) for unit in own):
+        for epoch, _, unit in sorted(
+            (epoch, unit[-1][epoch], unit) for epoch in range(recipe.max_epochs) for unit in own
+        ):
             if (budget := budget - (unit[3] or 0)) < 0:
                 break
             expected[unit.doc_id, epoch] = unit[4]

@@ -34,13 +34,17 @@ def test_recall_on_the_sample_embeddings(spark, large_data_dir):
 
 def test_clustered_vectors_of_any_length_need_few_leaves_and_a_hot_leaf_is_split(spark):
     draw = np.random.default_rng(0)
-    points = (draw.normal(size=(20, 16))[draw.integers(20, size=1500)] + draw.normal(0, 0.2, (1500, 16))).astype("float32")
+    points = (
+        draw.normal(size=(20, 16))[draw.integers(20, size=1500)] + draw.normal(0, 0.2, (1500, 16))
+    ).astype("float32")
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     table = literal_table(spark, vectors.items(), EMBEDDINGS)
     index = build_index(table, leaf_rows=8, sample_rows=900)
     assert calibrate_visits(index, index.vectors, 10, 0.95, 64) < index.tree.leaves / 3
-    found = sorted_rows(nearest_neighbours(index, table.where("vec_id % 7 = 0"), 10, calibration_queries=64, block_rows=50))
+    found = sorted_rows(
+        nearest_neighbours(index, table.where("vec_id % 7 = 0"), 10, calibration_queries=64, block_rows=50)
+    )
     assert recall(found, vectors, range(0, 1500, 7), 10) >= 0.9
 
 

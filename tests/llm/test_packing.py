@@ -53,9 +53,13 @@ def test_pieces_and_sequences_of_the_sample_corpus(spark, data_dir):
 def test_odd_texts_come_back_out_of_the_sequences(spark):
     texts = [*ODD_TEXTS, " a" * 15, " a" * 16, prose(1, 3000)]
     packed = pack(cut_into_pieces(documents(spark, texts), 16, end_id=2), 16)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
+    }
     restored = defaultdict(list)
-    for doc_id, _, sequence, offset, length in sorted_rows(packed, "doc_id", "piece", "sequence_id", "offset", "length"):
+    for doc_id, _, sequence, offset, length in sorted_rows(
+        packed, "doc_id", "piece", "sequence_id", "offset", "length"
+    ):
         restored[doc_id] += sequences[sequence][offset : offset + length]
     assert list(restored.values()) == list(map(ids_of, texts))
 
@@ -70,7 +74,9 @@ def test_close_to_sequential_best_fit(spark, many_blocks, choices):
 
 def test_a_piece_takes_the_tightest_gap_however_the_rows_are_partitioned(spark):
     records = [(n, 0, length, "mine", "mine") for n, length in enumerate([6, 7, 8, 3, 3, 2])]
-    pieces = literal_table(spark, [*records, *[(None, None, 10, None, None)] * 2], f"{PIECES}, size string, offset string")
+    pieces = literal_table(
+        spark, [*records, *[(None, None, 10, None, None)] * 2], f"{PIECES}, size string, offset string"
+    )
     placed = sorted_rows(pack(pieces, 10), "sequence_id", "offset", "length", "doc_id", "size")
     assert placed == sorted_rows(pack(pieces.repartition(3), 10), "sequence_id", "offset", "length", "doc_id", "size")
     contents = [[length for own, _, length, *_ in placed if own == sequence] for sequence in range(5)]

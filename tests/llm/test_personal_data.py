@@ -17,7 +17,7 @@ PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-FRAGMENTS = "a@b.c|x.y@mail.example.org|@|.|+|-| | |\n|😀|é|1.2.3.4|256|007|4111 1111 1111 1111|+1 (202) 555-0100|9".split("|")
+FRAGMENTS = "a@b.c|x.y@a.b.test|@|.|+|-| | |\n|😀|é|1.2.3.4|256|007|4111 1111 1111 1111|+1 (202) 555-0100|9".split("|")
 
 
 def is_valid(kind, value):
@@ -32,12 +32,19 @@ def is_valid(kind, value):
 
 def plain_spans(text):
     found = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1])
+    return sorted(
+        ((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1]
+    )
 
 
 def learned(found):
     rows = by_id(found).values()
-    return {(span["kind"], row["text"][span["start"] : span["end"]]) for row in rows for span in row["spans"] if span["learned"]}
+    return {
+        (span["kind"], row["text"][span["start"] : span["end"]])
+        for row in rows
+        for span in row["spans"]
+        if span["learned"]
+    }
 
 
 def test_seeds_equal_plain_regular_expressions_and_clean_texts_stay_clean(spark, data_dir, tmp_path):
@@ -74,8 +81,16 @@ def test_patterns_find_unseen_identifiers_and_pass_confidence_on(spark):
 
 def test_very_long_runs_and_very_many_matches(spark):
     texts = ["1" * 300_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "1 " * 100_000, "a@b.cd " * 10_000]
-    found = find_personal_data(documents(spark, texts), iterations=1).select("doc_id", F.size("spans"), F.array_max("spans.end"))
-    assert sorted(map(tuple, found.collect())) == [(0, 0, None), (1, 0, None), (2, 1, 200_003), (3, 0, None), (4, 10_000, 69_999)]
+    found = find_personal_data(documents(spark, texts), iterations=1).select(
+        "doc_id", F.size("spans"), F.array_max("spans.end")
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 0, None),
+        (1, 0, None),
+        (2, 1, 200_003),
+        (3, 0, None),
+        (4, 10_000, 69_999),
+    ]
 
 
 def test_overlapping_spans_are_redacted_together(spark):

@@ -28,7 +28,9 @@ SCHEMA = f"{DOCUMENTS}, score string, spans string, epoch string, domain string,
 
 @pytest.fixture(scope="module")
 def corpus_dir(tmp_path_factory):
-    return write_table(tmp_path_factory.mktemp("corpus"), [(*row, *["theirs"] * 6) for row in CLEAN + SPECIAL], schema=SCHEMA)
+    return write_table(
+        tmp_path_factory.mktemp("corpus"), [(*row, *["theirs"] * 6) for row in CLEAN + SPECIAL], schema=SCHEMA
+    )
 
 
 @pytest.fixture(scope="module")
