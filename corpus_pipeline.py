@@ -39,7 +39,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret, plain or encoded, by a marker and count the characters again. Other rows stay as they are."""
+    """Replace every secret, plain or encoded, by a marker and count the characters again. Other rows are unchanged."""
     found = find_secrets(_wrapped(docs, "text")).withColumn("text", redact(F.col("text"), F.col("spans")))
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
     return _unwrapped(found, text=F.col("text"), n_chars=n_chars)
