@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scratch_folders: dict[str, str] = {}
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -61,6 +65,8 @@ def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     df.write.parquet(path)
     table = spark.read.schema(read_as or df.schema).parquet(literal_path(path))
     _scratch_tables[table] = path
+    if scope := _scope.get():
+        scope.tables.append(table)
     return table
 
 
@@ -76,3 +82,30 @@ def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
     table = materialize(new)
     release(old)
     return table
+
+
+class ScratchScope:
+    """The scratch tables made so far within a `scratch_scope`."""
+
+    def __init__(self, outer: ScratchScope | None) -> None:
+        self.tables: list[DataFrame] = []
+        self._outer = outer
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlast this scope."""
+        self.tables.remove(table)
+        if self._outer:
+            self._outer.tables.append(table)
+        return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Release all scratch tables that this thread makes within the block, but for those that it keeps."""
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        release(*scope.tables)
