@@ -5,92 +5,97 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowmart.operators.graphs import connected_components
 from flowmart.operators.ordered import running
 from flowmart.operators.relational import lookup_join, union_all
-from flowmart.sources.workspace import materialize
+from flowmart.sources.workspace import materialize, scratch_scope, supersede
 
-_COLUMNS = ("request", "resource", "amount", "available")
+_CLAIM = ("request", "resource", "amount", "available")
 
 
-def refused_requests(claims: DataFrame, replay_limit: int = 200_000) -> DataFrame:
+def refused_requests(claims: DataFrame, block_claims: int = 200_000) -> DataFrame:
     """The `request` numbers that are refused when requests are served one by one, lowest first.
 
     A row of `claims` asks for a positive `amount` of a `resource`, of which `available` exists at
     the start. A request has at most one claim per resource. It is granted if enough is left for
     each of its claims, and otherwise takes nothing.
 
-    The outcome is that of a sequential run, but most requests are settled in parallel:
+    The outcome is that of a sequential run, reached in passes that work alike at every size:
 
     1. Claims on a resource that suffices for everyone are dropped.
-    2. A request is granted if it fits even when all undecided earlier ones are granted too, and
-       refused if it does not fit even when none of them is. The rest go into the next pass.
+    2. The other requests are laid out by group in blocks of about `block_claims`, so that a giant
+       group is cut into stretches of time. All blocks are replayed in parallel.
+    3. A replay settles by bounds: it grants a request that fits even if all earlier ones of unknown
+       outcome are granted, and refuses one that does not fit even if none of them is.
 
-    Long chains of requests that each hinge on the one before would need as many passes. So every
-    pass also replays the earliest claims still in play, never more than `replay_limit`, in order.
+    Requests start out grouped by one of their resources. Those still open after a pass are regrouped
+    by what links them, directly or through others, so unrelated chains all settle in the same pass.
     """
     refused = []
-    claims = claims.select(*_COLUMNS, F.lit(False).alias("granted"))
+    claims = claims.select(*_CLAIM, F.lit(False).alias("granted"))
     while True:
-        claims = materialize(_contested(materialize(claims)))
-        in_play = claims.count()
-        if in_play <= replay_limit:
-            return union_all([*refused, materialize(_replay(claims))])
+        with scratch_scope() as scope:
+            contested = _contested(claims)
+            groups = _linked_groups(contested) if refused else _groups_by_resource(contested)
+            verdicts = scope.keep(
+                materialize(_replay(contested.join(groups, "request"), ceil(contested.count() / block_claims)))
+            )
+            refused.append(verdicts.where("NOT granted").select("request"))
+            if verdicts.where("granted IS NULL").isEmpty():
+                return union_all(refused)
+            standing = verdicts.where("granted IS NOT FALSE").fillna(False)
+            claims = scope.keep(supersede(claims, contested.select(*_CLAIM).join(standing, "request")))
 
-        share = replay_limit / in_play / 2
-        (cutoff,) = claims.approxQuantile("request", [share], share / 2)
-        earliest = F.col("request") < cutoff
-        replayed = materialize(_replay(claims.where(earliest)))
-        claims = claims.join(replayed, "request", "left_anti").withColumn("granted", F.col("granted") | earliest)
 
-        claims, hopeless = _settle_by_bounds(claims)
-        refused += [replayed, hopeless]
+def _contested(claims: DataFrame) -> DataFrame:
+    """The open claims on scarce resources, each with what it and the open claims before it have `wanted`.
 
+    Granted claims drop out: their amounts come off what is `available` to later ones.
+    """
+    granted, amount = F.col("granted"), F.col("amount")
+    scarce = claims.groupBy("resource").agg((F.sum(amount) > F.min("available")).alias("scarce")).where("scarce")
+    totals = {"taken": F.when(granted, amount), "wanted": F.when(~granted, amount)}
+    summed = running(lookup_join(claims, scarce, ["resource"], "left_semi"), ["resource"], ["request"], totals)
+    return summed.where(~granted).withColumn("available", F.col("available") - F.col("taken")).select(*_CLAIM, "wanted")
 
-def _contested(claims: DataFrame) -> DataFrame:
-    scarce = claims.groupBy("resource").agg((F.sum("amount") > F.min("available")).alias("scarce")).where("scarce")
-    return lookup_join(claims, scarce, ["resource"], "left_semi")
 
+def _groups_by_resource(claims: DataFrame) -> DataFrame:
+    return claims.groupBy("request").agg(F.xxhash64(F.max(F.struct("wanted", "resource"))["resource"]).alias("group"))
 
-def _settle_by_bounds(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the claims still in play, the newly granted ones marked, and the requests now refused.
 
-    Claims granted before drop out: their amounts come off what is `available` to later claims.
-    """
-    granted, amount, available = F.col("granted"), F.col("amount"), F.col("available")
-    totals = {"taken": F.when(granted, amount), "wanted": F.when(~granted, amount)}
-    undecided = materialize(
-        running(claims, ["resource"], ["request"], totals)
-        .where(~granted)
-        .select("request", "resource", "amount", (available - F.col("taken")).alias("available"), "wanted")
-    )
-    verdicts = materialize(
-        undecided.groupBy("request").agg(
-            F.bool_and(F.col("wanted") <= available).alias("granted"), F.bool_or(amount > available).alias("hopeless")
-        )
-    )
-    in_play = undecided.join(verdicts.where(~F.col("hopeless")), "request").select(*_COLUMNS, "granted")
-    return in_play, verdicts.where("hopeless").select("request")
+def _linked_groups(claims: DataFrame) -> DataFrame:
+    """Groups only lay out the work, so it does no harm if two hashes collide."""
+    links = claims.select(F.col("request").alias("source"), F.xxhash64("resource").alias("target"))
+    return connected_components(links).select("node", "component").toDF("request", "group")
 
 
-def _replay(claims: DataFrame) -> DataFrame:
-    """Serve a bounded number of claims in order, in one task, and return the refused requests."""
+def _replay(claims: DataFrame, blocks: int) -> DataFrame:
+    """Whether each request is `granted`; null where that hinges on requests in other blocks."""
+    columns = [*_CLAIM, "wanted"]
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken: Counter = Counter()
-        refused = []
-        rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in _COLUMNS)))
+        taken, given_up, verdicts = Counter(), Counter(), {}
+        rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
         for request, group in groupby(rows, itemgetter(0)):
-            wanted = list(group)
-            if all(taken[resource] + amount <= available for _, resource, amount, available in wanted):
-                taken.update({resource: amount for _, resource, amount, _ in wanted})
-            else:
-                refused.append(request)
-        yield pa.record_batch([pa.array(refused, pa.int64())], ["request"])
-
-    return claims.select(*_COLUMNS).repartition(1).sortWithinPartitions("request").mapInArrow(serve, "request bigint")
+            own = [row[1:] for row in group]
+            amounts = {resource: amount for resource, amount, _, _ in own}
+            verdicts[request] = None
+            if any(taken[resource] + amount > available for resource, amount, available, _ in own):
+                verdicts[request] = False
+                given_up.update(amounts)
+            elif all(wanted - given_up[resource] <= available for resource, _, available, wanted in own):
+                verdicts[request] = True
+                taken.update(amounts)
+        yield pa.record_batch(
+            {"request": pa.array(verdicts, pa.int64()), "granted": pa.array(verdicts.values(), pa.bool_())}
+        )
+
+    in_blocks = claims.repartitionByRange(max(blocks, 1), "group", "request").sortWithinPartitions("request")
+    return in_blocks.mapInArrow(serve, "request bigint, granted boolean")

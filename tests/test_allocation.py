@@ -18,29 +18,33 @@ def serve_one_by_one(requests, stock):
     return refused
 
 
-def refused(spark, requests, stock, replay_limit):
+def refused(spark, requests, stock, block_claims):
     claims = [
         (number, resource, amount, stock[resource])
         for number, wanted in enumerate(requests)
         for resource, amount in wanted.items()
     ]
     df = literal_table(spark, claims, "request bigint, resource int, amount int, available int")
-    return sorted_rows(allocation.refused_requests(df, replay_limit))
+    return sorted_rows(allocation.refused_requests(df, block_claims))
 
 
-@pytest.mark.parametrize("seed, replay_limit", [(1, 10_000), (2, 60), (3, 8)])
-def test_random_requests_get_the_sequential_result(spark, many_blocks, monkeypatch, seed, replay_limit):
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of blocks in each pass."""
+    blocks, replay = [], allocation._replay
+    monkeypatch.setattr(allocation, "_replay", lambda claims, count: blocks.append(count) or replay(claims, count))
+    return blocks
+
+
+@pytest.mark.parametrize("seed, block_claims", [(1, 10_000), (2, 60), (3, 8)])
+def test_random_requests_get_the_sequential_result(spark, many_blocks, passes, seed, block_claims):
     rng = random.Random(seed)
     stock = {resource: rng.randrange(25) for resource in range(20)} | {0: 150, 1: 10**6}
     requests = [
         {rng.choice([0] * 10 + list(stock)): rng.randint(1, 5) for _ in range(rng.randint(1, 3))} for _ in range(250)
     ]
-    replayed = []
-    original = allocation._replay
-    monkeypatch.setattr(allocation, "_replay", lambda claims: replayed.append(claims.count()) or original(claims))
-
-    assert refused(spark, requests, stock, replay_limit) == serve_one_by_one(requests, stock)
-    assert max(replayed) <= replay_limit
+    assert refused(spark, requests, stock, block_claims) == serve_one_by_one(requests, stock)
+    assert passes[0] >= 300 / block_claims
 
 
 def test_a_chain_in_which_each_request_hinges_on_the_one_before(spark):
@@ -49,7 +53,14 @@ def test_a_chain_in_which_each_request_hinges_on_the_one_before(spark):
     assert refused(spark, requests, stock, 60) == [(number,) for number in range(1, 60, 2)]
 
 
-def test_requests_larger_than_the_replay_limit(spark):
+def test_separate_chains_are_replayed_side_by_side(spark, passes):
+    requests = [{100 * chain + link: 1, 100 * chain + link + 1: 1} for link in range(12) for chain in range(100)]
+    stock = {resource: 1 for wanted in requests for resource in wanted}
+    assert refused(spark, requests, stock, 300) == serve_one_by_one(requests, stock)
+    assert len(passes) <= 3 and passes[1] > 5
+
+
+def test_requests_larger_than_a_block(spark):
     stock = dict.fromkeys(range(30), 2)
     requests = [dict.fromkeys(stock, 1), dict.fromkeys(stock, 2), {0: 1}, {0: 1, 1: 1}, {1: 1}]
     assert refused(spark, requests, stock, 10) == serve_one_by_one(requests, stock) == [(1,), (3,)]
