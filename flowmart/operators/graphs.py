@@ -6,16 +6,16 @@ Progress is written to the shared folder as they go, so a lost executor costs tw
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmart.functions.lanes import every_lane, own_lane
+from flowmart.operators.ordered import BLOCK, in_blocks
 from flowmart.operators.relational import lookup_join, overall
 from flowmart.sources.tables import literal_table
-from flowmart.sources.workspace import materialize
+from flowmart.sources.workspace import materialize, release, supersede
 
 _HUB = -1
 _ITERATIONS_PER_WRITE = 2
@@ -35,36 +35,36 @@ def connected_components(links: DataFrame) -> DataFrame:
         leaders = materialize(_choose_leaders(links, seed=len(merges)))
         merges.append(leaders)
         merged = _follow(_follow(links, "source", leaders), "target", leaders)
-        links = materialize(_undirected(merged.where(F.col("source") != F.col("target"))))
+        links = supersede(links, _undirected(merged.where(F.col("source") != F.col("target"))))
 
-    members = merges.pop()
-    for leaders in reversed(merges):
+    members = merges[-1]
+    for leaders in reversed(merges[:-1]):
         members = _follow(leaders, "leader", members)
     members = materialize(members)
+    release(links, *merges)
     components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return lookup_join(members, components, ["leader"]).drop("leader")
 
 
-def earliest_arrivals(links: DataFrame, origins: DataFrame, single_hops: int = 12) -> DataFrame:
+def earliest_arrivals(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` that chains of links with strictly rising `time` reach from the origin nodes.
 
-    `arrival` is the earliest time of a last link, or minus infinity for an origin. The first
-    iterations each follow one link from the nodes whose arrival has just improved, which is cheap.
-    Chains longer than `single_hops` are then followed by sweeps, each of which takes them through a
-    whole block of time, however many links that needs.
+    `arrival` is the earliest time of a last link, or minus infinity for an origin. The links are cut
+    once into blocks of time. An iteration sweeps all blocks in parallel, which takes a chain through a
+    whole block however many links that needs, and then drops the links that can no longer matter. So
+    iterations are bounded both by the blocks and by the links of the longest chain.
     """
-    links = materialize(links.select("source", "target", "time").distinct())
+    links = materialize(
+        in_blocks(links.select("source", "target", "time").distinct(), [], ["time", "source", "target"])
+    )
     start = F.lit(float("-inf")).alias("arrival")
     reached = materialize(origins.select("node", start, F.lit(True).alias("improved")))
-    steps = chain(repeat(_hop, single_hops), repeat(_sweep))
     best = F.least(F.min("arrival"), F.min("time"))
-    while not reached.where("improved").isEmpty():
-        reached = materialize(
-            next(steps)(links, reached)
-            .unionByName(reached.drop("improved"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(best.alias("arrival"), (~best.eqNullSafe(F.min("arrival"))).alias("improved"))
-        )
+    while not links.isEmpty():
+        both = _sweep(links, reached).unionByName(reached.drop("improved"), allowMissingColumns=True)
+        improved = ~best.eqNullSafe(F.min("arrival"))
+        reached = supersede(reached, both.groupBy("node").agg(best.alias("arrival"), improved.alias("improved")))
+        links = supersede(links, _unspent(links, reached))
     return reached.drop("improved")
 
 
@@ -93,6 +93,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85, links_pe
     scores = nodes.select("id", "lanes", F.lit(1 / count).alias("score")).unionByName(hub)
     moves = _moves(links, nodes, damping, count, hub_lanes).repartition("id", "lane").sortWithinPartitions("id", "lane")
     moves.persist()
+    written = scores
     try:
         for done in range(1, iterations + 1):
             sent = scores.select("id", every_lane(F.col("lanes")).alias("lane"), "score")
@@ -102,23 +103,21 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85, links_pe
                 .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
             )
             if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
-                scores = materialize(scores)
+                scores = written = supersede(written, scores)
     finally:
         moves.unpersist()
     return nodes.join(scores, "id").select("node", "score")
 
 
-def _hop(links: DataFrame, reached: DataFrame) -> DataFrame:
-    """The `node` and `time` of each arrival that is one link beyond a node that has just improved."""
-    usable = (F.col("source") == F.col("node")) & (F.col("time") > F.col("arrival"))
-    return links.join(reached.where("improved"), usable).select(F.col("target").alias("node"), "time")
+def _unspent(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """The links that follow some arrival that has just improved, and precede the best one at their target."""
+    too_late = (F.col("target") == F.col("node")) & (F.col("time") >= F.col("arrival"))
+    later = links.where(F.col("time") > overall(reached.where("improved"), F.min("arrival")))
+    return later.join(reached, too_late, "left_anti")
 
 
 def _sweep(links: DataFrame, reached: DataFrame) -> DataFrame:
-    """The `node` and `time` of the first arrivals within each block of links, taken in time order.
-
-    Links before the earliest arrival that has just improved can change nothing, and are left out.
-    """
+    """The `node` and `time` of the first arrivals within each block of links, taken in time order."""
 
     def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = {}
@@ -130,10 +129,10 @@ def _sweep(links: DataFrame, reached: DataFrame) -> DataFrame:
             yield pd.DataFrame(found.items(), columns=["node", "time"])
 
     return (
-        links.where(F.col("time") > overall(reached.where("improved"), F.min("arrival")))
-        .join(reached.select(F.col("node").alias("source"), "arrival"), "source", "left")
-        .repartitionByRange("time", "source", "target")
+        links.join(reached.select(F.col("node").alias("source"), "arrival"), "source", "left")
+        .repartitionByRange(BLOCK)
         .sortWithinPartitions("time")
+        .select("source", "target", "time", "arrival")
         .mapInPandas(sweep, f"node {links.schema['target'].dataType.simpleString()}, time double")
     )
 

@@ -31,8 +31,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted_rows(connected_components(links)) == [*expected, (5000, 5000, 1)]
 
 
-@pytest.mark.parametrize("single_hops", [0, 12])
-def test_a_longer_chain_may_arrive_earlier_and_open_further_links(spark, single_hops):
+def test_a_longer_chain_may_arrive_earlier_and_open_further_links(spark, many_blocks):
     links = [
         ("origin", "late", 9.0),
         ("origin", "a", 1.0),
@@ -44,7 +43,7 @@ def test_a_longer_chain_may_arrive_earlier_and_open_further_links(spark, single_
         ("stranger", "a", 0.0),
     ]
     df = literal_table(spark, links, "source string, target string, time double")
-    reached = earliest_arrivals(df, literal_table(spark, [("origin",)], "node string"), single_hops)
+    reached = earliest_arrivals(df, literal_table(spark, [("origin",)], "node string"))
     assert dict(rows(reached)) == {"origin": float("-inf"), "a": 1, "b": 2, "late": 3, "beyond": 4}
 
 
@@ -58,7 +57,7 @@ def test_a_chain_of_thousands_of_links_among_random_ones(spark, many_blocks):
             expected.setdefault(target, time)
 
     df = literal_table(spark, links, "source int, target int, time double")
-    assert dict(rows(earliest_arrivals(df, literal_table(spark, [(0,)], "node int"), single_hops=2))) == expected
+    assert dict(rows(earliest_arrivals(df, literal_table(spark, [(0,)], "node int")))) == expected
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 7])
