@@ -1,6 +1,8 @@
 """Running balances that refuse any entry which would take them out of range.
 
-Whether an entry is refused depends on every refusal before it, so no window can compute this.
+Up to an account's first refusal, its balance is a running sum, which stays in the JVM. From there on,
+whether an entry is refused depends on every refusal before it, so those entries are replayed.
+
 Accounts are independent and are posted in parallel. An account with very many entries is cut into
 pieces, which are tried in parallel too, each from a guess at its starting balance. A trial also
 shows how far the guess may be off without changing a decision. Pieces whose start moves further
@@ -21,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from flowmart.functions.numbers import total
-from flowmart.operators.ordered import BLOCK, in_blocks
+from flowmart.functions.numbers import or_zero, total
+from flowmart.operators.ordered import BLOCK, in_blocks, running
 from flowmart.sources.tables import literal_table
 from flowmart.sources.workspace import materialize
 
 _COLUMNS = ("account", "sequence", "delta", "opening")
+_POSTED = ("account", "sequence", "delta", "applied", "balance")
 _MIN_LOOK_AHEAD = 3
 
 
@@ -54,12 +57,26 @@ class _Piece:
 
 
 def post_in_order(entries: DataFrame, lowest: int, highest: int) -> DataFrame:
-    """Add whether each entry was `applied`, and the `balance` after it.
+    """Each entry, with whether it was `applied` and the `balance` after it in place of its `opening`.
 
     `entries` has the integer columns `account`, `sequence` (unique within the account), `delta`, and
     `opening`, the account's balance before its first entry. Only `delta` may be null, which is refused.
     """
     entries = entries.select(*(F.col(name).cast("bigint") for name in _COLUMNS))
+    summed = running(entries, ["account"], ["sequence"], {"moved": F.col("delta")})
+    summed = materialize(summed.select(*_COLUMNS, (F.col("opening") + F.col("moved")).alias("balance")))
+    before = (F.col("balance") - or_zero("delta")).alias("opening")
+    out_of_range = summed.where(~F.col("balance").between(lowest, highest))
+    breaches = materialize(out_of_range.groupBy("account").agg(F.min(F.struct("sequence", before)).alias("breach")))
+
+    marked = summed.join(breaches, "account", "left")
+    is_replayed = F.coalesce(F.col("sequence") >= F.col("breach.sequence"), F.lit(False))
+    plain = marked.where(~is_replayed).withColumn("applied", F.col("delta").isNotNull())
+    replayed = _replay(marked.where(is_replayed).select(*_COLUMNS[:-1], "breach.opening"), lowest, highest)
+    return plain.select(*_POSTED).union(replayed.select(*_POSTED))
+
+
+def _replay(entries: DataFrame, lowest: int, highest: int) -> DataFrame:
     blocks = materialize(in_blocks(entries, ["account"], ["sequence"]))
     pieces = _cut_pieces(blocks)
     look_ahead = 2 * len(pieces)
@@ -69,7 +86,7 @@ def post_in_order(entries: DataFrame, lowest: int, highest: int) -> DataFrame:
         for piece in uncertain:
             piece.trial = trials[piece.account, piece.block]
         look_ahead = max(look_ahead * 2 // 3, _MIN_LOOK_AHEAD)
-    return _post(_with_starts(blocks, pieces, "left"), lowest, highest).select(*_COLUMNS, "applied", "balance")
+    return _post(_with_starts(blocks, pieces, "left"), lowest, highest)
 
 
 def _cut_pieces(blocks: DataFrame) -> list[_Piece]:

@@ -56,3 +56,11 @@ def test_many_pieces_settle_in_a_few_passes(spark, many_blocks, monkeypatch, pat
     with session_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
         assert post(spark, entries) == post_one_by_one(entries)
     assert len(passes) <= 6
+
+
+def test_only_entries_from_a_first_refusal_on_are_replayed(spark, monkeypatch):
+    replayed, replay = [], ledger._replay
+    monkeypatch.setattr(ledger, "_replay", lambda rows, *bounds: replayed.append(rows) or replay(rows, *bounds))
+    entries = [(1, 0, -5, 5), (1, 1, None, 5), (2, 2, -3, 5), (2, 3, -3, 5), (2, 4, 1, 5)]
+    assert post(spark, entries) == post_one_by_one(entries)
+    assert sorted_rows(replayed[0], "sequence", "opening") == [(3, 2), (4, 2)]
