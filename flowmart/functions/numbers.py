@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,8 @@ def or_zero(value: Column | str) -> Column:
 def total(value: Column | str) -> Column:
     """Aggregate: a sum that is 0, not null, when there is nothing to add."""
     return or_zero(F.sum(value))
+
+
+def number_array(values: Iterable[float]) -> Column:
+    """A long array literal. One text, which the planner folds into the array, saves thousands of calls into the JVM."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmart.functions.logic import present
-from flowmart.functions.numbers import or_zero, total
-from flowmart.models.features import MEASURES, slots
-from flowmart.operators.relational import lookup_join, overall
+from flowmart.functions.numbers import number_array, or_zero
+from flowmart.models.features import MEASURES, SLOT_COUNT, slots
 from flowmart.sources.workspace import materialize
 
 # A context is blended with this many average flows, so that a rare one falls back on all traffic.
@@ -31,25 +30,39 @@ def learn_normal_profile(flows: DataFrame) -> DataFrame:
 
 
 def score_anomalies(profile: DataFrame, flows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns of every flow and its `anomaly_score`, which is higher the less usual it is."""
-    everywhere = profile.where(F.col("context").isNull()).select("slot", F.col("flows").alias("in_slot"))
-    contexts = profile.groupBy("context").agg((F.sum("flows") / len(MEASURES)).alias("in_context"))
-    prior = (or_zero("in_slot") + 0.5) / (overall(everywhere, total("in_slot")) / len(MEASURES) + 0.5)
-    chance = (or_zero("in_both") + _PRIOR_FLOWS * prior) / (or_zero("in_context") + _PRIOR_FLOWS)
-    # Whole millionths add up the same in any order, so that equal flows get exactly equal scores.
-    surprise = F.floor(-1e6 * F.log(chance))
-
-    numbered = materialize(flows.select(F.monotonically_increasing_id().alias("_row"), *keep, _context(), slots()))
-    scores = (
-        lookup_join(numbered.drop(*keep), contexts, ["context"], "left")
-        .select("_row", "context", "in_context", _each_slot())
-        # There are only a few thousand slots, whatever the amount of traffic.
-        .join(F.broadcast(everywhere), "slot", "left")
-        .join(profile.where(present("context")).withColumnRenamed("flows", "in_both"), ["context", "slot"], "left")
-        .groupBy("_row")
-        .agg((F.avg(surprise) / 1e6).alias("anomaly_score"))
+    """The `keep` columns of every flow and its `anomaly_score`, which is higher the less usual it is.
+
+    A flow meets one row, which holds the surprise of every slot in its context, and is summed where it is.
+    """
+    # There are only a few thousand slots, whatever the amount of traffic.
+    in_slot = dict(profile.where(F.col("context").isNull()).select("slot", "flows").collect())
+    all_flows = sum(in_slot.values()) / len(MEASURES)
+    priors = number_array((in_slot.get(slot, 0) + 0.5) / (all_flows + 0.5) for slot in range(SLOT_COUNT))
+
+    def surprise(chance: Column) -> Column:
+        # Whole millionths add up the same in any order, so that equal flows get exactly equal scores.
+        return F.floor(-1e6 * F.log(chance)).cast("int")
+
+    def in_context(prior: Column, slot: Column) -> Column:
+        blended = or_zero(F.try_element_at("in_both", slot)) + _PRIOR_FLOWS * prior
+        return surprise(blended / (F.col("in_context") + _PRIOR_FLOWS))
+
+    contexts = materialize(
+        profile.where(present("context"))
+        .groupBy("context")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("slot", "flows"))).alias("in_both"),
+            (F.sum("flows") / len(MEASURES)).alias("in_context"),
+        )
+        .select("context", F.transform(priors, in_context).alias("surprises"))
     )
-    return numbered.join(scores, "_row").select(*keep, "anomaly_score")
+
+    def add_slot(so_far: Column, slot: Column) -> Column:
+        return so_far + F.coalesce(F.col("surprises")[slot], surprise(priors[slot]))
+
+    score = F.aggregate("slots", F.lit(0).cast("bigint"), add_slot) / len(MEASURES) / 1e6
+    joined = flows.select(*keep, _context(), slots()).join(contexts, "context", "left")
+    return joined.select(*keep, score.alias("anomaly_score"))
 
 
 def _context() -> Column:

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.flows import NORMAL, is_attack
 from flowmart.functions.logic import present
+from flowmart.functions.numbers import number_array
 from flowmart.models.features import FLOW_IDENTITY, MEASURES, SLOT_COUNT, SLOTS_PER_MEASURE, slots, training_set
-from flowmart.operators.relational import top_k
+from flowmart.operators.relational import overall
 from flowmart.sources.tables import literal_table
 
 THRESHOLD = 0.5
@@ -41,13 +42,12 @@ def train_attack_classifier(flows: DataFrame, iterations: int = 15) -> DataFrame
     return _fit(examples, ["attack"], "binomial", iterations)
 
 
-def train_type_classifier(flows: DataFrame, iterations: int = 15, max_types: int = 100) -> DataFrame:
-    """Learn a scorecard that tells the `max_types` most frequent types of attack apart."""
+def train_type_classifier(flows: DataFrame, iterations: int = 15) -> DataFrame:
+    """Learn a scorecard that tells all recorded types of attack apart, however rare."""
     attacks = flows.where(is_attack()).select("*", attack_type()).where(present("attack_type"))
-    frequent = top_k(attacks.groupBy("attack_type").count(), "count", ["attack_type"], max_types)
-    names = [row.attack_type for row in frequent.collect()]
+    names = sorted(name for (name,) in attacks.select("attack_type").distinct().collect())
     position = F.array_position(F.lit(names).cast("array<string>"), F.col("attack_type"))
-    return _fit(training_set(attacks.where(position > 0), position - 1), names, "multinomial", iterations)
+    return _fit(training_set(attacks, position - 1), names, "multinomial", iterations)
 
 
 def score_flows(scorecard: DataFrame, flows: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def explain_flagged_flows(scorecard: DataFrame, flows: DataFrame, k: int = 3) ->
     `value` is the flow's own, and `contribution` what it adds to the log-odds of an average flow.
     """
     card = scorecard.first()
-    points = F.transform("slots", lambda slot: _points(card)[slot])
+    points = F.transform("slots", lambda slot: number_array(card.points)[slot])
     values = F.expr(f"array({', '.join(f'string({name})' for name in MEASURES)})")
     causes = F.arrays_zip(points.alias("contribution"), F.lit(list(MEASURES)).alias("measure"), values.alias("value"))
     strongest = F.when(F.col("score") >= THRESHOLD, F.slice(F.sort_array(causes, asc=False), 1, k))
@@ -77,12 +77,14 @@ def explain_flagged_flows(scorecard: DataFrame, flows: DataFrame, k: int = 3) ->
 
 def predict_types(scorecard: DataFrame, flows: DataFrame) -> DataFrame:
     """Add the `predicted_type`: one of those seen in training, or null if none was."""
-    odds = [
-        F.struct(_log_odds(card, F.col("slots")).alias("log_odds"), F.lit(card.name).alias("name"))
-        for card in scorecard.collect()
-    ]
-    likeliest = F.array_max(F.array(odds))["name"] if odds else F.lit(None).cast("string")
-    return flows.select("*", slots()).withColumn("predicted_type", likeliest).drop("slots")
+
+    def odds(card: Column) -> Column:
+        log_odds = F.aggregate("slots", card["baseline"], lambda so_far, slot: so_far + card["points"][slot])
+        return F.struct(log_odds.alias("log_odds"), card["name"].alias("name"))
+
+    cards = overall(scorecard, F.collect_list(F.struct("name", "baseline", "points"))).alias("cards")
+    likeliest = F.array_max(F.transform("cards", odds))["name"]
+    return flows.select("*", slots(), cards).withColumn("predicted_type", likeliest).drop("slots", "cards")
 
 
 def _fit(examples: DataFrame, names: Sequence[str], family: str, iterations: int) -> DataFrame:
@@ -106,13 +108,8 @@ def _scorecard(spark: SparkSession, cards: Iterable[Sequence]) -> DataFrame:
     return literal_table(spark, cards, "name string, baseline double, points array<double>").coalesce(1)
 
 
-def _points(card: Row) -> Column:
-    # One text literal, which the planner folds into an array, saves thousands of calls into the JVM.
-    return F.split(F.lit(",".join(map(repr, card.points))), ",").cast("array<double>")
-
-
 def _log_odds(card: Row, flow_slots: Column) -> Column:
-    return F.aggregate(flow_slots, F.lit(card.baseline), lambda so_far, slot: so_far + _points(card)[slot])
+    return F.aggregate(flow_slots, F.lit(card.baseline), lambda so_far, slot: so_far + number_array(card.points)[slot])
 
 
 def _probability(card: Row, flow_slots: Column) -> Column:

@@ -40,10 +40,20 @@ def attack_classifier(
     return _publish("attack_classifier", target, model=model, output=output, quality=ranking_quality(output, "score"))
 
 
-def attack_score_explanations(spark: SparkSession, data_dir: str, cut: datetime = FLOW_CUT) -> DataFrame:
-    """For each later flow that the attack classifier flags, the three measures that raise its score most."""
+def attack_score_explanations(
+    spark: SparkSession, data_dir: str, target: str | None = None, cut: datetime = FLOW_CUT
+) -> DataFrame:
+    """For each later flow that the attack classifier flags, the three measures that raise its score most.
+
+    Given the `target` of `attack_classifier`, it explains the model kept there and trains none.
+    """
     earlier, later = _split_flows(spark, data_dir, cut)
-    return classifiers.explain_flagged_flows(classifiers.train_attack_classifier(earlier), later)
+    if target is None:
+        return classifiers.explain_flagged_flows(classifiers.train_attack_classifier(earlier), later)
+    store = open_store(spark, target)
+    if store.label != "attack_classifier":
+        raise ValueError(f"{target} holds no model of attack_classifier")
+    return classifiers.explain_flagged_flows(store.read("model"), later)
 
 
 def attack_type_classifier(

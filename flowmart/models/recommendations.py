@@ -1,25 +1,29 @@
-"""Recommending products by what other customers bought around the same products.
+"""Recommending the best sellers among customers of a similar taste.
 
-Two products are linked each time that a customer buys one within a few purchases of the other. This
-uses every purchase, yet the links grow only in step with them, even for a customer who bought most
-of the catalog. The model is each product's nearest neighbours by those links.
+Every customer starts with a random vector. Products take the mean of their buyers and customers the
+mean of their products, a few times over, so that customers who buy alike come to point the same way.
+K-means cuts them into segments, and each segment ranks all products. Every purchase counts, and the
+work grows in step with the purchases: neither products nor customers are ever paired.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmart.functions.logic import present
+from flowmart.functions.numbers import or_zero
 from flowmart.operators.ordered import number_rows
 from flowmart.operators.relational import lookup_join, top_k_per_group
 from flowmart.shop.insights import purchases
-from flowmart.sources.workspace import materialize
+from flowmart.sources.workspace import materialize, supersede
 
 PURCHASE = ["customer_id", "product_id"]
 
-# A product's buyers are counted as this many more, so that links of a rare product weigh little.
-_SHRINKAGE = 10
+_TASTES = [f"taste_{number}" for number in range(16)]
+_RANKS_PER_ROW = 1024
 
 
 def first_purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -28,35 +32,49 @@ def first_purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
     return bought.groupBy(PURCHASE).agg(F.min("order_date").alias("bought_at"))
 
 
-def recommend(history: DataFrame, k: int = 10, reach: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(history: DataFrame, k: int = 10, segments: int = 8, steps: int = 5) -> DataFrame:
     """For each customer in `history`, `k` products that others bought and they did not, by `position`.
 
-    `history` holds `first_purchases`. Purchases up to `reach` apart are linked. Where the neighbours
-    of a customer's products run out, the most widely bought products fill the list.
+    `history` holds `first_purchases`. Products rank by their buyers in the customer's segment, then by
+    all their buyers, then by lower id.
     """
-    history = materialize(number_rows(history, ["bought_at", "product_id"], "step", keys=["customer_id"]))
-    buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products = materialize(number_rows(buyers, [F.desc("buyers"), "product_id"], "rank"))
-
-    similar = lookup_join(history, _nearest(history, products, reach, neighbours), ["product_id"]).select(
-        "customer_id", F.col("neighbour").alias("product_id"), "rank", "score"
-    )
-    # Of the k + n most popular products, a customer with n purchases has yet to buy at least k.
-    step = F.col("step")
-    popular = (
-        history.select("customer_id", F.explode(F.sequence(F.when(step == 1, 1).otherwise(step + k), step + k)))
-        .toDF("customer_id", "rank")
-        .join(products, "rank")
-        .select(*PURCHASE, "rank", F.lit(0.0).alias("score"))
+    history = history.select(PURCHASE)
+    members = customer_segments(history, segments, steps)
+    in_segment = history.join(members, "customer_id").groupBy("segment", "product_id").count()
+    offers = (
+        history.groupBy("product_id")
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(segments - 1))))
+        .join(in_segment, ["segment", "product_id"], "left")
     )
+    ranked = number_rows(offers, [F.desc(or_zero("count")), F.desc("buyers"), "product_id"], "rank", keys=["segment"])
+
+    # Of the k + n first products, a customer with n purchases has yet to buy at least k.
+    first, last = F.col("first"), F.col("purchases") + k
     candidates = (
-        similar.unionByName(popular)
-        .groupBy(PURCHASE)
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"))
+        members.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
+        .join(ranked, ["segment", "rank"])
         .join(history, PURCHASE, "left_anti")
     )
-    best = top_k_per_group(candidates, ["customer_id"], [F.round("score", 9).desc(), "rank"], k)
-    return best.select("customer_id", "position", "product_id")
+    return top_k_per_group(candidates, ["customer_id"], ["rank"], k).select("customer_id", "position", "product_id")
+
+
+def customer_segments(history: DataFrame, segments: int, steps: int) -> DataFrame:
+    """Each `customer_id` with the number of their `purchases` and their `segment`, from 0."""
+    random_start = (F.signum(F.xxhash64("customer_id", F.lit(name))).alias(name) for name in _TASTES)
+    customers = history.groupBy("customer_id").agg(F.count("*").alias("purchases"), *random_start)
+    for _ in range(steps):
+        customers = supersede(customers, _smoothed(_directions(customers), history))
+    points = _directions(customers).select(
+        "customer_id", "purchases", array_to_vector(F.array(_TASTES)).alias("features")
+    )
+    # K-means needs at least as many different points as segments.
+    possible = points.select("features").distinct().limit(segments).count()
+    if possible < 2:
+        return points.drop("features").withColumn("segment", F.lit(0))
+    model = KMeans(k=possible, maxIter=15, seed=0, predictionCol="segment").fit(points)
+    return materialize(model.transform(points).drop("features"))
 
 
 def hit_rate(recommended: DataFrame, history: DataFrame, later: DataFrame) -> DataFrame:
@@ -71,20 +89,19 @@ def hit_rate(recommended: DataFrame, history: DataFrame, later: DataFrame) -> Da
     )
 
 
-def _nearest(history: DataFrame, products: DataFrame, reach: int, neighbours: int) -> DataFrame:
-    """Each product's strongest `neighbour`s, with their popularity `rank` and the `score` of the link."""
-    ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + reach)).alias("step")
-    both_ways = F.stack(F.lit(2), "earlier", "product_id", "product_id", "earlier").alias("product_id", "neighbour")
-    links = (
-        history.select("customer_id", F.col("product_id").alias("earlier"), ahead)
-        .join(history, ["customer_id", "step"])
-        .select(both_ways)
-        .groupBy("product_id", "neighbour")
-        .count()
-        .join(products.select(F.col("product_id").alias("neighbour"), "rank"), "neighbour")
-    )
-    return (
-        top_k_per_group(links, ["product_id"], [F.desc("count"), "rank"], neighbours)
-        .join(products.drop("rank"), "product_id")
-        .select("product_id", "neighbour", "rank", (F.col("count") / (F.col("buyers") + _SHRINKAGE)).alias("score"))
-    )
+def _smoothed(customers: DataFrame, history: DataFrame) -> DataFrame:
+    """Every customer has one vote, spread over their products. A rarely bought product says little."""
+    vote = 1 / F.col("purchases")
+    means = ((F.sum(vote * F.col(name)) / (F.sum(vote) + 1)).alias(name) for name in _TASTES)
+    products = history.join(customers, "customer_id").groupBy("product_id").agg(*means)
+    by_customer = lookup_join(history, products, ["product_id"]).groupBy("customer_id")
+    return by_customer.agg(F.count("*").alias("purchases"), *(F.sum(name).alias(name) for name in _TASTES))
+
+
+def _directions(customers: DataFrame) -> DataFrame:
+    """Tastes at unit length, without the part that all customers share and that would soon drown the rest."""
+    length = f"(sqrt({' + '.join(f'{name} * {name}' for name in _TASTES)}) + 1e-12)"
+    unit = ["customer_id", "purchases", *(f"{name} / {length} AS {name}" for name in _TASTES)]
+    shared = customers.selectExpr(*unit).groupBy().avg(*_TASTES).first()
+    centred = {name: F.col(name) - (mean or 0.0) for name, mean in zip(_TASTES, shared)}
+    return customers.selectExpr(*unit).withColumns(centred).selectExpr(*unit)

@@ -52,6 +52,13 @@ def test_type_classifier_names_most_later_attacks(spark, data_dir, tmp_path):
     assert right > 0.7 and reported(spark, tmp_path, "accuracy") == pytest.approx(right)
 
 
+def test_type_classifier_learns_every_one_of_many_types(spark):
+    kinds = [flow(label=1, attack_cat=f"type {a}/{b}", sbytes=2**a, dbytes=2**b) for a in range(11) for b in range(11)]
+    flows = flow_table(spark, kinds)
+    predicted = classifiers.predict_types(classifiers.train_type_classifier(flows), flows)
+    assert all(truth == guess for truth, guess in rows(predicted, "attack_cat", "predicted_type"))
+
+
 def test_anomaly_scores_rank_later_attacks_high(spark, data_dir, tmp_path):
     scored = queries.flow_anomaly_scores(spark, data_dir, str(tmp_path))
     assert_one_row_per_later_flow(scored, data_dir)
@@ -113,11 +120,15 @@ def test_contributions_add_up_to_the_log_odds(spark, data_dir):
     assert len(baselines) > 100 and np.ptp(baselines) < 1e-6
 
 
-def test_every_flagged_flow_gets_three_explanations(spark, data_dir):
+def test_every_flagged_flow_gets_three_explanations(spark, data_dir, tmp_path, monkeypatch):
     explained = queries.attack_score_explanations(spark, data_dir)
-    flagged = queries.attack_classifier(spark, data_dir).where("predicted_label = 1")
+    flagged = queries.attack_classifier(spark, data_dir, str(tmp_path)).where("predicted_label = 1")
     assert sorted_rows(explained, *FLOW_IDENTITY) == in_order(3 * rows(flagged, *FLOW_IDENTITY))
 
+    monkeypatch.delattr(classifiers, "train_attack_classifier")
+    from_kept_model = queries.attack_score_explanations(spark, data_dir, str(tmp_path))
+    assert sorted_rows(from_kept_model, *FLOW_IDENTITY, "measure") == sorted_rows(explained, *FLOW_IDENTITY, "measure")
+
 
 def test_drift_is_found_in_just_the_measures_that_moved(spark):
     earlier = flow_table(spark, [flow(sbytes=size, proto="tcp", sttl=64) for size in [1] * 3 + [1000]])
