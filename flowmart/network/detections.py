@@ -11,7 +11,7 @@ from flowmart.functions.numbers import or_zero, total
 from flowmart.functions.text import distinct_list
 from flowmart.functions.times import HOUR, period, period_start, utc_day
 from flowmart.operators.ordered import BLOCK, earlier_blocks, in_blocks, running, within_block
-from flowmart.operators.relational import lookup_join, without_small_groups
+from flowmart.operators.relational import lookup_join, tiled_join, without_small_groups
 from flowmart.sources.workspace import materialize
 
 CHANNEL = ("srcip", "dstip", "dsport")
@@ -113,12 +113,13 @@ def attack_episodes(flows: DataFrame, quiet_seconds: int = 1800) -> DataFrame:
     )
 
 
-def attack_pivots(flows: DataFrame, within_seconds: int = HOUR) -> DataFrame:
+def attack_pivots(flows: DataFrame, within_seconds: int = HOUR, tile_rows: int = 256) -> DataFrame:
     """Hosts (`pivot`) that attack a third host (`target`) soon after an attack from `origin`.
 
     Flows are never paired with flows. In each time slice, an origin meets one summary per target: the
     span of the pivot's flows to it. Most spans lie wholly inside or outside the exposure to that
-    origin. Only for the others are the following flows looked up.
+    origin. Only for the others are the following flows looked up. The origins and targets of a busy
+    pivot meet in tiles of about `tile_rows` a side.
     """
     attacks = flows.where(is_attack() & present("stime") & (F.col("srcip") != F.col("dstip"))).select(
         "srcip", "dstip", "stime", period(F.col("stime"), within_seconds).alias("slice")
@@ -129,7 +130,8 @@ def attack_pivots(flows: DataFrame, within_seconds: int = HOUR) -> DataFrame:
         F.sum("flows").alias("span_flows"), F.min("stime").alias("span_start"), F.max("stime").alias("span_end")
     )
     opens, edge, start, end = map(F.col, ("opens", "stime", "span_start", "span_end"))
-    meetings = lookup_join(_exposure_edges(attacks, within_seconds), spans, ["pivot", "slice"])
+    edges = _exposure_edges(attacks, within_seconds)
+    meetings = tiled_join(edges, spans, ["pivot", "slice"], ("origin", "target"), tile_rows)
     meetings = meetings.where(F.col("origin") != F.col("target"))
     inside = meetings.where(F.when(opens, start > edge).otherwise(end <= edge))
     cut = _trim_spans(materialize(meetings.where((start <= edge) & (edge < end))), onward)

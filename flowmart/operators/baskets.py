@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowmart.functions.lanes import every_lane, own_lane
 from flowmart.functions.logic import present
 from flowmart.functions.numbers import or_zero
-from flowmart.operators.relational import top_k_per_group, union_all
+from flowmart.operators.relational import top_k_per_group, union_all, without_small_groups
 from flowmart.sources.workspace import materialize
 
 PAIR = ("item_a", "item_b")
@@ -19,13 +19,15 @@ def frequent_pairs(contents: DataFrame, min_together: int, tile_size: int = 64)
 
     `contents` has one row per `basket` and `item`. A basket is large if it exceeds `tile_size`.
 
-    This is a prefix-filtered join. Every item sits out its `min_together - 1` largest large baskets.
+    This is a prefix-filtered join. Items in too few baskets are dropped first, and every other item
+    sits out its `min_together - 1` largest large baskets.
     A frequent pair still meets in the smallest basket that it shares, and the baskets sat out are
     then looked up for just the pairs that met. What is left of a large basket is matched in tiles,
     so that no join key holds much more than `tile_size` items.
     """
     if min_together < 1:
         raise ValueError("min_together must be at least 1")
+    contents = materialize(without_small_groups(contents, contents, ["item"], min_together))
     large = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_size))
     sized = contents.join(large, "basket", "left")
     in_large = sized.where(present("size"))

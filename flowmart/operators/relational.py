@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowmart.functions.lanes import every_lane, own_lane
 from flowmart.sources.workspace import materialize
 
 
@@ -28,6 +29,33 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str], tile_rows: int
+) -> DataFrame:
+    """An inner join in which one key may have many rows on both sides.
+
+    Adaptive execution goes by the bytes that come in, and so leaves 10,000 by 10,000 small rows to one
+    task. Here each side of a key is cut into lanes of about `tile_rows`, by its column in `spread_by`,
+    and each pair of lanes is a join key of its own. A key with few rows has one lane, and is not copied.
+    """
+    left, right = materialize(left), materialize(right)
+
+    def lanes(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+    layout = materialize(lanes(left, "_left").join(lanes(right, "_right"), list(keys)))
+    tile = [*keys, "_left", "_right"]
+    # A stated number of partitions is not merged again for being small.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_tiles(side: DataFrame, column: str, own: str, other: str) -> DataFrame:
+        placed = {own: own_lane(column, F.col(own)), other: every_lane(F.col(other))}
+        return side.join(layout, list(keys)).withColumns(placed).repartition(partitions, *tile)
+
+    tiled = in_tiles(left, spread_by[0], "_left", "_right").join(in_tiles(right, spread_by[1], "_right", "_left"), tile)
+    return tiled.drop("_left", "_right")
+
+
 def broadcast_if_small(narrow: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Materialize a table of a few fixed-width columns, and mark it for broadcast if its rows are few enough.
 

@@ -23,6 +23,8 @@ from flowmart.sources.files import pin_settings
 from flowmart.sources.tables import FLOW_COLUMNS
 from flowmart.streaming.runtime import LiveTable, append_to_table, drop_copies, latest, read_appended
 
+REPLY_LANES = 3
+
 
 def _set_union(name: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_list(name)))
@@ -75,7 +77,7 @@ def start_flow_dedup(
     }
     keyed = _expiring(flows.withColumns(keys), "hour_start", HOUR, max_lateness)
     pin_settings(flows.sparkSession, target, max_lateness=max_lateness)
-    return append_to_table(drop_copies(keyed, list(keys)).drop(*keys), target, every)
+    return append_to_table(keyed.dropDuplicates(list(keys)).drop(*keys), target, every)
 
 
 def start_attack_timeline(
@@ -157,13 +159,13 @@ def start_attack_replies(
     every: str | None = None,
     max_lateness: timedelta | None = None,
     within_seconds: int = 300,
-    lanes: int = 1,
+    lanes: int = REPLY_LANES,
 ) -> StreamingQuery:
     """Append an alert whenever a victim connects back to its attacker soon after, whichever flow comes first.
 
     A time slice is part of the join key, so a flow is compared only with those close to it in time.
-    An attack waits in its own slice and in the next. If a single pair of hosts can overload a slice,
-    start a target with more `lanes`: a task then holds that fraction of it, for that many times the state.
+    An attack waits in its own slice and in the next. The attacks and the replies of a pair of hosts are
+    each spread over `lanes`, so that a busy pair is matched in `lanes` squared cells, for `lanes` times the state.
     """
     between_hosts = flows.where(present("stime") & (F.col("srcip") != F.col("dstip")))
 

@@ -7,6 +7,7 @@ with the same `target`, it takes in only the files that are new.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,9 +38,12 @@ def stream_flood_alerts(spark: SparkSession, data_dir: str, target: str | None =
     return flows.FLOOD_ALERTS.read(spark, _run_on_flows(spark, data_dir, target, flows.start_flood_alerts))
 
 
-def stream_attack_replies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_attack_replies(
+    spark: SparkSession, data_dir: str, target: str | None = None, lanes: int = flows.REPLY_LANES
+) -> DataFrame:
     """Attacks after which the victim connected back to the attacker within five minutes."""
-    return read_appended(spark, _run_on_flows(spark, data_dir, target, flows.start_attack_replies))
+    start = partial(flows.start_attack_replies, lanes=lanes)
+    return read_appended(spark, _run_on_flows(spark, data_dir, target, start))
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from flowmart.sources.files import Folder
 from flowmart.sources.store import Snapshot, open_store
 from flowmart.sources.tables import literal_table
-from flowmart.sources.workspace import is_local
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
@@ -36,7 +35,7 @@ _BATCH = "batch_id"
 
 
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on the first row of each key, also across restarts.
+    """Pass on the first row of each key, also across restarts, where a flood may repeat one key without end.
 
     A streaming `dropDuplicates` shuffles every copy of a row to the same task. So copies that lie
     close together are dropped first, within each Arrow batch, where they are read.
@@ -154,7 +153,4 @@ def _start(spark: SparkSession, writer: DataStreamWriter, target: str, every: st
 def _missing_settings(spark: SparkSession) -> dict[str, str]:
     """Defaults for the state settings that the session leaves open."""
     defaults = dict(_ROCKSDB) if spark.conf.get(_STATE_STORE, None) is None else {}
-    if is_local(spark):
-        # State partitions are never merged, and each has a fixed cost in every micro-batch.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -12,7 +12,7 @@ from flowmart.functions.numbers import INT_MAX, total
 from flowmart.functions.times import HOUR, period_start
 from flowmart.shop.reports import line_total
 from flowmart.sources.files import pin_settings
-from flowmart.streaming.runtime import LiveTable, drop_copies
+from flowmart.streaming.runtime import LiveTable
 
 STOCK_LEVELS = LiveTable(
     ("product_id",), {"stock_quantity": F.max, "changes": F.sum, "net_delta": F.sum, "last_sent_at": F.max}
@@ -32,7 +32,7 @@ def start_stock_levels(
         return moved.join(catalog.select(F.col("id").alias("product_id"), "stock_quantity"), "product_id")
 
     changes = requests.where((F.col("kind") == "adjust_stock") & present("product_id", "delta"))
-    changes = drop_copies(changes.select("request_id", "product_id", "delta", "sent_at"), ["request_id"])
+    changes = changes.select("request_id", "product_id", "delta", "sent_at").dropDuplicates(["request_id"])
     return STOCK_LEVELS.feed(changes, target, every, summarise)
 
 
@@ -67,8 +67,8 @@ def start_order_demand(
     hours = orders.where(present("sent_at")).select(
         "request_id", period_start(F.unix_seconds("sent_at"), HOUR).alias("hour_start")
     )
-    hours = drop_copies(hours, ["request_id"]).withColumn("lane", every_lane(lanes))
-    counted = drop_copies(lines.where(present("product_id") & F.col("quantity").between(1, INT_MAX)), ["line_id"])
+    hours = hours.dropDuplicates(["request_id"]).withColumn("lane", every_lane(lanes))
+    counted = lines.where(present("product_id") & F.col("quantity").between(1, INT_MAX)).dropDuplicates(["line_id"])
     counted = counted.withColumn("lane", own_lane("line_id", lanes)).drop("line_id")
     pin_settings(orders.sparkSession, target, lanes=lanes)
     return ORDER_DEMAND.feed(counted.join(hours, ["request_id", "lane"]), target, every, summarise)
