@@ -23,6 +23,11 @@ def period_start(epoch_seconds: Column, width: int) -> Column:
     return F.when(_on_calendar(epoch_seconds), F.timestamp_seconds(period(epoch_seconds, width) * width))
 
 
+def to_instant(epoch_seconds: Column) -> Column:
+    """The same moment as a `timestamp`; null beyond the calendar."""
+    return F.when(_on_calendar(epoch_seconds), F.timestamp_seconds(epoch_seconds))
+
+
 def hour_of_day(epoch_seconds: Column) -> Column:
     """The UTC hour, 0 to 23."""
     return F.pmod(period(epoch_seconds, HOUR), F.lit(24)).cast("int")

@@ -45,13 +45,17 @@ def clean_captures(lines: DataFrame, types: Types = RETYPED_COLUMNS) -> CleanedC
     """Clean whole captures: a single bad line rejects its capture, while the others still load.
 
     The log holds `file_name`, `status`, `line_count`, `bad_lines` and the `reason` of one bad line.
-    It is computed first; the lines of rejected captures are then dropped without being parsed again.
+    It is computed first, and splits only the few lines that are not plainly good. The lines of rejected
+    captures are then dropped, and the others parsed once.
     """
+    is_plain = F.decode("raw_line", "ISO-8859-1").rlike(_plainly_good(types))
     log = materialize(
-        split_fields(lines)
+        split_fields(
+            lines.select("file_name", F.explode(F.array(F.when(~is_plain, F.col("raw_line")))).alias("raw_line"))
+        )
         .select("file_name", "blank", _problem(types).alias("reason"))
         .groupBy("file_name", "reason")
-        .agg(F.count_if(~F.col("blank")).alias("lines"))
+        .agg((F.count("*") - F.count_if("blank")).alias("lines"))
         .groupBy("file_name")
         .agg(
             F.when(F.count("reason") > 0, "rejected").otherwise("loaded").alias("status"),
@@ -90,6 +94,14 @@ def find_bad_lines(lines: DataFrame, types: Types = RETYPED_COLUMNS) -> DataFram
     return bad.select(*lines.columns, F.array_compact(errors).alias("errors"))
 
 
+def _plainly_good(types: Types) -> str:
+    """A pattern for lines of 49 unquoted fields whose typed ones are empty or short, unsigned numbers."""
+    forms = {"int": "[0-9]{0,9}+", "bigint": "[0-9]{0,18}+"}
+    forms |= dict.fromkeys(("float", "double"), r"(?:[0-9]{1,30}+(?:\.[0-9]++)?+)?+")
+    fields = (forms.get(types[name], "") if name in types else '[^,"]*+' for name in FLOW_COLUMNS)
+    return rf"\A{','.join(fields)}\z"
+
+
 def _problem(types: Types) -> Column:
     """Why a split line cannot be cleaned; null if it can."""
     problem = F.when(F.col("surplus"), f"more than {len(FLOW_COLUMNS)} fields")

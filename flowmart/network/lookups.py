@@ -9,7 +9,7 @@ from flowmart.functions.flows import attack_count, category, is_attack
 from flowmart.functions.logic import present
 from flowmart.functions.numbers import DOUBLE_DIGITS, FLOAT_DIGITS, percent, significant, whole_mean
 from flowmart.functions.text import distinct_list
-from flowmart.functions.times import hour_of_day, utc_day
+from flowmart.functions.times import hour_of_day, to_instant, utc_day
 from flowmart.network.cleaning import RETYPED_COLUMNS
 from flowmart.network.reports import UNKNOWN_SERVICE
 from flowmart.operators.columns import retype
@@ -52,7 +52,7 @@ def remote_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attack_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attack with its start and end as timestamps, for lining up with other logs."""
-    times = F.timestamp_seconds("stime").alias("started_at"), F.timestamp_seconds("ltime").alias("ended_at")
+    times = to_instant(F.col("stime")).alias("started_at"), to_instant(F.col("ltime")).alias("ended_at")
     return read_flows(spark, data_dir).where(is_attack()).select(*times, "srcip", "dstip", category())
 
 

@@ -7,7 +7,7 @@ down to a whole percentage; `exact_rates=True` gives the true rate to two places
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmart.functions.flows import NORMAL, attack_count, category, is_attack
@@ -15,7 +15,7 @@ from flowmart.functions.logic import present
 from flowmart.functions.numbers import FLOAT_DIGITS, percent, round_float, whole_mean
 from flowmart.functions.text import distinct_list
 from flowmart.functions.times import hour_of_day
-from flowmart.operators.relational import overall, top_k
+from flowmart.operators.relational import top_k
 
 UNKNOWN_SERVICE = "-"
 
@@ -29,7 +29,7 @@ def attack_distribution(flows: DataFrame) -> DataFrame:
     """Share, mean duration and mean bytes of every category, normal traffic included."""
     report = flows.groupBy(category()).agg(
         F.count("*").alias("frequency"),
-        percent(F.count("*"), overall(flows, F.count("*"))).alias("percentage"),
+        _share_of_categories(F.count("*")).alias("percentage"),
         round_float(F.avg("dur"), 2).alias("avg_duration"),
         whole_mean("sbytes").alias("avg_bytes_sent"),
         whole_mean("dbytes").alias("avg_bytes_downloaded"),
@@ -40,7 +40,7 @@ def attack_distribution(flows: DataFrame) -> DataFrame:
 def top_attack_types(flows: DataFrame, k: int | None = 10) -> DataFrame:
     """The most frequent categories other than 'Normal', with their share of all such flows."""
     counts = flows.where(F.col("attack_cat") != NORMAL).groupBy("attack_cat").agg(F.count("*").alias("frequency"))
-    share = percent(F.col("frequency"), overall(counts, F.sum("frequency")))
+    share = _share_of_categories(F.col("frequency"))
     return top_k(counts.withColumn("percentage", share), "frequency", ["attack_cat"], k)
 
 
@@ -90,9 +90,23 @@ def small_payload_attacks(flows: DataFrame, bytes_below: int = 100) -> DataFrame
 
 def targeted_hosts(flows: DataFrame, attacks_over: int = 5, k: int | None = 20) -> DataFrame:
     """The attacked destinations reached by the most sources. `unique_attackers` counts harmless ones too."""
-    hosts = _activity(flows, "dstip").where(F.col("attacks") > attacks_over)
-    sources = flows.groupBy(F.col("dstip").alias("host")).agg(F.count_distinct("srcip").alias("unique_attackers"))
-    report = hosts.join(sources, F.col("dstip").eqNullSafe(F.col("host"))).select(
+    sums = [F.sum(name).alias(name) for name in ("flows", "attacks")]
+    pairs = flows.groupBy("dstip", "srcip", category()).agg(
+        F.count("*").alias("flows"), attack_count().alias("attacks")
+    )
+    # Categories are never null, so a row without one stands for a source.
+    per_source = F.col("attack_cat").isNull()
+    hosts = (
+        pairs.groupingSets([["dstip", "srcip"], ["dstip", "attack_cat"]], "dstip", "srcip", "attack_cat")
+        .agg(*sums)
+        .groupBy("dstip")
+        .agg(
+            *(F.sum(F.when(per_source, F.col(name))).alias(name) for name in ("flows", "attacks")),
+            distinct_list("attack_cat").alias("attack_types"),
+            F.count("srcip").alias("unique_attackers"),
+        )
+    )
+    report = hosts.where(F.col("attacks") > attacks_over).select(
         "dstip",
         F.col("flows").alias("total_connections"),
         F.col("attacks").alias("attack_count"),
@@ -175,5 +189,10 @@ def _activity(flows: DataFrame, *keys: str) -> DataFrame:
     return by_category.groupBy(*keys).agg(*sums, distinct_list("attack_cat").alias("attack_types"))
 
 
+def _share_of_categories(flows: Column) -> Column:
+    """The window runs over one row per category. A subquery for the total would scan the flows again."""
+    return percent(flows, F.sum(flows).over(Window.partitionBy()))
+
+
 def _attack_rate(exact: bool) -> Column:
     return percent(F.col("attacks"), F.col("flows"), exact)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from math import ceil, inf
+from decimal import Decimal
+from math import ceil, inf, nan
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,14 +43,23 @@ def approx_flow_quantiles(flows: DataFrame, sketch_size: int = 4096) -> DataFram
     """Estimate the median and tail of duration and bytes for each protocol, from KLL sketches.
 
     Each estimate is one of the protocol's own values. At the default size its rank is off by about 0.05%.
+    NaN counts as the largest value.
     """
 
     def summary(measure: str) -> Column:
-        # The sketch would skip NaN, which sorts above every number.
-        sketch = F.kll_sketch_agg_double(F.nanvl(F.col(measure).cast("double"), F.lit(inf)), sketch_size)
-        return F.struct(F.count(measure).alias("values"), sketch.alias("sketch")).alias(measure)
+        value = F.col(measure).cast("double")
+        sketch = F.kll_sketch_agg_double(F.nanvl(value, F.lit(inf)), sketch_size).alias("sketch")
+        tallies = F.count(value).alias("values"), F.count_if(F.isnan(value)).alias("nans")
+        return F.struct(*tallies, F.max(F.when(~F.isnan(value), value)).alias("largest"), sketch).alias(measure)
+
+    def quantile(level: float) -> Column:
+        """The sketch would skip NaN, and so holds infinity in its place. The counts tell the two apart."""
+        is_nan = F.ceil(F.lit(Decimal(str(level))) * F.col("value_count")) > F.col("value_count") - F.col("nans")
+        return F.when(is_nan, nan).otherwise(
+            F.least(F.kll_sketch_get_quantile_double("sketch", F.lit(level)), "largest")
+        )
 
-    quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items())
+    quantiles = (quantile(level).alias(name) for name, level in QUANTILES.items())
     return (
         flows.groupBy("proto", _lane())
         .agg(*map(summary, QUANTILE_MEASURES))
@@ -58,6 +68,8 @@ def approx_flow_quantiles(flows: DataFrame, sketch_size: int = 4096) -> DataFram
         .groupBy("proto", "measure")
         .agg(
             F.sum("summary.values").alias("value_count"),
+            F.sum("summary.nans").alias("nans"),
+            F.max("summary.largest").alias("largest"),
             F.kll_merge_agg_double("summary.sketch", sketch_size).alias("sketch"),
         )
         .select("proto", "measure", "value_count", *quantiles)

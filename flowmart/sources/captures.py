@@ -2,7 +2,8 @@
 
 A capture is a file, named by its path below the input folder. A large one may instead be split over
 the files of a folder `<name>.parts`. It must appear complete: names that start with `.` or `_` are
-skipped, so upload under such a name and then rename.
+skipped, so upload under such a name and then rename. A capture whose own name would be skipped or
+refused for that or any other reason lands under its `escaped_name`.
 
 Lines are read as bytes and split with Spark's CSV parser in a second step. That keeps the bytes
 for the quarantine, and tells a line with surplus fields from one that is merely short.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,8 @@ MISSING_WORDS = (
     "null",
 )
 
+_ESCAPED = ".escaped"
+
 # Without a separator of its own, the reader would also end a line at a carriage return inside a field.
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in SENSOR_FIELDS)
@@ -67,6 +71,11 @@ class InferredScan(NamedTuple):
     columns: DataFrame
 
 
+def escaped_name(name: str) -> str:
+    """A file name that any file system holds and Spark reads as plain text, and that stands for `name`."""
+    return re.sub(r"\A[._]", lambda mark: f"%{ord(mark[0]):X}", quote(name, safe="")) + _ESCAPED
+
+
 def list_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` of every non-empty capture, and its `path` below the folder. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
@@ -137,11 +146,23 @@ def _as_lines(text_lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _capture_name(spark: SparkSession, folder: str) -> Column:
-    return F.regexp_replace(_relative_path(spark, folder), r"\.parts/[^/]*+\z", "").alias("file_name")
+    def unescaped(name: Column) -> Column:
+        return F.when(name.endswith(_ESCAPED), _decoded(F.left(name, F.length(name) - len(_ESCAPED)))).otherwise(name)
+
+    def without_part(path: Column) -> Column:
+        return F.when(path.contains(".parts/"), F.regexp_replace(path, r"\.parts/[^/]*+\z", "")).otherwise(path)
+
+    # This runs for every line. Passing it through an array keeps Spark from repeating each step in the next.
+    return F.transform(
+        F.transform(F.array(_relative_path(spark, folder)), without_part), unescaped
+    )[0].alias("file_name")
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     """What is left of a file's URL without the scheme and the input folder."""
     scheme, input_folder = "[^/]*+(?://[^/]*+)?+", "/[^/]++" * Folder(spark, folder).depth
-    encoded = F.regexp_extract("_metadata.file_path", rf"\A{scheme}{input_folder}/(.+)", 1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return _decoded(F.regexp_extract("_metadata.file_path", rf"\A{scheme}{input_folder}/(.+)", 1))
+
+
+def _decoded(percent_encoded: Column) -> Column:
+    return F.url_decode(F.replace(percent_encoded, F.lit("+"), F.lit("%2B")))

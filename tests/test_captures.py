@@ -7,9 +7,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowmart.network import lookups
-from flowmart.sources.captures import MISSING_WORDS, list_captures, read_lines, scan_inferred, scan_text, split_fields
+from flowmart.sources.captures import (
+    MISSING_WORDS,
+    escaped_name,
+    list_captures,
+    read_lines,
+    scan_inferred,
+    scan_text,
+    split_fields,
+)
 from flowmart.sources.tables import FLOW_COLUMNS, literal_table
-from tests.support import capture_line, rows, sorted_rows, sql_rows, write_capture
+from tests.support import capture_line, rows, sorted_rows, sql_rows, write_capture, write_tables
 
 
 def split_by_python(raw_line):
@@ -91,6 +99,21 @@ def test_archived_lines_are_split_as_python_splits_them(spark, folder):
     preview = rows(lookups.archive_preview(spark, folder))
     assert len(preview) == 5 and set(preview) <= set(expected)
 
-    labels = dict(rows(lookups.archived_measures(spark, folder), "line_id", "label"))
-    assert len(labels) == len(expected)
-    assert all(labels[row[0]] == int(row[-1]) for row in expected if row[-1] in ("0", "1"))
+    assert sorted_rows(lookups.archived_measures(spark, folder), "line_id") == [row[:1] for row in expected]
+
+
+def test_each_archived_measure_is_a_number_of_its_type_or_null(spark, tmp_path):
+    # The corrupt values are made up for the test.
+    good = capture_line(dur=" 1.5", sbytes="+7", dbytes="-2147483648", stime="1e9", ltime=".25", label="1")
+    bad = capture_line(dur="1e50", sbytes="12.0", dbytes="2147483648", stime="0x1f", ltime=" ", label="yes")
+    folder = write_tables(tmp_path, {"flow_lines": [(1, "a", good), (2, "a", bad)]})
+    assert sorted_rows(lookups.archived_measures(spark, folder)) == [
+        (1, 1.5, 7, -(2**31), 1e9, 0.25, 1), (2, *[None] * 6)
+    ]
+
+
+def test_any_name_can_land_escaped(spark, tmp_path):
+    names = sorted(["_b.csv", ".c.csv", "cap-2024-03-04T10:00.csv", "a/b %2F+é.gz", "x.parts", "y.escaped"])
+    for name in names:
+        write_capture(tmp_path / escaped_name(name), [b"line"])
+    assert sorted_rows(read_lines(spark, str(tmp_path))) == [(name, b"line") for name in names]

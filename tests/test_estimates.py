@@ -1,5 +1,6 @@
 """The sketch-based estimates, against exact answers."""
 
+import math
 from bisect import bisect_left, bisect_right
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowmart.network import queries, sketches
 from flowmart.shop.queries import approx_rolling_buyers
-from tests.support import flow, flow_table, rows, sql_rows
+from tests.support import flow, flow_table, rows, sorted_rows, sql_rows
 
 
 @pytest.fixture(params=["large_data_dir", "awkward_dir"])
@@ -65,8 +66,10 @@ def test_quantiles_are_own_values_near_their_rank(spark, folder):
 
 
 def test_a_duration_that_is_not_a_number_counts_as_the_largest(spark):
-    flows = flow_table(spark, [flow(dur=float("nan"))])
-    assert rows(sketches.approx_flow_quantiles(flows), "measure", "value_count", "p50") == [("dur", 1, float("inf"))]
+    durations = {"all": [math.nan], "few": [1.0] * 95 + [math.nan] * 5, "infinite": [math.inf, math.nan]}
+    flows = flow_table(spark, [flow(proto=proto, dur=dur) for proto, values in durations.items() for dur in values])
+    estimates = sorted_rows(sketches.approx_flow_quantiles(flows), "proto", "value_count", "p50", "p95", "p99")
+    assert str(estimates) == "[('all', 1, nan, nan, nan), ('few', 100, 1.0, 1.0, nan), ('infinite', 2, inf, nan, nan)]"
 
 
 def assert_heavy_pairs(estimated, counted):

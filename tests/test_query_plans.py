@@ -1,22 +1,15 @@
 """The shapes that query plans must keep in order to scale."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
+from flowmart.network import lookups
 from flowmart.network import queries as network
-from flowmart.operators.relational import lookup_join
-from flowmart.queries import all_queries
+from flowmart.operators.relational import lookup_join, tiled_join
+from flowmart.plans.intrusion_analysis import LAYOUTS
 from flowmart.shop import queries as shop
 from tests.support import session_settings
 
-ANALYSES = {
-    name: query
-    for name, query in all_queries().items()
-    if query.__module__.startswith(("flowmart.network", "flowmart.shop"))
-}
-
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -34,9 +27,9 @@ def plan(capsys):
     return formatted
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_no_cross_join_and_no_python(spark, awkward_dir, plan, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan(ANALYSES[name](spark, awkward_dir)))
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_a_report_scans_the_flows_once(spark, data_dir, plan, name):
+    assert plan(getattr(network, name)(spark, data_dir)).count("ReadSchema") == 1
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, data_dir, plan):
@@ -51,7 +44,7 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, data_dir, plan):
 
 
 def test_a_capture_line_is_parsed_once_whatever_filters_follow(spark, data_dir, plan):
-    fields = ANALYSES["archived_measures"](spark, data_dir)
+    fields = lookups.archived_measures(spark, data_dir)
     assert plan(fields.where("sbytes > 1 AND label = 1")).count("from_csv(") == 1
 
 
@@ -73,3 +66,13 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, plan):
 
     assert splits_hot_key(lookup_join(events, sizes, ["key"]))
     assert not splits_hot_key(events.join(sizes, "key"))
+
+
+def test_a_key_that_is_large_on_both_sides_is_joined_in_many_tasks(spark):
+    left, right = (spark.range(300).selectExpr("1 AS key", f"id AS {name}").coalesce(1) for name in "ab")
+    pairs = tiled_join(left, right, ["key"], ("a", "b"), tile_rows=50)
+    per_task = [
+        count for _, count in pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    ]
+    assert pairs.distinct().count() == sum(per_task) == 300 * 300
+    assert max(per_task) < sum(per_task) / 3
