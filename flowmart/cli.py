@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
@@ -17,14 +18,23 @@ from pyspark.sql.streaming import StreamingQuery
 from flowmart.models import anomalies, classifiers
 from flowmart.models.features import FLOW_IDENTITY
 from flowmart.network.cleaning import ALL_NUMERIC_COLUMNS, RETYPED_COLUMNS
-from flowmart.plans import flow_ingest, intrusion_analysis, shop_changes, shop_load, shop_reports
+from flowmart.plans import (
+    flow_ingest,
+    flow_retype,
+    intrusion_analysis,
+    shop_changes,
+    shop_lifecycle,
+    shop_load,
+    shop_reports,
+)
 from flowmart.queries import all_queries
 from flowmart.session import build_session
 from flowmart.shop.incoming import read_incoming
 from flowmart.shop.schema import read_shop
 from flowmart.sources.captures import stream_lines
+from flowmart.sources.catalog import expose
 from flowmart.sources.store import open_store
-from flowmart.sources.tables import read_flows, read_table, stream_table
+from flowmart.sources.tables import IN_CATALOG, QUALIFIED_NAMES, read_flows, read_table, stream_table
 from flowmart.streaming import flows, shop
 from flowmart.streaming.runtime import read_appended
 
@@ -71,7 +81,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     function = all_queries()[args.name]
-    result = function(spark, args.data, **_given(function, target=args.target))
+    options = _given(function, target=args.target, batch_time=args.batch_time)
+    result = function(spark, _tables_in(spark, args.data), **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -85,19 +96,34 @@ def _ingest_flows(spark: SparkSession, args: Namespace) -> None:
 
 def _load_new_captures(spark: SparkSession, args: Namespace) -> None:
     """Append the captures that earlier runs have not loaded."""
-    store = flow_ingest.load_new_captures(spark, args.input, args.target, args.types)
-    if flow_ingest.LOAD_LOG in store:
-        _show(store.read(flow_ingest.LOAD_LOG).groupBy("status").count())
+    if args.table:
+        store = flow_ingest.grow_flow_table(spark, args.input, args.table, args.target, args.types)
+    else:
+        store = flow_ingest.load_new_captures(spark, args.input, args.target, args.types)
+    _show(store.read(flow_ingest.LOAD_LOG).groupBy("status").count())
 
 
 def _analyse_intrusions(spark: SparkSession, args: Namespace) -> None:
     """Clean a folder of captures and write the intrusion reports."""
-    values = {setting.name: getattr(args, setting.name) for setting in fields(intrusion_analysis.Settings)}
-    settings = intrusion_analysis.Settings(**values)
-    written = intrusion_analysis.run_intrusion_analysis(spark, args.input, args.output, settings)
+    written = intrusion_analysis.run_intrusion_analysis(spark, args.input, args.output, _report_settings(args))
+    _show(written.read("attack_distribution").orderBy("position"))
+
+
+def _report_intrusions(spark: SparkSession, args: Namespace) -> None:
+    """Write the intrusion reports from flows that are already loaded."""
+    loaded = read_flows(spark, _tables_in(spark, args.data))
+    written = intrusion_analysis.write_intrusion_reports(loaded, args.output, _report_settings(args))
     _show(written.read("attack_distribution").orderBy("position"))
 
 
+def _retype_flows(spark: SparkSession, args: Namespace) -> None:
+    """Strictly retype the numeric columns of a catalog table that holds flows as text."""
+    if args.quarantine:
+        _show(flow_retype.retype_or_quarantine(spark, args.table, args.location, args.types))
+    elif any((bad := flow_retype.retype_table(spark, args.table, args.location, args.types)).values()):
+        raise SystemExit(f"{args.table} is unchanged because of bad values: {bad}")
+
+
 def _load_shop(spark: SparkSession, args: Namespace) -> None:
     """Create the shop's catalog tables and load them under their constraints."""
     load = shop_load.load_shop(spark, read_shop(spark, args.data), args.location, args.prefix, args.buckets)
@@ -106,16 +132,19 @@ def _load_shop(spark: SparkSession, args: Namespace) -> None:
 
 def _change_shop(spark: SparkSession, args: Namespace) -> None:
     """Apply a batch of incoming writes and publish the next state of the shop."""
-    stored, incoming = read_shop(spark, args.stored), read_incoming(spark, args.incoming)
-    before = shop_changes.current_state(open_store(spark, args.target), stored)
+    if not args.target and not shop_load.holds_shop(spark, args.stored):
+        raise SystemExit("--target is needed unless --stored is a location of load-shop")
+    target = args.target or shop_load.changes_folder(args.stored)
+    stored, incoming = read_shop(spark, _tables_in(spark, args.stored)), read_incoming(spark, args.incoming)
+    before = shop_changes.current_state(open_store(spark, target), stored)
     stages = [shop_changes.STAGES[name] for name in args.stages] if args.stages else shop_changes.BATCH_STAGES
-    store = shop_changes.apply_batch(spark, stored, incoming, args.batch_time, args.target, stages, args.audit)
+    store = shop_changes.apply_batch(spark, stored, incoming, args.batch_time, target, stages, args.audit)
     _show(shop_changes.control_totals(before, shop_changes.current_state(store, stored)))
 
 
 def _report_shop(spark: SparkSession, args: Namespace) -> None:
     """Write the six shop reports."""
-    shop = read_shop(spark, args.stored)
+    shop = read_shop(spark, _tables_in(spark, args.stored))
     if args.changes:
         shop = shop_changes.current_state(open_store(spark, args.changes), shop)
     _show(shop_reports.report_totals(shop_reports.write_shop_reports(spark, shop, args.output)))
@@ -131,7 +160,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
     start, read, inputs = _STREAMS[args.job]
     lateness = None if args.max_lateness_hours is None else timedelta(hours=args.max_lateness_hours)
-    start(*map(source, inputs), args.target, args.every, **_given(start, max_lateness=lateness)).awaitTermination()
+    options = _given(start, max_lateness=lateness, lanes=args.lanes)
+    start(*map(source, inputs), args.target, args.every, **options).awaitTermination()
     _show(read(spark, args.target))
 
 
@@ -141,7 +171,9 @@ def _score_flows(spark: SparkSession, args: Namespace) -> None:
     scorers = {"attack_classifier": classifiers.explain_flagged_flows} if args.explain else _SCORERS
     if store.label not in scorers:
         raise SystemExit(f"{args.target} holds no model of {' or '.join(scorers)}")
-    scorers[store.label](store.read("model"), read_flows(spark, args.data)).write.parquet(args.output)
+    scorers[store.label](
+        store.read("model"), read_flows(spark, _tables_in(spark, args.data))
+    ).write.parquet(args.output)
 
 
 def _show_table(spark: SparkSession, args: Namespace) -> None:
@@ -155,6 +187,25 @@ def _show_table(spark: SparkSession, args: Namespace) -> None:
         print(name, *store.folders(name), sep="\n    ")
 
 
+def _tables_in(spark: SparkSession, place: str) -> str:
+    """A data folder as it is. What an earlier command has loaded is given catalog names and read by them."""
+    if place.startswith(IN_CATALOG):
+        return place
+    prefix = f"at_{hashlib.sha256(place.encode()).hexdigest()[:12]}_"
+    if shop_load.holds_shop(spark, place):
+        shop_lifecycle.open_shop(spark, place, prefix)
+    elif flow_ingest.FLOWS in (store := open_store(spark, place)):
+        expose(store, flow_ingest.FLOWS, prefix + QUALIFIED_NAMES["network_traffic"])
+    else:
+        return place
+    return IN_CATALOG + prefix
+
+
+def _report_settings(args: Namespace) -> intrusion_analysis.Settings:
+    names = (setting.name for setting in fields(intrusion_analysis.Settings))
+    return intrusion_analysis.Settings(**{name: getattr(args, name) for name in names})
+
+
 def _given(function: Callable, **options: object) -> dict[str, object]:
     """The options that were given a value; the command ends if `function` does not take one of them."""
     given = {name: value for name, value in options.items() if value is not None}
@@ -183,37 +234,47 @@ def _parser() -> ArgumentParser:
     data, captures = "folder of <table>.parquet inputs", "folder of capture files"
     target = "folder in which the job keeps its tables"
 
-    query = command("query", _query, data=data)
+    tables = f"{data}, location of an earlier load, or catalog:PREFIX"
+    table_name = "name as namespace.table"
+
+    query = command("query", _query, data=tables)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--output", help="new Parquet folder for the result, which is otherwise shown")
     query.add_argument("--target", help=target)
-
-    for ingest in (
-        command("ingest-flows", _ingest_flows, input=captures, table="name as namespace.table", location=target),
-        command("load-new-captures", _load_new_captures, input=captures, target=target),
-    ):
-        ingest.set_defaults(types=RETYPED_COLUMNS)
-        ingest.add_argument(
+    query.add_argument("--batch-time", type=datetime.fromisoformat, help="ISO time for the rows that a write adds")
+
+    ingest = command("ingest-flows", _ingest_flows, input=captures, table=table_name, location=target)
+    load_new = command("load-new-captures", _load_new_captures, input=captures, target=target)
+    load_new.add_argument("--table", help=f"{table_name}, to give all flows loaded so far")
+    retype = command("retype-flows", _retype_flows, table=table_name, location=target)
+    retype.add_argument("--quarantine", action="store_true", help="if refused, set the bad rows aside and try again")
+    for typing in (ingest, load_new, retype):
+        typing.set_defaults(types=RETYPED_COLUMNS)
+        typing.add_argument(
             "--all-types", action="store_const", dest="types", const=ALL_NUMERIC_COLUMNS, help="type every number"
         )
 
-    analyse = command("analyse-intrusions", _analyse_intrusions, input=captures, output=target)
-    for setting in fields(intrusion_analysis.Settings):
-        kind = {"action": "store_true"} if isinstance(setting.default, bool) else {"type": int, "metavar": "N"}
-        analyse.add_argument(
-            f"--{setting.name.replace('_', '-')}", default=setting.default, help="default: %(default)s", **kind
-        )
+    for reporting in (
+        command("analyse-intrusions", _analyse_intrusions, input=captures, output=target),
+        command("report-intrusions", _report_intrusions, data=tables, output=target),
+    ):
+        for setting in fields(intrusion_analysis.Settings):
+            kind = {"action": "store_true"} if isinstance(setting.default, bool) else {"type": int, "metavar": "N"}
+            reporting.add_argument(
+                f"--{setting.name.replace('_', '-')}", default=setting.default, help="default: %(default)s", **kind
+            )
 
     load = command("load-shop", _load_shop, data=data, location=target)
     load.add_argument("--prefix", default="", help="put before each namespace, such as staging_")
     load.add_argument("--buckets", type=int, help="bucket new tables by their key, so that joins need no shuffle")
 
-    change = command("change-shop", _change_shop, stored=data, incoming=data, target=target)
-    change.add_argument("--batch-time", required=True, type=datetime.fromisoformat, help="ISO time; names the batch")
+    change = command("change-shop", _change_shop, stored=tables, incoming=data)
+    change.add_argument("--target", help=f"{target}; by default a loaded shop is changed where it is")
+    change.add_argument("--batch-time", required=True, type=datetime.fromisoformat, help="ISO time for new rows")
     change.add_argument("--stages", nargs="+", choices=shop_changes.STAGES, help="in place of the usual sequence")
     change.add_argument("--no-audit", dest="audit", action="store_false", help="check only the rows that are added")
 
-    report = command("report-shop", _report_shop, stored=data, output=target)
+    report = command("report-shop", _report_shop, stored=tables, output=target)
     report.add_argument("--changes", help="target of change-shop, to report on its latest state")
 
     stream = command("stream", _stream, input=f"{captures} for flow-ingest, otherwise {data}", target=target)

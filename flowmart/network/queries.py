@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmart.network import breakdowns, cleaning, detections, hosts, reports, sketches
+from flowmart.network import blocklists, breakdowns, cleaning, detections, hosts, reports, sketches
 from flowmart.operators.columns import profile_columns
 from flowmart.sources.store import open_store
 from flowmart.sources.tables import read_flows, read_table
@@ -187,3 +187,8 @@ def approx_unique_sources(spark: SparkSession, data_dir: str, target: str | None
     store = open_store(spark, target or fresh_folder(spark, "sketches"))
     published = store.publish({"daily_sources": sketches.daily_source_sketches(read_flows(spark, data_dir))})
     return sketches.approx_unique_sources(published.read("daily_sources"))
+
+
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, what blocking the twenty worst sources known so far would have stopped."""
+    return blocklists.blocklist_backtest(read_flows(spark, data_dir))

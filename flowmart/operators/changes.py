@@ -13,7 +13,7 @@ from flowmart.functions.logic import any_of, present
 from flowmart.functions.numbers import or_zero
 from flowmart.operators.constraints import TableSpec, key_text, screen
 from flowmart.operators.ordered import number_rows
-from flowmart.operators.relational import overall, union_all
+from flowmart.operators.relational import union_all
 from flowmart.sources.tables import Tables
 from flowmart.sources.workspace import materialize
 
@@ -50,7 +50,7 @@ def conform(rows: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
 
 def assign_serial_ids(table: DataFrame, rows: DataFrame, order: str) -> DataFrame:
     """Add an `id` that counts up in `order` from the largest one in `table`, or from 1 if there is none."""
-    highest = overall(table, or_zero(F.max("id")))
+    (highest,) = table.agg(or_zero(F.max("id"))).first()
     return number_rows(rows, [order], "id").withColumn("id", F.col("id") + highest)
 
 
@@ -86,9 +86,9 @@ def insert(tables: Tables, spec: TableSpec, rows: DataFrame, order: str, batch_t
     for key in given_keys:
         added = skip_conflicts(table, added, key, order)
     if spec.serial and "id" not in rows.columns:
-        added = assign_serial_ids(table, added, order)
-    if added is not valid:
-        added = materialize(conform(added, spec, order))
+        added = conform(assign_serial_ids(table, added, order), spec, order)
+    elif given_keys:
+        added = materialize(added)
     if given_keys:
         skipped = valid.join(added, order, "left_anti")
         refused = refused.unionByName(skipped.select(order, F.lit("key_taken").alias("reason")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from flowmart.functions.logic import any_of, present
 from flowmart.functions.text import is_uuid
 from flowmart.operators.relational import lookup_join, union_all
 from flowmart.sources.tables import Tables
+from flowmart.sources.workspace import materialize
 
 
 class ForeignKey(NamedTuple):
@@ -133,35 +134,54 @@ def screen(rows: DataFrame, spec: TableSpec, parents: Tables, filled_later: Sequ
     return joined.select(*rows.columns, F.when(any_of(rule.broken for rule in rules), reasons).alias("reason"))
 
 
-def audit(tables: Tables, specs: Iterable[TableSpec]) -> DataFrame:
-    """`table_name`, `row_key`, `column_name` and `problem` of every broken constraint in the tables."""
-    return union_all(_audit_table(tables, spec).select(F.lit(spec.name).alias("table_name"), "*") for spec in specs)
+def audit(tables: Tables, specs: Iterable[TableSpec], changed_keys: Tables | None = None) -> DataFrame:
+    """`table_name`, `row_key`, `column_name` and `problem` of every broken constraint in the tables.
+
+    Given the primary keys of the added, updated and deleted rows by table, only constraints that involve
+    those rows are checked. Other rows then take part through their key columns alone.
+    """
+    return union_all(
+        found.select(F.lit(spec.name).alias("table_name"), "*")
+        for spec in specs
+        for found in _audit_table(tables, spec, changed_keys)
+    )
 
 
-def require_no_new_violations(before: Tables, after: Tables, specs: Sequence[TableSpec]) -> None:
+def require_no_new_violations(
+    before: Tables, after: Tables, specs: Sequence[TableSpec], changed_keys: Tables | None = None
+) -> None:
     """Raise `ConstraintError` if `after` breaks a constraint in a way that `before` did not."""
-    found = audit(after, specs)
+    found = materialize(audit(after, specs, changed_keys))
     if found.isEmpty():
         return
-    examples = found.exceptAll(audit(before, specs)).take(5)
+    examples = found.subtract(audit(before, specs, changed_keys)).take(5)
     if examples:
         raise ConstraintError(f"the change breaks constraints, for example: {[tuple(row) for row in examples]}")
 
 
-def _audit_table(tables: Tables, spec: TableSpec) -> DataFrame:
-    rows = tables[spec.name]
+def _audit_table(tables: Tables, spec: TableSpec, changed_keys: Tables | None) -> Iterator[DataFrame]:
+    rows, primary_key = tables[spec.name], list(spec.primary_key)
 
     def findings(offenders: DataFrame, key: Sequence[str], column: str, problem: str) -> DataFrame:
         return offenders.select(
             key_text(key).alias("row_key"), F.lit(column).alias("column_name"), F.lit(problem).alias("problem")
         )
 
-    found = [violations(rows, row_rules(spec), key_text(spec.primary_key).alias("row_key"))]
-    for key in (spec.primary_key, *spec.unique):
-        found.append(findings(repeated_keys(rows, key), key, "/".join(key), "repeated"))
+    def sharing(key: Sequence[str], others: DataFrame) -> DataFrame:
+        return rows if changed_keys is None else lookup_join(rows, others.select(*key), key, "left_semi")
+
+    if changed_keys is None or spec.name in changed_keys:
+        changed = sharing(primary_key, (changed_keys or tables)[spec.name])
+        yield violations(changed, row_rules(spec), key_text(primary_key).alias("row_key"))
+        yield findings(repeated_keys(changed, primary_key), primary_key, "/".join(primary_key), "repeated")
+        for key in spec.unique:
+            yield findings(repeated_keys(sharing(key, changed), key), key, "/".join(key), "repeated")
+        for column, parent, _ in spec.foreign_keys:
+            yield findings(orphans(changed, column, tables[parent]), primary_key, column, "no_parent")
     for column, parent, _ in spec.foreign_keys:
-        found.append(findings(orphans(rows, column, tables[parent]), spec.primary_key, column, "no_parent"))
-    return union_all(found)
+        if changed_keys and parent in changed_keys:
+            deleted = orphans(changed_keys[parent].select(F.col("id").alias(column)), column, tables[parent])
+            yield findings(rows.join(deleted, column, "left_semi"), primary_key, column, "no_parent")
 
 
 def _applicable(constraints: Iterable[Rule | ForeignKey], rows: DataFrame) -> list:

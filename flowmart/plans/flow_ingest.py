@@ -65,6 +65,15 @@ def load_new_captures(
     return store
 
 
+def grow_flow_table(
+    spark: SparkSession, input_folder: str, table: str, location: str, types: Types = RETYPED_COLUMNS
+) -> Snapshot:
+    """Run `load_new_captures`, and let the catalog name `namespace.table` give all flows loaded so far."""
+    store = load_new_captures(spark, input_folder, location, types)
+    expose(store, FLOWS, table)
+    return store
+
+
 def reconcile_log(store: Snapshot) -> DataFrame:
     """The load log beside the rows and attacks that the flow table really holds for each capture."""
     counted = store.read(FLOWS).groupBy("file_name")

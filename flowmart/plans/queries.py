@@ -2,7 +2,7 @@
 
 Each publishes to `target`, or to a new place in the shared folder, and answers from what it wrote.
 Catalog names that are not given are likewise new. The data folder is never changed.
-All of them share one batch time, so a target takes each kind of write once.
+A target decides each request once. Given new ones it answers for those, and otherwise as it last did.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmart.functions.times import instant
 from flowmart.operators.constraints import TableSpec
+from flowmart.plans.flow_export import export_flows, read_export
 from flowmart.plans.shop_changes import apply_batch, changed_rows, control_totals, current_state
+from flowmart.plans.shop_lifecycle import run_lifecycle
 from flowmart.plans.shop_load import load_counts, load_shop
 from flowmart.plans.shop_reports import report_totals, write_shop_reports
 from flowmart.shop import orders, writes
@@ -22,9 +23,10 @@ from flowmart.shop.incoming import read_incoming
 from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, REVIEWS, read_shop
 from flowmart.sources.catalog import expose
 from flowmart.sources.store import Snapshot
+from flowmart.sources.tables import read_flows
 from flowmart.sources.workspace import fresh_folder, fresh_name
 
-# The time that these queries give their batch; `apply_batch` takes any.
+# The time that these queries give their batch unless told another.
 BATCH_TIME = datetime(2025, 1, 8, tzinfo=timezone.utc)
 
 
@@ -38,10 +40,12 @@ def shop_tables_load(
     return load_counts(load_shop(spark, shop, location, prefix))
 
 
-def shop_changes_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def shop_changes_run(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """Apply the whole batch of incoming writes, and give each table's size and control total."""
     shop = read_shop(spark, data_dir)
-    store = apply_batch(spark, shop, read_incoming(spark, data_dir), BATCH_TIME, target or fresh_folder(spark, "shop"))
+    store = apply_batch(spark, shop, read_incoming(spark, data_dir), batch_time, target or fresh_folder(spark, "shop"))
     return control_totals(shop, current_state(store, shop))
 
 
@@ -51,83 +55,147 @@ def shop_reports_run(spark: SparkSession, data_dir: str, target: str | None = No
     return report_totals(write_shop_reports(spark, read_shop(spark, data_dir), output_folder))
 
 
-def place_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def shop_lifecycle_run(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    batch_time: datetime = BATCH_TIME,
+    prefix: str | None = None,
+) -> DataFrame:
+    """Load the shop, apply the incoming writes and write the reports, all on the same named tables."""
+    prefix = f"{fresh_name('shop')}_" if prefix is None else prefix
+    shop, incoming = read_shop(spark, data_dir), read_incoming(spark, data_dir)
+    return run_lifecycle(spark, shop, incoming, batch_time, target or fresh_folder(spark, "shop"), prefix)
+
+
+def flow_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Export the flows as CSV files for a database, and read them back."""
+    output_folder = target or fresh_folder(spark, "export")
+    export_flows(read_flows(spark, data_dir), output_folder)
+    return read_export(spark, output_folder)
+
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge accounts whose emails differ only in case or padding, and give each one's orders and reviews."""
+    return _outcomes(spark, data_dir, target, BATCH_TIME, writes.merge_accounts)
+
+
+def place_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """Place the incoming orders, and give each request's status with the items and units that it took."""
-    return _outcomes(spark, data_dir, target, orders.place_orders)
+    return _outcomes(spark, data_dir, target, batch_time, orders.place_orders)
 
 
-def insert_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def insert_products(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """The next catalog, with the `request_id` that added each new product."""
-    return _grown_table(spark, data_dir, target, writes.insert_products, CATALOG)
+    return _grown_table(spark, data_dir, target, batch_time, writes.insert_products, CATALOG)
 
 
-def insert_accounts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def insert_accounts(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """The next accounts table, with the `request_id` that added each new account."""
-    return _grown_table(spark, data_dir, target, writes.insert_accounts, ACCOUNTS)
+    return _grown_table(spark, data_dir, target, batch_time, writes.insert_accounts, ACCOUNTS)
 
 
-def insert_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def insert_reviews(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """The next reviews table, with the `request_id` that added each new review."""
-    return _grown_table(spark, data_dir, target, writes.insert_reviews, REVIEWS)
+    return _grown_table(spark, data_dir, target, batch_time, writes.insert_reviews, REVIEWS)
 
 
-def insert_order_items(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def insert_order_items(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """The next items table, with the `line_id` that added each new item."""
-    return _grown_table(spark, data_dir, target, writes.insert_order_items, ITEMS)
+    return _grown_table(spark, data_dir, target, batch_time, writes.insert_order_items, ITEMS)
 
 
-def insert_orders_returning(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def insert_orders_returning(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """Insert the orders that came without an id, and return them under the ids that they were given."""
-    added = _outcomes(spark, data_dir, target, writes.insert_orders_returning)
+    added = _outcomes(spark, data_dir, target, batch_time, writes.insert_orders_returning)
     return added.select("request_id", F.col("id").alias("order_id"), "customer_id", "order_date", "total_amount")
 
 
-def soft_delete(spark: SparkSession, data_dir: str, target: str | None = None, table: str | None = None) -> DataFrame:
+def soft_delete(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    batch_time: datetime = BATCH_TIME,
+    table: str | None = None,
+) -> DataFrame:
     """Flag the requested accounts as deleted, and read the next accounts table by its catalog name."""
-    store = _apply(spark, data_dir, target, writes.soft_delete)
+    store = _apply(spark, data_dir, target, batch_time, writes.soft_delete)
     return expose(store, ACCOUNTS.name, table or f"{fresh_name('shop')}_{ACCOUNTS.qualified_name}")
 
 
-def adjust_stock(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def adjust_stock(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """Apply one net stock change per product, and give each product's stock before and after."""
-    return _outcomes(spark, data_dir, target, writes.adjust_stock)
+    return _outcomes(spark, data_dir, target, batch_time, writes.adjust_stock)
 
 
-def stock_changes_in_order(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stock_changes_in_order(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """Apply the stock changes one by one, and give each one's outcome and the stock after it."""
-    return _outcomes(spark, data_dir, target, writes.stock_changes_in_order)
+    return _outcomes(spark, data_dir, target, batch_time, writes.stock_changes_in_order)
 
 
-def delete_cascade(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def delete_cascade(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """Delete the requested products and accounts, and give the outcome for each and for their reviews."""
-    return _outcomes(spark, data_dir, target, writes.delete_cascade)
+    return _outcomes(spark, data_dir, target, batch_time, writes.delete_cascade)
 
 
-def change_request_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def change_request_feed(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_time: datetime = BATCH_TIME
+) -> DataFrame:
     """Apply every kind of change request, and list the rows that were inserted, updated or deleted."""
     stages = writes.insert_reviews, writes.soft_delete, writes.adjust_stock, writes.delete_cascade
-    before = read_shop(spark, data_dir)
-    after = current_state(_apply(spark, data_dir, target, *stages), before)
-    return changed_rows(before, after, [CATALOG, ACCOUNTS, REVIEWS])
-
-
-def _apply(spark: SparkSession, data_dir: str, target: str | None, *stages: writes.Stage) -> Snapshot:
+    store, before = _apply(spark, data_dir, target, batch_time, *stages), read_shop(spark, data_dir)
+    logged = {
+        CATALOG.name: store.read("adjust_stock").where(F.col("net_delta") != 0),
+        ACCOUNTS.name: store.read("soft_delete"),
+        REVIEWS.name: store.read("insert_reviews"),
+    }
+    deletes = store.read("delete_cascade")
+    keys = {
+        name: rows.select("id").union(deletes.where(F.col("table_name") == name).select("id"))
+        for name, rows in logged.items()
+    }
+    return changed_rows(before, current_state(store, before), keys)
+
+
+def _apply(
+    spark: SparkSession, data_dir: str, target: str | None, batch_time: datetime, *stages: writes.Stage
+) -> Snapshot:
     shop, incoming = read_shop(spark, data_dir), read_incoming(spark, data_dir)
-    return apply_batch(spark, shop, incoming, BATCH_TIME, target or fresh_folder(spark, "shop"), stages, audit=False)
+    return apply_batch(spark, shop, incoming, batch_time, target or fresh_folder(spark, "shop"), stages, audit=False)
 
 
 def _logged(store: Snapshot, stage: writes.Stage) -> DataFrame:
-    return store.read(stage.__name__).where(F.col("batch_time") == instant(BATCH_TIME)).drop("batch_time")
+    return store.read_last_part(stage.__name__).drop("batch_time")
 
 
-def _outcomes(spark: SparkSession, data_dir: str, target: str | None, stage: writes.Stage) -> DataFrame:
-    return _logged(_apply(spark, data_dir, target, stage), stage)
+def _outcomes(
+    spark: SparkSession, data_dir: str, target: str | None, batch_time: datetime, stage: writes.Stage
+) -> DataFrame:
+    return _logged(_apply(spark, data_dir, target, batch_time, stage), stage)
 
 
 def _grown_table(
-    spark: SparkSession, data_dir: str, target: str | None, stage: writes.Stage, spec: TableSpec
+    spark: SparkSession, data_dir: str, target: str | None, batch_time: datetime, stage: writes.Stage, spec: TableSpec
 ) -> DataFrame:
-    """The published table, with the id of the incoming row behind each row that the stage added."""
-    store, key = _apply(spark, data_dir, target, stage), list(spec.primary_key)
-    origins = _logged(store, stage).drop(*(name for name in spec.columns if name not in key))
-    return store.read(spec.name).join(origins, key, "left")
+    """The table as the stage's last run found it, and the rows that it added, each with the id of its incoming row."""
+    store = _apply(spark, data_dir, target, batch_time, stage)
+    earlier = current_state(store.before_last_write(stage.__name__), read_shop(spark, data_dir))
+    return earlier[spec.name].unionByName(_logged(store, stage), allowMissingColumns=True)

@@ -16,11 +16,12 @@ from flowmart.operators.changes import differences
 from flowmart.operators.constraints import TableSpec, require_no_new_violations
 from flowmart.operators.relational import overall, union_all
 from flowmart.shop import writes
+from flowmart.shop.incoming import Intake
 from flowmart.shop.orders import place_orders
 from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, SPECS
 from flowmart.sources.store import Snapshot, open_store
-from flowmart.sources.tables import Tables, literal_table
-from flowmart.sources.workspace import materialize
+from flowmart.sources.tables import TableFolder, Tables
+from flowmart.sources.workspace import materialize, scratch_scope
 
 # Parents enter before their children, and deliveries before the orders that need them.
 BATCH_STAGES = (
@@ -32,14 +33,24 @@ BATCH_STAGES = (
     place_orders,
     writes.insert_order_items,
 )
-STAGES = {
-    stage.__name__: stage
-    for stage in (*BATCH_STAGES, writes.insert_orders_returning, writes.adjust_stock, writes.delete_cascade)
+_OTHER_STAGES = writes.insert_orders_returning, writes.adjust_stock, writes.delete_cascade, writes.merge_accounts
+STAGES = {stage.__name__: stage for stage in (*BATCH_STAGES, *_OTHER_STAGES)}
+
+# The requests that each stage decides. Stages with the same queue are alternatives.
+_INTAKES = {
+    "insert_products": Intake("products", "new_products"),
+    "insert_accounts": Intake("accounts", "new_accounts"),
+    "insert_reviews": Intake("reviews", "change_requests", "kind = 'add_review'"),
+    "soft_delete": Intake("soft_deletes", "change_requests", "kind = 'soft_delete'"),
+    "delete_cascade": Intake("deletes", "change_requests", "kind IN ('delete_product', 'delete_account')"),
+    "adjust_stock": Intake("stock", "change_requests", "kind = 'adjust_stock'"),
+    "stock_changes_in_order": Intake("stock", "change_requests", "kind = 'adjust_stock'"),
+    "place_orders": Intake("orders", "new_orders"),
+    "insert_orders_returning": Intake("orders", "new_orders", "order_id IS NULL"),
+    "insert_order_items": Intake("extra_items", "new_orders"),
 }
-# Stages that act on the same requests, so that a batch may go through only one of each set.
-_ALTERNATIVES = ({"adjust_stock", "stock_changes_in_order"}, {"insert_orders_returning", "place_orders"})
 
-APPLIED_STAGES = "applied_stages"
+DECIDED_REQUESTS = "decided_requests"
 REFUSED_REQUESTS = "refused_requests"
 
 _log = logging.getLogger(__name__)
@@ -61,46 +72,53 @@ def apply_batch(
 ) -> Snapshot:
     """Run the stages in order, each on what the one before left, and publish one new version.
 
-    `stored` is the state before the first batch and is never written to. Later batches go on from
-    the latest version in `target`, where a table that only gains rows is appended to.
+    `stored` is the state before the first batch and is never written to. Later batches go on from the
+    latest version in `target`. A table that only gains rows is not copied: the version lists the
+    folder that holds it, which must therefore stay, and a new one with the added rows.
 
-    Beside the changed tables, the version adds to `refused_requests`, `applied_stages` and a table
-    of outcomes named after each stage. A batch is known by its `batch_time`: a stage that has been
-    applied for that time is skipped, so a job may be run again wherever it stopped.
+    Beside the changed tables, the version adds to `decided_requests`, `refused_requests` and a table of
+    outcomes named after each stage. A request is decided once, applied or not, whichever batches carry it.
+    So a job may be run again wherever it stopped, and nothing is published if no request is new.
 
-    Stages validate the rows that they add. With `audit`, the whole new state is checked as well,
-    and nothing is published if it breaks a constraint that the former state kept.
+    Stages validate the rows that they add. With `audit`, all changed rows are checked against the new
+    state as well, and nothing is published if it breaks a constraint that the former state kept.
     """
+    queues = [_INTAKES[stage.__name__].queue for stage in stages if stage.__name__ in _INTAKES]
+    if len(set(queues)) < len(queues):
+        raise ValueError("these stages would apply the same requests twice")
     store = open_store(spark, target)
-    done = _applied_stages(store, batch_time)
-    pending = [stage for stage in dict.fromkeys(stages) if stage.__name__ not in done]
-    for alternatives in _ALTERNATIVES:
-        if alternatives <= done | {stage.__name__ for stage in pending}:
-            raise ValueError(f"{' and '.join(sorted(alternatives))} would apply the same requests twice")
-    if done:
-        _log.info("already applied to %s for %s: %s", target, batch_time, ", ".join(sorted(done)))
-    if not pending:
-        return store
-
     before = current_state(store, stored)
     changed: dict[str, DataFrame] = {}
     state = ChainMap(changed, before)
-    changes: dict[str, writes.Change] = {}
-    for stage in pending:
-        change = changes[stage.__name__] = stage(state, incoming, batch_time)
-        read_again = audit or stage is not pending[-1]
-        changed |= {name: materialize(rows) if read_again else rows for name, rows in change.replaced.items()}
-        changed |= {name: state[name].unionByName(rows) for name, rows in change.added.items()}
-    if audit:
-        require_no_new_violations(before, state, SPECS)
-
-    appended = {name: rows for name, rows in _pure_additions(list(changes.values())).items() if name in store}
-    replaced = {name: rows for name, rows in changed.items() if name not in appended}
-    return store.publish(replaced, appended | _logs(spark, changes, batch_time))
 
-
-def control_totals(before: Tables, after: Tables) -> DataFrame:
-    """For each table, its rows in two states and a sum over the second by which to check a batch."""
+    with scratch_scope():
+        pending = {
+            stage: unseen for stage in stages if (unseen := _unseen(store, stage.__name__, incoming)) is not None
+        }
+        if not pending:
+            _log.info("%s has already decided every request of this batch", target)
+            return store
+
+        changes: dict[str, writes.Change] = {}
+        for stage, requests in pending.items():
+            change = changes[stage.__name__] = stage(state, requests, batch_time)
+            read_again = audit or len(changes) < len(pending)
+            changed |= {name: materialize(rows) if read_again else rows for name, rows in change.replaced.items()}
+            changed |= {name: state[name].unionByName(rows) for name, rows in change.added.items()}
+        if audit:
+            require_no_new_violations(before, state, SPECS, _changed_keys(before, state, list(changes.values())))
+
+        additions = _pure_additions(list(changes.values()))
+        for name in additions.keys() - store.tables.keys():
+            if isinstance(stored, TableFolder) and (folder := stored.folder(name)):
+                store = store.with_base(name, folder, stored[name].schema)
+        appended = {name: rows for name, rows in additions.items() if name in store}
+        replaced = {name: rows for name, rows in changed.items() if name not in appended}
+        return store.publish(replaced, appended | _logs(changes, pending, batch_time))
+
+
+def table_totals(shop: Tables) -> DataFrame:
+    """Each `table_name` with its `row_count` and a `control_total` by which to check a batch."""
     totals = {
         CATALOG.name: total("stock_quantity"),
         REVIEWS.name: total("rank"),
@@ -109,28 +127,57 @@ def control_totals(before: Tables, after: Tables) -> DataFrame:
         ITEMS.name: total("quantity"),
     }
     return union_all(
-        after[name].agg(
+        shop[name].agg(
             F.lit(name).alias("table_name"),
-            overall(before[name], F.count("*")).alias("rows_before"),
-            F.count("*").alias("rows_after"),
+            F.count("*").alias("row_count"),
             control.cast("decimal(38,2)").alias("control_total"),
         )
         for name, control in totals.items()
     )
 
 
-def changed_rows(before: Tables, after: Tables, specs: Sequence[TableSpec] = SPECS) -> DataFrame:
-    """Every row that differs between two states, by `table_name`: a change feed for other systems."""
-    return union_all(
-        differences(before[spec.name], after[spec.name], spec).select(F.lit(spec.name).alias("table_name"), "*")
-        for spec in specs
+def control_totals(before: Tables, after: Tables) -> DataFrame:
+    """For each table, its rows in two states and the control total of the second."""
+    sizes = (F.when(F.col("table_name") == spec.name, overall(before[spec.name], F.count("*"))) for spec in SPECS)
+    return table_totals(after).select(
+        "table_name", F.coalesce(*sizes).alias("rows_before"), F.col("row_count").alias("rows_after"), "control_total"
     )
 
 
-def _applied_stages(store: Snapshot, batch_time: datetime) -> set[str]:
-    if APPLIED_STAGES not in store:
-        return set()
-    return {row.stage for row in store.read(APPLIED_STAGES).where(F.col("batch_time") == instant(batch_time)).collect()}
+def changed_rows(before: Tables, after: Tables, keys: Tables) -> DataFrame:
+    """How the rows with the given primary keys, by table, differ between two states: a feed for other systems."""
+
+    def feed(spec: TableSpec) -> DataFrame:
+        old, new = (
+            state[spec.name].join(keys[spec.name], list(spec.primary_key), "left_semi") for state in (before, after)
+        )
+        return differences(old, new, spec).select(F.lit(spec.name).alias("table_name"), "*")
+
+    return union_all(feed(spec) for spec in SPECS if spec.name in keys)
+
+
+def _unseen(store: Snapshot, stage: str, incoming: Tables) -> Tables | None:
+    """The incoming tables without what has been decided; None if the stage has run before and has nothing to do."""
+    intake = _INTAKES.get(stage)
+    if intake is None or DECIDED_REQUESTS not in store:
+        return incoming
+    unseen = intake.without(incoming, store.read(DECIDED_REQUESTS).where(F.col("queue") == intake.queue))
+    return None if stage in store and intake.request_ids(unseen).isEmpty() else unseen
+
+
+def _changed_keys(before: Tables, after: Tables, changes: Sequence[writes.Change]) -> Tables:
+    """By table, the primary keys of all rows that may have been added, updated or deleted."""
+    keys = {}
+    for spec in SPECS:
+        rows = [change.added[spec.name] for change in changes if spec.name in change.added]
+        for change in changes:
+            if spec.name in change.touched:
+                rows.append(change.touched[spec.name])
+            elif spec.name in change.replaced:
+                rows += before[spec.name], after[spec.name]
+        if rows:
+            keys[spec.name] = materialize(union_all(part.select(*spec.primary_key) for part in rows))
+    return keys
 
 
 def _pure_additions(changes: Sequence[writes.Change]) -> dict[str, DataFrame]:
@@ -143,11 +190,21 @@ def _pure_additions(changes: Sequence[writes.Change]) -> dict[str, DataFrame]:
     return {name: union_all(parts) for name, parts in added.items() if name not in rewritten}
 
 
-def _logs(spark: SparkSession, changes: dict[str, writes.Change], batch_time: datetime) -> dict[str, DataFrame]:
+def _logs(changes: dict[str, writes.Change], requests: dict[writes.Stage, Tables], batch_time: datetime) -> Tables:
     logs = {stage: change.outcomes for stage, change in changes.items()}
-    logs[APPLIED_STAGES] = literal_table(spark, [(stage,) for stage in changes], "stage string").coalesce(1)
-    logs[REFUSED_REQUESTS] = union_all(
+    refusals = [
         change.refused.toDF("row_id", "reason").select(F.lit(stage).alias("stage"), "*")
         for stage, change in changes.items()
-    )
+        if change.refused is not None
+    ]
+    decided = [
+        intake.request_ids(incoming).select(F.lit(intake.queue).alias("queue"), "request_id")
+        for stage, incoming in requests.items()
+        if (intake := _INTAKES.get(stage.__name__))
+    ]
+    logs |= {
+        name: union_all(parts)
+        for name, parts in {REFUSED_REQUESTS: refusals, DECIDED_REQUESTS: decided}.items()
+        if parts
+    }
     return {name: rows.withColumn("batch_time", instant(batch_time)) for name, rows in logs.items()}

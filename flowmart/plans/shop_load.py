@@ -6,20 +6,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowmart.functions.logic import present
 from flowmart.operators.changes import conform
-from flowmart.operators.constraints import key_text, repeated_keys, screen
-from flowmart.operators.relational import overall, union_all
-from flowmart.shop.schema import SPECS
+from flowmart.operators.constraints import TableSpec, repeated_keys, screen
+from flowmart.operators.relational import lookup_join, overall, union_all
+from flowmart.shop.schema import SPECS, read_shop
 from flowmart.sources.catalog import append_rows, create_table
-from flowmart.sources.files import pin_settings
+from flowmart.sources.files import pin_settings, pinned_settings
 from flowmart.sources.store import Snapshot, open_store
-from flowmart.sources.tables import Tables
+from flowmart.sources.tables import IN_CATALOG, SCHEMAS, Tables
 from flowmart.sources.workspace import materialize
 
-REPEATED_KEYS = "repeated_keys"
-
 
 class ShopLoad(NamedTuple):
     """The loaded tables and what the load set aside, both under the names of the input tables."""
@@ -35,38 +34,50 @@ def load_shop(
 
     A row that breaks a rule, or whose parent is not loaded, is set aside with its `reason`. A row
     whose primary key is present is skipped, so a repeated or resumed load adds nothing twice.
-    Accounts that share an email keep their place, since orders may refer to either, but the email
-    is listed in the `repeated_keys` table beside the rejects.
+    Of accounts that share an email, the one loaded earlier or else the one with the lowest id is taken.
 
     Tables that do not exist yet are stored under `location`. With `buckets`, which is fixed for a
-    location, orders and their items land in matching buckets, and join without a shuffle.
+    location, orders and their items land in matching buckets, and join without a shuffle. Once a batch
+    of changes has been applied there, further rows must come as a batch too.
     """
+    if open_store(spark, changes_folder(location)).version:
+        raise ValueError(f"the shop in {location} has been changed since it was loaded")
     pin_settings(spark, location, buckets=buckets)
+    open_loaded_shop(spark, location, prefix)
     loaded, set_aside = {}, {}
     for spec in SPECS:
-        table = prefix + spec.qualified_name
-        namespace, name = spec.qualified_name.split(".")
-        rows, key = source[spec.name], list(spec.primary_key)
-        schema = conform(rows, spec).schema
-        create_table(spark, table, schema, f"{location}/{namespace}/{name}", f"{location}/{namespace}", buckets)
-
-        screened = materialize(screen(rows.join(spark.table(table), key, "left_anti"), spec, loaded))
+        table, key = prefix + spec.qualified_name, list(spec.primary_key)
+        offered = source[spec.name].join(spark.table(table), key, "left_anti")
+        screened = materialize(_mark_taken_keys(screen(offered, spec, loaded), spark.table(table), spec))
         missing = conform(screened.where(F.col("reason").isNull()), spec).dropDuplicates(key)
         # Rows are gathered by bucket, or every task would write a file for every bucket.
         append_rows(table, missing.hint("rebalance", buckets, key[0]) if buckets else missing)
         loaded[spec.name] = spark.table(table)
         set_aside[spec.name] = screened.where(present("reason"))
-
-    set_aside[REPEATED_KEYS] = union_all(
-        repeated_keys(loaded[spec.name], key).select(
-            F.lit(spec.qualified_name).alias("table_name"), key_text(key).alias("key_value"), "holders"
-        )
-        for spec in SPECS
-        for key in spec.unique
-    )
     return ShopLoad(loaded, open_store(spark, f"{location}/rejects").publish(set_aside))
 
 
+def holds_shop(spark: SparkSession, folder: str) -> bool:
+    """Whether `load_shop` has been run with this location."""
+    return "buckets" in pinned_settings(spark, folder)
+
+
+def open_loaded_shop(spark: SparkSession, location: str, prefix: str = "") -> Tables:
+    """Give the tables under a location of `load_shop` their catalog names, where the session lacks them."""
+    pinned = pinned_settings(spark, location)["buckets"]
+    buckets = int(pinned) if pinned.isdigit() else None
+    for spec in SPECS:
+        namespace, name = spec.qualified_name.split(".")
+        home, schema = f"{location}/{namespace}", StructType.fromDDL(SCHEMAS[spec.name])
+        create_table(spark, prefix + spec.qualified_name, schema, f"{home}/{name}", home, buckets)
+    return read_shop(spark, IN_CATALOG + prefix)
+
+
+def changes_folder(location: str) -> str:
+    """The target in which the batches applied to a loaded shop are published."""
+    return f"{location}/changes"
+
+
 def load_counts(load: ShopLoad) -> DataFrame:
     """For each table, the rows that it now holds and those that this load rejected."""
     return union_all(
@@ -77,3 +88,16 @@ def load_counts(load: ShopLoad) -> DataFrame:
         )
         for spec in SPECS
     )
+
+
+def _mark_taken_keys(screened: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add to the `reason` of each row whose unique value a loaded row, or one with a lower id, already has."""
+    for key in spec.unique:
+        claims = union_all(
+            rows.select(*key, "id", F.lit(rows is screened).alias("is_new")) for rows in (table, screened)
+        )
+        holders = repeated_keys(claims, key, F.min(F.struct("is_new", "id"))["id"].alias("holder"))
+        taken = F.when(F.col("id") != F.col("holder"), F.concat_ws(", ", "reason", F.lit(f"{'/'.join(key)}: repeated")))
+        marked = lookup_join(screened, holders, key, "left").withColumn("reason", F.coalesce(taken, "reason"))
+        screened = marked.select(screened.columns)
+    return screened

@@ -30,7 +30,8 @@ def archive_reviews(spark: SparkSession, data_dir: str, target: str | None = Non
     target, table = target or fresh_folder(spark, "archive"), f"{fresh_name('archive')}.reviews"
     reviews = read_table(spark, data_dir, REVIEWS.name)
     create_table(spark, table, reviews.schema, f"{target}/reviews", target)
-    append_rows(table, reviews.join(spark.table(table), "id", "left_anti"))
+    # A deleted review's id may be given out again, so only the whole row tells whether it is archived.
+    append_rows(table, reviews.subtract(spark.table(table)))
     return spark.table(table)
 
 

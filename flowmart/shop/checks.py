@@ -126,9 +126,14 @@ def order_total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def email_key() -> Column:
+    """An account's email without padding and in lower case."""
+    return F.lower(F.trim("email")).alias("email_key")
+
+
 def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts that passed the unique email rule only because their emails differ in case or padding."""
-    keyed = accounts.select("id", "email", F.lower(F.trim("email")).alias("email_key"))
+    keyed = accounts.select("id", "email", email_key())
     shared = constraints.repeated_keys(keyed, ["email_key"], F.min("id").alias("first_id"))
     return lookup_join(keyed, shared, ["email_key"]).select(
         "id", "email", "email_key", "first_id", F.col("holders").alias("group_size")

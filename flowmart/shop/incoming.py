@@ -6,6 +6,9 @@ sending order, and rows that agree in it are copies.
 
 from __future__ import annotations
 
+from collections import ChainMap
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,27 @@ from flowmart.sources.tables import TableFolder, Tables
 INCOMING_TABLES = ("new_products", "new_accounts", "new_orders", "new_order_items", "change_requests")
 
 
+class Intake(NamedTuple):
+    """The requests that a stage decides: rows of a `table` that meet a SQL `condition`, recorded under a `queue`."""
+
+    queue: str
+    table: str
+    condition: str = "true"
+
+    def request_ids(self, incoming: Tables) -> DataFrame:
+        """The `request_id` of each such request."""
+        return incoming[self.table].where(self.condition).select("request_id").distinct()
+
+    def without(self, incoming: Tables, decided: DataFrame) -> Tables:
+        """The incoming tables without the requests that `decided` lists. An order's lines go with it."""
+        names = ("new_orders", "new_order_items") if self.table == "new_orders" else (self.table,)
+        unseen = {
+            name: incoming[name].join(decided, "request_id", "left_anti").select(incoming[name].columns)
+            for name in names
+        }
+        return ChainMap(unseen, incoming)
+
+
 def read_incoming(spark: SparkSession, data_dir: str) -> Tables:
     """The five tables of incoming writes in a data folder, by name."""
     return TableFolder(spark, data_dir, INCOMING_TABLES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowmart.functions.logic import present
 from flowmart.functions.numbers import percent
 from flowmart.operators.relational import top_k
+from flowmart.shop.incoming import read_incoming, requests_of
 from flowmart.shop.reports import customer_totals, line_total
 from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, read_stored
 from flowmart.sources.tables import literal_table, read_table
@@ -150,3 +151,10 @@ def rank_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of reviews for each of the five ranks, unused ones included."""
     counts = read_table(spark, data_dir, REVIEWS.name).groupBy("rank").agg(F.count("*").alias("reviews"))
     return literal_table(spark, RANK_NAMES, "rank smallint, meaning string").join(counts, "rank", "left").fillna(0)
+
+
+def stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock on hand, by product id, for each requested stock change before any is applied."""
+    requests = requests_of(read_incoming(spark, data_dir), "adjust_stock", "product_id")
+    stock = read_table(spark, data_dir, CATALOG.name).select(F.col("id").alias("product_id"), "stock_quantity")
+    return requests.join(stock, "product_id").select("request_id", "product_id", "stock_quantity")

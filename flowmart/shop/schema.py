@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.times import instant, wall_clock
 from flowmart.operators.constraints import ForeignKey, TableSpec
-from flowmart.sources.tables import TABLE_COLUMNS, TableFolder, Tables, read_table
+from flowmart.sources.tables import QUALIFIED_NAMES, TABLE_COLUMNS, TableFolder, Tables, read_table
 
 # The kinds of product that the shop sells.
 CATEGORIES = ("coffee", "mug", "t-shirt")
 
 CATALOG = TableSpec(
     name="product_catalog",
-    qualified_name="products.catalog",
+    qualified_name=QUALIFIED_NAMES["product_catalog"],
     columns=TABLE_COLUMNS["product_catalog"],
     serial=True,
     required=("name", "description", "category", "price", "stock_quantity"),
@@ -29,7 +29,7 @@ CATALOG = TableSpec(
 
 ACCOUNTS = TableSpec(
     name="customer_accounts",
-    qualified_name="customers.accounts",
+    qualified_name=QUALIFIED_NAMES["customer_accounts"],
     columns=TABLE_COLUMNS["customer_accounts"],
     serial=True,
     unique=(("email",),),
@@ -39,7 +39,7 @@ ACCOUNTS = TableSpec(
 
 REVIEWS = TableSpec(
     name="product_reviews",
-    qualified_name="products.reviews",
+    qualified_name=QUALIFIED_NAMES["product_reviews"],
     columns=TABLE_COLUMNS["product_reviews"],
     serial=True,
     required=("product_id", "customer_id", "review", "rank"),
@@ -52,7 +52,7 @@ REVIEWS = TableSpec(
 
 ORDERS = TableSpec(
     name="shop_orders",
-    qualified_name="sales.orders",
+    qualified_name=QUALIFIED_NAMES["shop_orders"],
     columns=TABLE_COLUMNS["shop_orders"],
     uuids=("id",),
     defaults={"id": lambda _: F.uuid(), "order_date": instant},
@@ -61,7 +61,7 @@ ORDERS = TableSpec(
 
 ITEMS = TableSpec(
     name="order_items",
-    qualified_name="sales.order_items",
+    qualified_name=QUALIFIED_NAMES["order_items"],
     columns=TABLE_COLUMNS["order_items"],
     primary_key=("order_id", "product_id"),
     checks={"quantity": lambda quantity: quantity > 0},

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from flowmart.functions.logic import present
 from flowmart.functions.numbers import INT_MAX, or_zero
-from flowmart.operators.changes import delete, insert, update_from, with_defaults
-from flowmart.operators.constraints import TableSpec
+from flowmart.operators.changes import delete, insert, update, update_from, with_defaults
+from flowmart.operators.constraints import TableSpec, repeated_keys
 from flowmart.operators.ledger import post_in_order
-from flowmart.operators.relational import union_all
+from flowmart.operators.relational import lookup_join, union_all
+from flowmart.shop.checks import email_key
 from flowmart.shop.incoming import lines_with_order_id, new_orders, new_reviews, once, requests_of
 from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, SPECS
 from flowmart.sources.tables import Tables
@@ -31,13 +32,15 @@ class Change:
 
     `outcomes` is the stage's own record of what it did. `refused` has two columns: the id of each
     incoming row that was not applied, and the reason. `added` holds rows to append and `replaced`
-    whole tables, both by table name.
+    whole tables, both by table name. For a replaced table, `touched` may narrow down the rows that
+    differ, by their primary key.
     """
 
     outcomes: DataFrame
-    refused: DataFrame
+    refused: DataFrame | None = None
     added: Tables = field(default_factory=dict)
     replaced: Tables = field(default_factory=dict)
+    touched: Tables = field(default_factory=dict)
 
 
 Stage = Callable[[Tables, Tables, datetime], Change]
@@ -79,6 +82,7 @@ def soft_delete(shop: Tables, incoming: Tables, batch_time: datetime) -> Change:
         outcomes=flags.join(accounts, "id", "left_semi"),
         refused=requests.join(accounts, "id", "left_anti").select("request_id", F.lit("not_found")),
         replaced={ACCOUNTS.name: update_from(accounts, flags)},
+        touched={ACCOUNTS.name: flags},
     )
 
 
@@ -102,6 +106,7 @@ def adjust_stock(shop: Tables, incoming: Tables, batch_time: datetime) -> Change
         outcomes=levels,
         refused=not_applied.select("request_id", _stock_refusal(present("old_stock"))),
         replaced={CATALOG.name: update_from(catalog, levels.where(net_delta != 0).select("id", "stock_quantity"))},
+        touched={CATALOG.name: levels.where(net_delta != 0)},
     )
 
 
@@ -133,6 +138,7 @@ def stock_changes_in_order(shop: Tables, incoming: Tables, batch_time: datetime)
         outcomes=ledger,
         refused=ledger.where(~applied).select("request_id", _stock_refusal(present("stock_after"))),
         replaced={CATALOG.name: update_from(catalog, closing)},
+        touched={CATALOG.name: closing},
     )
 
 
@@ -150,7 +156,39 @@ def delete_cascade(shop: Tables, incoming: Tables, batch_time: datetime) -> Chan
         .where(outcome != "deleted")
         .select("request_id", F.when(outcome == "refused", "still_in_use").otherwise(outcome))
     )
-    return Change(deletion.outcomes, refused, replaced=deletion.tables)
+    touched = {name: deletion.outcomes.where(F.col("table_name") == name) for name in deletion.tables}
+    return Change(deletion.outcomes, refused, replaced=deletion.tables, touched=touched)
+
+
+def merge_accounts(shop: Tables, incoming: Tables, batch_time: datetime) -> Change:
+    """Merge accounts whose emails differ only in case or padding. No incoming table is read.
+
+    The lowest id that is not deleted survives, or else the lowest. The others are soft-deleted, and their
+    orders and reviews move to it. The outcome has each such account with its rows before and after.
+    """
+    accounts = shop[ACCOUNTS.name]
+    keyed = accounts.select("id", "deleted", email_key())
+    first = F.min(F.struct(F.col("deleted").eqNullSafe(True), "id"))["id"].alias("survivor_id")
+    members = materialize(lookup_join(keyed, repeated_keys(keyed, ["email_key"], first), ["email_key"]))
+    survives = F.col("id") == F.col("survivor_id")
+    merged = members.where(~survives)
+
+    replaced = {ACCOUNTS.name: update_from(accounts, merged.select("id", F.lit(True).alias("deleted")))}
+    touched, tallies = {ACCOUNTS.name: merged}, []
+    for spec, noun in ((ORDERS, "orders"), (REVIEWS, "reviews")):
+        owned = shop[spec.name].join(
+            members.select(F.col("id").alias("customer_id"), "survivor_id"), "customer_id", "left"
+        )
+        moves = F.col("customer_id") != F.col("survivor_id")
+        replaced[spec.name] = update(owned, moves, {"customer_id": F.col("survivor_id")}).select(*spec.columns)
+        touched[spec.name] = owned.where(moves)
+        owners = F.stack(F.lit(2), "customer_id", F.lit(f"{noun}_before"), "survivor_id", F.lit(f"{noun}_after"))
+        tallies.append(owned.where(present("survivor_id")).select(owners.alias("id", "tally")))
+
+    names = ["orders_before", "reviews_before", "orders_after", "reviews_after"]
+    counts = union_all(tallies).groupBy("id").pivot("tally", names).count()
+    flagged = members.select("id", "survivor_id", (F.col("deleted") | ~survives).alias("deleted"))
+    return Change(flagged.join(counts, "id", "left").fillna(0, names), replaced=replaced, touched=touched)
 
 
 def _insert(shop: Tables, spec: TableSpec, rows: DataFrame, order: str, batch_time: datetime) -> Change:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,11 +24,8 @@ def create_table(
     The table is external, so rows already at `location` are kept and belong to it. With `buckets`,
     its rows are hashed by the first column into that many.
     """
-    namespace, dot, _ = table.rpartition(".")
-    if not dot:
-        raise ValueError(f"{table} is not of the form namespace.table")
+    _create_namespace(spark, table, namespace_location)
     layout = f"CLUSTERED BY ({_identifier(schema.names[0])}) INTO {buckets:d} BUCKETS" if buckets else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)} LOCATION {_uri(spark, namespace_location)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({schema.toNullable().toDDL()})"
         f" USING parquet {layout} LOCATION {_uri(spark, location)}"
@@ -41,16 +40,50 @@ def append_rows(table: str, rows: DataFrame) -> None:
 
 
 def expose(snapshot: Snapshot, name: str, table: str) -> DataFrame:
-    """Point the catalog name `table` at a published table, and return it as read by that name."""
-    spark = snapshot.spark
-    folder, *appended = snapshot.folders(name)
-    if appended:
-        raise ValueError(f"{name} is spread over several folders; publish it as a replacement first")
-    create_table(spark, table, snapshot.read(name).schema, folder, f"{snapshot.root}/_namespace")
-    spark.sql(f"ALTER TABLE {_identifier(table)} SET LOCATION {_uri(spark, folder)}")
+    """Let the catalog name `table` give a published table, and return it as read by that name.
+
+    The name is a view over external tables that list the folders, so it changes from one version to
+    the next in a single step, also when rows were appended or types have changed.
+    """
+    spark, schema, home = snapshot.spark, snapshot.read(name).schema, f"{snapshot.root}/_namespace"
+    folders, selects = snapshot.folders(name), []
+    if base := snapshot.base(name):
+        create_table(spark, first := f"{table}_{_tag(base)}", schema, folders.pop(0), home)
+        selects.append(f"SELECT * FROM {_identifier(first)}")
+
+    _create_namespace(spark, table, home)
+    parts = _identifier(f"{table}_{_tag(snapshot.root, name, schema.simpleString())}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {parts} ({schema.toNullable().toDDL()}, _part STRING)"
+        f" USING parquet PARTITIONED BY (_part) LOCATION {_uri(spark, f'{snapshot.root}/{name}')}"
+    )
+    listed = " ".join(f"PARTITION (_part = '{_tag(folder)}') LOCATION {_uri(spark, folder)}" for folder in folders)
+    spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {listed}")
+    selects.append(
+        f"SELECT * EXCEPT (_part) FROM {parts} WHERE _part IN ({', '.join(repr(_tag(one)) for one in folders)})"
+    )
+
+    if spark.catalog.tableExists(table):
+        if spark.table(table).columns != schema.names:
+            raise ValueError(f"{table} exists, but not with the schema {schema.simpleString()}")
+        # This forgets only the name of an external table. Its files stay.
+        if spark.catalog.getTable(table).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {_identifier(table)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(table)} AS {' UNION ALL '.join(selects)}")
     return spark.table(table)
 
 
+def _create_namespace(spark: SparkSession, table: str, location: str) -> None:
+    namespace, dot, _ = table.rpartition(".")
+    if not dot:
+        raise ValueError(f"{table} is not of the form namespace.table")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)} LOCATION {_uri(spark, location)}")
+
+
+def _tag(*texts: str) -> str:
+    return hashlib.sha256(repr(texts).encode()).hexdigest()[:16]
+
+
 def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 

@@ -81,6 +81,12 @@ class Folder:
         self._fs.delete(self._path, True)
 
 
+def pinned_settings(spark: SparkSession, target: str) -> dict[str, str]:
+    """What `pin_settings` has recorded for a target, as text; nothing for any other folder."""
+    folder = Folder(spark, target)
+    return folder.read_record(_SETTINGS) if folder.has(_SETTINGS) else {}
+
+
 def pin_settings(spark: SparkSession, target: str, **settings: object) -> None:
     """Record the settings that shape what a job keeps in `target`, and refuse to go on under others.
 

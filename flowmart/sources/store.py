@@ -44,12 +44,34 @@ class Snapshot:
         """The folders that together hold a table."""
         if name not in self:
             raise KeyError(f"version {self.version} of {self.root} has no table {name}")
-        return [f"{self.root}/{name}/{part}" for part in self.tables[name]["parts"]]
+        parts = [f"{self.root}/{name}/{part}" for part in self.tables[name]["parts"]]
+        return [base, *parts] if (base := self.base(name)) else parts
+
+    def base(self, name: str) -> str | None:
+        """The folder outside the root with which a table begins, if any."""
+        return self.tables[name].get("base")
+
+    def with_base(self, name: str, folder: str, schema: StructType) -> Snapshot:
+        """This version, as if it held the table stored in `folder`, so that the next can append without copying it."""
+        table = {"schema": schema.jsonValue(), "base": Folder(self.spark, folder).uri, "parts": []}
+        return Snapshot(self.spark, self.root, self.version, self.label, self.tables | {name: table})
 
     def read(self, name: str) -> DataFrame:
         """A table as of this version, whatever is published later."""
         paths = [literal_path(folder) for folder in self.folders(name)]
-        return self.spark.read.schema(self._schema(name)).parquet(*paths)
+        reader = self.spark.read.schema(self._schema(name))
+        if not self.base(name):
+            return reader.parquet(*paths)
+        # A base is read on its own, since it may be partitioned.
+        return reader.parquet(*paths[1:]).unionByName(reader.parquet(paths[0]))
+
+    def read_last_part(self, name: str) -> DataFrame:
+        """The rows that the latest write to a table brought."""
+        return self.spark.read.schema(self._schema(name)).parquet(literal_path(self.folders(name)[-1]))
+
+    def before_last_write(self, name: str) -> Snapshot:
+        """The version on top of which the latest write to a table was made."""
+        return open_store(self.spark, self.root, self.tables[name]["written_in"] - 1)
 
     def publish(
         self, replace: Tables | None = None, append: Tables | None = None, label: str | None = None
@@ -72,8 +94,9 @@ class Snapshot:
 
         tables = dict(self.tables)
         for name, rows in written.items():
-            kept = self.tables[name]["parts"] if name in append and name in self else []
-            tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
+            kept = self.tables[name] if name in append and name in self else {"parts": []}
+            parts = [*kept["parts"], part]
+            tables[name] = kept | {"schema": rows.schema.jsonValue(), "parts": parts, "written_in": version}
         _manifests(self.spark, self.root).create_record(str(version), {"label": label, "tables": tables})
         return Snapshot(self.spark, self.root, version, label, tables)
 

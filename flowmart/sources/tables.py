@@ -1,4 +1,7 @@
-"""The input tables. A data folder holds each as `<name>.parquet`, a file or a folder of files."""
+"""The input tables. A data folder holds each as `<name>.parquet`, a file or a folder of files.
+
+In place of a folder, `catalog:<prefix>` stands for the loaded tables under their `QUALIFIED_NAMES` with that prefix.
+"""
 
 from __future__ import annotations
 
@@ -138,12 +141,24 @@ TABLE_COLUMNS = {
 }
 SCHEMAS = {table: ", ".join(map(" ".join, columns.items())) for table, columns in TABLE_COLUMNS.items()}
 
+QUALIFIED_NAMES = {
+    "network_traffic": "network.network_traffic",
+    "product_catalog": "products.catalog",
+    "product_reviews": "products.reviews",
+    "customer_accounts": "customers.accounts",
+    "shop_orders": "sales.orders",
+    "order_items": "sales.order_items",
+}
+IN_CATALOG = "catalog:"
+
 # A backlog is worked off in micro-batches of about this many bytes of input files.
 BYTES_PER_BATCH = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema, so that no file is opened to infer it."""
+    if data_dir.startswith(IN_CATALOG):
+        return spark.table(data_dir.removeprefix(IN_CATALOG) + QUALIFIED_NAMES[name]).select(*TABLE_COLUMNS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
@@ -156,9 +171,17 @@ class TableFolder(Mapping[str, DataFrame]):
     """The named tables of a data folder. Each is opened on first use, so unused ones need not exist."""
 
     def __init__(self, spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-        self._names = tuple(names)
+        self._spark, self._data_dir, self._names = spark, data_dir, tuple(names)
         self._read = cache(partial(read_table, spark, data_dir))
 
+    def folder(self, name: str) -> str | None:
+        """Where the files of a table lie; None for a view."""
+        if not self._data_dir.startswith(IN_CATALOG):
+            return f"{self._data_dir}/{name}.parquet"
+        table = self._data_dir.removeprefix(IN_CATALOG) + QUALIFIED_NAMES[name]
+        details = self._spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table}).collect()
+        return next((value for key, value, _ in details if key == "Location"), None)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(name)

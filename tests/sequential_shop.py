@@ -19,7 +19,7 @@ class SequentialShop:
     """Tables are dicts from key to the list of other columns. Generated order ids start with `GENERATED`."""
 
     def __init__(self, data_dir):
-        self._read = lambda name: sql_rows(data_dir, f"SELECT DISTINCT * FROM {name} ORDER BY 1")
+        self._data_dir, self.conditions = data_dir, {}
         self.catalog, self.reviews, self.accounts, self.orders = (
             {key: rest for key, *rest in self._read(name)}
             for name in ("product_catalog", "product_reviews", "customer_accounts", "shop_orders")
@@ -84,6 +84,12 @@ class SequentialShop:
             if order_ids.get(request) in self.orders and self._valid_line(product, quantity, price):
                 self.items.setdefault((order_ids[request], product), [quantity, price])
 
+    def _read(self, name):
+        """A table without copies, narrowed by its SQL condition in `conditions` if it has one."""
+        return sql_rows(
+            self._data_dir, f"SELECT DISTINCT * FROM {name} WHERE {self.conditions.get(name, True)} ORDER BY 1"
+        )
+
     def _valid_line(self, product, quantity, price):
         return product in self.catalog and (quantity is None or 1 <= quantity <= INT_MAX) and _fits(price)
 

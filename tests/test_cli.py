@@ -48,6 +48,42 @@ def test_capture_commands(spark, run, tmp_path):
     assert read_ingested_flows(spark, str(tmp_path / "d")).count() == 3
 
 
+def test_flows_loaded_in_two_waves_are_reported_on_and_retyped(spark, run, tmp_path):
+    table, loaded = f"{fresh_name('test')}.flows", tmp_path / "flows"
+    for wave in "ab":
+        write_capture(tmp_path / "in" / f"{wave}.csv", [capture_line(srcip=wave, sbytes=1, sttl=64)])
+        run("load-new-captures", "--input", tmp_path / "in", "--target", loaded, "--table", table)
+    run("query", "top_senders", "--data", loaded, "--output", tmp_path / "out")
+    run("report-intrusions", "--data", loaded, "--output", tmp_path / "reports")
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+    assert open_store(spark, str(tmp_path / "reports")).read("top_senders").count() == 2
+
+    run("retype-flows", "--table", table, "--location", tmp_path / "typed", "--all-types")
+    assert [row.sttl for row in spark.table(table).collect()] == [64, 64]
+
+
+def test_a_loaded_shop_is_changed_and_queried_where_it_is(spark, run, awkward_dir, tmp_path):
+    def products(name):
+        run("query", "stock_status", "--data", tmp_path / "shop", "--output", tmp_path / name)
+        return spark.read.parquet(str(tmp_path / name)).count()
+
+    run(
+        "load-shop",
+        "--data",
+        awkward_dir,
+        "--location",
+        tmp_path / "shop",
+        "--prefix",
+        fresh_name("test"),
+        "--buckets",
+        2,
+    )
+    before = products("before")
+    batch = "--incoming", awkward_dir, "--batch-time", "2025-01-08T00:00Z", "--stages", "insert_products"
+    run("change-shop", "--stored", tmp_path / "shop", *batch)
+    assert products("after") > before > 0
+
+
 def test_shop_commands(spark, run, awkward_dir, tmp_path):
     prefix = fresh_name("test")
     assert "sales.orders" in run("load-shop", "--data", awkward_dir, "--location", tmp_path / "a", "--prefix", prefix)

@@ -2,6 +2,8 @@
 
 import uuid
 from datetime import timedelta
+from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,18 +11,28 @@ from pyspark.sql import functions as F
 from flowmart.operators.constraints import ConstraintError
 from flowmart.plans import queries, upkeep
 from flowmart.plans.shop_changes import REFUSED_REQUESTS, apply_batch, current_state
-from flowmart.plans.shop_load import REPEATED_KEYS, load_shop
+from flowmart.plans.shop_load import load_shop
 from flowmart.plans.shop_reports import CONTROL_COLUMNS, write_shop_reports
+from flowmart.shop import orders, writes
 from flowmart.shop import queries as shop_queries
-from flowmart.shop import writes
 from flowmart.shop.checks import order_total_mismatches
 from flowmart.shop.incoming import read_incoming
 from flowmart.shop.orders import place_orders
-from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, read_shop
+from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, SPECS, read_shop
 from flowmart.sources.store import open_store
+from flowmart.sources.tables import SCHEMAS
 from flowmart.sources.workspace import fresh_name
 from tests.sequential_shop import GENERATED, NOW, SequentialShop
-from tests.support import Stop, in_order, rows, session_settings, sorted_rows, sql_rows, stop_before_publishing
+from tests.support import (
+    Stop,
+    in_order,
+    rows,
+    session_settings,
+    sorted_rows,
+    sql_rows,
+    stop_before_publishing,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -95,22 +107,103 @@ def test_a_batch_cannot_pass_two_stages_that_take_the_same_requests(run_stages):
     with pytest.raises(ValueError, match="twice"):
         run_stages(place_orders, writes.insert_orders_returning)
     run_stages(writes.adjust_stock)
-    with pytest.raises(ValueError, match="twice"):
-        run_stages(writes.stock_changes_in_order)
+    assert run_stages(writes.stock_changes_in_order).read("stock_changes_in_order").isEmpty()
 
 
-def test_a_later_batch_appends_and_leaves_the_former_state_readable(run_stages):
+def test_a_later_batch_appends_only_new_requests_and_copies_nothing(spark, awkward_dir, run_stages, tmp_path):
     stages = writes.insert_products, writes.insert_accounts, writes.insert_order_items
-    first = run_stages(*stages)
+    stored, incoming = read_shop(spark, awkward_dir), dict(read_incoming(spark, awkward_dir))
+    incoming["new_products"] = incoming["new_products"].where("request_id % 2 = 0")
+    first = apply_batch(spark, stored, incoming, NOW, str(tmp_path), stages)
     sizes = {spec.name: first.read(spec.name).count() for spec in (CATALOG, ACCOUNTS, ITEMS)}
     second = run_stages(*stages, batch_time=NOW + timedelta(days=1))
 
-    # Products have no natural key, so they are added again; accounts and items are not.
-    new_products = first.read("insert_products").count()
-    assert second.read(CATALOG.name).select("id").distinct().count() == sizes[CATALOG.name] + new_products
+    expected = SequentialShop(awkward_dir)
+    expected.insert_products()
+    assert sizes[CATALOG.name] < len(expected.catalog)
+    assert sorted_rows(second.read(CATALOG.name), "id") == [(key,) for key in expected.catalog]
     assert all(second.read(name).count() == sizes[name] for name in (ACCOUNTS.name, ITEMS.name))
     assert {name: first.read(name).count() for name in sizes} == sizes
-    assert second.folders(CATALOG.name)[:1] == first.folders(CATALOG.name)
+    assert second.folders(CATALOG.name)[:2] == first.folders(CATALOG.name)
+    assert second.base(CATALOG.name).endswith(f"{awkward_dir}/{CATALOG.name}.parquet")
+    assert run_stages(*stages, batch_time=NOW + timedelta(days=2)) == second
+
+
+def test_resent_requests_change_nothing_and_new_ones_are_never_ignored(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", {name: [] for name in SCHEMAS})
+    target = str(tmp_path / "shop")
+
+    def send(**records):
+        write_tables(tmp_path / "data", records)
+        queries.adjust_stock(spark, folder, target)
+        queries.place_orders(spark, folder, target)
+        store = open_store(spark, target)
+        return store.read(CATALOG.name).first().stock_quantity, store.read(ORDERS.name).count()
+
+    requests = {
+        "change_requests": [(7, None, "adjust_stock", 1, None, 5, None, None)],
+        "new_orders": [(7, None, None, None, None)],
+        "new_order_items": [(1, 7, 1, 3, None)],
+    }
+    assert send(product_catalog=[(1, "mug", "", "mug", Decimal(9), 10)], **requests) == (12, 1)
+    assert send(**requests) == (12, 1)
+    assert send(change_requests=[(2, None, "adjust_stock", 1, None, -2, None, None)]) == (10, 1)
+    assert rows(queries.adjust_stock(spark, folder, target), "old_stock", "net_delta") == [(12, -2)]
+
+
+def test_a_best_seller_runs_out_beside_many_separate_chains(spark, tmp_path, monkeypatch):
+    wanted = [{10 * chain + link: 1, 10 * chain + link + 1: 1} for link in range(6) for chain in range(1, 30)]
+    wanted += [{1: 1 + number % 4} for number in range(200)]
+    lines = [(request, product, units, None) for request, own in enumerate(wanted) for product, units in own.items()]
+    records = {
+        "product_catalog": [(key, "mug", "", "mug", Decimal(9), 301 if key == 1 else 1) for key in range(300)],
+        "new_orders": [(request, None, None, None, None) for request in range(len(wanted))],
+        "new_order_items": [(number, *line) for number, line in enumerate(lines)],
+    }
+    folder = write_tables(tmp_path, {name: [] for name in SCHEMAS} | records)
+    monkeypatch.setattr(orders, "refused_requests", partial(orders.refused_requests, block_claims=120))
+    assert sorted_rows(queries.place_orders(spark, folder)) == SequentialShop(folder).place_orders()
+
+
+def test_the_same_names_give_the_shop_through_load_change_and_report(spark, data_dir, tmp_path):
+    before, after, prefix = SequentialShop(data_dir), SequentialShop(data_dir), fresh_name("test") + "_"
+    after.apply_batch()
+    # The settings, the rejects and the finished load are recorded, and then the job stops.
+    with stop_before_publishing(after=3), pytest.raises(Stop):
+        queries.shop_lifecycle_run(spark, data_dir, str(tmp_path))
+    totals = rows(queries.shop_lifecycle_run(spark, data_dir, str(tmp_path), prefix=prefix))
+
+    assert_same_state({spec.name: spark.table(prefix + spec.qualified_name) for spec in SPECS}, after)
+    for phase, shop in (("loaded", before), ("changed", after)):
+        units = sum(quantity or 0 for quantity, _ in shop.items.values())
+        assert (phase, "sales.order_items", len(shop.items), units) in totals
+    assert ("reported", "product_popularity", len(after.catalog), units) in totals
+    with pytest.raises(ValueError, match="changed since"):
+        load_shop(spark, read_shop(spark, data_dir), str(tmp_path), prefix)
+
+
+def test_merged_accounts_hand_over_their_rows_once(spark, data_dir, tmp_path):
+    stored, states = read_shop(spark, data_dir), []
+    for _ in range(2):
+        survivors = dict(rows(queries.merge_duplicate_accounts(spark, data_dir, str(tmp_path)), "id", "survivor_id"))
+        states.append(
+            [sorted_rows(open_store(spark, str(tmp_path)).read(spec.name)) for spec in (ACCOUNTS, ORDERS, REVIEWS)]
+        )
+    assert survivors and states[0] == states[1]
+    assert states[0] == [
+        [(*row[:-1], survivors.get(row[0], row[0]) != row[0] or row[-1]) for row in sorted_rows(stored[ACCOUNTS.name])],
+        [(key, survivors.get(owner, owner), *rest) for key, owner, *rest in sorted_rows(stored[ORDERS.name])],
+        [(*row[:2], survivors.get(row[2], row[2]), *row[3:]) for row in sorted_rows(stored[REVIEWS.name])],
+    ]
+
+
+def test_a_review_whose_id_was_used_before_is_archived_too(spark, tmp_path):
+    kept, deleted, successor = (1, 1, 1, "kept", 5), (2, 2, 1, "deleted", 1), (2, 1, 2, "successor", 4)
+    for name, reviews in (("earlier", [kept, deleted]), ("later", [kept, successor])):
+        archive = upkeep.archive_reviews(
+            spark, write_tables(tmp_path / name, {REVIEWS.name: reviews}), str(tmp_path / "archive")
+        )
+    assert sorted_rows(archive) == [kept, successor, deleted]
 
 
 def test_a_state_that_fails_the_audit_is_not_published(spark, run_stages, tmp_path):
@@ -171,8 +264,8 @@ def test_a_resumed_load_completes_the_tables_and_sets_rejects_aside(spark, awkwa
     load_shop(spark, source | {ITEMS.name: source[ITEMS.name].limit(50)}, str(tmp_path), prefix)
     load = load_shop(spark, source, str(tmp_path), prefix)
 
-    assert spark.table(prefix + ACCOUNTS.qualified_name).count() == accounts.count() + 1
-    assert rows(load.rejects.read(REPEATED_KEYS)) == [(ACCOUNTS.qualified_name, "x0@shop.test", 2)]
+    assert spark.table(prefix + ACCOUNTS.qualified_name).count() == accounts.count()
+    assert rows(load.rejects.read(ACCOUNTS.name), "id", "reason") == [(500, "email: repeated")]
     rejected = load.rejects.read(ITEMS.name)
     assert sorted_rows(load.tables[ITEMS.name].union(rejected.drop("reason"))) == sorted_rows(source[ITEMS.name])
     assert {("order_id: no_parent",), ("product_id: no_parent",)} <= set(rows(rejected, "reason"))

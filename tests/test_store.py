@@ -1,6 +1,7 @@
 import tempfile
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from flowmart.sources.catalog import append_rows, create_table, expose
 from flowmart.sources.files import Folder
 from flowmart.sources.store import open_store
-from flowmart.sources.workspace import fresh_name, materialize, shared_folder
+from flowmart.sources.workspace import fresh_name, materialize, scratch_scope, shared_folder, supersede
 from tests.support import sorted_rows
 
 
@@ -71,6 +72,19 @@ def test_a_catalog_name_follows_the_published_table(spark, tmp_path):
     assert ids(store.read("rows")) == [0]
 
 
+def test_a_table_is_appended_to_without_a_copy_and_named_with_all_its_parts(spark, tmp_path):
+    spark.range(2).withColumn("day", F.lit(1)).select("day", "id").write.parquet(base := str(tmp_path / "a base"))
+    store, table = open_store(spark, str(tmp_path / "store")), f"{fresh_name('test')}.rows"
+    store = store.with_base("rows", base, spark.read.parquet(base).schema)
+    for number in (2, 3):
+        store = store.publish(append={"rows": spark.sql(f"SELECT 2 AS day, {number}L AS id")})
+        assert ids(
+            expose(store, "rows", table).drop("day")
+        ) == ids(store.read("rows").drop("day")) == [*range(number + 1)]
+    assert ids(store.read_last_part("rows").drop("day")) == [3]
+    assert store.before_last_write("rows").version == 1
+
+
 def test_a_catalog_table_is_created_once_and_appended_to_by_name(spark, tmp_path):
     table, row = f"{fresh_name('test')}.rows", spark.sql("SELECT 1 AS a, 2 AS b")
     for columns in (["a", "b"], ["b", "a"]):
@@ -86,6 +100,21 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(Path(shared_folder(spark)).name in name for name in files)
 
 
+def test_only_scratch_tables_are_ever_removed(spark, tmp_path):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    with scratch_scope():
+        with scratch_scope() as inner:
+            first = supersede(given, given)
+            kept, dropped = inner.keep(supersede(first, first)), materialize(given)
+            assert not exists(first)
+        assert exists(kept) and not exists(dropped)
+    assert exists(given) and not exists(kept)
+
+
 def test_a_local_session_makes_its_own_shared_folder_once(tmp_path, monkeypatch):
     monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
     settings, context = {}, SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
