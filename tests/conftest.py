@@ -10,6 +10,12 @@ from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
 
 
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -28,12 +34,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,7 @@
-"""Replays the shop history of FIXTURES.md section 3 with the library's operators, from empty tables.
+"""Replays a small shop's history with the library's operators, from empty tables.
 
-Prices, stock, quantities and expected results are that section's. Names, emails, hashes and order
-ids affect no figure, and are placeholders made up for the test.
+The expected reports were worked out by hand. Names, emails, hashes and order ids affect no figure,
+and are placeholders made up for the test.
 """
 
 from datetime import datetime
@@ -28,7 +28,7 @@ def exact(*records):
     return [tuple(Decimal(str(value)) if isinstance(value, float) else value for value in row) for row in records]
 
 
-def test_the_replayed_shop_gives_the_golden_reports(spark):
+def test_the_replayed_shop_gives_the_expected_reports(spark):
     shop = {spec.name: table(spark, spec.name, []) for spec in SPECS}
 
     def add(spec, columns, *records, at=T1):

@@ -1,10 +1,12 @@
 """Every query that SQL can restate must agree with DuckDB running that SQL."""
 
+import re
+
 import pytest
 
 from flowmart.queries import all_queries
 from flowmart.sql import has_sql, sql_for
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, recorded_plans
 
 QUERIES = all_queries()
 RESTATED = [name for name, query in QUERIES.items() if has_sql(query)]
@@ -18,7 +20,15 @@ FIXED_ROWS = {
     "shop_tables_load": 5,
     "shop_changes_run": 5,
     "shop_reports_run": 6,
+    "shop_lifecycle_run": 16,
 }
+# Queries with a step that is sequential by nature, and so runs in Python.
+REPLAYING = {"attack_spread", "place_orders", "stock_changes_in_order", "shop_changes_run", "shop_lifecycle_run"}
+
+
+def assert_plans_scale(name, plans):
+    banned = "Cartesian|NestedLoop" if name in REPLAYING else "Cartesian|NestedLoop|Python|Arrow|Pandas"
+    assert not re.findall(banned, "".join(plans))
 
 
 @pytest.mark.parametrize("name", RESTATED)
@@ -28,9 +38,13 @@ def test_on_sample_tables(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", RESTATED)
 def test_on_awkward_tables(spark, awkward_dir, many_blocks, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_for(QUERIES[name]))
+    with recorded_plans() as plans:
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_for(QUERIES[name]))
+    assert_plans_scale(name, plans)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_on_empty_tables_and_by_plans_that_scale(spark, empty_dir, name):
+    with recorded_plans() as plans:
+        assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+    assert_plans_scale(name, plans)
