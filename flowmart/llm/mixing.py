@@ -56,6 +56,10 @@ class Recipe:
     max_epochs: int = 1
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not self.levels or self.max_epochs < 1 or min(self.total_tokens or 0, self.corpus_share) < 0:
+            raise ValueError("a recipe needs a level, an epoch, and a budget that is not negative")
+
     @property
     def path(self) -> list[str]:
         """The columns that together name a leaf."""
@@ -117,14 +121,20 @@ def leaf_budgets(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
     leaves = materialize(docs.groupBy(*path).agg(F.coalesce(F.sum(tokens), F.lit(0)).alias("supply")))
     is_wanted = F.least(F.lit(1.0), *(level.weight() for level in recipe.levels)) > 0
     capacity = F.sum(F.when(is_wanted, F.col("supply") * recipe.max_epochs).otherwise(0)).alias("capacity")
-    total = F.sum("supply") * recipe.corpus_share if recipe.total_tokens is None else F.lit(recipe.total_tokens)
+    total = recipe.total_tokens
+    if total is None:
+        total = (leaves.agg(F.sum("supply")).first()[0] or 0) * recipe.corpus_share
 
-    rooted = leaves.withColumn("_root", F.lit(0))
-    nodes = rooted.groupBy("_root").agg(total.cast("double").alias("budget"))
+    nodes = None
     for depth, level in enumerate(recipe.levels):
         parent = ["_root", *path[:depth]]
-        children = rooted.groupBy(*parent, level.column).agg(capacity, F.sum("supply").alias("supply"))
-        nodes = _share_out(lookup_join(children, nodes.select(*parent, "budget"), parent), parent, level)
+        grouped = leaves.withColumn("_root", F.lit(0)).groupBy(*parent, level.column)
+        children = grouped.agg(capacity, F.sum("supply").alias("supply"))
+        if nodes is None:
+            funded = children.withColumn("budget", F.lit(float(total)))
+        else:
+            funded = lookup_join(children, nodes.select(*parent, "budget"), parent)
+        nodes = _share_out(funded, parent, level)
     # The margin keeps a rounding error from costing a token.
     return nodes.select(*path, "supply", F.floor(F.col("budget") + 1e-6).alias("budget"))
 

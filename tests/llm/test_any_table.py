@@ -13,7 +13,7 @@ from flowmart.llm.personal_data import find_personal_data
 from flowmart.llm.secret_scan import find_secrets
 from flowmart.llm.tokens import count_tokens
 from flowmart.sources.tables import literal_table
-from tests.llm.samples import document, write_table
+from tests.llm.samples import document, prose, write_table
 from tests.support import recorded_plans, sorted_rows
 
 OPERATORS = {
@@ -49,8 +49,15 @@ def test_own_columns_are_replaced_and_all_others_and_all_rows_stay(spark, added)
 
 
 @pytest.mark.parametrize("query", OVER_DOCUMENTS + WITHOUT_PYTHON)
-def test_an_empty_table_gives_no_rows_by_plans_without_cross_joins(spark, tmp_path, query):
+def test_an_empty_table_gives_no_rows(spark, tmp_path, query):
+    assert query(spark, write_table(tmp_path, [])).collect() == []
+
+
+@pytest.mark.parametrize("query", OVER_DOCUMENTS + WITHOUT_PYTHON)
+def test_no_step_is_a_cross_join_or_needlessly_in_python(spark, tmp_path, query):
+    # The address is made up for the test.
+    records = [document(number, f"{prose(1)} {number}@example.org") for number in range(9)] + [(None,) * 5]
     with recorded_plans() as plans:
-        assert query(spark, write_table(tmp_path, [])).collect() == []
+        assert query(spark, write_table(tmp_path, records)).collect()
     banned = ["Cartesian", "NestedLoop", *(["Python", "Arrow", "Pandas"] if query in WITHOUT_PYTHON else [])]
-    assert plans and not [word for word in banned for plan in plans if word in plan]
+    assert not [word for word in banned for plan in plans if word in plan]
