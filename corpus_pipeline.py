@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is written as Parquet to the shared folder and read again by the next, so a lost executor
-costs part of one stage at most. All stages but the last return the columns that they were given.
+costs part of one stage at most. All stages but the last return the columns that they were given,
+whatever those are called, and every stage turns an empty table into an empty one.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +17,11 @@ from flowmart.llm.columns import own_columns
 from flowmart.llm.jaccard import drop_near_duplicates
 from flowmart.llm.languages import UNDETERMINED, identify_languages, learn_profiles
 from flowmart.llm.mixing import mix, word_count
-from flowmart.llm.packing import cut_into_pieces, pack
+from flowmart.llm.packing import assemble_sequences, cut_into_pieces, pack
 from flowmart.llm.secret_scan import find_secrets
 from flowmart.llm.spans import redact
-from flowmart.sources.workspace import supersede
+from flowmart.session import build_session
+from flowmart.sources.workspace import scratch_scope, supersede
 
 # Unrelated hypervectors have cosines of about 0.02, so a text below this resembles no known language.
 MIN_LANGUAGE_SCORE = 0.1
@@ -26,9 +30,12 @@ MIN_LANGUAGE_SCORE = 0.1
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set `lang` to the predicted language, and drop the texts that resemble none of the labelled languages.
 
-    Null texts and those without letters go. If no text has a label, no language is known and all go.
+    Null texts and those without letters go. If no text has a label, the others cannot be judged and stay as they are.
     """
-    identified = identify_languages(_wrapped(docs, "text"), learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(_wrapped(docs, "text"), profiles)
     known = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return _unwrapped(known, lang=F.col("lang_pred"))
 
@@ -70,10 +77,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = corpus.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = supersede(docs, stage(spark, docs, sf_dir))
+        with scratch_scope() as scope:
+            docs = scope.keep(supersede(docs, stage(spark, docs, sf_dir)))
     return docs
 
 
+def main() -> None:
+    """Write the training sequences of a data folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder, with one row per sequence")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus-pipeline"), args.data)).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """What an operator needs, beside the whole row as `doc`, where no column of the operator can replace one."""
     return docs.select(*needed, F.struct(*own_columns(docs)).alias("doc"))
@@ -84,3 +101,7 @@ def _unwrapped(docs: DataFrame, **changes: Column) -> DataFrame:
     for name, value in changes.items():
         doc = doc.withField(name, value)
     return docs.select(doc.alias("doc")).select("doc.*")
+
+
+if __name__ == "__main__":
+    main()
