@@ -1,4 +1,8 @@
-"""Preparing a text corpus for language-model training. Nothing else in the library depends on this package."""
+"""Preparing a text corpus for language-model training. Nothing else in the library depends on this package.
+
+Every operator reads whole texts of any length, takes a null text for an empty one, and turns an empty
+table into an empty result. Columns that it adds replace those of the same name, and no other name clashes.
+"""
 
 import sys
 

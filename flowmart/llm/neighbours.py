@@ -58,7 +58,7 @@ def build_index(
     dimensions, total = commonest or (1, 0)
     usable = vectors.where(F.size("vector") == dimensions)
 
-    drawn = usable.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(sample_rows).toArrow()
+    drawn = _sample(usable, total, sample_rows, seed)
     # Without copies, a vector that fills much of the table does not attract most of the leaves.
     sample = np.unique(_matrix(drawn["vector"]), axis=0) if total else np.zeros((1, 1))
     sample_per_leaf = max(leaf_rows * len(drawn) // max(total, 1), min(leaf_rows, _MIN_SAMPLE_PER_LEAF))
@@ -110,7 +110,7 @@ def nearest_neighbours(
 
 def calibrate_visits(index: Index, queries: DataFrame, k: int, recall: float, sample_rows: int) -> int:
     """The fewest leaf visits at which a sample of the queries reaches `recall`, less two standard errors."""
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
+    sample = _sample(queries, queries.count(), sample_rows, seed=-1)
 
     def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,6 +230,12 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(hits, ["query_id"], [F.desc("score"), "id"], k)
 
 
+def _sample(rows: DataFrame, total: int, size: int, seed: int) -> pa.Table:
+    """At most `size` of `total` rows, by a hash of their `id`. Few more than those leave their tasks."""
+    draw = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
+    return rows.where(draw * total <= 1.25 * size).orderBy(draw, "id").limit(size).toArrow()
+
+
 def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
     rows = table.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     is_finite = F.forall("vector", lambda part: F.abs(part) < float("inf"))

@@ -28,7 +28,7 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter is held out of training, so that accuracy can be measured."""
     docs = read_documents(spark, data_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predicted = identify_languages(docs, learn_profiles(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

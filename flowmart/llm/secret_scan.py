@@ -6,6 +6,7 @@ until nothing new appears. A finding is mapped back through its layers to a span
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import deque
 from collections.abc import Iterator
@@ -97,8 +98,10 @@ def _findings(data: bytes, budget: int) -> Iterator[tuple[int, int, str, list[st
                 continue
             inner = _Layer(decoded, layer)
             start, end, _, encodings = whole = inner.finding(0, len(decoded.content), "opaque")
-            if ((start, end), decoded.content) in seen:
+            identity = (start, end), hashlib.blake2b(decoded.content, digest_size=16).digest()
+            if identity in seen:
                 continue
+            seen.add(identity)
             # Depth is charged too, since every span is mapped back through all layers.
             cost = len(decoded.content) + len(encodings) ** 2
             if cost > budget:
@@ -106,7 +109,6 @@ def _findings(data: bytes, budget: int) -> Iterator[tuple[int, int, str, list[st
                 yield whole
             else:
                 budget -= cost
-                seen.add(((start, end), decoded.content))
                 worklist.append(inner)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from flowmart.llm.columns import let, record, scan
 
+_CHUNK_CHARS = 512
+
 
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a Java pattern that cannot match the empty string.
@@ -42,12 +44,20 @@ def redact(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
     A text without spans stays as it is, null too.
     """
 
-    def rebuild(covered_to: Column) -> Column:
+    def rebuild(covered_to: Column, chunks: Column) -> Column:
         def lead_in(span: Column, index: Column) -> Column:
             free_from = F.coalesce(F.get(covered_to, index - 1), F.lit(0))
-            kept = F.substring(text, free_from + 1, span["start"] - free_from)
+            kept = _stretch(chunks, free_from, span["start"] - free_from)
             return F.when(span["start"] >= free_from, F.concat(kept, F.lit(marker)))
 
         return F.concat(F.array_join(F.transform(spans, lead_in), ""), F.substr(text, F.array_max(covered_to) + 1))
 
-    return F.when(F.size(spans) > 0, let(scan(spans["end"], F.greatest), rebuild)).otherwise(text)
+    in_chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    rebuilt = let(scan(spans["end"], F.greatest), lambda ends: let(in_chunks, lambda chunks: rebuild(ends, chunks)))
+    return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
+
+
+def _stretch(chunks: Column, start: Column, length: Column) -> Column:
+    """Part of a text, from its chunks. `substring` on the whole text would count from its start for every span."""
+    needed = F.slice(chunks, (start / _CHUNK_CHARS).cast("int") + 1, (length / _CHUNK_CHARS).cast("int") + 2)
+    return F.substring(F.array_join(needed, ""), start % _CHUNK_CHARS + 1, length)

@@ -94,6 +94,8 @@ def test_very_long_runs_and_very_many_matches(spark):
 
 
 def test_overlapping_spans_are_redacted_together(spark):
-    found = find_personal_data(documents(spark, ["é 1.2.3.4@a.bc, 9.9.9.9!", "clean", None]), iterations=0)
+    gaps = ["😀é\n" * size for size in range(1, 700, 7)]
+    texts = ["é 1.2.3.4@a.bc, 9.9.9.9!", "clean", None, "a@b.cd".join(gaps)]
+    found = find_personal_data(documents(spark, texts), iterations=0)
     cleaned = found.orderBy("doc_id").select(redact(F.col("text"), F.col("spans"), "#"))
-    assert [text for (text,) in cleaned.collect()] == ["é #, #!", "clean", None]
+    assert [text for (text,) in cleaned.collect()] == ["é #, #!", "clean", None, "#".join(gaps)]

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_known_languages, run
 from flowmart.llm.corpus import DOCUMENTS, read_documents
 from flowmart.sources.workspace import materialize
 from tests.llm.samples import by_id, document, edited, library_tokenizer, prose, write_table
@@ -53,6 +53,13 @@ def test_texts_of_no_known_language_go(outputs):
     assert kept[105]["lang"] == "de"
 
 
+def test_without_labels_only_texts_without_letters_go(spark, tmp_path):
+    folder = write_table(tmp_path, [document(n, text, None) for n, text in enumerate(["words", "12 !", None])])
+    assert sorted_rows(
+        keep_known_languages(spark, read_documents(spark, folder), folder)
+    ) == [document(0, "words", None)]
+
+
 def test_one_document_of_each_class_stays(outputs):
     assert sorted_rows(outputs["near_duplicates"], "doc_id") == [(n,) for n in (*range(len(CLEAN)), 105, 106)]
 
