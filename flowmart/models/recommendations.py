@@ -69,11 +69,10 @@ def customer_segments(history: DataFrame, segments: int, steps: int) -> DataFram
     points = _directions(customers).select(
         "customer_id", "purchases", array_to_vector(F.array(_TASTES)).alias("features")
     )
-    # K-means needs at least as many different points as segments.
-    possible = points.select("features").distinct().limit(segments).count()
-    if possible < 2:
+    if customers.isEmpty():
         return points.drop("features").withColumn("segment", F.lit(0))
-    model = KMeans(k=possible, maxIter=15, seed=0, predictionCol="segment").fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, maxIter=15, seed=0, solver="row", predictionCol="segment").fit(points)
     return materialize(model.transform(points).drop("features"))
 
 
