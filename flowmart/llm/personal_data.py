@@ -94,10 +94,12 @@ def find_personal_data(
     release(slots)
 
     seeds = F.transform(_seeds(body), lambda seed: _span(seed["start"], seed["end"], seed["kind"], learned=False))
-    both = F.flatten(F.array_compact(F.array(F.when(may_hold_any, seeds), F.col(name)["spans"])))
-    spans = F.transform(F.sort_array(both), lambda ordered: ordered["span"])
-    joined = docs.join(learned, digest(body) == F.col(name)["text_key"], "left")
-    return with_fields(joined, record(spans=spans)).drop(name)
+    # Seeds are found ahead of the join, so a text goes through it only if the caller still needs it.
+    own = fresh_name("seeds")
+    seeded = with_fields(docs, record(**{own: record(text_key=digest(body), spans=F.when(may_hold_any, seeds))}))
+    joined = seeded.join(learned, F.col(own)["text_key"] == F.col(name)["text_key"], "left")
+    both = F.flatten(F.array_compact(F.array(F.col(own)["spans"], F.col(name)["spans"])))
+    return with_fields(joined, record(spans=F.sort_array(both)["span"])).drop(own, name)
 
 
 def discover_identifiers(slots: DataFrame, iterations: int, min_confidence: float) -> DataFrame:
