@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from flowmart.llm.columns import digest, record, whole_text
 from flowmart.llm.minhash import Banding, ngram_sets, set_digests, similar_sets
 from flowmart.operators.graphs import connected_components
 from flowmart.operators.relational import broadcast_if_small, lookup_join
-from flowmart.sources.workspace import fresh_name, materialize, release
+from flowmart.sources.workspace import fresh_name, materialize, supersede
 
 _PORTION_BYTES = 1 << 20
 # A set weighs at least this many n-grams, which bounds the number of sets in a block too.
@@ -61,7 +62,10 @@ def link_documents(
     connect, named by its smallest key. `copy_of` is the smallest key with the very same n-grams. A text
     without words, or null, is linked to nothing. Repeated rows are copies, and keys may be null or repeated.
     """
-    return _classes(docs, similarity, text, key).select(F.col("key").alias(key), "class_id", "n_links", "copy_of")
+    rows, nodes = _sketch(docs, similarity, text, key)
+    candidates = _candidates(docs, nodes, similarity, text, key)
+    linked = _summarise(candidates, _all_tiles(candidates), similarity.threshold)
+    return _classes(rows, nodes, linked).select(F.col("key").alias(key), "class_id", "n_links", "copy_of")
 
 
 def similar_pairs(
@@ -79,8 +83,9 @@ def similar_pairs(
         return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
 
     _, nodes = _sketch(docs, similarity, text, key)
+    candidates = _candidates(docs, nodes, similarity, text, key)
     pairs = (
-        _tiles(docs, nodes, similarity, text, key)
+        _seated(candidates, _all_tiles(candidates))
         .applyInArrow(verify, "node bigint, partners array<bigint>, jaccard array<double>")
         .select("node", F.inline(F.arrays_zip("partners", "jaccard")).alias("partner", "jaccard"))
     )
@@ -94,40 +99,29 @@ def similar_pairs(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
-    """Keep one row of each class, the one with the smallest key, with all its columns. Texts without words all stay."""
-    members = _classes(docs, similarity, text, key).where("n_links > 0")
+    """Keep one row of each class, the one with the smallest key, with all its columns. Texts without words all stay.
+
+    The classes are those of `link_documents`. No links are counted here, so pairs that are already known
+    to be in one class are not verified, and a giant class of near copies costs about as much as its rows.
+    """
+    rows, nodes = _sketch(docs, similarity, text, key)
+    linked = _connect(_candidates(docs, nodes, similarity, text, key), similarity)
+    members = _classes(rows, nodes, linked).where("n_links > 0")
     occurrences = materialize(members.groupBy("row", "is_first").count())
     name = fresh_name("row")
-    keyed, rows = docs.withColumn(name, _row_digest(text, key)), occurrences.withColumnRenamed("row", name)
-    set_aside = broadcast_if_small(rows.where("NOT is_first OR count > 1").select(name))
-    repeated = broadcast_if_small(rows.where("is_first AND count > 1").select(name))
+    keyed = docs.withColumn(name, _row_digest(text, key))
+    set_aside = broadcast_if_small(occurrences.where("NOT is_first OR count > 1").select("row").toDF(name))
+    repeated = broadcast_if_small(occurrences.where("is_first AND count > 1").select("row").toDF(name))
     once_each = keyed.join(repeated, name, "left_semi").dropDuplicates([name])
     return keyed.join(set_aside, name, "left_anti").union(once_each).drop(name)
 
 
-def _classes(docs: DataFrame, similarity: Similarity, text: str, key: str) -> DataFrame:
+def _classes(rows: DataFrame, nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """The result of `link_documents`, with each `row`'s digest and whether it `is_first` in its class."""
-
-    def summarise(tile: pa.Table) -> pa.Table:
-        """For each linked node, how many rows it is linked to here, and the smallest node that it reaches."""
-        nodes, copies, links = _verify(tile, similarity.threshold)
-        counts, roots = np.zeros_like(copies), nodes.copy()
-        for own, partners, _ in links:
-            counts[own] += copies[partners].sum()
-            counts[partners] += copies[own]
-            if (roots[partners] != roots[own]).any():
-                joined = np.append(roots[partners], roots[own])
-                roots[np.isin(roots, joined)] = joined.min()
-        return pa.table({"node": nodes, "links": counts, "root": roots}).filter(counts > 0)
-
-    rows, nodes = _sketch(docs, similarity, text, key)
-    tiles = _tiles(docs, nodes, similarity, text, key)
-    linked = materialize(tiles.applyInArrow(summarise, "node bigint, links bigint, root bigint"))
-    components = connected_components(linked.where("node != root").select("node", "root").toDF("source", "target"))
     nodes = materialize(
         nodes.drop("bands")
         .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(components, "node", "left")
+        .join(_components(linked), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     earliest = F.min(record(unnamed=F.col("copy_of").isNull(), key=F.col("copy_of"), row=F.col("row")))
@@ -158,43 +152,106 @@ def _sketch(docs: DataFrame, similarity: Similarity, text: str, key: str) -> tup
     return rows, materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity, text: str, key: str) -> GroupedData:
-    """The candidates with their full sets, grouped by tile. Only their texts are split into n-grams again."""
+class _Candidates(NamedTuple):
+    """The nodes that share a bucket: their `band`s as `mates`, their place in `blocks`, and their full `sets`."""
+
+    mates: DataFrame
+    blocks: DataFrame
+    sets: DataFrame
+
+
+def _candidates(docs: DataFrame, nodes: DataFrame, similarity: Similarity, text: str, key: str) -> _Candidates:
+    """Each candidate follows the first `leader` within two buckets. Only their texts are split into n-grams again."""
     postings = nodes.select("node", F.explode("bands").alias("band"))
     buckets = postings.groupBy("band").agg(F.min(F.xxhash64("node")).alias("leader"), F.count("*").alias("members"))
-    mates = materialize(postings.join(broadcast_if_small(buckets.where("members > 1").drop("members")), "band"))
-    blocks = _blocks(mates, nodes, similarity.block_grams)
+    led = materialize(postings.join(broadcast_if_small(buckets.where("members > 1").drop("members")), "band"))
 
-    present = materialize(mates.join(blocks, "node").select("band", "block").distinct())
-    meetings = present.toDF("band", "left").join(present.toDF("band", "right"), "band").where("left <= right")
-    tiles = materialize(meetings.select("left", "right").distinct())
-    release(mates, present)
+    mates, first_leader = led.drop("leader"), F.min("leader").alias("leader")
+    passed_on = mates.join(led.groupBy("node").agg(first_leader), "node").groupBy("band").agg(first_leader)
+    weights = nodes.select("node", F.greatest("size", F.lit(_MIN_WEIGHT)).alias("weight"))
+    followers = lookup_join(mates, passed_on, ["band"]).groupBy("node").agg(first_leader).join(weights, "node")
+    blocks = _blocks(followers, similarity.block_grams)
 
     wanted = broadcast_if_small(nodes.join(blocks, "node").select("row", "node", "copies", "block"))
     texts = docs.select(_row_digest(text, key).alias("row"), F.col(text).alias("text")).join(wanted, "row")
-    sets = texts.dropDuplicates(["node"]).select(
-        "node", "copies", "block", _sets("text", similarity, with_grams=True).alias("set")
-    )
-    seats = tiles.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
-    members = materialize(sets).join(seats, "block").withColumn("is_right", F.col("block") != F.col("left"))
-    return members.select(
-        "left", "right", "is_right", "node", "copies", "set.bands", "set.grams"
-    ).groupBy("left", "right")
-
-
-def _blocks(mates: DataFrame, nodes: DataFrame, block_grams: int) -> DataFrame:
-    """Each candidate's `block`: nodes follow the first leader within two buckets, and large followings are split."""
-    nearest = mates.groupBy("node").agg(F.min("leader").alias("leader"))
-    passed_on = mates.drop("leader").join(nearest, "node").groupBy("band").agg(F.min("leader").alias("leader"))
-    followers = materialize(
-        lookup_join(mates.drop("leader"), passed_on, ["band"])
-        .groupBy("node")
-        .agg(F.min("leader").alias("leader"))
-        .join(nodes.select("node", F.greatest("size", F.lit(_MIN_WEIGHT)).alias("weight")), "node")
-    )
+    full_set = _sets("text", similarity, with_grams=True).alias("set")
+    sets = materialize(texts.dropDuplicates(["node"]).select("node", "copies", "block", full_set))
+    return _Candidates(mates, blocks, sets)
+
+
+def _blocks(followers: DataFrame, block_grams: int) -> DataFrame:
+    """Add each node's `block`. The followers of a `leader` share one, or as many `lanes` as their `weight` needs."""
+    followers = materialize(followers)
     lanes = followers.groupBy("leader").agg(F.ceil(F.sum("weight") / block_grams).alias("lanes"))
     block = F.xxhash64("leader", own_lane("node", F.col("lanes")))
-    return materialize(lookup_join(followers, lanes, ["leader"]).select("node", block.alias("block")))
+    return supersede(followers, lookup_join(followers, lanes, ["leader"]).withColumn("block", block))
+
+
+def _all_tiles(candidates: _Candidates) -> DataFrame:
+    present = materialize(candidates.mates.join(candidates.blocks, "node").select("band", "block").distinct())
+    return _distinct_tiles(present.toDF("band", "one").join(present.toDF("band", "other"), "band"))
+
+
+def _distinct_tiles(meetings: DataFrame) -> DataFrame:
+    sides = F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right")
+    return materialize(meetings.select(*sides).distinct())
+
+
+def _connect(candidates: _Candidates, similarity: Similarity) -> DataFrame:
+    """Like `_summarise` over all tiles, but with only as many links as it takes to connect the same classes.
+
+    A following of several blocks is first compared with its own first block. What that connects is a core,
+    if it fills more than a block, and gets blocks of its own. Those then meet all blocks but each other.
+    """
+    split = candidates.blocks.where("lanes > 1")
+    star = _distinct_tiles(split.select(F.xxhash64("leader", F.lit(0).cast("bigint")), "block").toDF("one", "other"))
+    early = _summarise(candidates, star, similarity.threshold)
+    connected = materialize(candidates.blocks.join(_components(early), "node", "left"))
+    cores = connected.groupBy("component").agg(
+        (F.sum("weight") > similarity.block_grams).alias("is_core")
+    ).where("is_core")
+    core = F.when(F.col("is_core"), F.xxhash64("component", "is_core"))
+    regrouped = connected.join(materialize(cores), "component", "left")
+    blocks = _blocks(
+        regrouped.select("node", "weight", core.alias("core"), F.coalesce(core, "leader").alias("leader")),
+        similarity.block_grams,
+    )
+
+    present = materialize(candidates.mates.join(blocks, "node").select("band", "core", "block").distinct())
+    ones, others = present.toDF("band", "core", "one"), present.toDF("band", "rival", "other")
+    rivals = ones.drop("one").distinct().join(others.drop("other").distinct(), "band").where("core < rival")
+    between_cores = rivals.join(ones, ["band", "core"]).join(others, ["band", "rival"])
+    tiles = _distinct_tiles(ones.where("core IS NULL").join(others, "band").unionByName(between_cores))
+    moved = candidates._replace(sets=candidates.sets.drop("block").join(blocks.select("node", "block"), "node"))
+    return early.union(_summarise(moved, tiles, similarity.threshold))
+
+
+def _seated(candidates: _Candidates, tiles: DataFrame) -> GroupedData:
+    """The sets of the `left` and `right` block of each tile, grouped by tile."""
+    seats = tiles.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    members = candidates.sets.join(seats, "block").withColumn("is_right", F.col("block") != F.col("left"))
+    return members.select("left", "right", "is_right", "node", "copies", "set.*").groupBy("left", "right")
+
+
+def _summarise(candidates: _Candidates, tiles: DataFrame, threshold: float) -> DataFrame:
+    """For each tile and linked `node`, the rows that it `links` to there, and the smallest node it reaches, `root`."""
+
+    def summarise(tile: pa.Table) -> pa.Table:
+        nodes, copies, links = _verify(tile, threshold)
+        counts, roots = np.zeros_like(copies), nodes.copy()
+        for own, partners, _ in links:
+            counts[own] += copies[partners].sum()
+            counts[partners] += copies[own]
+            if (roots[partners] != roots[own]).any():
+                joined = np.append(roots[partners], roots[own])
+                roots[np.isin(roots, joined)] = joined.min()
+        return pa.table({"node": nodes, "links": counts, "root": roots}).filter(counts > 0)
+
+    return materialize(_seated(candidates, tiles).applyInArrow(summarise, "node bigint, links bigint, root bigint"))
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.where("node != root").select("node", "root").toDF("source", "target"))
 
 
 def _verify(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, Iterator]:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flowmart.llm import jaccard
 from flowmart.llm.corpus import DOCUMENTS
 from flowmart.llm.jaccard import Similarity, drop_near_duplicates, link_documents, similar_pairs
 from flowmart.llm.minhash import Banding, ngram_sets
@@ -85,6 +86,21 @@ def test_one_row_of_each_class_stays_even_with_repeated_and_null_ids(spark):
     ]
 
 
+def test_giant_classes_are_deduplicated_without_comparing_all_their_blocks(spark, monkeypatch):
+    # Two classes of near copies that share buckets but no link, and a third that one text ties to the first.
+    shifts = [0] * 150 + [13] * 150 + [-14] * 40 + [-7]
+    texts = [" ".join([*NUMBERED[20 + shift : 124 + shift], f"own{n}"]) for n, shift in enumerate(shifts)] + TEXTS[:90]
+    tiles, summarise = [], jaccard._summarise
+    monkeypatch.setattr(jaccard, "_summarise", lambda *given: tiles.append(given[1].count()) or summarise(*given))
+    kept = drop_near_duplicates(documents(spark, texts), SMALL_BLOCKS)
+    expected = sorted({(class_id,) for _, class_id, _, _ in classes_by_all_pairs(dict(enumerate(texts)))})
+    assert sorted_rows(kept, "doc_id") == expected and expected[:3] == [(0,), (150,), (len(shifts),)]
+
+    tiles.clear()
+    assert drop_near_duplicates(documents(spark, texts[:150]), SMALL_BLOCKS).count() == 1
+    assert tiles == [19, 0]
+
+
 def test_bands_collide_as_often_as_theory_says():
     banding = Similarity().banding
     assert banding.recall(0.8) >= 0.9999 > Banding(banding.bands - 1, banding.rows).recall(0.8)
