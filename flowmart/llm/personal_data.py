@@ -83,7 +83,9 @@ def find_personal_data(
     """
     body = whole_text(text)
     may_hold_any = body.rlike("[0-9@]")
-    slots = materialize(docs.where(may_hold_any).select(digest(body).alias("text_key"), F.inline(_slots(body))))
+    # The text is left behind first, or it would be copied and hashed again for each of its slots.
+    per_text = docs.where(may_hold_any).select(F.inline(F.array(record(text_key=digest(body), slots=_slots(body)))))
+    slots = materialize(per_text.select("text_key", F.inline("slots")))
     discovered = discover_identifiers(slots, iterations, min_confidence).select("identifier", "kind")
 
     name = fresh_name("learned")

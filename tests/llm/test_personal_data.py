@@ -80,7 +80,7 @@ def test_patterns_find_unseen_identifiers_and_pass_confidence_on(spark):
 
 
 def test_very_long_runs_and_very_many_matches(spark):
-    texts = ["1" * 300_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "1 " * 100_000, "a@b.cd " * 10_000]
+    texts = ["1" * 300_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "1 " * 100_000, "a@b.cd " * 50_000]
     found = find_personal_data(documents(spark, texts), iterations=1).select(
         "doc_id", F.size("spans"), F.array_max("spans.end")
     )
@@ -89,7 +89,7 @@ def test_very_long_runs_and_very_many_matches(spark):
         (1, 0, None),
         (2, 1, 200_003),
         (3, 0, None),
-        (4, 10_000, 69_999),
+        (4, 50_000, 349_999),
     ]
 
 
