@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flowmart.functions.numbers import or_zero, total
-from flowmart.operators.ordered import BLOCK, in_blocks, running
+from flowmart.operators.ordered import BLOCK, in_blocks, running_over_blocks
 from flowmart.sources.tables import literal_table
-from flowmart.sources.workspace import materialize
+from flowmart.sources.workspace import materialize, supersede
 
 _COLUMNS = ("account", "sequence", "delta", "opening")
 _POSTED = ("account", "sequence", "delta", "applied", "balance")
@@ -63,8 +63,9 @@ def post_in_order(entries: DataFrame, lowest: int, highest: int) -> DataFrame:
     `opening`, the account's balance before its first entry. Only `delta` may be null, which is refused.
     """
     entries = entries.select(*(F.col(name).cast("bigint") for name in _COLUMNS))
-    summed = running(entries, ["account"], ["sequence"], {"moved": F.col("delta")})
-    summed = materialize(summed.select(*_COLUMNS, (F.col("opening") + F.col("moved")).alias("balance")))
+    blocks = materialize(in_blocks(entries, ["account"], ["sequence"]))
+    moved = running_over_blocks(blocks, ["account"], ["sequence"], {"moved": F.col("delta")})
+    summed = supersede(blocks, moved.select(*_COLUMNS, BLOCK, (F.col("opening") + F.col("moved")).alias("balance")))
     before = (F.col("balance") - or_zero("delta")).alias("opening")
     out_of_range = summed.where(~F.col("balance").between(lowest, highest))
     breaches = materialize(out_of_range.groupBy("account").agg(F.min(F.struct("sequence", before)).alias("breach")))
@@ -72,12 +73,11 @@ def post_in_order(entries: DataFrame, lowest: int, highest: int) -> DataFrame:
     marked = summed.join(breaches, "account", "left")
     is_replayed = F.coalesce(F.col("sequence") >= F.col("breach.sequence"), F.lit(False))
     plain = marked.where(~is_replayed).withColumn("applied", F.col("delta").isNotNull())
-    replayed = _replay(marked.where(is_replayed).select(*_COLUMNS[:-1], "breach.opening"), lowest, highest)
-    return plain.select(*_POSTED).union(replayed.select(*_POSTED))
+    replayed = materialize(marked.where(is_replayed).select(*_COLUMNS[:-1], "breach.opening", BLOCK))
+    return plain.select(*_POSTED).union(_replay(replayed, lowest, highest).select(*_POSTED))
 
 
-def _replay(entries: DataFrame, lowest: int, highest: int) -> DataFrame:
-    blocks = materialize(in_blocks(entries, ["account"], ["sequence"]))
+def _replay(blocks: DataFrame, lowest: int, highest: int) -> DataFrame:
     pieces = _cut_pieces(blocks)
     look_ahead = 2 * len(pieces)
     while uncertain := _chain(pieces, lowest, highest, look_ahead):

@@ -54,11 +54,21 @@ def running(
     """
     if not keys:
         return running(df.withColumn("_all", F.lit(0)), ["_all"], order, sums, minima).drop("_all")
+    return running_over_blocks(materialize(in_blocks(df, keys, order)), keys, order, sums, minima).drop(BLOCK)
+
+
+def running_over_blocks(
+    blocks: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    sums: Mapping[str, Column],
+    minima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """`running` for rows that are already stored `in_blocks` of the same keys and order. `BLOCK` stays."""
     minima = minima or {}
     aggregates = {name: (F.sum, value) for name, value in sums.items()}
     aggregates |= {name: (F.min, value) for name, value in minima.items()}
 
-    blocks = materialize(in_blocks(df, keys, order))
     earlier = earlier_blocks(keys)
     carry = F.struct(*(merge(name).over(earlier).alias(name) for name, (merge, _) in aggregates.items()))
     # Only the first group of a block can continue from an earlier one, so this has one row per block.
@@ -73,7 +83,7 @@ def running(
     results = {name: or_zero(F.sum(value).over(so_far)) + or_zero(f"_carried.{name}") for name, value in sums.items()}
     results |= {name: F.least(F.min(value).over(so_far), f"_carried.{name}") for name, value in minima.items()}
     joined = lookup_join(blocks, F.broadcast(carried), [BLOCK, *keys], "left")
-    return joined.withColumns(results).drop(BLOCK, "_carried")
+    return joined.withColumns(results).drop("_carried")
 
 
 def number_rows(df: DataFrame, order: Order, name: str, keys: Sequence[str] = ()) -> DataFrame:
