@@ -280,6 +280,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, input=f"{captures} for flow-ingest, otherwise {data}", target=target)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="such as '30 seconds'; without it, work off what has landed and stop")
+    stream.add_argument("--lanes", type=int, help="spread a busy key over more tasks, at the cost of more state")
     stream.add_argument("--max-lateness-hours", type=float, help="bound the state, at the cost of later flows")
 
     score = command("score-flows", _score_flows, target="target of the query", data=data, output="new Parquet folder")
