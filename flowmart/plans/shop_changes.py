@@ -102,9 +102,10 @@ def apply_batch(
         changes: dict[str, writes.Change] = {}
         for stage, requests in pending.items():
             change = changes[stage.__name__] = stage(state, requests, batch_time)
-            read_again = audit or len(changes) < len(pending)
-            changed |= {name: materialize(rows) if read_again else rows for name, rows in change.replaced.items()}
-            changed |= {name: state[name].unionByName(rows) for name, rows in change.added.items()}
+            is_read_again = audit or len(changes) < len(pending)
+            for name, rows in {**change.replaced, **change.added}.items():
+                rows = materialize(rows) if is_read_again else rows
+                changed[name] = state[name].unionByName(rows) if name in change.added else rows
         if audit:
             require_no_new_violations(before, state, SPECS, _changed_keys(before, state, list(changes.values())))
 

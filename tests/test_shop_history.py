@@ -15,6 +15,7 @@ from flowmart.shop import reports
 from flowmart.shop.orders import place_orders
 from flowmart.shop.schema import ACCOUNTS, CATALOG, ITEMS, ORDERS, REVIEWS, SPECS
 from flowmart.sources.tables import literal_table
+from flowmart.sources.workspace import materialize
 from tests.support import rows, sorted_rows, table
 
 T1, T2, T3 = (datetime(2025, 1, day) for day in (1, 2, 3))
@@ -34,7 +35,8 @@ def test_the_replayed_shop_gives_the_expected_reports(spark):
     def add(spec, columns, *records, at=T1):
         schema = ", ".join(["step int", *(f"{name} {spec.columns[name]}" for name in columns.split())])
         new = literal_table(spark, [(step, *record) for step, record in enumerate(exact(*records))], schema)
-        shop[spec.name] = shop[spec.name].unionByName(insert(shop, spec, new, "step", at).added.drop("step"))
+        added = insert(shop, spec, new, "step", at).added.drop("step")
+        shop[spec.name] = materialize(shop[spec.name].unionByName(added))
 
     def restock(ids, units):
         stock = {"stock_quantity": F.col("stock_quantity") + units}
