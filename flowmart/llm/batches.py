@@ -6,12 +6,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from flowmart.llm.columns import whole_text
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches() -> None:
+    """Let Arrow batches hold 8 MiB, unless the session names a size of its own.
+
+    A batch is copied several times outside the heap on its way to Python and back. At Spark's default
+    size, whole texts would take some hundred megabytes per task for that.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, 8 << 20)
+
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts, end to end and not copied, and the offsets of their starts and of the end."""
@@ -50,4 +63,5 @@ def map_texts(
         parts = portions(batch[0], max_bytes, max_rows)
         return pa.concat_arrays([function(*(column[rows] for column in batch)) for rows in parts])
 
+    prefer_small_batches()
     return F.arrow_udf(apply, result_type)(*map(whole_text, texts))

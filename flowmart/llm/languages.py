@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmart.llm.batches import map_texts, portions
+from flowmart.llm.batches import map_texts, portions, prefer_small_batches
 from flowmart.llm.columns import whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -128,6 +128,7 @@ def learn_profiles(
         if sums:
             yield pa.record_batch({"lang": list(sums), "vector": list(sums.values())})
 
+    prefer_small_batches()
     labelled = docs.select(F.col(label).cast("string").alias("lang"), whole_text(text).alias("text")).dropna()
     totals = (
         labelled.mapInArrow(bundle, "lang string, vector array<bigint>")
