@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -135,25 +136,27 @@ def calibrate_visits(index: Index, queries: DataFrame, k: int, recall: float, sa
 
 
 class _Shards:
-    """Cuts the leaves, laid end to end, into shards of `block_rows`. A large leaf spans several."""
+    """Cuts the leaves, laid end to end, into equal shards of at most `block_rows`. A large leaf spans several."""
 
     def __init__(self, rows: np.ndarray, block_rows: int) -> None:
-        self._rows, self._starts, self._block_rows = rows, offsets_of(rows), block_rows
+        total = max(int(rows.sum()), 1)
+        self._rows, self._starts = rows, offsets_of(rows)
+        self._shard_rows = ceil(total / ceil(total / block_rows))
 
     def of_row(self, leaf: str, key: str) -> Column:
         """The shard of a stored vector, from a hashed place within its leaf."""
 
         def shard(leaves: pa.Array, hashes: pa.Array) -> pa.Array:
             own = leaves.to_numpy()
-            return pa.array((self._starts[own] + hashes.to_numpy() % self._rows[own]) // self._block_rows)
+            return pa.array((self._starts[own] + hashes.to_numpy() % self._rows[own]) // self._shard_rows)
 
         return F.arrow_udf(shard, "bigint")(leaf, F.xxhash64(key))
 
     def holding(self, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard with the ones of these leaves that it holds a part of."""
         leaves = np.sort(leaves[self._rows[leaves] > 0])
-        firsts = self._starts[leaves] // self._block_rows
-        spans = (self._starts[leaves + 1] - 1) // self._block_rows - firsts + 1
+        firsts = self._starts[leaves] // self._shard_rows
+        spans = (self._starts[leaves + 1] - 1) // self._shard_rows - firsts + 1
         shards = np.repeat(firsts - offsets_of(spans)[:-1], spans) + np.arange(spans.sum())
         distinct, cuts = np.unique(shards, return_index=True)
         return zip(distinct.tolist(), np.split(np.repeat(leaves, spans), cuts[1:]))
@@ -185,7 +188,9 @@ def _probes(index: Index, queries: DataFrame, shards: _Shards, visits: int, k: i
                 routed = some.take(list(owners)).append_column("shard", pa.array(shard, pa.int64()))
                 yield routed.append_column("leaves", pa.array(leaves, pa.list_(pa.int32())))
 
-    return queries.mapInArrow(route, "id bigint, vector array<double>, shard bigint, leaves array<int>")
+    # A walk costs far more than its few bytes suggest, so the queries are spread regardless of their size.
+    spread = queries.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    return spread.mapInArrow(route, "id bigint, vector array<double>, shard bigint, leaves array<int>")
 
 
 def _best_hits(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
