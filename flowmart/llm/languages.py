@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import xor
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,9 @@ UNDETERMINED = "und"
 _PORTION = {"max_bytes": 1 << 19, "max_rows": 256}
 # Few enough n-grams at a time that their sums are exact in single precision.
 _GRAMS_AT_ONCE = 1 << 20
-_VECTORS_AT_ONCE = 1024
+_VECTORS_AT_ONCE = 256
+# The eight components, +1 or -1, that each value of a byte stands for.
+_SIGNS = 1 - 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -53,15 +57,23 @@ class Hyperspace:
         for start in range(0, len(letters) - self.n + 1, _GRAMS_AT_ONCE):
             stretch = slice(start, start + _GRAMS_AT_ONCE + self.n - 1)
             grams, which, found_in = self._grams(letters[stretch], text_of[stretch], len(alphabet))
-            cells = np.sort((which * count + owners[found_in]).astype(np.int32))
-            for first in range(0, len(grams), _VECTORS_AT_ONCE):
-                some = grams[first : first + _VECTORS_AT_ONCE]
-                low, high = cells.searchsorted(np.array([first, first + len(some)], np.int32) * count)
-                counts = np.bincount(cells[low:high] - first * count, minlength=len(some) * count)
-                counts = counts.reshape(-1, count).astype(np.float32)
-                # A set bit stands for -1, so multiplying vectors is exclusive or.
-                bound = np.bitwise_xor.reduce([rotated[place][some[:, place]] for place in range(self.n)])
-                sums += counts.sum(axis=0)[:, None] - 2 * (counts.T @ np.unpackbits(bound, axis=1).astype(np.float32))
+            sums += self._bind_and_add(rotated, grams, which * count + owners[found_in], count)
+        return sums
+
+    def _bind_and_add(self, rotated: list[np.ndarray], grams: np.ndarray, cells: np.ndarray, count: int) -> np.ndarray:
+        """Each owner's sum. `cells` places every occurrence in a table of `grams` by owners, row after row."""
+        cells = np.sort(cells.astype(np.int32))
+        sums = np.zeros((count, self.dimensions), np.float32)
+        # Both buffers are reused: fresh memory for every step would cost as much as the arithmetic.
+        product, signs = np.empty_like(sums), np.empty((_VECTORS_AT_ONCE, self.dimensions // 8, 8), np.float32)
+        for first in range(0, len(grams), _VECTORS_AT_ONCE):
+            some = grams[first : first + _VECTORS_AT_ONCE]
+            low, high = cells.searchsorted(np.array([first, first + len(some)], np.int32) * count)
+            counts = np.bincount(cells[low:high] - first * count, minlength=len(some) * count).astype(np.float32)
+            # A set bit stands for -1, so multiplying vectors is exclusive or.
+            bound = reduce(xor, (rotated[place][some[:, place]] for place in range(self.n)))
+            vectors = _SIGNS.take(bound, axis=0, out=signs[: len(some)], mode="clip").reshape(len(some), -1)
+            sums += np.matmul(counts.reshape(-1, count).T, vectors, out=product)
         return sums
 
     def _spell(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -85,7 +97,8 @@ class Hyperspace:
         windows = np.lib.stride_tricks.sliding_window_view(letters, self.n)
         codes = np.zeros(len(windows), np.int64)
         for place in range(self.n):
-            codes = codes * (base | 1) + windows[:, place]
+            codes *= base | 1
+            codes += windows[:, place]
         inside = np.flatnonzero(text_of[: len(windows)] == text_of[self.n - 1 :])
         which, distinct = pd.factorize(codes[inside], size_hint=_VECTORS_AT_ONCE)
         examples = np.empty(len(distinct), np.int64)
