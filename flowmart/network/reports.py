@@ -90,21 +90,18 @@ def small_payload_attacks(flows: DataFrame, bytes_below: int = 100) -> DataFrame
 
 def targeted_hosts(flows: DataFrame, attacks_over: int = 5, k: int | None = 20) -> DataFrame:
     """The attacked destinations reached by the most sources. `unique_attackers` counts harmless ones too."""
-    sums = [F.sum(name).alias(name) for name in ("flows", "attacks")]
-    pairs = flows.groupBy("dstip", "srcip", category()).agg(
-        F.count("*").alias("flows"), attack_count().alias("attacks")
+    # Categories are never null, so the row without one sums up a host's sources.
+    by_category = (
+        flows.select("dstip", "srcip", "label", category())
+        .groupingSets([["dstip", "srcip"], ["dstip", "attack_cat"]], "dstip", "srcip", "attack_cat")
+        .agg(F.count("*").alias("flows"), attack_count().alias("attacks"))
+        .groupBy("dstip", "attack_cat")
+        .agg(F.sum("flows").alias("flows"), F.sum("attacks").alias("attacks"), F.count("srcip").alias("sources"))
     )
-    # Categories are never null, so a row without one stands for a source.
-    per_source = F.col("attack_cat").isNull()
-    hosts = (
-        pairs.groupingSets([["dstip", "srcip"], ["dstip", "attack_cat"]], "dstip", "srcip", "attack_cat")
-        .agg(*sums)
-        .groupBy("dstip")
-        .agg(
-            *(F.sum(F.when(per_source, F.col(name))).alias(name) for name in ("flows", "attacks")),
-            distinct_list("attack_cat").alias("attack_types"),
-            F.count("srcip").alias("unique_attackers"),
-        )
+    hosts = by_category.groupBy("dstip").agg(
+        *(F.sum(F.when(F.col("attack_cat").isNull(), F.col(name))).alias(name) for name in ("flows", "attacks")),
+        distinct_list("attack_cat").alias("attack_types"),
+        F.sum("sources").alias("unique_attackers"),
     )
     report = hosts.where(F.col("attacks") > attacks_over).select(
         "dstip",
