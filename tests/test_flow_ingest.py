@@ -10,7 +10,16 @@ from flowmart.plans.intrusion_analysis import LAYOUTS, Settings, report_index, r
 from flowmart.sources.store import open_store
 from flowmart.sources.tables import FLOW_COLUMNS
 from flowmart.sources.workspace import fresh_name
-from tests.support import Stop, capture_line, rows, sorted_rows, stop_before_publishing, write_capture, write_tables
+from tests.support import (
+    Stop,
+    capture_line,
+    recorded_plans,
+    rows,
+    sorted_rows,
+    stop_before_publishing,
+    write_capture,
+    write_tables,
+)
 
 ATTACK = capture_line(srcip="a", proto="tcp", dur=" 1.5", sbytes="+40", stime=3600, attack_cat="Probe", label=1)
 NORMAL = capture_line(srcip="b", dstip="d", proto="tcp", sbytes=500, sttl="not checked", stime=7200, label=0)
@@ -39,6 +48,14 @@ def test_a_bad_line_rejects_its_file_and_a_second_run_changes_nothing(spark, tmp
         ]
 
 
+def test_a_load_scans_the_captures_once_to_judge_them_and_once_to_write(spark, tmp_path):
+    write_capture(tmp_path / "in" / "good.csv", [ATTACK, NORMAL])
+    with recorded_plans() as plans:
+        flow_ingest.load_all_captures(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    scanning = [plan for plan in plans if "FileScan text" in plan]
+    assert [(plan.count("FileScan text"), plan.count("from_csv(")) for plan in scanning] == [(1, 1), (1, 1)]
+
+
 def test_all_numeric_columns_can_be_typed_on_request(spark, tmp_path):
     write_capture(tmp_path / "in" / "typed.csv", [capture_line(sttl=" 64")])
     write_capture(tmp_path / "in" / "loose.csv", [NORMAL])

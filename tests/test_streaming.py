@@ -104,6 +104,16 @@ def test_lanes_change_no_reply_but_are_fixed_for_a_target(spark, awkward_dir, tm
         flows.start_attack_replies(stream, str(tmp_path), lanes=4)
 
 
+def test_the_replies_of_one_busy_pair_of_hosts_are_matched_in_several_tasks(spark, tmp_path):
+    attacks = [flow(srcip="a", dstip="b", stime=tick / 4, label=1) for tick in range(300)]
+    replies = [flow(srcip="b", dstip="a", stime=100 + tick / 4, label=0) for tick in range(300)]
+    alerts = queries.stream_attack_replies(spark, write_tables(tmp_path, {"network_traffic": attacks + replies}))
+    # Each task writes a file of its own.
+    per_task = [count for _, count in alerts.groupBy(F.input_file_name()).count().collect()]
+    assert alerts.distinct().count() == sum(per_task) == 300 * 300
+    assert max(per_task) < sum(per_task) / 2
+
+
 @pytest.mark.parametrize("query", APPENDING + MERGING)
 def test_a_table_is_empty_until_the_first_file_lands(spark, empty_dir, tmp_path, query):
     for name in STREAMED:
