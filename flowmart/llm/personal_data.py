@@ -176,12 +176,10 @@ def _patterns(before: Column, after: Column) -> Column:
         return F.regexp_extract_all(F.lower(stretch), F.lit(r"\p{L}+"), 0)
 
     def around(sides: Column) -> Column:
-        slot = F.lit(" _ ")
+        slot, blank = F.lit(" _ "), F.lit(" ")
         second_last, last = (F.try_element_at(sides[0], F.lit(place)) for place in (-2, -1))
         first, second = (F.try_element_at(sides[1], F.lit(place)) for place in (1, 2))
-        shapes = (last, slot), (
-            second_last, F.lit(" "), last, slot
-        ), (last, slot, first), (slot, first, F.lit(" "), second)
+        shapes = (last, slot), (second_last, blank, last, slot), (last, slot, first), (slot, first, blank, second)
         return F.array_compact(F.array(*(F.trim(F.concat(*shape)) for shape in shapes)))
 
     reach = F.lit(_CONTEXT_CHARS)
