@@ -27,6 +27,9 @@ from flowmart.sources.tables import literal_table
 
 THRESHOLD = 0.5
 
+# A fit caches about 520 bytes for each flow, so this many make about 50 MB.
+FLOWS_PER_TASK = 100_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -38,8 +41,8 @@ def attack_type() -> Column:
 
 def train_attack_classifier(flows: DataFrame, iterations: int = 15) -> DataFrame:
     """Learn a scorecard that tells attacks from normal traffic, from the flows with label 0 or 1."""
-    examples = training_set(flows.where(F.col("label").isin(0, 1)), F.col("label"))
-    return _fit(examples, ["attack"], "binomial", iterations)
+    examples = training_set(flows.where(F.col("label").isin(0, 1)), F.col("label"), FLOWS_PER_TASK)
+    return _fit(flows.sparkSession, examples, ["attack"], "binomial", iterations)
 
 
 def train_type_classifier(flows: DataFrame, iterations: int = 15) -> DataFrame:
@@ -47,7 +50,8 @@ def train_type_classifier(flows: DataFrame, iterations: int = 15) -> DataFrame:
     attacks = flows.where(is_attack()).select("*", attack_type()).where(present("attack_type"))
     names = sorted(name for (name,) in attacks.select("attack_type").distinct().collect())
     position = F.array_position(F.lit(names).cast("array<string>"), F.col("attack_type"))
-    return _fit(training_set(attacks, position - 1), names, "multinomial", iterations)
+    examples = training_set(attacks, position - 1, FLOWS_PER_TASK)
+    return _fit(flows.sparkSession, examples, names, "multinomial", iterations)
 
 
 def score_flows(scorecard: DataFrame, flows: DataFrame) -> DataFrame:
@@ -87,13 +91,13 @@ def predict_types(scorecard: DataFrame, flows: DataFrame) -> DataFrame:
     return flows.select("*", slots(), cards).withColumn("predicted_type", likeliest).drop("slots", "cards")
 
 
-def _fit(examples: DataFrame, names: Sequence[str], family: str, iterations: int) -> DataFrame:
+def _fit(spark: SparkSession, examples: DataFrame, names: Sequence[str], family: str, iterations: int) -> DataFrame:
     uses = np.zeros(SLOT_COUNT)
     for slot, count in examples.select(F.explode(F.unwrap_udt("features")["indices"])).groupBy("col").count().collect():
         uses[slot] = count
     if not uses.any():
         _log.warning("there are no labelled flows to learn from, so the model will recognise nothing")
-        return _scorecard(examples.sparkSession, ((name, -np.inf, uses.tolist()) for name in names))
+        return _scorecard(spark, ((name, -np.inf, uses.tolist()) for name in names))
     model = LogisticRegression(family=family, maxIter=iterations, regParam=0.01).fit(examples)
 
     weights = model.coefficientMatrix.toArray()
@@ -101,7 +105,7 @@ def _fit(examples: DataFrame, names: Sequence[str], family: str, iterations: int
     means = np.add.reduceat(weights * uses, first_slots, axis=1) / np.add.reduceat(uses, first_slots)
     points = weights - np.repeat(means, SLOTS_PER_MEASURE, axis=1)
     baselines = model.interceptVector.toArray() + means.sum(axis=1)
-    return _scorecard(examples.sparkSession, zip(names, baselines.tolist(), points.tolist()))
+    return _scorecard(spark, zip(names, baselines.tolist(), points.tolist()))
 
 
 def _scorecard(spark: SparkSession, cards: Iterable[Sequence]) -> DataFrame:

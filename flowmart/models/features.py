@@ -39,7 +39,7 @@ def slots() -> Column:
     return F.concat(F.transform(numbers, _number_slot), F.transform(texts, _text_slot)).alias("slots")
 
 
-def training_set(flows: DataFrame, label: Column) -> DataFrame:
+def training_set(flows: DataFrame, label: Column, rows_per_task: int | None = None) -> DataFrame:
     """Each flow's `label`, and its slots as a sparse vector of `features`, written once for a fit to reread."""
     # Spark has no expression that makes a sparse vector, but this struct is how Parquet stores one.
     vector = F.struct(
@@ -49,7 +49,7 @@ def training_set(flows: DataFrame, label: Column) -> DataFrame:
         F.array_repeat(F.lit(1.0), len(MEASURES)).alias("values"),
     )
     rows = flows.select(label.cast("double").alias("label"), vector.alias("features"))
-    return materialize(rows, read_as=StructType().add("label", "double").add("features", VectorUDT()))
+    return materialize(rows, StructType().add("label", "double").add("features", VectorUDT()), rows_per_task)
 
 
 def _number_slot(value: Column, index: Column) -> Column:

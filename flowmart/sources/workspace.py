@@ -49,20 +49,27 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/flowmart/{fresh_name(label)}"
 
 
-def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def materialize(df: DataFrame, read_as: StructType | None = None, rows_per_task: int | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table in the shared folder, and read them back.
 
     This cuts the lineage and fixes generated values in a way that outlives any executor. Unlike
     a checkpoint, the result can be read column by column and tells the planner its true size.
     A scratch table lasts until it is given to `release` or the application ends. `read_as` may
     give it another schema with the same layout in Parquet.
+
+    Spark sizes a scan's tasks by stored bytes. For rows that are far larger in memory, `rows_per_task`
+    bounds them by number instead. The result then belongs to a copy of the session.
     """
     spark = df.sparkSession
     shared = shared_folder(spark)
     if shared not in _scratch_folders:
         _scratch_folders[shared] = Folder(spark, shared).create_temporary("flowmart-scratch")
     path = f"{_scratch_folders[shared]}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    if rows_per_task:
+        df.write.option("maxRecordsPerFile", rows_per_task).parquet(path)
+        spark = _with_a_task_per_file(spark)
+    else:
+        df.write.parquet(path)
     table = spark.read.schema(read_as or df.schema).parquet(literal_path(path))
     _scratch_tables[table] = path
     if scope := _scope.get():
@@ -70,6 +77,17 @@ def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     return table
 
 
+def _with_a_task_per_file(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, except that its scans never pack several files into one task."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
 def release(*tables: DataFrame) -> None:
     """Remove scratch tables that nothing will read again. Only what `materialize` returned is touched."""
     for table in tables:

@@ -12,7 +12,7 @@ from flowmart.models import anomalies, classifiers, clusters, drift, queries, re
 from flowmart.models.features import FLOW_IDENTITY, MEASURES
 from flowmart.sources.store import open_store
 from flowmart.sources.tables import literal_table, read_flows
-from tests.support import flow, flow_table, in_order, rows, sorted_rows, sql_rows
+from tests.support import flow, flow_table, in_order, rows, sorted_rows, sql_rows, write_tables
 
 LATER = "stime >= 1710460800"
 
@@ -203,3 +203,29 @@ def test_a_customer_is_offered_all_that_is_left_if_that_is_little(spark):
         *((2, product) for product in (10, 11, 99)),
         *((3, product) for product in range(10)),
     ]
+
+
+@pytest.fixture
+def fitted_tasks(monkeypatch):
+    """For each fit, the number of examples in each of its tasks."""
+    sizes, fit = [], classifiers.LogisticRegression.fit
+
+    def record_and_fit(estimator, examples):
+        sizes.append(list(Counter(rows(examples, F.spark_partition_id())).values()))
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(classifiers.LogisticRegression, "fit", record_and_fit)
+    return sizes
+
+
+@pytest.mark.parametrize("train", [classifiers.train_attack_classifier, classifiers.train_type_classifier])
+def test_a_fit_spreads_even_equal_flows_over_bounded_tasks(spark, fitted_tasks, monkeypatch, train):
+    kinds = [flow(label=0, sttl=4), flow(label=1, attack_cat="probe", sttl=64), flow(label=1, attack_cat="worm")]
+    flows = flow_table(spark, kinds * 400).coalesce(1)
+    in_one_task = train(flows).collect()
+    monkeypatch.setattr(classifiers, "FLOWS_PER_TASK", 100, raising=False)
+    spread = train(flows).collect()
+
+    assert sum(fitted_tasks[1]) == sum(fitted_tasks[0]) and max(fitted_tasks[1]) < 150
+    for card, expected in zip(spread, in_one_task, strict=True):
+        assert [card.baseline, *card.points] == pytest.approx([expected.baseline, *expected.points], abs=1e-6)
