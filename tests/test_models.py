@@ -229,3 +229,18 @@ def test_a_fit_spreads_even_equal_flows_over_bounded_tasks(spark, fitted_tasks,
     assert sum(fitted_tasks[1]) == sum(fitted_tasks[0]) and max(fitted_tasks[1]) < 150
     for card, expected in zip(spread, in_one_task, strict=True):
         assert [card.baseline, *card.points] == pytest.approx([expected.baseline, *expected.points], abs=1e-6)
+
+
+def test_explanations_are_the_same_from_a_fit_in_bounded_tasks(spark, fitted_tasks, monkeypatch, tmp_path):
+    earlier = [flow(stime=0, label=0, sttl=4), flow(stime=0, label=1, sttl=64)] * 400
+    folder = write_tables(tmp_path, {"network_traffic": [*earlier, flow(stime=2e9, sttl=64)]})
+
+    def strongest_cause():
+        return queries.attack_score_explanations(spark, folder).where("position = 1").first()
+
+    expected = strongest_cause()
+    monkeypatch.setattr(classifiers, "FLOWS_PER_TASK", 100, raising=False)
+    cause = strongest_cause()
+
+    assert sum(fitted_tasks[1]) == len(earlier) and max(fitted_tasks[1]) < 150
+    assert (cause.measure, cause.contribution) == ("sttl", pytest.approx(expected.contribution))
