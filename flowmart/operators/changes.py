@@ -19,7 +19,7 @@ from flowmart.sources.workspace import materialize
 
 
 class Insertion(NamedTuple):
-    """The rows to append, with their generated values fixed, and the `reason` for each row left out."""
+    """The rows to append, materialized with their generated values, and the `reason` for each row left out."""
 
     added: DataFrame
     refused: DataFrame
@@ -86,7 +86,7 @@ def insert(tables: Tables, spec: TableSpec, rows: DataFrame, order: str, batch_t
     for key in given_keys:
         added = skip_conflicts(table, added, key, order)
     if spec.serial and "id" not in rows.columns:
-        added = conform(assign_serial_ids(table, added, order), spec, order)
+        added = materialize(conform(assign_serial_ids(table, added, order), spec, order))
     elif given_keys:
         added = materialize(added)
     if given_keys:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from flowmart.functions.logic import any_of, present
 from flowmart.functions.text import is_uuid
@@ -134,24 +135,37 @@ def screen(rows: DataFrame, spec: TableSpec, parents: Tables, filled_later: Sequ
     return joined.select(*rows.columns, F.when(any_of(rule.broken for rule in rules), reasons).alias("reason"))
 
 
-def audit(tables: Tables, specs: Iterable[TableSpec], changed_keys: Tables | None = None) -> DataFrame:
+def audit(
+    tables: Tables, specs: Iterable[TableSpec], changed_keys: Tables | None = None, appended: Tables | None = None
+) -> DataFrame:
     """`table_name`, `row_key`, `column_name` and `problem` of every broken constraint in the tables.
 
     Given the primary keys of the added, updated and deleted rows by table, only constraints that involve
     those rows are checked. Other rows then take part through their key columns alone.
+    For those of the changed tables that have only gained rows, `appended` may give these rows, so that
+    they need not be looked up.
     """
+    specs, appended = list(specs), appended or {}
+    parents = {key.parent for spec in specs for key in spec.foreign_keys}
+    rewritten = parents.intersection(changed_keys or ()).difference(appended)
+    missing = {name: orphans(changed_keys[name].select("id"), "id", tables[name]) for name in rewritten}
+    deleted = {name: ids for name, ids in missing.items() if ids.count()}
     return union_all(
         found.select(F.lit(spec.name).alias("table_name"), "*")
         for spec in specs
-        for found in _audit_table(tables, spec, changed_keys)
+        for found in _audit_table(tables, spec, changed_keys, appended, deleted)
     )
 
 
 def require_no_new_violations(
-    before: Tables, after: Tables, specs: Sequence[TableSpec], changed_keys: Tables | None = None
+    before: Tables,
+    after: Tables,
+    specs: Sequence[TableSpec],
+    changed_keys: Tables | None = None,
+    appended: Tables | None = None,
 ) -> None:
     """Raise `ConstraintError` if `after` breaks a constraint in a way that `before` did not."""
-    found = materialize(audit(after, specs, changed_keys))
+    found = materialize(audit(after, specs, changed_keys, appended))
     if found.isEmpty():
         return
     examples = found.subtract(audit(before, specs, changed_keys)).take(5)
@@ -159,7 +173,9 @@ def require_no_new_violations(
         raise ConstraintError(f"the change breaks constraints, for example: {[tuple(row) for row in examples]}")
 
 
-def _audit_table(tables: Tables, spec: TableSpec, changed_keys: Tables | None) -> Iterator[DataFrame]:
+def _audit_table(
+    tables: Tables, spec: TableSpec, changed_keys: Tables | None, appended: Tables, deleted: Tables
+) -> Iterator[DataFrame]:
     rows, primary_key = tables[spec.name], list(spec.primary_key)
 
     def findings(offenders: DataFrame, key: Sequence[str], column: str, problem: str) -> DataFrame:
@@ -171,17 +187,28 @@ def _audit_table(tables: Tables, spec: TableSpec, changed_keys: Tables | None) -
         return rows if changed_keys is None else lookup_join(rows, others.select(*key), key, "left_semi")
 
     if changed_keys is None or spec.name in changed_keys:
-        changed = sharing(primary_key, (changed_keys or tables)[spec.name])
+        listed = (changed_keys or tables)[spec.name]
+        changed = appended[spec.name] if spec.name in appended else sharing(primary_key, listed)
         yield violations(changed, row_rules(spec), key_text(primary_key).alias("row_key"))
-        yield findings(repeated_keys(changed, primary_key), primary_key, "/".join(primary_key), "repeated")
-        for key in spec.unique:
-            yield findings(repeated_keys(sharing(key, changed), key), key, "/".join(key), "repeated")
+        for key, values in [(primary_key, listed), *((key, changed) for key in spec.unique)]:
+            if changed_keys is None or _may_repeat(rows, key, values):
+                yield findings(repeated_keys(sharing(key, values), key), key, "/".join(key), "repeated")
         for column, parent, _ in spec.foreign_keys:
             yield findings(orphans(changed, column, tables[parent]), primary_key, column, "no_parent")
     for column, parent, _ in spec.foreign_keys:
-        if changed_keys and parent in changed_keys:
-            deleted = orphans(changed_keys[parent].select(F.col("id").alias(column)), column, tables[parent])
-            yield findings(rows.join(deleted, column, "left_semi"), primary_key, column, "no_parent")
+        if parent in deleted:
+            bereft = rows.join(deleted[parent].toDF(column), column, "left_semi")
+            yield findings(bereft, primary_key, column, "no_parent")
+
+
+def _may_repeat(rows: DataFrame, key: Sequence[str], values: DataFrame) -> bool:
+    """False if hashes prove that no key in `values` is on several rows, which spares text keys their shuffle."""
+    types = {name: rows.schema[name].dataType for name in key}
+    if StringType() not in types.values():
+        return True
+    hashed = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in types.items())).alias("_hash")
+    held, asked = (side.where(present(*key)).select(hashed) for side in (rows, values))
+    return repeated_keys(held.join(asked, "_hash", "left_semi"), ["_hash"]).count() > 0
 
 
 def _applicable(constraints: Iterable[Rule | ForeignKey], rows: DataFrame) -> list:

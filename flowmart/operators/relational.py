@@ -22,11 +22,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Adaptive execution splits a hot key over many tasks, but only in a join that has shuffles of its
     own. A plain join shares them with a neighbouring aggregate or join on the same columns, and
-    then leaves the key in one task. Joining on a struct of the keys prevents that sharing.
+    then leaves the key in one task. A null-safe join is partitioned otherwise, which prevents that sharing.
     """
-    packed = F.struct(*keys)
-    joined = rows.withColumn("_key", packed).join(lookup.withColumn("_key", packed).drop(*keys), "_key", how)
-    return joined.drop("_key")
+    renamed = {key: f"_key_{number}" for number, key in enumerate(keys)}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def tiled_join(

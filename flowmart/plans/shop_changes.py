@@ -104,12 +104,14 @@ def apply_batch(
             change = changes[stage.__name__] = stage(state, requests, batch_time)
             is_read_again = audit or len(changes) < len(pending)
             for name, rows in {**change.replaced, **change.added}.items():
-                rows = materialize(rows) if is_read_again else rows
+                if is_read_again and not (name in change.added and change.added_is_materialized):
+                    rows = materialize(rows)
                 changed[name] = state[name].unionByName(rows) if name in change.added else rows
+        additions = _pure_additions(list(changes.values()))
         if audit:
-            require_no_new_violations(before, state, SPECS, _changed_keys(before, state, list(changes.values())))
+            keys = _changed_keys(before, state, list(changes.values()))
+            require_no_new_violations(before, state, SPECS, keys, additions)
 
-        additions = _pure_additions(list(changes.values()))
         for name in additions.keys() - store.tables.keys():
             if isinstance(stored, TableFolder) and (folder := stored.folder(name)):
                 store = store.with_base(name, folder, stored[name].schema)
@@ -177,7 +179,8 @@ def _changed_keys(before: Tables, after: Tables, changes: Sequence[writes.Change
             elif spec.name in change.replaced:
                 rows += before[spec.name], after[spec.name]
         if rows:
-            keys[spec.name] = materialize(union_all(part.select(*spec.primary_key) for part in rows))
+            own = union_all(part.select(*spec.primary_key) for part in rows)
+            keys[spec.name] = materialize(own) if any(spec.name in change.replaced for change in changes) else own
     return keys
 
 

@@ -33,7 +33,7 @@ def place_orders(shop: Tables, incoming: Tables, batch_time: datetime) -> Change
 
     placed = F.col("status") == "placed"
     order_ids = decided.where(placed).select("request_id", F.col("id").alias("order_id"))
-    items = conform(lines.join(order_ids, "request_id"), ITEMS)
+    items = materialize(conform(lines.join(order_ids, "request_id"), ITEMS))
     return Change(
         outcomes=decided.select(
             "request_id",
@@ -45,6 +45,7 @@ def place_orders(shop: Tables, incoming: Tables, batch_time: datetime) -> Change
         added={ORDERS.name: conform(decided.where(placed), ORDERS), ITEMS.name: items},
         replaced={CATALOG.name: _take_stock(shop[CATALOG.name], items)},
         touched={CATALOG.name: items.select(F.col("product_id").alias("id")).distinct()},
+        added_is_materialized=True,
     )
 
 

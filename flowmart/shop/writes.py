@@ -33,7 +33,7 @@ class Change:
     `outcomes` is the stage's own record of what it did. `refused` has two columns: the id of each
     incoming row that was not applied, and the reason. `added` holds rows to append and `replaced`
     whole tables, both by table name. For a replaced table, `touched` may narrow down the rows that
-    differ, by their primary key.
+    differ, by their primary key. `added_is_materialized` spares the added rows a second scratch copy.
     """
 
     outcomes: DataFrame
@@ -41,6 +41,7 @@ class Change:
     added: Tables = field(default_factory=dict)
     replaced: Tables = field(default_factory=dict)
     touched: Tables = field(default_factory=dict)
+    added_is_materialized: bool = False
 
 
 Stage = Callable[[Tables, Tables, datetime], Change]
@@ -193,7 +194,7 @@ def merge_accounts(shop: Tables, incoming: Tables, batch_time: datetime) -> Chan
 
 def _insert(shop: Tables, spec: TableSpec, rows: DataFrame, order: str, batch_time: datetime) -> Change:
     added, refused = insert(shop, spec, rows, order, batch_time)
-    return Change(outcomes=added, refused=refused, added={spec.name: added.drop(order)})
+    return Change(outcomes=added, refused=refused, added={spec.name: added.drop(order)}, added_is_materialized=True)
 
 
 def _stock_refusal(product_exists: Column) -> Column:

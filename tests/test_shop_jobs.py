@@ -26,11 +26,13 @@ from tests.sequential_shop import GENERATED, NOW, SequentialShop
 from tests.support import (
     Stop,
     in_order,
+    recorded_plans,
     rows,
     session_settings,
     sorted_rows,
     sql_rows,
     stop_before_publishing,
+    table,
     write_tables,
 )
 
@@ -304,3 +306,55 @@ def test_written_shop_reports_replace_earlier_ones(spark, awkward_dir, empty_dir
     written = write_shop_reports(spark, read_shop(spark, awkward_dir), str(tmp_path))
     for report in CONTROL_COLUMNS:
         assert sorted_rows(written.read(report)) == sorted_rows(getattr(shop_queries, report)(spark, awkward_dir))
+
+
+ORDER_ID = "abcdef00-0000-0000-0000-000000000001"
+
+# The account and its password hash are made up for the tests.
+SMALL_SHOP = {
+    CATALOG.name: [(key, "mug", "", "mug", Decimal(9), 10) for key in (1, 2)],
+    ACCOUNTS.name: [(1, "name", "1@shop.test", "hash", None, False)],
+    REVIEWS.name: [(1, 1, 1, "fine", 5)],
+    ORDERS.name: [(ORDER_ID, 1, None, None)],
+    ITEMS.name: [(ORDER_ID, 1, 1, None)],
+}
+
+
+@pytest.fixture
+def small_dir(tmp_path):
+    return write_tables(tmp_path / "data", {name: [] for name in SCHEMAS} | SMALL_SHOP)
+
+
+def test_a_batch_that_deletes_no_parent_does_not_join_the_stored_children(spark, small_dir, tmp_path):
+    write_tables(tmp_path / "data", {"change_requests": [(1, None, "adjust_stock", 1, None, 5, None, None)]})
+    stored, incoming = read_shop(spark, small_dir), read_incoming(spark, small_dir)
+    with recorded_plans() as plans:
+        store = apply_batch(spark, stored, incoming, NOW, str(tmp_path / "shop"), [writes.adjust_stock])
+    assert sorted_rows(store.read(CATALOG.name), "id", "stock_quantity") == [(1, 15), (2, 10)]
+    assert not [plan for plan in plans if "order_id" in plan]
+
+
+def test_a_batch_numbers_its_new_rows_once(spark, small_dir, tmp_path):
+    write_tables(tmp_path / "data", {"change_requests": [(1, None, "add_review", 1, 1, None, "good", 4)]})
+    stored, incoming = read_shop(spark, small_dir), read_incoming(spark, small_dir)
+    with recorded_plans() as plans:
+        store = apply_batch(spark, stored, incoming, NOW, str(tmp_path / "shop"), [writes.insert_reviews])
+    assert sorted_rows(store.read(REVIEWS.name), "id", "review") == [(1, "fine"), (2, "good")]
+    assert sum("Window" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    "name, record, problem",
+    [
+        (ITEMS.name, (ORDER_ID, 1, 2, None), "repeated"),
+        (ITEMS.name, (ORDER_ID, 2, 0, None), "check_failed"),
+        (ITEMS.name, ("lost", 2, 1, None), "no_parent"),
+        (ACCOUNTS.name, (2, *SMALL_SHOP[ACCOUNTS.name][0][1:]), "repeated"),
+    ],
+)
+def test_an_appended_row_that_breaks_a_constraint_stops_the_batch(spark, small_dir, tmp_path, name, record, problem):
+    def append_unchecked(shop, incoming, batch_time):
+        return writes.Change(spark.range(0), added={name: table(spark, name, [record])})
+
+    with pytest.raises(ConstraintError, match=problem):
+        apply_batch(spark, read_shop(spark, small_dir), {}, NOW, str(tmp_path / "shop"), [append_unchecked])
