@@ -76,6 +76,20 @@ def without_small_groups(summary: DataFrame, rows: DataFrame, keys: Sequence[str
     return lookup_join(summary.select("*", hashed), large, ["_hash"], "left_semi").drop("_hash")
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`dropDuplicates` for stored rows, which are read more than once so that few need be shuffled.
+
+    Only hashes of the keys are counted. Rows that share a hash are then compared by their keys, and if
+    those hashes are few enough to broadcast, all other rows stay where and as they lie.
+    """
+    hashed = F.xxhash64(*keys).alias("_hash")
+    shared = materialize(rows.groupBy(hashed).count().where(F.col("count") > 1).drop("count"))
+    if shared.isEmpty():
+        return rows
+    single, alike = (lookup_join(rows.select("*", hashed), shared, ["_hash"], how) for how in ("anti", "semi"))
+    return single.unionByName(alike.dropDuplicates(list(keys))).drop("_hash")
+
+
 def overall(df: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of `df` as a scalar subquery, for use on the rows of any DataFrame."""
     return df.agg(aggregate).scalar()

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from flowmart.functions.logic import present
 from flowmart.operators.changes import conform
 from flowmart.operators.constraints import TableSpec, repeated_keys, screen
-from flowmart.operators.relational import lookup_join, overall, union_all
+from flowmart.operators.relational import lookup_join, overall, union_all, without_copies
 from flowmart.shop.schema import SPECS, read_shop
 from flowmart.sources.catalog import append_rows, create_table
 from flowmart.sources.files import pin_settings, pinned_settings
@@ -49,7 +49,7 @@ def load_shop(
         table, key = prefix + spec.qualified_name, list(spec.primary_key)
         offered = source[spec.name].join(spark.table(table), key, "left_anti")
         screened = materialize(_mark_taken_keys(screen(offered, spec, loaded), spark.table(table), spec))
-        missing = conform(screened.where(F.col("reason").isNull()), spec).dropDuplicates(key)
+        missing = without_copies(conform(screened.where(F.col("reason").isNull()), spec), key)
         # Rows are gathered by bucket, or every task would write a file for every bucket.
         append_rows(table, missing.hint("rebalance", buckets, key[0]) if buckets else missing)
         loaded[spec.name] = spark.table(table)

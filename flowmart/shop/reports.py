@@ -39,6 +39,8 @@ def category_sales(orders: DataFrame, items: DataFrame, catalog: DataFrame) -> D
     """One row per order and `category` that it touches: `units`, `revenue` and the order's own columns."""
     return (
         items.join(catalog.select(F.col("id").alias("product_id"), "category"), "product_id")
+        # An order has each product at most once. One shuffle by order serves both the totals and the join.
+        .repartition("order_id")
         .groupBy(F.col("order_id").alias("id"), "category")
         .agg(F.sum("quantity").alias("units"), F.sum(line_total()).alias("revenue"))
         .join(orders, "id")

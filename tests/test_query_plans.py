@@ -76,3 +76,10 @@ def test_a_key_that_is_large_on_both_sides_is_joined_in_many_tasks(spark):
     ]
     assert pairs.distinct().count() == sum(per_task) == 300 * 300
     assert max(per_task) < sum(per_task) / 3
+
+
+def test_category_totals_and_their_join_with_orders_share_a_shuffle(spark, empty_dir, plan):
+    with session_settings(spark, AS_IF_LARGE):
+        text = plan(shop.category_revenue(spark, empty_dir))
+    # Items and products by product, items and orders by order, and the totals by category.
+    assert text.count("Arguments: hashpartitioning") == 5

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowmart.operators.constraints import ConstraintError
-from flowmart.plans import queries, upkeep
+from flowmart.plans import queries, shop_load, upkeep
 from flowmart.plans.shop_changes import REFUSED_REQUESTS, apply_batch, current_state
 from flowmart.plans.shop_load import load_shop
 from flowmart.plans.shop_reports import CONTROL_COLUMNS, write_shop_reports
@@ -358,3 +358,21 @@ def test_an_appended_row_that_breaks_a_constraint_stops_the_batch(spark, small_d
 
     with pytest.raises(ConstraintError, match=problem):
         apply_batch(spark, read_shop(spark, small_dir), {}, NOW, str(tmp_path / "shop"), [append_unchecked])
+
+
+def test_a_load_shuffles_accepted_rows_only_to_drop_copies(spark, small_dir, tmp_path, monkeypatch, capsys):
+    write_tables(tmp_path / "data", {ITEMS.name: [*SMALL_SHOP[ITEMS.name], (ORDER_ID, 2, 3, None)]})
+    shuffled, append_rows, prefix = [], shop_load.append_rows, fresh_name("test") + "_"
+
+    def record_and_append(name, accepted):
+        accepted.explain()
+        if "Exchange hashpartitioning" in capsys.readouterr().out:
+            shuffled.append(name)
+        append_rows(name, accepted)
+
+    monkeypatch.setattr(shop_load, "append_rows", record_and_append)
+    loaded = load_shop(spark, read_shop(spark, small_dir), str(tmp_path / "shop"), prefix).tables
+    assert shuffled == [prefix + ITEMS.qualified_name]
+    assert {name: sorted_rows(stored) for name, stored in loaded.items()} == SMALL_SHOP | {
+        ITEMS.name: [(ORDER_ID, 1, 1, None), (ORDER_ID, 2, 3, None)]
+    }
